@@ -21,7 +21,7 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
 
 def sql_rows(folder: str | Path, sql: str) -> pa.Table:
     with connect(folder) as connection:
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(actual: DataFrame, folder: str | Path, sql: str) -> None:
