@@ -22,7 +22,8 @@ _LATEST_FIRST = "PARTITION BY transaction_id ORDER BY settlement_date DESC, sett
 
 def _json_value(key: str, *json_types: str) -> str:
     document = "if(json_valid(metadata), metadata, 'null')"
-    return f"CASE WHEN json_type({document}, '$.{key}') IN {json_types} THEN json_extract_string({document}, '$.{key}') END"
+    at_key = f"{document}, '$.{key}'"
+    return f"CASE WHEN json_type({at_key}) IN {json_types} THEN json_extract_string({at_key}) END"
 
 
 def _components(memberships: str) -> str:
@@ -45,7 +46,8 @@ SETTLEMENT_HISTORY = f"""{_WITH_LISTINGS}
 
 BATCH_RECONCILIATION = f"""{_WITH_LISTINGS},
     counted AS (
-        SELECT b.settlement_id, b.settlement_date, count(l.transaction_id) AS listed, count(p.transaction_id) AS matched,
+        SELECT b.settlement_id, b.settlement_date, count(l.transaction_id) AS listed,
+               count(p.transaction_id) AS matched,
                {total_or_zero("p.amount_brl")} AS payment_amount,
                CAST({brl("net_amount_cents")} + {brl("fee_amount_cents")} AS DECIMAL(29, 2)) AS batch_amount
         FROM batches b LEFT JOIN listings l ON l.settlement_id = b.settlement_id
@@ -65,7 +67,8 @@ FEE_OVERCOUNT = f"""{_WITH_LISTINGS},
 FEE_SHARES = f"""{_WITH_LISTINGS},
     weighted AS (
         SELECT settlement_id, transaction_id, merchant_id, CAST(fee_amount * 100 AS HUGEINT) AS fee,
-               if(bool_and(amount_cents = 0) OVER (PARTITION BY settlement_id), 1, abs(CAST(amount_cents AS HUGEINT))) AS weight,
+               if(bool_and(amount_cents = 0) OVER (PARTITION BY settlement_id), 1, abs(CAST(amount_cents AS HUGEINT)))
+                   AS weight,
                row_number() OVER ({_LATEST_FIRST}) = 1 AS is_latest
         FROM listings JOIN payments USING (transaction_id)),
     divided AS (
@@ -79,30 +82,36 @@ FEE_SHARES = f"""{_WITH_LISTINGS},
 
 UNSETTLED_AGING = f"""{WITH_MODELS}
     SELECT merchant_id, if(settlement_id IS NULL, 'unsettled', 'unpaid') AS stage,
-           CASE WHEN age > 60 THEN '61+' WHEN age > 30 THEN '31-60' WHEN age > 10 THEN '11-30' ELSE '0-10' END AS age_band,
+           CASE WHEN age > 60 THEN '61+' WHEN age > 30 THEN '31-60' WHEN age > 10 THEN '11-30' ELSE '0-10' END
+               AS age_band,
            count(*) AS transactions, {total("amount_brl")} AS amount, min(transaction_date) AS oldest_date
     FROM (SELECT *, DATE '2026-05-15' - transaction_date AS age FROM report)
     WHERE status = 'captured' AND paid_at IS NULL GROUP BY ALL"""
 
 SETTLEMENT_LAG = f"""{WITH_MODELS},
     lags AS (
-        SELECT transaction_id, transaction_date, payment_method, CAST(min(settlement_date - transaction_date) AS INTEGER) AS days
+        SELECT transaction_id, transaction_date, payment_method,
+               CAST(min(settlement_date - transaction_date) AS INTEGER) AS days
         FROM payments LEFT JOIN entries USING (transaction_id) GROUP BY ALL),
     grouped AS (
         SELECT {_MONTH} AS month, payment_method, count(*) AS transactions, count(days) AS settled,
-               list(days ORDER BY days NULLS LAST) AS sorted, max(days) AS max_days, {count_where("days > 10")} AS beyond_lookback
+               list(days ORDER BY days NULLS LAST) AS sorted, max(days) AS max_days,
+               {count_where("days > 10")} AS beyond_lookback
         FROM lags GROUP BY ALL)
     SELECT month, payment_method, transactions, settled, sorted[(settled + 1) // 2] AS median_days,
            sorted[(settled * 95 + 99) // 100] AS p95_days, max_days, beyond_lookback
     FROM grouped"""
 
-SETTLEMENT_FAMILIES = f"""{_WITH_LISTINGS}, {_components("SELECT settlement_id AS node, transaction_id AS link FROM listings")},
-    named AS (SELECT *, coalesce(label, settlement_id) AS family_id FROM batches LEFT JOIN labels ON node = settlement_id),
+SETTLEMENT_FAMILIES = f"""{_WITH_LISTINGS},
+    {_components("SELECT settlement_id AS node, transaction_id AS link FROM listings")},
+    named AS (SELECT *, coalesce(label, settlement_id) AS family_id
+        FROM batches LEFT JOIN labels ON node = settlement_id),
     sizes AS (
         SELECT family_id, count(DISTINCT transaction_id) AS family_transactions
         FROM named LEFT JOIN listings USING (settlement_id) GROUP BY ALL)
     SELECT settlement_id, family_id, count(*) OVER (PARTITION BY family_id) AS family_batches, family_transactions,
-           first(settlement_id) OVER (PARTITION BY family_id ORDER BY settlement_date DESC, settlement_id DESC) AS latest_id
+           first(settlement_id) OVER (PARTITION BY family_id ORDER BY settlement_date DESC, settlement_id DESC)
+               AS latest_id
     FROM named JOIN sizes USING (family_id)"""
 
 REVENUE_TREND = f"""{WITH_MODELS},
@@ -110,9 +119,12 @@ REVENUE_TREND = f"""{WITH_MODELS},
         SELECT merchant_id, transaction_date, {_REVENUE} AS net_revenue, count(*) AS n, {CHARGEBACK_COUNT} AS disputes
         FROM report GROUP BY ALL)
     SELECT merchant_id, transaction_date, net_revenue,
-           CAST(sum(net_revenue) OVER (PARTITION BY merchant_id ORDER BY transaction_date) AS DECIMAL(29, 2)) AS running_revenue,
-           CAST(sum(net_revenue) OVER (PARTITION BY merchant_id, {_MONTH} ORDER BY transaction_date) AS DECIMAL(29, 2)) AS month_to_date,
-           CAST(sum(n) OVER recent AS BIGINT) AS transactions_30d, CAST(sum(disputes) OVER recent AS BIGINT) AS chargebacks_30d,
+           CAST(sum(net_revenue) OVER (PARTITION BY merchant_id ORDER BY transaction_date) AS DECIMAL(29, 2))
+               AS running_revenue,
+           CAST(sum(net_revenue) OVER (PARTITION BY merchant_id, {_MONTH} ORDER BY transaction_date) AS DECIMAL(29, 2))
+               AS month_to_date,
+           CAST(sum(n) OVER recent AS BIGINT) AS transactions_30d,
+           CAST(sum(disputes) OVER recent AS BIGINT) AS chargebacks_30d,
            sum(disputes) OVER recent / sum(n) OVER recent AS chargeback_rate_30d
     FROM daily WINDOW recent AS (PARTITION BY merchant_id ORDER BY transaction_date RANGE INTERVAL 29 DAY PRECEDING)"""
 
@@ -129,7 +141,8 @@ _WITH_MONTHLY = f"""{WITH_MODELS},
 
 TOP_MERCHANTS = f"""{_WITH_MONTHLY}
     SELECT m.month, m.mcc_code,
-           CAST(row_number() OVER (PARTITION BY m.month, m.mcc_code ORDER BY m.net_revenue DESC, m.merchant_id) AS INTEGER) AS position,
+           CAST(row_number() OVER (PARTITION BY m.month, m.mcc_code ORDER BY m.net_revenue DESC, m.merchant_id)
+               AS INTEGER) AS position,
            m.merchant_id, m.net_revenue, p.net_revenue AS previous_revenue,
            if(p.net_revenue > 0, (m.net_revenue - p.net_revenue) / p.net_revenue, NULL) AS growth
     FROM monthly m LEFT JOIN monthly p ON p.merchant_id = m.merchant_id AND p.month + INTERVAL 1 MONTH = m.month
@@ -138,7 +151,8 @@ TOP_MERCHANTS = f"""{_WITH_MONTHLY}
 CATEGORY_CHARGEBACKS = f"""{WITH_MODELS}
     SELECT category, count(*) AS total_transactions, {CHARGEBACK_COUNT} AS chargebacks,
            {total_or_zero("if(status = 'chargeback', amount_brl, NULL)")} AS chargeback_amount,
-           chargebacks / count(*) AS chargeback_rate, CAST(rank() OVER (ORDER BY chargebacks DESC) AS INTEGER) AS position
+           chargebacks / count(*) AS chargeback_rate,
+           CAST(rank() OVER (ORDER BY chargebacks DESC) AS INTEGER) AS position
     FROM report LEFT JOIN mcc_categories USING (mcc_code) GROUP BY category"""
 
 COHORT_RETENTION = f"""{_WITH_MONTHLY},
@@ -150,9 +164,11 @@ COHORT_RETENTION = f"""{_WITH_MONTHLY},
     FROM monthly JOIN cohorts USING (merchant_id) GROUP BY cohort_month, months_since, cohort_size"""
 
 MERCHANT_MOVEMENT = f"""{_WITH_MONTHLY},
-    months AS (SELECT CAST(unnest(generate_series(DATE '2025-11-01', DATE '2026-04-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+    months AS (SELECT CAST(unnest(generate_series(DATE '2025-11-01', DATE '2026-04-01', INTERVAL 1 MONTH)) AS DATE)
+        AS month),
     states AS (
-        SELECT c.month, merchant_id, bool_or(m.month = c.month) AS now, bool_or(m.month + INTERVAL 1 MONTH = c.month) AS before,
+        SELECT c.month, merchant_id, bool_or(m.month = c.month) AS now,
+               bool_or(m.month + INTERVAL 1 MONTH = c.month) AS before,
                bool_or(m.month < c.month) AS ever
         FROM months c LEFT JOIN monthly m ON m.month <= c.month GROUP BY ALL)
     SELECT month, {count_where("now")} AS active, {count_where("now AND before")} AS retained,
@@ -161,7 +177,8 @@ MERCHANT_MOVEMENT = f"""{_WITH_MONTHLY},
     FROM states GROUP BY month"""
 
 LIFETIME_VALUE = f"""{WITH_MODELS}
-    SELECT mcc_code, count(*) AS merchants, {total("total_revenue")} AS total_value, sum(total_revenue) / count(*) AS mean_value,
+    SELECT mcc_code, count(*) AS merchants, {total("total_revenue")} AS total_value,
+           sum(total_revenue) / count(*) AS mean_value,
            list(total_revenue ORDER BY total_revenue)[(count(*) + 1) // 2] AS median_value,
            avg(last_transaction - first_transaction + 1) AS mean_lifetime_days
     FROM summary GROUP BY mcc_code"""
@@ -176,10 +193,13 @@ _MERCHANT_STATES = """
 MERCHANT_VERSIONS = f"""WITH {_MERCHANT_STATES},
     turns AS (
         SELECT * FROM states WINDOW history AS (PARTITION BY id ORDER BY changed_at NULLS FIRST)
-        QUALIFY deleted <> lag(deleted, 1, true) OVER history OR trade_name IS DISTINCT FROM lag(trade_name) OVER history
+        QUALIFY deleted <> lag(deleted, 1, true) OVER history OR trade_name IS DISTINCT
+    FROM lag(trade_name) OVER history
              OR mcc_code IS DISTINCT FROM lag(mcc_code) OVER history),
-    periods AS (SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST) AS valid_to FROM turns)
-    SELECT id AS merchant_id, CAST(row_number() OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST) AS INTEGER) AS version_no,
+    periods AS (SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST) AS valid_to
+        FROM turns)
+    SELECT id AS merchant_id, CAST(row_number() OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST) AS INTEGER)
+           AS version_no,
            trade_name, mcc_code, changed_at AS valid_from, valid_to
     FROM periods WHERE NOT deleted"""
 
@@ -195,20 +215,26 @@ REVENUE_IN_CURRENCIES = f"""{WITH_MODELS},
         SELECT p.currency, transaction_date, revenue_impact, CAST(revenue_impact * 100 AS HUGEINT) AS cents,
                CAST(CAST(brl_per_unit AS DECIMAL(18, 4)) * 10000 AS HUGEINT) AS rate
         FROM (SELECT *, unnest(['USD', 'EUR']) AS currency FROM report) p
-        ASOF LEFT JOIN (FROM fx_rates WHERE brl_per_unit > 0) r ON r.currency = p.currency AND transaction_date >= rate_date)
-    SELECT currency, {_MONTH} AS month, count(*) AS transactions, count(*) - count(rate) AS unconverted, {_REVENUE} AS revenue_brl,
-           CAST(CAST(sum(sign(cents) * ((abs(cents) * 20000 + rate) // (2 * rate))) AS DECIMAL(29, 0)) * 0.01 AS DECIMAL(29, 2))
+        ASOF LEFT JOIN (FROM fx_rates WHERE brl_per_unit > 0) r ON r.currency = p.currency
+            AND transaction_date >= rate_date)
+    SELECT currency, {_MONTH} AS month, count(*) AS transactions, count(*) - count(rate) AS unconverted,
+           {_REVENUE} AS revenue_brl,
+           CAST(CAST(sum(sign(cents) * ((abs(cents) * 20000 + rate) // (2 * rate))) AS DECIMAL(29, 0)) * 0.01
+               AS DECIMAL(29, 2))
                AS revenue_converted
     FROM priced GROUP BY ALL"""
 
 APPROVAL_RATES = f"""{WITH_MODELS},
-    attempts AS (FROM staged QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC NULLS LAST) = 1),
+    attempts AS (FROM staged QUALIFY row_number()
+        OVER (PARTITION BY transaction_id ORDER BY updated_at DESC NULLS LAST) = 1),
     counted AS (
         SELECT CAST(date_trunc('week', transaction_date) AS DATE) AS week_start, payment_method, count(*) AS attempts,
-               {count_where("status IN ('captured', 'refunded', 'chargeback')")} AS approved, {count_where("status = 'pending'")} AS pending,
+               {count_where("status IN ('captured', 'refunded', 'chargeback')")} AS approved,
+               {count_where("status = 'pending'")} AS pending,
                {count_where("status = 'failed'")} AS failed, {count_where("status = 'cancelled'")} AS cancelled
         FROM attempts GROUP BY ALL)
-    SELECT *, attempts - approved - pending - failed - cancelled AS unrecognized, approved / nullif(approved + failed, 0) AS approval_rate
+    SELECT *, attempts - approved - pending - failed - cancelled AS unrecognized,
+           approved / nullif(approved + failed, 0) AS approval_rate
     FROM counted"""
 
 METADATA_BREAKDOWN = f"""{WITH_MODELS}
@@ -226,10 +252,12 @@ DUPLICATE_CHARGES = f"""{WITH_MODELS}
     QUALIFY epoch_us(created_at) - lag(epoch_us(created_at)) OVER charges <= 300000000"""
 
 _DEVICE_USE = f"""
-    SELECT customer_id AS node, {_json_value("device", "VARCHAR")} AS link FROM payments WHERE customer_id IS NOT NULL AND link <> ''"""
+    SELECT customer_id AS node, {_json_value("device", "VARCHAR")} AS link FROM payments
+    WHERE customer_id IS NOT NULL AND link <> ''"""
 
 LINKED_CUSTOMERS = f"""{WITH_MODELS}, {_components(_DEVICE_USE)},
     rings AS (
-        SELECT label AS group_id, count(DISTINCT node) AS group_size, count(*) AS group_transactions, {CHARGEBACK_COUNT} AS group_chargebacks
+        SELECT label AS group_id, count(DISTINCT node) AS group_size, count(*) AS group_transactions,
+               {CHARGEBACK_COUNT} AS group_chargebacks
         FROM labels JOIN payments ON customer_id = node GROUP BY label)
     SELECT node AS customer_id, rings.* FROM labels JOIN rings ON group_id = label WHERE group_size > 1"""

@@ -49,15 +49,13 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
     by_month = united(sketches, "month")
     scopes = {
         "merchant_month": sketches,
-        "merchant": united(sketches, "merchant_id").withColumn("month", F.lit(None).cast("date")),
-        "month": by_month.withColumn("merchant_id", F.lit(None).cast("string")),
-        "all": united(by_month).withColumns({"merchant_id": F.lit(None).cast("string"), "month": F.lit(None).cast("date")}),
+        "merchant": united(sketches, "merchant_id"),
+        "month": by_month,
+        "all": united(by_month),
     }
+    stacked = union_all((rows.withColumn("scope", F.lit(scope)) for scope, rows in scopes.items()), pad=True)
     customers = F.hll_sketch_estimate("sketch").alias("customers")
-    return union_all(
-        rows.select(F.lit(scope).alias("scope"), "merchant_id", "month", "transactions", customers)
-        for scope, rows in scopes.items()
-    )
+    return stacked.select("scope", "merchant_id", "month", "transactions", customers)
 
 
 def amount_quantiles(report: DataFrame, by: Sequence[str], percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -94,13 +92,14 @@ def heavy_hitters(df: DataFrame, entities: Mapping[str, str], share: float = 0.0
     tracked = F.lit(int(16 / share))
     ids = df.select(*[F.col(column).alias(entity) for entity, column in entities.items()])
     stacked = ids.unpivot([], None, "entity", "id").where(F.col("id").isNotNull())
-    partial = (
-        stacked.withColumn("task", F.spark_partition_id() % _COMBINING_TASKS)
-        .groupBy("entity", "task")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("id"), tracked).alias("sketch"), F.count("*").alias("rows"))
+    spread = stacked.withColumn("task", F.spark_partition_id() % _COMBINING_TASKS)
+    partial = spread.groupBy("entity", "task").agg(
+        F.call_function("approx_top_k_accumulate", F.col("id"), tracked).alias("sketch"),
+        F.count("*").alias("rows"),
     )
     combined = partial.groupBy("entity").agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("total_rows")
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        F.sum("rows").alias("total_rows"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / share)))
     return (
@@ -117,7 +116,8 @@ def audit_sample(payments: DataFrame, size: int = 100, seed: int = 0) -> DataFra
     the same sample.
     """
     stratum = ["month", "status"]
-    frame = materialize(payments.select(month_of("transaction_date").alias("month"), "status", "transaction_id", "amount_brl"))
+    dated = payments.withColumn("month", month_of("transaction_date"))
+    frame = materialize(dated.select(*stratum, "transaction_id", "amount_brl"))
     lottery = [F.xxhash64(F.lit(seed), "transaction_id"), "transaction_id"]
     drawn = top_per_group(frame, stratum, lottery, size, "draw_no")
     sizes = frame.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))

@@ -71,9 +71,9 @@ def revenue_by_code_at_sale(payments: DataFrame, registry: DataFrame, changes: D
         .groupBy("merchant_id", F.col("mcc_code").alias("mcc_at_sale"))
         .agg(F.sum("total_transactions").alias("transactions"), F.sum("net_revenue").alias("net_revenue"))
     )
-    now = latest_per_key(states, ["merchant_id"], ["changed_at"]).select("merchant_id", F.col("mcc_code").alias("mcc_now"))
+    now = latest_per_key(states, ["merchant_id"], ["changed_at"])
     return (
-        per_code.join(now, "merchant_id", "left")
+        per_code.join(now.select("merchant_id", F.col("mcc_code").alias("mcc_now")), "merchant_id", "left")
         .groupBy("mcc_at_sale", "mcc_now")
         .agg(F.sum("transactions").alias("transactions"), money_total("net_revenue").alias("net_revenue"))
     )

@@ -57,7 +57,7 @@ def merchant_statement(report: Table, merchant_id: str | None, first: date, last
     """
     days = {first + timedelta(days=n) for n in range((last - first).days + 1)}
     details = ["created_at", "status", "payment_method", "settlement_id", "revenue_impact"]
-    lines = report.read(days).where(F.col("merchant_id") == merchant_id).select("transaction_id", "merchant_id", *details)
+    lines = report.read(days).where(F.col("merchant_id") == merchant_id)
 
     def number(rows: DataFrame, merchant: Groups) -> DataFrame:
         sums = {"line_no": F.lit(1), "balance": F.col("revenue_impact")}
@@ -65,7 +65,7 @@ def merchant_statement(report: Table, merchant_id: str | None, first: date, last
         balance = F.col("balance").cast(MONEY_TOTAL).alias("balance")
         return numbered.select("transaction_id", "merchant_id", "line_no", *details, balance)
 
-    return per_group(lines, ["merchant_id"], number)
+    return per_group(lines.select("transaction_id", "merchant_id", *details), ["merchant_id"], number)
 
 
 def top_merchants_by_month(payments: DataFrame, merchants: DataFrame, count: int = 10) -> DataFrame:

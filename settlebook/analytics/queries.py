@@ -71,7 +71,8 @@ def top_merchants_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_chargebacks(spark: SparkSession, folder: str) -> DataFrame:
     """The business categories, ranked by their chargebacks."""
-    return merchants.category_chargebacks(read_facts(spark, folder, merchants=True), read_table(spark, folder, "mcc_categories"))
+    categories = read_table(spark, folder, "mcc_categories")
+    return merchants.category_chargebacks(read_facts(spark, folder, merchants=True), categories)
 
 
 def merchant_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:

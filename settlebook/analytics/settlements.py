@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.dates import month_of
 from settlebook.functions.money import cents_to_brl, money_total, or_zero
-from settlebook.models.settled import BATCH_ORDER, distinct_batches, latest_batches, listings, with_settlement_delay
+from settlebook.models.settled import (
+    BATCH_ORDER,
+    distinct_batches,
+    latest_batches,
+    listed_ids,
+    listed_payments,
+    listings,
+    with_settlement_delay,
+)
 from settlebook.operators.components import connected_components, link_edges
 from settlebook.operators.groups import Groups, per_group
 from settlebook.schemas import MONEY_TOTAL
@@ -37,8 +45,7 @@ def batch_memberships(payments: DataFrame, settlements: DataFrame, details: Sequ
         totals = transaction.totals(ranked, batches=F.count("settlement_id"), found=F.max("payment"))
         return totals.where(is_listing | (F.col("batches") == 0)).select("*", "found.*").drop("payment", "found")
 
-    listed_ids = settlements.select(F.explode("transaction_ids").alias("transaction_id"))
-    return per_group(stacked, ["transaction_id"], describe, sized_by=listed_ids)
+    return per_group(stacked, ["transaction_id"], describe, sized_by=listed_ids(settlements))
 
 
 def settlement_history(payments: DataFrame, settlements: DataFrame) -> DataFrame:
@@ -64,7 +71,8 @@ def reconcile_batches(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     The `verdict` is "empty" without a listed id, "unmatched" if some id is no payment,
     "mismatch" if the amounts differ, else "ok".
     """
-    members = batch_memberships(payments, settlements, ["amount_cents"]).groupBy("settlement_id").agg(
+    listed = listed_payments(payments.select("transaction_id", "amount_cents"), settlements)
+    members = listed.groupBy("settlement_id").agg(
         F.count("*").alias("listed"),
         F.count("amount_cents").alias("matched"),
         F.sum(cents_to_brl(F.col("amount_cents"))).alias("payment_amount"),
@@ -101,9 +109,9 @@ def fee_overcount(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     """
     latest = latest_batches(settlements).join(payments, "transaction_id", "left_semi")
     usage = latest.groupBy("settlement_id").agg(F.sum("fee_amount").alias("reported"))
-    batches = settlements.select("settlement_id", "settlement_date", cents_to_brl(F.col("fee_amount_cents")).alias("fee"))
     return (
-        batches.dropDuplicates(["settlement_id"])
+        settlements.select("settlement_id", "settlement_date", cents_to_brl(F.col("fee_amount_cents")).alias("fee"))
+        .dropDuplicates(["settlement_id"])
         .join(usage, "settlement_id", "left")
         .groupBy(month_of("settlement_date").alias("month"))
         .agg(

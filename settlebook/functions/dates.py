@@ -4,6 +4,7 @@ Days are UTC days. They are worked out from the epoch rather than by casting, so
 time zone plays no part. Nothing here reads the clock: "today" is always an argument.
 """
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -72,6 +73,13 @@ def previous_month(as_of: date) -> tuple[date, date]:
     return last.replace(day=1), last
 
 
+def on_days(column: str, days: Collection[date | None]) -> Column:
+    """Whether a date column holds one of `days`. None among them stands for null."""
+    listed = ", ".join(f"DATE '{day}'" for day in days if day is not None)
+    is_listed = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+    return is_listed | F.col(column).isNull() if None in days else is_listed
+
+
 def in_period(day: Column, period: str, as_of: date) -> Column:
     """Whether `day` lies in a named period.
 

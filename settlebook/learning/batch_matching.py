@@ -9,10 +9,9 @@ order and matched by position.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.analytics.settlements import batch_memberships
 from settlebook.functions.money import cents_to_brl
 from settlebook.learning.settlement_delay import SettlementDelayModel
-from settlebook.models.settled import with_settlement_delay
+from settlebook.models.settled import listed_payments, with_settlement_delay
 from settlebook.operators.groups import Groups, as_of_join, per_group
 from settlebook.schemas import PAYMENT_METHODS
 from settlebook.scratch import materialize
@@ -32,13 +31,14 @@ def propose_members(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     history = materialize(with_settlement_delay(payments, settlements).select(*columns))
     unsettled = history.where(F.col("delay_days").isNull() & (F.col("amount_cents") > 0))
     due_date = F.date_add("transaction_date", F.round("predicted_days").cast("int"))
-    waiting = SettlementDelayModel.fit(history).predict(unsettled)
-    waiting = materialize(waiting.select("transaction_id", "merchant_id", "amount_cents", "payment_method", due_date.alias("due_date")))
+    due = SettlementDelayModel.fit(history).predict(unsettled).withColumn("due_date", due_date)
+    waiting = materialize(due.select("transaction_id", "merchant_id", "amount_cents", *_POOL))
     short = materialize(_short_batches(history, settlements))
 
     exact = materialize(_match_amounts(waiting, short))
-    by_timing = _deal_out(waiting.join(exact, "transaction_id", "left_anti"), short.join(exact, "settlement_id", "left_anti"))
-    return exact.unionByName(by_timing).select(
+    still_waiting = waiting.join(exact, "transaction_id", "left_anti")
+    still_short = short.join(exact, "settlement_id", "left_anti")
+    return exact.unionByName(_deal_out(still_waiting, still_short)).select(
         "transaction_id",
         "settlement_id",
         "merchant_id",
@@ -51,8 +51,8 @@ def propose_members(payments: DataFrame, settlements: DataFrame) -> DataFrame:
 
 def _short_batches(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     """The batches with a `shortfall` in cents, each with its likely payment method."""
-    members = batch_memberships(payments, settlements, ["payment_method", "amount_cents"]).groupBy("settlement_id")
-    members = members.agg(
+    listed = listed_payments(payments.select("transaction_id", "payment_method", "amount_cents"), settlements)
+    members = listed.groupBy("settlement_id").agg(
         F.sum(F.col("amount_cents").cast("decimal(19,0)")).alias("listed"),
         *[F.count_if(F.col("payment_method") == method).alias(method) for method in PAYMENT_METHODS],
     )
@@ -70,8 +70,8 @@ def _short_batches(payments: DataFrame, settlements: DataFrame) -> DataFrame:
             F.when(commonest["members"] > 0, commonest["method"]).alias("payment_method"),
         )
     )
-    method = F.coalesce("payment_method", _method_with_nearest_fee(batches))
-    return batches.where(F.col("shortfall") > 0).select("settlement_id", "due_date", "shortfall", method.alias("payment_method"))
+    method = F.coalesce("payment_method", _method_with_nearest_fee(batches)).alias("payment_method")
+    return batches.where(F.col("shortfall") > 0).select("settlement_id", "due_date", "shortfall", method)
 
 
 def _method_with_nearest_fee(batches: DataFrame) -> Column:
@@ -123,11 +123,10 @@ def _deal_out(waiting: DataFrame, short: DataFrame) -> DataFrame:
         "start",
     )
     fitting = placed.where((F.col("middle") < F.col("batches_end")) & (F.col("amount_cents") <= F.col("shortfall")))
-    return _proposals(fitting, "timing", F.col("shortfall").cast("double") / F.greatest("payments_total", "batches_total"))
+    share = F.col("shortfall").cast("double") / F.greatest("payments_total", "batches_total")
+    return _proposals(fitting, "timing", share)
 
 
 def _proposals(pairs: DataFrame, basis: str, confidence: Column) -> DataFrame:
-    return pairs.select(
-        "transaction_id", "settlement_id", "merchant_id", "amount_cents", "shortfall",
-        F.lit(basis).alias("basis"), confidence.alias("confidence"),
-    )
+    columns = ["transaction_id", "settlement_id", "merchant_id", "amount_cents", "shortfall"]
+    return pairs.select(*columns, F.lit(basis).alias("basis"), confidence.alias("confidence"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _ACCENTED = "áàâãäçéèêëíìîïóòôõöúùûü"
 _PLAIN = "aaaaaceeeeiiiiooooouuuu"
 
-_VOCABULARY_SIZE = 1 << 14
+_MAX_TERMS = 1 << 14
 
 
 def describe_merchants(merchants: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def suggest_codes(training: DataFrame, unknown: DataFrame) -> DataFrame:
     codes = StringIndexer(inputCol="mcc_code", outputCol="label").fit(training)
     stages = [
         # A word that only one merchant uses is its brand, which says nothing about others.
-        CountVectorizer(inputCol="terms", outputCol="features", minDF=examples, vocabSize=_VOCABULARY_SIZE, binary=True),
+        CountVectorizer(inputCol="terms", outputCol="features", minDF=examples, vocabSize=_MAX_TERMS, binary=True),
         NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted_mcc", labels=codes.labels),
     ]

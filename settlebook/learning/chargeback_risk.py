@@ -51,7 +51,8 @@ class ChargebackRiskModel:
             FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=1 << 12),
             LogisticRegression(weightCol="payments", regParam=_PENALTY / total, standardization=False, tol=1e-5),
         ]
-        regression = Pipeline(stages=stages).fit(cells.groupBy(*TRAITS, "label").agg(F.sum("payments").alias("payments")))
+        examples = cells.groupBy(*TRAITS, "label").agg(F.sum("payments").alias("payments"))
+        regression = Pipeline(stages=stages).fit(examples)
         observed, expected = F.sum(F.col("label") * F.col("payments")), F.sum(_base_risk() * F.col("payments"))
         factor = (observed + MERCHANT_PRIOR) / (expected + MERCHANT_PRIOR)
         factors = regression.transform(cells).groupBy("merchant_id").agg(factor.alias("factor"))

@@ -42,7 +42,8 @@ class SettlementDelayModel:
 
     def predict(self, payments: DataFrame) -> DataFrame:
         """Add `predicted_days`, also for merchants and methods that were never seen."""
-        has_own_terms = (F.col("merchant_delays") >= MIN_MERCHANT_DELAYS) | (F.col("spread_days") > MAX_UNIFORM_SPREAD_DAYS)
+        terms_differ = F.col("spread_days") > MAX_UNIFORM_SPREAD_DAYS
+        has_own_terms = terms_differ | (F.col("merchant_delays") >= MIN_MERCHANT_DELAYS)
         days = F.coalesce(F.when(has_own_terms, F.col("merchant_days")), "method_days", F.lit(self.overall_days))
         return (
             payments.join(as_lookup(self.by_merchant), ["merchant_id", "payment_method"], "left")

@@ -49,7 +49,8 @@ def forecast_volume(
     return (
         series.withColumn("known", F.when(is_known, count))
         .withColumn("factor", F.try_divide(F.avg(known).over(weekday), F.avg(known).over(method)))
-        .withColumns({"forecast_transactions": F.greatest(expected, F.lit(0.0)), "ticket": F.greatest(ticket, F.lit(0.0))})
+        .withColumn("forecast_transactions", F.greatest(expected, F.lit(0.0)))
+        .withColumn("forecast_volume", F.col("forecast_transactions") * F.greatest(ticket, F.lit(0.0)))
         .where(day > last_known)
-        .select(*series.columns, "forecast_transactions", (F.col("forecast_transactions") * F.col("ticket")).alias("forecast_volume"))
+        .drop("known", "factor")
     )

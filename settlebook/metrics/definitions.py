@@ -32,7 +32,7 @@ METRICS: dict[str, Sum | Ratio] = {
     "gross_volume": Sum("All amounts moved, refunds and chargebacks added too", "amount_brl", is_money=True),
     "fee_income": Sum("Each payment's whole batch fee, so a batch counts per payment", "fee_amount", is_money=True),
     "total_transactions": Sum("The number of payments", "1", is_money=False),
-    "chargeback_volume": Sum("The number of chargebacks, not their value", "int(status = 'chargeback')", is_money=False),
+    "chargeback_volume": Sum("How many payments were charged back", "int(status = 'chargeback')", is_money=False),
     "chargeback_rate": Ratio("Chargebacks as a fraction of payments", "chargeback_volume", "total_transactions"),
 }
 ALL_METRICS = tuple(METRICS)

@@ -1,6 +1,14 @@
 """The metrics and questions in plain DuckDB SQL, as an independent check on the Spark code."""
 
-from settlebook.models.duckdb_sql import CHARGEBACK_COUNT, WITH_MODELS, count_where, day_of, month_of, total, total_or_zero
+from settlebook.models.duckdb_sql import (
+    CHARGEBACK_COUNT,
+    WITH_MODELS,
+    count_where,
+    day_of,
+    month_of,
+    total,
+    total_or_zero,
+)
 
 _METRICS = {
     "net_revenue": total("revenue_impact"),
@@ -52,7 +60,8 @@ METRICS_BY_GRAIN = f"{WITH_MODELS} " + " UNION ALL ".join(
 
 METRICS_ON_CALENDAR = f"{WITH_MODELS} " + " UNION ALL ".join(
     f"""SELECT '{grain}' AS grain, *
-    FROM (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2026-05-15', INTERVAL 1 {grain})) AS DATE) AS metric_time)
+    FROM (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2026-05-15', INTERVAL 1 {grain})) AS DATE)
+        AS metric_time)
     LEFT JOIN (SELECT CAST(date_trunc('{grain}', transaction_date) AS DATE) AS metric_time, {_SIX}
                FROM report WHERE transaction_date <= DATE '2026-05-15' GROUP BY ALL) USING (metric_time)"""
     for grain in ("day", "month")
@@ -63,15 +72,19 @@ NET_REVENUE_BY_NAME_AND_MONTH = f"""{WITH_MODELS}
 
 WEEKLY_CARD_METRICS = f"""{WITH_MODELS}
     SELECT mcc_code, payment_method, CAST(date_trunc('week', transaction_date) AS DATE) AS metric_time, {_SIX}
-    FROM report WHERE transaction_date >= DATE '2026-01-01' AND payment_method IN ('credit_card', 'debit_card') GROUP BY ALL"""
+    FROM report WHERE transaction_date >= DATE '2026-01-01' AND payment_method IN ('credit_card', 'debit_card')
+    GROUP BY ALL"""
 
 METRICS_CUBE = f"""{WITH_MODELS}
-    SELECT CAST(grouping(month, payment_method, mcc_code) AS INTEGER) AS grouping_level, month, payment_method, mcc_code, {_SIX}
-    FROM (SELECT *, {_MONTH} AS month FROM report) GROUP BY CUBE (month, payment_method, mcc_code) HAVING count(*) > 0"""
+    SELECT CAST(grouping(month, payment_method, mcc_code) AS INTEGER) AS grouping_level, month, payment_method,
+           mcc_code, {_SIX}
+    FROM (SELECT *, {_MONTH} AS month FROM report) GROUP BY CUBE (month, payment_method, mcc_code)
+    HAVING count(*) > 0"""
 
 KPIS_BY_CODE = f"""{WITH_MODELS}
     SELECT if(grouping(mcc_code) = 1, 'all', 'mcc') AS scope, mcc_code, count(DISTINCT merchant_id) AS merchants,
-           count(*) AS total_transactions, {_METRICS["net_revenue"]} AS total_revenue, {_METRICS["fee_income"]} AS total_fees,
+           count(*) AS total_transactions, {_METRICS["net_revenue"]} AS total_revenue,
+           {_METRICS["fee_income"]} AS total_fees,
            {CHARGEBACK_COUNT} AS chargebacks, {_METRICS["chargeback_rate"]} AS chargeback_rate,
            min(transaction_date) AS first_transaction, max(transaction_date) AS last_transaction
     FROM report GROUP BY ROLLUP (mcc_code)"""
@@ -104,14 +117,17 @@ RELATIVE_PERIOD_METRICS = f"{WITH_MODELS} " + " UNION ALL ".join(
 )
 
 PAYMENTS_IN_RELATIVE_PERIODS = f"""{WITH_MODELS}
-    SELECT transaction_id, transaction_date, {", ".join(f"{condition} AS {period}" for period, condition in _PERIODS.items())}
+    SELECT transaction_id, transaction_date,
+           {", ".join(f"{condition} AS {period}" for period, condition in _PERIODS.items())}
     FROM report WHERE last_month OR this_quarter OR last_week"""
 
-PAYMENTS_OF_LOCAL_TODAY = f"{WITH_MODELS} SELECT transaction_id, merchant_id, created_at, revenue_impact FROM report WHERE {_TODAY}"
+PAYMENTS_OF_LOCAL_TODAY = f"""{WITH_MODELS}
+    SELECT transaction_id, merchant_id, created_at, revenue_impact FROM report WHERE {_TODAY}"""
 
 LOCAL_DAY_REVENUE = f"""{WITH_MODELS},
     sides AS (
-        SELECT transaction_date AS calendar_day, revenue_impact AS utc, NULL AS shifted FROM report
+        SELECT transaction_date AS calendar_day, revenue_impact AS utc, CAST(NULL AS DECIMAL(19, 2)) AS shifted
+        FROM report
         UNION ALL SELECT {day_of("created_at - INTERVAL 3 HOUR")}, NULL, revenue_impact FROM report)
     SELECT calendar_day, count(utc) AS utc_transactions, {total_or_zero("utc")} AS utc_revenue,
            count(shifted) AS local_transactions, {total_or_zero("shifted")} AS local_revenue

@@ -57,8 +57,9 @@ def monthly_chargeback_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The six metrics by status, by method, by category code and by merchant."""
-    facts = read_facts(spark, folder, batches=True, merchants=True)
-    return requests.metrics_by_each(facts, ["status", "payment_method", "mcc_code", "merchant_id"])
+    own_columns = ["status", "payment_method", "merchant_id"]
+    totals = requests.subtotals(read_facts(spark, folder, batches=True), own_columns)
+    return requests.metrics_by_each(_with_merchants(totals, folder), [*own_columns, "mcc_code"])
 
 
 def metrics_by_time_grain(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +75,8 @@ def metrics_on_spine(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_revenue_by_name_and_month(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue by merchant name and month."""
-    return query_metrics(read_facts(spark, folder, merchants=True), ["net_revenue"], by=["merchant_name"], grain="month")
+    facts = read_facts(spark, folder, merchants=True)
+    return query_metrics(facts, ["net_revenue"], by=["merchant_name"], grain="month")
 
 
 def metrics_filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +92,11 @@ def metrics_filtered(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Store the six metrics for every combination of month, method and code, with subtotals."""
-    dimensions = {"month": month_of("transaction_date"), "payment_method": F.col("payment_method"), "mcc_code": F.col("mcc_code")}
+    dimensions = {
+        "month": month_of("transaction_date"),
+        "payment_method": F.col("payment_method"),
+        "mcc_code": F.col("mcc_code"),
+    }
     table = Warehouse.temporary(spark).table("models/metrics_cube")
     table.replace(requests.metrics_cube(read_facts(spark, folder, batches=True, merchants=True), dimensions))
     return table.read()
@@ -127,13 +133,13 @@ def merchant_fees_last_week(spark: SparkSession, folder: str) -> DataFrame:
 def high_chargeback_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """Merchants whose all-time chargeback rate is above 2%."""
     rates = query_metrics(read_facts(spark, folder), ["chargeback_rate"], by=["merchant_id"])
-    return questions.high_chargeback_merchants(_named(rates, folder))
+    return questions.high_chargeback_merchants(_with_merchants(rates, folder))
 
 
 def high_chargeback_this_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Merchants whose chargeback rate in the current quarter is above 2%."""
     rates = questions.chargeback_rates_this_quarter(read_facts(spark, folder), EXTRACT_DAY, by=["merchant_id"])
-    return questions.high_chargeback_merchants(_named(rates, folder))
+    return questions.high_chargeback_merchants(_with_merchants(rates, folder))
 
 
 def relative_period_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,6 +170,6 @@ def _relative_periods() -> dict[str, Column]:
     return {period: in_period(F.col("transaction_date"), period, EXTRACT_DAY) for period in RELATIVE_PERIODS}
 
 
-def _named(rates: DataFrame, folder: str) -> DataFrame:
-    """Names are looked up after aggregating, so the join sees one row per merchant."""
-    return enrich_merchants(rates, stage_merchants(read_extract(rates.sparkSession, folder).merchants))
+def _with_merchants(totals: DataFrame, folder: str) -> DataFrame:
+    """Merchants are looked up after aggregating, so even the largest brings only a few rows."""
+    return enrich_merchants(totals, stage_merchants(read_extract(totals.sparkSession, folder).merchants))

@@ -33,18 +33,23 @@ def query_metrics(
     return rows.groupBy(*by, *period).agg(*aggregates(metrics))
 
 
-def metrics_by_each(report: DataFrame, dimensions: Sequence[str], metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
-    """Metrics per `dimension` and `dimension_value`, one dimension at a time."""
-    parts = additive_parts(metrics)
-    finest = query_metrics(report, parts, by=dimensions)
-    as_text = finest.withColumns({name: F.col(name).cast("string") for name in dimensions})
-    stacked = as_text.unpivot(parts, list(dimensions), "dimension", "dimension_value")
+def subtotals(report: DataFrame, by: Sequence[str], metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
+    """The sums per combination of `by` from which the metrics of any coarser group follow."""
+    return query_metrics(report, additive_parts(metrics), by=by)
+
+
+def metrics_by_each(totals: DataFrame, dimensions: Sequence[str], metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
+    """Metrics per `dimension` and `dimension_value`, one dimension at a time, from `subtotals`."""
+    as_text = totals.withColumns({name: F.col(name).cast("string") for name in dimensions})
+    stacked = as_text.unpivot(additive_parts(metrics), list(dimensions), "dimension", "dimension_value")
     return stacked.groupBy("dimension", "dimension_value").agg(*rollups(metrics))
 
 
-def metrics_by_grains(report: DataFrame, grains: Sequence[str] = GRAINS, metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
+def metrics_by_grains(
+    report: DataFrame, grains: Sequence[str] = GRAINS, metrics: Sequence[str] = ALL_METRICS
+) -> DataFrame:
     """Metrics per `grain` and `metric_time`, for the periods that have a payment."""
-    daily = query_metrics(report, additive_parts(metrics), by=["transaction_date"])
+    daily = subtotals(report, ["transaction_date"], metrics)
     return _in_periods(daily, "transaction_date", grains).groupBy("grain", "metric_time").agg(*rollups(metrics))
 
 
@@ -59,7 +64,7 @@ def metrics_on_spine(
 
     A period without payments holds nulls, counts included, except for the metrics in `fill`.
     """
-    daily = query_metrics(report, additive_parts(metrics), by=["transaction_date"])
+    daily = subtotals(report, ["transaction_date"], metrics)
     aligned = spine.join(daily, F.col("date_day") == F.col("transaction_date"), "left")
     periods = (
         _in_periods(aligned, "date_day", grains)
@@ -74,7 +79,9 @@ def metrics_on_spine(
     return periods.select("grain", "metric_time", *[value(name) for name in metrics])
 
 
-def metrics_cube(report: DataFrame, dimensions: Mapping[str, Column], metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
+def metrics_cube(
+    report: DataFrame, dimensions: Mapping[str, Column], metrics: Sequence[str] = ALL_METRICS
+) -> DataFrame:
     """Metrics for every subset of the dimensions.
 
     `grouping_level` has one bit per omitted dimension, the first being the highest. It tells a
@@ -86,12 +93,13 @@ def metrics_cube(report: DataFrame, dimensions: Mapping[str, Column], metrics: S
     return cube.select("grouping_level", *dimensions, *metrics)
 
 
-def metrics_for_periods(report: DataFrame, periods: Mapping[str, Column], metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
+def metrics_for_periods(
+    report: DataFrame, periods: Mapping[str, Column], metrics: Sequence[str] = ALL_METRICS
+) -> DataFrame:
     """One row per named `period`, each a condition on `transaction_date`. They may overlap."""
-    parts = additive_parts(metrics)
-    daily = query_metrics(report, parts, by=["transaction_date"])
+    daily = subtotals(report, ["transaction_date"], metrics)
     names = F.array_compact(F.array(*[F.when(condition, name) for name, condition in periods.items()]))
-    counted = daily.select(F.explode(names).alias("period"), *parts)
+    counted = daily.select(F.explode(names).alias("period"), *additive_parts(metrics))
     declared = literal_rows(report.sparkSession, [[name] for name in periods], "period string")
     return counted.unionByName(declared, allowMissingColumns=True).groupBy("period").agg(*rollups(metrics))
 

@@ -1,6 +1,6 @@
 """The data models, as functions from DataFrames to DataFrames.
 
-    raw transactions ─► stg_transactions ─┐
-    raw settlements ──────────────────────┴─► transactions_settled ─┐
-    raw merchants ────► stg_merchants ──────────────────────────────┴─► revenue_report ─► merchant_summary
+raw transactions -> stg_transactions -+
+raw settlements ----------------------+-> transactions_settled -+
+raw merchants ----> stg_merchants ------------------------------+-> revenue_report -> merchant_summary
 """

@@ -53,7 +53,7 @@ def join_settlements(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment with every batch entry that names it; unsettled payments stay."""
     extract = read_extract(spark, folder)
     payments = payment_facts(extract).select("transaction_id", "merchant_id", "amount_brl")
-    return settled.join_settlements(payments, settled.explode_settlements(extract.settlements))
+    return settled.join_settlements(payments, extract.settlements)
 
 
 def latest_settlement(spark: SparkSession, folder: str) -> DataFrame:

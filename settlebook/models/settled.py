@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.money import cents_to_brl
 from settlebook.models.staging import STAGED_COLUMNS, with_amount_and_day
+from settlebook.operators.groups import join_skewed
 from settlebook.operators.latest import latest_per_key
 from settlebook.schemas import REPORTABLE_STATUSES
 
@@ -55,6 +56,11 @@ def listings(settlements: DataFrame) -> DataFrame:
     return _entries(distinct_batches(settlements))
 
 
+def listed_ids(settlements: DataFrame) -> DataFrame:
+    """Every `transaction_id` in the lists, with all repeats. This takes no shuffle."""
+    return _entries(settlements).select("transaction_id").dropna()
+
+
 def latest_batches(settlements: DataFrame) -> DataFrame:
     """For each listed `transaction_id`, the latest batch that lists it."""
     entries = _entries(settlements).where(F.col("transaction_id").isNotNull())
@@ -62,9 +68,16 @@ def latest_batches(settlements: DataFrame) -> DataFrame:
     return _in_brl(latest).select("transaction_id", *BATCH_COLUMNS)
 
 
-def join_settlements(transactions: DataFrame, batches: DataFrame) -> DataFrame:
-    """One row per transaction and batch row that lists it; unsettled ones stay, with nulls."""
-    return transactions.join(batches, "transaction_id", "left")
+def join_settlements(payments: DataFrame, settlements: DataFrame) -> DataFrame:
+    """One row per payment and batch entry that names it; unsettled ones stay, with nulls."""
+    entries = explode_settlements(settlements).where(F.col("transaction_id").isNotNull())
+    joined = join_skewed(entries, payments, "transaction_id", "right")
+    return joined.select(*payments.columns, *BATCH_COLUMNS)
+
+
+def listed_payments(payments: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Each of the `listings` with its payment's columns, which are null if the id is no payment."""
+    return join_skewed(listings(settlements), payments, "transaction_id", "left", sized_by=listed_ids(settlements))
 
 
 def with_latest_batch(payments: DataFrame, settlements: DataFrame) -> DataFrame:
@@ -73,15 +86,14 @@ def with_latest_batch(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     Both sides are cut to one row per id before they meet, so copies and corrections never
     multiply, and the join reuses the two shuffles that this took.
     """
-    return join_settlements(payments, latest_batches(settlements))
+    return payments.join(latest_batches(settlements), "transaction_id", "left")
 
 
 def with_settlement_delay(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     """Add `first_settled`, the earliest date of a payment's batches, and its `delay_days`."""
     first = _entries(settlements).groupBy("transaction_id").agg(F.min("settlement_date").alias("first_settled"))
-    return join_settlements(payments, first).withColumn(
-        "delay_days", F.datediff("first_settled", "transaction_date")
-    )
+    delay = F.datediff("first_settled", "transaction_date")
+    return payments.join(first, "transaction_id", "left").withColumn("delay_days", delay)
 
 
 def transactions_settled(staged: DataFrame, settlements: DataFrame) -> DataFrame:

@@ -33,8 +33,9 @@ def calendar_days(spark: SparkSession, first: date, last: date, name: str) -> Da
     return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """The rows of all frames, by column name. With `pad`, a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), frames)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from settlebook.operators.frames import join_null_safe
 from settlebook.scratch import materialize
 
-MAX_GROUP_ROWS = 500_000
+# The session setting for the most rows of one group that a single task should take on.
+MAX_GROUP_ROWS_SETTING = "spark.settlebook.maxGroupRows"
+DEFAULT_MAX_GROUP_ROWS = 500_000
 
 # At most this many groups are sliced, which bounds what is broadcast. A group that misses the
 # list holds less than a thousandth of the rows and takes the window path.
@@ -128,10 +130,27 @@ def per_group(
     return ordinary.unionByName(sliced)
 
 
+def join_skewed(many: DataFrame, one: DataFrame, key: str, how: str, sized_by: DataFrame | None = None) -> DataFrame:
+    """An "inner", "left" or "right" join of `many` to `one`, which has at most one row per key.
+
+    The rows of a hot key stay where they are and its single partner is broadcast to them. All
+    other rows take an ordinary join, which reuses any partitioning that the sides already have.
+    `sized_by` is as in `per_group`, and must hold no key that `many` lacks.
+    """
+    large = _large_groups(many if sized_by is None else sized_by, [key])
+    if large is None:
+        return many.join(one, key, how)
+    ordinary = many.join(large, key, "left_anti").join(one.join(large, key, "left_anti"), key, how)
+    partners = F.broadcast(materialize(one.join(large, key, "left_semi")))
+    hot = many.join(large, key, "left_semi").join(partners, key, "left" if how == "left" else "inner")
+    return ordinary.unionByName(hot)
+
+
 def _large_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / MAX_GROUP_ROWS)
+    limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large = sizes.where(F.col("_rows") > MAX_GROUP_ROWS * fraction)
+    large = sizes.where(F.col("_rows") > limit * fraction)
     if large.isEmpty():
         return None
     largest = large.orderBy(F.desc("_rows")).limit(_MAX_SLICED_GROUPS).select(*keys)

@@ -36,17 +36,23 @@ def recent_batches(settlements: DataFrame, cutoff: date | None) -> DataFrame:
 
 
 def in_dual_window(settled: DataFrame, cutoff: date | None) -> DataFrame:
-    """Payments created *or* settled on or after the cutoff, so late settlements are caught."""
+    """Stored payments created *or* settled on or after the cutoff, so late settlements are caught.
+
+    One filter with an OR would read the whole table. As two scans, the first prunes partitions
+    by settlement day and the second skips old files by their statistics on the transaction day.
+    """
     if cutoff is None:
         return settled
-    return settled.where((F.col("transaction_date") >= cutoff) | (F.col("settlement_date") >= cutoff))
+    settled_on = F.col("settlement_date")
+    others = settled.where(settled_on.isNull() | (settled_on < cutoff))
+    return settled.where(settled_on >= cutoff).unionByName(others.where(F.col("transaction_date") >= cutoff))
 
 
 def explain_dual_window(settled: DataFrame, cutoff: date) -> DataFrame:
     """The payments in the window, with the `reason`: "created", "settled" or "both"."""
     created, paid_out = F.col("transaction_date") >= cutoff, F.col("settlement_date") >= cutoff
     reason = F.when(created & paid_out, "both").when(created, "created").otherwise("settled")
-    return in_dual_window(settled, cutoff).select(
+    return settled.where(created | paid_out).select(
         "transaction_id", "transaction_date", "settlement_date", reason.alias("reason")
     )
 

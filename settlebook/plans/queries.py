@@ -11,18 +11,27 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.functions.dates import on_days
 from settlebook.models.facts import read_facts, report_of, summary_of
 from settlebook.operators.frames import literal_rows
 from settlebook.operators.merge import differences
 from settlebook.plans import incremental, runs
 from settlebook.plans.incremental import LOOKBACK_DAYS, cutoff_of
 from settlebook.reporting_dates import EXTRACT_DAY, NEXT_EXTRACT_DAY
-from settlebook.sources.extracts import SETTLEMENTS, TRANSACTIONS, read_deliveries, read_extract, read_next_extract, read_table
+from settlebook.sources.extracts import (
+    SETTLEMENTS,
+    TRANSACTIONS,
+    read_deliveries,
+    read_extract,
+    read_next_extract,
+    read_table,
+)
 from settlebook.sources.loading import store_extract
 from settlebook.sources.warehouse import Warehouse
 
 SETTLED = ("transactions_settled",)
 SETTLED_AND_REPORT = (*SETTLED, "revenue_report")
+STORED_LAYERS = ("intermediate", "marts")
 BACKFILL_DAYS = 30
 CANDIDATE_LOOKBACKS = (1, 3, 7, 10, 30, 60, 90)
 
@@ -41,14 +50,15 @@ def load_and_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def gated_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and test the models in order, and report which passed, failed or were skipped."""
-    result = runs.run_models(Warehouse.temporary(spark), read_extract(spark, folder), EXTRACT_DAY, full_refresh=True, test=True)
+    warehouse, extract = Warehouse.temporary(spark), read_extract(spark, folder)
+    result = runs.run_models(warehouse, extract, EXTRACT_DAY, full_refresh=True, test=True)
     columns = "model string, outcome string, row_count long, failed_checks long, failures long"
     return literal_rows(spark, map(astuple, result.outcomes.values()), columns)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the raw tables with the next extract, rebuild every model and return the report."""
-    warehouse = first_build(spark, folder, ("intermediate", "marts"))
+    warehouse = first_build(spark, folder, STORED_LAYERS)
     store_extract(warehouse, read_next_extract(spark, folder))
     runs.run_models(warehouse, warehouse.extract(), NEXT_EXTRACT_DAY, full_refresh=True)
     return warehouse.report.read()
@@ -78,12 +88,11 @@ def lookback_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """After a routine run, run again with a longer lookback and list the report rows it repaired."""
     warehouse = _refreshed(spark, folder, SETTLED_AND_REPORT)
     before = warehouse.report.read()
-    result = runs.run_models(
-        warehouse, read_next_extract(spark, folder), NEXT_EXTRACT_DAY,
-        lookback_days=BACKFILL_DAYS, select=("intermediate", "marts"),
-    )
+    extract = read_next_extract(spark, folder)
+    result = runs.run_models(warehouse, extract, NEXT_EXTRACT_DAY, lookback_days=BACKFILL_DAYS, select=STORED_LAYERS)
     days = result.merges["revenue_report"].days
-    repaired = differences(before.where(F.col("transaction_date").isin(sorted(days))), warehouse.report.read(days), "transaction_id")
+    changed_days = on_days("transaction_date", days)
+    repaired = differences(before.where(changed_days), warehouse.report.read(days), "transaction_id")
     action = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
     return repaired.select(action.alias("action"), "new.*")
 
@@ -92,13 +101,13 @@ def reprocess_all(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all history without dropping the tables, so rows gone from the source survive."""
     warehouse = first_build(spark, folder, SETTLED_AND_REPORT)
     next_extract = read_next_extract(spark, folder)
-    runs.run_models(warehouse, next_extract, NEXT_EXTRACT_DAY, lookback_days=None, select=("intermediate", "marts"))
+    runs.run_models(warehouse, next_extract, NEXT_EXTRACT_DAY, lookback_days=None, select=STORED_LAYERS)
     return warehouse.report.read()
 
 
 def marts_only_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh only the marts, which picks up merchant changes without rereading transactions."""
-    warehouse = first_build(spark, folder, ("intermediate", "marts"))
+    warehouse = first_build(spark, folder, STORED_LAYERS)
     runs.run_models(warehouse, read_next_extract(spark, folder), NEXT_EXTRACT_DAY, select=("marts",))
     return warehouse.summary.read()
 
@@ -122,7 +131,8 @@ def settlement_lookback(spark: SparkSession, folder: str) -> DataFrame:
 
 def dual_window_delta(spark: SparkSession, folder: str) -> DataFrame:
     """The payments that a routine run reprocesses, as new sales or as late settlements."""
-    return incremental.explain_dual_window(read_facts(spark, folder, batches=True), cutoff_of(EXTRACT_DAY, LOOKBACK_DAYS))
+    settled = read_facts(spark, folder, batches=True)
+    return incremental.explain_dual_window(settled, cutoff_of(EXTRACT_DAY, LOOKBACK_DAYS))
 
 
 def lookback_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +148,9 @@ def first_build(spark: SparkSession, folder: str, select: Collection[str]) -> Wa
     return warehouse
 
 
-def _refreshed(spark: SparkSession, folder: str, select: Collection[str], keep_old_settlements: bool = True) -> Warehouse:
+def _refreshed(
+    spark: SparkSession, folder: str, select: Collection[str], keep_old_settlements: bool = True
+) -> Warehouse:
     warehouse = first_build(spark, folder, select)
     next_extract = read_next_extract(spark, folder)
     runs.run_models(warehouse, next_extract, NEXT_EXTRACT_DAY, select=select, keep_old_settlements=keep_old_settlements)

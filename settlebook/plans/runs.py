@@ -6,7 +6,7 @@ finished by starting it again with the same arguments.
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from settlebook.models.settled import transactions_settled
 from settlebook.models.staging import publish_view, stage_merchants, stage_transactions
 from settlebook.plans.incremental import LOOKBACK_DAYS, cutoff_of, refresh_report, refresh_settled
 from settlebook.quality.suite import DataQualityError, count_failures, declared_checks
-from settlebook.sources.extracts import Extract
+from settlebook.sources.extracts import MERCHANTS, TRANSACTIONS, Extract
 from settlebook.sources.loading import Deliveries, LoadReport, load_deliveries
 from settlebook.sources.upserts import Merge
 from settlebook.sources.warehouse import Warehouse
@@ -98,7 +98,7 @@ def run_models(
             outcomes[model] = ModelOutcome(model, "skipped")
         else:
             run.build(model)
-            outcomes[model] = _test(model, read_model(warehouse, extract, model)) if test else ModelOutcome(model, "built")
+            outcomes[model] = run.test(model) if test else ModelOutcome(model, "built")
         log.log(logging.WARNING if outcomes[model].outcome == "failed" else logging.INFO, "%s", outcomes[model])
     return RunResult(outcomes, run.merges)
 
@@ -163,39 +163,46 @@ def selected_models(select: Collection[str]) -> list[str]:
 
 def read_model(warehouse: Warehouse, extract: Extract, model: str) -> DataFrame:
     """A staging view over `extract`, or a model's stored table."""
-    readers = {
-        "stg_transactions": lambda: stage_transactions(extract.transactions),
-        "stg_merchants": lambda: stage_merchants(extract.merchants),
-        "transactions_settled": warehouse.settled.read,
-        "revenue_report": warehouse.report.read,
-        "merchant_summary": warehouse.summary.read,
-        "time_spine": warehouse.spine.read,
+    if model == "stg_transactions":
+        return stage_transactions(extract.transactions)
+    if model == "stg_merchants":
+        return stage_merchants(extract.merchants)
+    return warehouse.models[model].read()
+
+
+def publish_models(warehouse: Warehouse) -> list[str]:
+    """Make every model whose table is stored available to SQL, and return their names.
+
+    A view shows its table as of this call. Publish again after a run to see the new rows.
+    """
+    sources = {
+        "stg_transactions": warehouse.raw[TRANSACTIONS.name],
+        "stg_merchants": warehouse.raw[MERCHANTS.name],
+        **warehouse.models,
     }
-    return readers[model]()
+    stored = [model for model, table in sources.items() if table.exists()]
+    for model in stored:
+        publish_view(read_model(warehouse, warehouse.extract(), model), model)
+    return stored
 
 
+@dataclass
 class _Run:
     """Builds one model at a time, each from its predecessors as they are stored."""
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        extract: Extract,
-        as_of: date,
-        cutoff: date | None,
-        full_refresh: bool,
-        keep_old_settlements: bool,
-    ) -> None:
-        self.warehouse, self.extract = warehouse, extract
-        self.as_of, self.cutoff = as_of, cutoff
-        self.full_refresh, self.keep_old_settlements = full_refresh, keep_old_settlements
-        self.merges: dict[str, Merge] = {}
+    warehouse: Warehouse
+    extract: Extract
+    as_of: date
+    cutoff: date | None
+    full_refresh: bool
+    keep_old_settlements: bool
+    merges: dict[str, Merge] = field(default_factory=dict)
 
     def build(self, model: str) -> None:
         if model == "transactions_settled":
-            self._settled()
+            self._build_settled()
         elif model == "revenue_report":
-            self._report()
+            self._build_report()
         elif model == "merchant_summary":
             self.warehouse.summary.replace(marts.merchant_summary(self._read("revenue_report")))
         elif model == "time_spine":
@@ -203,7 +210,12 @@ class _Run:
         else:
             publish_view(self._read(model), model)
 
-    def _settled(self) -> None:
+    def test(self, model: str) -> ModelOutcome:
+        counted = count_failures(self._read(model), declared_checks()[model]).first()
+        failures = [result.failures for result in counted.results if result.failures]
+        return ModelOutcome(model, "failed" if failures else "passed", counted.row_count, len(failures), sum(failures))
+
+    def _build_settled(self) -> None:
         table, staged, batches = self.warehouse.settled, self._read("stg_transactions"), self.extract.settlements
         if self.full_refresh or not table.exists():
             table.replace(transactions_settled(staged, batches))
@@ -211,8 +223,9 @@ class _Run:
             merge = refresh_settled(table, staged, batches, self.cutoff, self.keep_old_settlements)
             self.merges["transactions_settled"] = merge
 
-    def _report(self) -> None:
-        table, settled, merchants = self.warehouse.report, self._read("transactions_settled"), self._read("stg_merchants")
+    def _build_report(self) -> None:
+        table = self.warehouse.report
+        settled, merchants = self._read("transactions_settled"), self._read("stg_merchants")
         if self.full_refresh or not table.exists():
             table.replace(marts.revenue_report(settled, merchants))
         else:
@@ -220,9 +233,3 @@ class _Run:
 
     def _read(self, model: str) -> DataFrame:
         return read_model(self.warehouse, self.extract, model)
-
-
-def _test(model: str, rows: DataFrame) -> ModelOutcome:
-    counted = count_failures(rows, declared_checks()[model]).first()
-    failures = [result.failures for result in counted.results if result.failures]
-    return ModelOutcome(model, "failed" if failures else "passed", counted.row_count, len(failures), sum(failures))

@@ -44,9 +44,8 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
 
 def null_cells(df: DataFrame, columns: Sequence[str], identified_by: Sequence[str]) -> DataFrame:
     """One row for each row and `column_name` that is null."""
-    flags = df.select(*identified_by, *[F.col(name).isNull().alias(f"_{name}") for name in columns])
-    cells = flags.unpivot(list(identified_by), [F.col(f"_{name}").alias(name) for name in columns], "column_name", "_null")
-    return cells.where("_null").drop("_null")
+    names = F.array(*[F.when(F.isnull(name), name) for name in columns])
+    return df.select(*identified_by, F.explode(names).alias("column_name")).where(F.isnotnull("column_name"))
 
 
 def unexpected_values(df: DataFrame, column: str, accepted: Collection[object]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from settlebook.models.facts import read_facts, report_of, settled_of, summary_of
 from settlebook.models.staging import exclude_test_rows, stage_merchants, stage_transactions
-from settlebook.operators.frames import literal_rows, union_all
+from settlebook.operators.frames import union_all
 from settlebook.quality import audits, checks, suite
 from settlebook.reporting_dates import EXTRACT_DAY, NIGHTLY_RUN
 from settlebook.schemas import KNOWN_STATUSES, PAYMENT_METHODS
@@ -33,8 +33,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
         "revenue_report": report_of(extract),
         "merchant_summary": summary_of(extract),
     }
-    evaluated = suite.quality_report(models)
-    report = literal_rows(spark, evaluated.collect(), evaluated.schema)
+    report = suite.quality_report(models)
     try:
         suite.require_passed(report)
     except suite.DataQualityError as failure:
@@ -54,7 +53,10 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
         "stg_transactions": (exclude_test_rows(extract.transactions), "transaction_id"),
         "raw_settlements": (extract.settlements, "settlement_id"),
     }
-    return union_all(checks.repeated_values(*rows).select(F.lit(model).alias("model"), "*") for model, rows in keyed.items())
+    return union_all(
+        checks.repeated_values(rows, key).select(F.lit(model).alias("model"), "*")
+        for model, (rows, key) in keyed.items()
+    )
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

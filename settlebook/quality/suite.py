@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from settlebook.operators.frames import union_all
 from settlebook.quality.checks import has_wrong_sign, is_outside
 from settlebook.schemas import KNOWN_STATUSES, REPORTABLE_STATUSES
+from settlebook.scratch import materialize
 
 MINIMUM_AMOUNT = Decimal("0.01")
 
+_RESULTS = "array<struct<check_name: string, column_name: string, failures: bigint>>"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -101,18 +104,20 @@ def count_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
         )
         for place, check in enumerate(checks)
     ]
-    return counts.agg(_total(rows_of("all")).alias("row_count"), F.array(*results).alias("results"))
+    return counts.agg(_total(rows_of("all")).alias("row_count"), F.array(*results).cast(_RESULTS).alias("results"))
 
 
 def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Every declared check of the given models, with its `failures` and whether it `passed`."""
+    """Every declared check of the given models, with its `failures` and whether it `passed`.
+
+    The checks run now. The result has one row per check and can be read again at no cost.
+    """
     checks = declared_checks()
-    reports = [
+    counted = union_all(
         count_failures(df, checks[model]).select(F.lit(model).alias("model"), F.inline("results"))
         for model, df in models.items()
-        if checks[model]
-    ]
-    return union_all(reports).withColumn("passed", F.col("failures") == 0)
+    )
+    return materialize(counted.withColumn("passed", F.col("failures") == 0))
 
 
 def require_passed(report: DataFrame) -> None:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from settlebook.functions.text import covers_line, csv_fields, parse_text, unquote
+from settlebook.functions.text import covers_line, csv_fields, unquote
 from settlebook.operators.casting import safe_cast
+from settlebook.scratch import materialize
 from settlebook.sources.extracts import Feed
 
 LINE_KEY = ("file_name", "line_no")
@@ -32,14 +33,17 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.min("place").alias("first_place"), F.count("*").alias("lines")
     )
     so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select(
-        "file_name", "block", (so_far - F.col("lines") - F.col("first_place") + 1).alias("shift")
-    )
+    shift = so_far - F.col("lines") - F.col("first_place") + 1
+    shifts = materialize(blocks.select("file_name", "block", shift.alias("shift")))
     return lines.join(shifts, ["file_name", "block"]).select(
         "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
+def is_header_line() -> Column:
+    return (F.col("line_no") == 1) & (F.col("line_text") != "")
+
+
 def text_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """Each record line with `well_formed` and the feed's columns as unquoted, untyped text.
 
@@ -68,26 +72,28 @@ def checked_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """Each record line, typed, with the first `reason` that makes it invalid, or null.
 
     The reasons are "malformed", "missing" and "type". For the last two `column_name` is the
-    first column at fault. `empty_required` counts the required fields that are empty.
+    first column at fault. `empty_required` counts the required fields that are empty. Only
+    invalid lines keep their `line_text`.
     """
-    # A list is never missing: an empty field is an empty list.
+    # A list is never at fault: any text splits into one, and an empty field is an empty list.
     scalars = [field for field in feed.schema.fields if not isinstance(field.dataType, ArrayType)]
-    is_missing = {field.name: F.col(field.name).isNull() for field in scalars if not field.nullable}
+    records = text_records(lines, feed).withColumns({f"_empty_{f.name}": F.isnull(f.name) for f in scalars})
+    is_missing = {field.name: F.col(f"_empty_{field.name}") for field in scalars if not field.nullable}
     is_mistyped = {
-        field.name: F.col(field.name).isNotNull() & parse_text(F.col(field.name), field.dataType).isNull()
+        field.name: F.isnull(field.name) & ~F.col(f"_empty_{field.name}")
         for field in scalars
         if not isinstance(field.dataType, StringType)
     }
-    missing, mistyped = _first_true(is_missing), _first_true(is_mistyped)
-    well_formed = F.col("well_formed")
-    verdict = {
-        "reason": F.when(~well_formed, "malformed")
-        .when(missing.isNotNull(), "missing")
-        .when(mistyped.isNotNull(), "type"),
-        "column_name": F.when(well_formed, F.coalesce(missing, mistyped)),
-        "empty_required": sum((well_formed & empty).cast("long") for empty in is_missing.values()),
-    }
-    return safe_cast(text_records(lines, feed).withColumns(verdict), feed.schema).drop("well_formed")
+    missing, mistyped, well_formed = _first_true(is_missing), _first_true(is_mistyped), F.col("well_formed")
+    reason = F.when(~well_formed, "malformed").when(missing.isNotNull(), "missing").when(mistyped.isNotNull(), "type")
+    return safe_cast(records, feed.schema).select(
+        *LINE_KEY,
+        *feed.schema.names,
+        reason.alias("reason"),
+        F.when(well_formed, F.coalesce(missing, mistyped)).alias("column_name"),
+        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
+        sum((well_formed & empty).cast("long") for empty in is_missing.values()).alias("empty_required"),
+    )
 
 
 def invalid_records(checked: DataFrame) -> DataFrame:
@@ -96,15 +102,13 @@ def invalid_records(checked: DataFrame) -> DataFrame:
     return invalid.select(*LINE_KEY, "reason", "column_name", "line_text", "empty_required")
 
 
-def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every line that makes its file fail: invalid records, and unusable headers ("header")."""
-    rejects = invalid_records(checked_records(lines, feed))
+def rejected_lines(lines: DataFrame, checked: DataFrame, feed: Feed) -> DataFrame:
+    """Every line that makes its file fail: invalid `checked` records, and unusable headers."""
+    rejects = invalid_records(checked)
     if not feed.read_by_header:
         return rejects
     unusable = _headers(lines, feed).where(~F.col("usable"))
-    headers = unusable.select(
-        *LINE_KEY, "line_text", F.lit("header").alias("reason"), F.lit(0).alias("empty_required")
-    )
+    headers = unusable.select(*LINE_KEY, "line_text", F.lit("header").alias("reason"), F.lit(0).alias("empty_required"))
     return rejects.unionByName(headers, allowMissingColumns=True)
 
 
@@ -114,7 +118,7 @@ def header_problems(lines: DataFrame, feed: Feed) -> DataFrame:
     This is stricter than loading. Names must match letter for letter, without quotes or
     padding, and stand in their declared place unless the feed is read by header name.
     """
-    first_line = F.max(F.when((F.col("line_no") == 1) & (F.col("line_text") != ""), F.col("line_text")))
+    first_line = F.max(F.when(is_header_line(), F.col("line_text")))
     headers = lines.groupBy("file_name").agg(F.split(first_line, ",").alias("names"))
     names, name = F.coalesce("names", F.array().cast("array<string>")), F.col("column_name")
     declared = F.lit(feed.schema.names)
@@ -142,7 +146,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame, feed: Feed) -> DataFrame:
     """Each header line, whether it names every column exactly once, and where."""
-    headers = _with_fields(lines.where((F.col("line_no") == 1) & (F.col("line_text") != "")))
+    headers = _with_fields(lines.where(is_header_line()))
     names, declared = F.transform("fields", unquote), F.lit(feed.schema.names)
     named_once = F.forall(declared, lambda name: F.size(names) - F.size(F.array_remove(names, name)) == 1)
     return headers.select(

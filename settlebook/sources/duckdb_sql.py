@@ -1,5 +1,7 @@
 """The loading rules stated in plain DuckDB SQL, as an independent check on the Spark code."""
 
+from collections.abc import Callable
+
 from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField
 
 from settlebook.models.duckdb_sql import STAGED_COLUMNS, changed_tables, count_where, day_of
@@ -36,7 +38,10 @@ def _feed_tables(feed: Feed) -> str:
     is_usable = " AND ".join(f"len(list_filter(fields, lambda f: f = '{column}')) = 1" for column in columns)
     typed = ", ".join(f'{_typed(field)} AS "{field.name}"' for field in feed.schema.fields)
     missing = " ".join(f"WHEN \"{column}\" IS NULL THEN '{column}'" for column in _required(feed))
-    mistyped = " ".join(f"WHEN \"{f.name}\" IS NOT NULL AND {_typed(f)} IS NULL THEN '{f.name}'" for f in feed.schema.fields)
+    mistyped = " ".join(
+        f"WHEN \"{field.name}\" IS NOT NULL AND {_typed(field)} IS NULL THEN '{field.name}'"
+        for field in feed.schema.fields
+    )
     has_header = f"file_name IN (SELECT file_name FROM {name}_headers)" if feed.read_by_header else "true"
     return f"""
     {name}_lines AS (
@@ -63,10 +68,11 @@ def _feed_tables(feed: Feed) -> str:
     {name}_refused AS (
         SELECT file_name FROM {name}_rejects UNION SELECT file_name FROM {feed.csv_table} WHERE NOT {has_header}),
     loaded_{name} AS (
-        SELECT {", ".join(columns)} FROM {name}_checked WHERE file_name NOT IN (SELECT file_name FROM {name}_refused))"""
+        SELECT {", ".join(columns)} FROM {name}_checked
+        WHERE file_name NOT IN (SELECT file_name FROM {name}_refused))"""
 
 
-def _for_each_feed(statement) -> str:
+def _for_each_feed(statement: Callable[[Feed], str]) -> str:
     return " UNION ALL ".join(f"({statement(feed)})" for feed in FEEDS)
 
 
@@ -74,7 +80,8 @@ def _load_report(feed: Feed) -> str:
     empty = " + ".join(count_where(f"{column} IS NULL") for column in _required(feed))
     return f"""
     SELECT '{feed.name}' AS table_name,
-           (SELECT count(DISTINCT file_name) FROM {feed.csv_table}) - count(*) AS files_loaded, count(*) AS files_refused,
+           (SELECT count(DISTINCT file_name) FROM {feed.csv_table}) - count(*) AS files_loaded,
+           count(*) AS files_refused,
            (SELECT count(*) FROM loaded_{feed.name}) AS row_count,
            (SELECT {empty} FROM {feed.name}_text WHERE well_formed) AS null_required
     FROM {feed.name}_refused"""
@@ -90,7 +97,8 @@ def _missing_required(feed: Feed) -> str:
 
 def _header_problems(feed: Feed) -> str:
     declared = repr(feed.schema.names)
-    moved = "false" if feed.read_by_header else f"list_position(names, column_name) <> list_position({declared}, column_name)"
+    out_of_place = f"list_position(names, column_name) <> list_position({declared}, column_name)"
+    moved = "false" if feed.read_by_header else out_of_place
     return f"""
     SELECT '{feed.name}' AS feed, file_name, column_name,
            CASE WHEN NOT list_contains({declared}, column_name) THEN 'unexpected'
@@ -98,7 +106,8 @@ def _header_problems(feed: Feed) -> str:
                 WHEN len(list_filter(names, lambda n: n = column_name)) > 1 THEN 'repeated'
                 WHEN {moved} THEN 'moved' END AS problem
     FROM (SELECT *, unnest(list_distinct(names || {declared})) AS column_name
-          FROM (SELECT file_name, coalesce(string_split(max(line_text) FILTER (line_no = 1 AND line_text <> ''), ','), []) AS names
+          FROM (SELECT file_name, coalesce(string_split(max(line_text) FILTER (line_no = 1 AND line_text <> ''), ','),
+              []) AS names
                 FROM {feed.csv_table} GROUP BY file_name))
     WHERE problem IS NOT NULL"""
 
@@ -113,7 +122,9 @@ LOADED_MERCHANTS = f"WITH {LOADED_TABLES} SELECT * FROM loaded_merchants"
 
 LOAD_REPORT = f"WITH {LOADED_TABLES} {_for_each_feed(_load_report)}"
 
-REJECTED_LINES = f"WITH {LOADED_TABLES} " + _for_each_feed(lambda feed: f"SELECT '{feed.name}' AS feed, * FROM {feed.name}_rejects")
+REJECTED_LINES = f"WITH {LOADED_TABLES} " + _for_each_feed(
+    lambda feed: f"SELECT '{feed.name}' AS feed, * FROM {feed.name}_rejects"
+)
 
 MISSING_REQUIRED = f"WITH {LOADED_TABLES} {_for_each_feed(_missing_required)}"
 
@@ -136,4 +147,5 @@ SETTLEMENTS_UNCHANGED = "SELECT * FROM raw_settlements"
 UPSERTED_TRANSACTIONS = f"""
     SELECT * EXCLUDE (change_id, changed_at, deleted), {day_of("created_at")} AS transaction_date
     FROM (FROM raw_transactions UNION ALL BY NAME FROM transaction_changes WHERE NOT deleted)
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY change_id DESC NULLS LAST, updated_at DESC NULLS LAST) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY change_id DESC NULLS LAST,
+        updated_at DESC NULLS LAST) = 1"""

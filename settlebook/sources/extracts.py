@@ -28,20 +28,33 @@ class Feed:
 
 
 TRANSACTIONS = Feed(
-    "transactions", schemas.TRANSACTIONS, "transaction_id",
-    "raw_transactions", "transaction_changes", "transaction_csv",
+    name="transactions",
+    schema=schemas.TRANSACTIONS,
+    key="transaction_id",
+    raw_table="raw_transactions",
+    changes_table="transaction_changes",
+    csv_table="transaction_csv",
 )
 SETTLEMENTS = Feed(
-    "settlements", schemas.SETTLEMENTS, "settlement_id",
-    "raw_settlements", "settlement_changes", "settlement_csv", read_by_header=True,
+    name="settlements",
+    schema=schemas.SETTLEMENTS,
+    key="settlement_id",
+    raw_table="raw_settlements",
+    changes_table="settlement_changes",
+    csv_table="settlement_csv",
+    read_by_header=True,
 )
 MERCHANTS = Feed(
-    "merchants", schemas.MERCHANTS, "id",
-    "raw_merchants", "merchant_changes", "merchant_csv",
+    name="merchants",
+    schema=schemas.MERCHANTS,
+    key="id",
+    raw_table="raw_merchants",
+    changes_table="merchant_changes",
+    csv_table="merchant_csv",
 )
 FEEDS = (TRANSACTIONS, SETTLEMENTS, MERCHANTS)
 
-_SCHEMAS = {
+TABLE_SCHEMAS = {
     **{feed.raw_table: feed.schema for feed in FEEDS},
     **{feed.changes_table: schemas.change_feed_of(feed.schema) for feed in FEEDS},
     **{feed.csv_table: schemas.CSV_LINES for feed in FEEDS},
@@ -75,12 +88,12 @@ class Extract:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """A table as a stream of its files, so that a backlog is taken in bounded portions."""
-    reader = spark.readStream.schema(_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream wants a folder or a pattern. The pattern also matches a table that is one file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.operators.frames import as_lookup, union_all
+from settlebook.scratch import materialize
 from settlebook.session import concurrently
-from settlebook.sources.deliveries import header_problems, rejected_lines, typed_records
+from settlebook.sources.deliveries import checked_records, header_problems, is_header_line, rejected_lines
 from settlebook.sources.extracts import FEEDS, Extract, Feed
+from settlebook.sources.tables import Table
 from settlebook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,10 +36,15 @@ class SourceContractError(ValueError):
     """Delivered files do not have the declared columns."""
 
 
-def quarantine_rejects(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
-    """Replace the feed's quarantine table with the lines that fail, and return it."""
+def quarantine_rejects(
+    warehouse: Warehouse, feed: Feed, lines: DataFrame, checked: DataFrame | None = None
+) -> DataFrame:
+    """Replace the feed's quarantine table with the lines that fail, and return it.
+
+    Pass the `checked` records of the lines if they have been parsed already.
+    """
     quarantine = warehouse.quarantine[feed.name]
-    quarantine.replace(rejected_lines(lines, feed))
+    quarantine.replace(rejected_lines(lines, checked_records(lines, feed) if checked is None else checked, feed))
     return quarantine.read()
 
 
@@ -47,14 +54,10 @@ def load_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> LoadReport:
     A file loads whole or not at all; the quarantine table tells its sender why. Until the new
     table is complete, readers see the previous one.
     """
-    rejects = quarantine_rejects(warehouse, feed, lines)
-    accepted = lines.join(as_lookup(rejects.select("file_name").distinct()), "file_name", "left_anti")
-    table = warehouse.raw[feed.name]
-
-    def store() -> int:
-        table.replace(typed_records(accepted, feed).select(*feed.schema.names))
-        return table.read().count()
-
+    checked = materialize(checked_records(lines, feed))
+    rejects = quarantine_rejects(warehouse, feed, lines, checked)
+    accepted = checked.join(as_lookup(rejects.select("file_name").distinct()), "file_name", "left_anti")
+    store = partial(_store, warehouse.raw[feed.name], accepted.select(*feed.schema.names))
     totals = file_outcomes(lines, rejects, feed).agg(
         F.count_if(~F.col("refused")), F.count_if("refused"), F.coalesce(F.sum("empty_required"), F.lit(0))
     )
@@ -71,16 +74,16 @@ def load_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> list[LoadRe
     return concurrently(warehouse.spark, loads)
 
 
-def store_extract(warehouse: Warehouse, extract: Extract) -> None:
-    """Replace the raw tables with an extract that is typed already."""
-    writes = [partial(warehouse.raw[feed.name].replace, extract.table(feed)) for feed in FEEDS]
-    concurrently(warehouse.spark, writes)
+def store_extract(warehouse: Warehouse, extract: Extract) -> dict[str, int]:
+    """Replace the raw tables with an extract that is typed already, and count the stored rows."""
+    writes = [partial(_store, warehouse.raw[feed.name], extract.table(feed)) for feed in FEEDS]
+    return {feed.name: rows for feed, rows in zip(FEEDS, concurrently(warehouse.spark, writes))}
 
 
 def file_outcomes(lines: DataFrame, rejects: DataFrame, feed: Feed) -> DataFrame:
     """One row per delivered file: whether it is `refused`, and its `empty_required` fields."""
-    is_header = (F.col("line_no") == 1) & (F.col("line_text") != "") if feed.read_by_header else F.lit(True)
-    files = lines.groupBy("file_name").agg(F.bool_or(is_header).alias("readable"))
+    readable = F.bool_or(is_header_line()) if feed.read_by_header else F.lit(True)
+    files = lines.groupBy("file_name").agg(readable.alias("readable"))
     faults = rejects.groupBy("file_name").agg(F.sum("empty_required").alias("empty_required"))
     return files.join(faults, "file_name", "left").select(
         "file_name",
@@ -103,3 +106,8 @@ def require_source_contract(breaches: DataFrame) -> None:
     if examples:
         described = "; ".join(f"{row.file_name}: {row.column_name!r} is {row.problem}" for row in examples)
         raise SourceContractError(f"delivered files differ from the declared columns, such as {described}")
+
+
+def _store(table: Table, rows: DataFrame) -> int:
+    table.replace(rows)
+    return table.read().count()

@@ -18,7 +18,17 @@ from settlebook.scratch import materialize, new_folder
 from settlebook.session import concurrently
 from settlebook.sources import loading
 from settlebook.sources.deliveries import LINE_KEY, text_records, typed_records
-from settlebook.sources.extracts import FEEDS, MERCHANTS, SETTLEMENTS, TRANSACTIONS, Feed, read_deliveries, read_extract, read_next_extract, read_table
+from settlebook.sources.extracts import (
+    FEEDS,
+    MERCHANTS,
+    SETTLEMENTS,
+    TRANSACTIONS,
+    Feed,
+    read_deliveries,
+    read_extract,
+    read_next_extract,
+    read_table,
+)
 from settlebook.sources.ndjson import read_ndjson, write_ndjson
 from settlebook.sources.upserts import merge_into
 from settlebook.sources.warehouse import Warehouse
@@ -51,9 +61,12 @@ def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every CSV line that makes a load fail, with the reason and the column."""
     warehouse, deliveries = Warehouse.temporary(spark), read_deliveries(spark, folder)
-    stored = concurrently(spark, [partial(loading.quarantine_rejects, warehouse, feed, deliveries[feed.name]) for feed in FEEDS])
-    columns = ["file_name", "line_no", "reason", "column_name", "line_text"]
-    return union_all(rejects.select(F.lit(feed.name).alias("feed"), *columns) for feed, rejects in zip(FEEDS, stored))
+
+    def quarantined(feed: Feed) -> DataFrame:
+        rejects = loading.quarantine_rejects(warehouse, feed, deliveries[feed.name])
+        return rejects.select(F.lit(feed.name).alias("feed"), *LINE_KEY, "reason", "column_name", "line_text")
+
+    return union_all(concurrently(spark, [partial(quarantined, feed) for feed in FEEDS]))
 
 
 def source_contract_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,12 +106,8 @@ def truncate_load(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     counts = []
     for name, extract in (("first", read_extract(spark, folder)), ("next", read_next_extract(spark, folder))):
-        loading.store_extract(warehouse, extract)
-        counts += [
-            table.read().agg(F.lit(name).alias("extract"), F.lit(feed).alias("table_name"), F.count("*").alias("row_count"))
-            for feed, table in warehouse.raw.items()
-        ]
-    return union_all(counts)
+        counts += [(name, *stored) for stored in loading.store_extract(warehouse, extract).items()]
+    return literal_rows(spark, counts, "extract string, table_name string, row_count long")
 
 
 def ndjson_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from settlebook.functions.dates import on_days
 from settlebook.operators.frames import literal_rows
 from settlebook.session import default_settings
 from settlebook.sources.files import Folder
@@ -58,7 +59,7 @@ class Table:
         self.cluster_by = tuple(cluster_by)
         self._folder = Folder(spark, path)
         self._version = Version()
-        self._listed: tuple[list[str], DataFrame] | None = None
+        self._listed: tuple[int, DataFrame] | None = None
 
     def version(self) -> Version:
         """The latest published version; number 0 while there is none."""
@@ -77,15 +78,15 @@ class Table:
         return {_day_of(folder) for folder in self.version().folders}
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The current rows. With `days`, no other day's files are even listed."""
+        """The current rows. With `days`, no other day's files are touched."""
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"nothing is stored at {self.path} yet")
-        folders = [folder for folder in version.folders if days is None or _day_of(folder) in days]
-        if not folders:
-            return literal_rows(self.spark, [], version.schema)
-        if self._listed is None or self._listed[0] != folders:
-            self._listed = folders, self._list(folders, version.schema)
+        if self._listed and self._listed[0] == version.number:
+            return self._listed[1] if days is None else self._listed[1].where(on_days(self.partition_by, days))
+        if days is not None:
+            return self._list([folder for folder in version.folders if _day_of(folder) in days], version.schema)
+        self._listed = version.number, self._list(version.folders, version.schema)
         return self._listed[1]
 
     def replace(self, df: DataFrame, notes: Notes | None = None) -> None:
@@ -102,12 +103,14 @@ class Table:
         self._publish(base, base.schema or df.schema, kept + written, notes)
 
     def append(self, df: DataFrame, notes: Notes | None = None) -> None:
+        """Add rows. After many small appends, `replace(read())` gathers them in fewer folders."""
         base = self.version()
         self._publish(base, base.schema or df.schema, [*base.folders, *self._write(df)], notes)
 
     def restore(self, version: Version) -> None:
         """Undo later writes by publishing an earlier version again. No rows are copied."""
-        self._publish(replace(version, number=self.version().number), version.schema, list(version.folders), None)
+        base = replace(version, number=self.version().number)
+        self._publish(base, version.schema, list(version.folders), None)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need, for a retention job to expire.
@@ -120,6 +123,8 @@ class Table:
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
     def _list(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], schema)
         # Spark would otherwise start one listing task per day.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -141,10 +146,7 @@ class Table:
         """Bring each day's rows together, so that it gets few files, but split a heavy day."""
         if not self.partition_by:
             return df
-        if not self.cluster_by:
-            return df.hint("rebalance", self.partition_by)
-        order = [self.partition_by, *self.cluster_by]
-        return df.repartitionByRange(*order).sortWithinPartitions(*order)
+        return df.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.cluster_by)
 
     def _data_folders(self, write: str) -> list[str]:
         if not self.partition_by:

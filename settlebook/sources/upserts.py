@@ -79,11 +79,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def _stored_rows_of(table: Table, delta: DataFrame, key: str) -> DataFrame:
-    """The stored rows with the delta's keys, wherever they lie."""
+    """The stored rows with the delta's keys. Of days without any, only the key column is read."""
     # Counting fills the cache. Spark then knows the delta's true size, and broadcasts its keys
     # instead of shuffling the table if they are few enough.
     delta.count()
-    return table.read().join(delta.select(key), key, "left_semi")
+    keys = delta.select(key)
+    days = table.read().join(keys, key, "left_semi").select(table.partition_by).distinct()
+    return table.read({day for (day,) in days.collect()}).join(keys, key, "left_semi")
 
 
 def _summarize(changes: DataFrame, key: str, day: str) -> Merge:

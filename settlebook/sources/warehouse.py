@@ -6,8 +6,7 @@ from settlebook.scratch import new_folder
 from settlebook.sources.extracts import FEEDS, Extract
 from settlebook.sources.tables import Table
 
-# The transaction id comes last only so that one merchant's heavy day can span several files.
-REPORT_CLUSTERING = ("merchant_id", "status", "transaction_id")
+REPORT_CLUSTERING = ("merchant_id", "status")
 
 
 class Warehouse:
@@ -32,6 +31,21 @@ class Warehouse:
     def table(self, name: str, partition_by: str | None = None, cluster_by: tuple[str, ...] = ()) -> Table:
         return Table(self.spark, f"{self.root}/{name}", partition_by, cluster_by)
 
+    @property
+    def models(self) -> dict[str, Table]:
+        """The stored models by name."""
+        return {
+            "transactions_settled": self.settled,
+            "revenue_report": self.report,
+            "merchant_summary": self.summary,
+            "time_spine": self.spine,
+        }
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table's current version needs. See `Table.unused_folders`."""
+        tables = [*self.raw.values(), *self.quarantine.values(), *self.models.values(), self.run_log]
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def extract(self) -> Extract:
         """The stored raw tables."""
         return Extract(lambda feed: self.raw[feed.name].read())

@@ -26,8 +26,7 @@ class CsvIngest(StreamJob):
         self.quarantine = self.table("quarantine")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        checked = checked_records(lines, TRANSACTIONS)
-        return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+        return checked_records(lines, TRANSACTIONS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

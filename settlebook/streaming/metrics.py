@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import utc_day, utc_hour, utc_midnight
+from settlebook.functions.dates import on_days, utc_day, utc_hour, utc_midnight
 from settlebook.functions.money import cents_to_brl
 from settlebook.metrics.definitions import additive_parts, aggregates, rollups
 from settlebook.metrics.questions import CHARGEBACK_LIMIT
@@ -43,8 +43,9 @@ class LedgerJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def update(changes: DataFrame, merge: Merge) -> None:
-            entries = [F.struct(F.lit(sign).alias("sign"), F.col(row).alias("row")) for sign, row in ((-1, "old"), (1, "new"))]
-            signed = changes.select(F.inline(F.array(*entries))).where(F.col("row").isNotNull())
+            leaving = F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row"))
+            entering = F.struct(F.lit(1).alias("sign"), F.col("new").alias("row"))
+            signed = changes.select(F.inline(F.array(leaving, entering))).where(F.col("row").isNotNull())
             self.apply(signed.select("sign", "row.*"), merge, batch_id)
 
         latest = latest_per_key(batch, ["transaction_id"], [self.version])
@@ -144,7 +145,7 @@ class ChargebackAlerts(LedgerJob):
             .withColumn("window_day", F.explode(starts))
             .groupBy("merchant_id", "window_day")
             .agg(*rollups(self.metrics))
-            .where(F.col("window_day").isin(sorted(windows)) & (F.col("chargeback_rate") > self.limit))
+            .where(on_days("window_day", windows) & (F.col("chargeback_rate") > self.limit))
         )
         self.alerts.replace_days(alerts, windows)
 

@@ -43,7 +43,8 @@ def retry_sessions(attempts: DataFrame, sized_by: DataFrame | None = None) -> Da
             F.count_if("approved").alias("approved"),
         )
 
-    return per_group(attempts, _PAIR, sessions, sized_by).where(F.col("attempts") >= MIN_SESSION_ATTEMPTS).drop("session")
+    found = per_group(attempts, _PAIR, sessions, sized_by)
+    return found.where(F.col("attempts") >= MIN_SESSION_ATTEMPTS).drop("session")
 
 
 class RetrySessions(StreamJob):
@@ -95,7 +96,8 @@ class FeedGaps(StreamJob):
     def prepare(self, *changes: DataFrame) -> DataFrame:
         """Takes the transaction, settlement and merchant feeds, in that order."""
         arrivals = union_all(
-            stream.select(F.lit(feed.name).alias("feed"), "changed_at") for feed, stream in zip(FEEDS, changes, strict=True)
+            stream.select(F.lit(feed.name).alias("feed"), "changed_at")
+            for feed, stream in zip(FEEDS, changes, strict=True)
         )
         return arrivals.groupBy("feed", time_cell(F.col("changed_at"), self.warn_seconds).alias("cell")).agg(
             F.min("changed_at").alias("first_at"), F.max("changed_at").alias("last_at")
