@@ -33,7 +33,8 @@ def assert_matches_sql(actual: DataFrame, folder: str | Path, sql: str) -> None:
         return
     extra, missing = Counter(found_rows) - Counter(expected_rows), Counter(expected_rows) - Counter(found_rows)
     raise AssertionError(
-        f"{len(found_rows)} rows, expected {len(expected_rows)}\nunexpected: {list(extra)[:5]}\nmissing: {list(missing)[:5]}"
+        f"{len(found_rows)} rows, expected {len(expected_rows)}\n"
+        f"unexpected: {list(extra)[:5]}\nmissing: {list(missing)[:5]}"
     )
 
 
@@ -44,7 +45,9 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     def name(data_type: pa.DataType) -> str:
-        return "instant" if pa.types.is_timestamp(data_type) else "list" if pa.types.is_list(data_type) else str(data_type)
+        if pa.types.is_timestamp(data_type):
+            return "instant"
+        return "list" if pa.types.is_list(data_type) else str(data_type)
 
     return [(field.name, name(field.type)) for field in table.schema]
 
