@@ -30,6 +30,7 @@ def segment_merchants(payments: DataFrame, segments: int = 6, seed: int = 0) ->
     stages = [
         VectorAssembler(inputCols=profiles.columns[1:], outputCol="profile"),
         StandardScaler(inputCol="profile", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=50, tol=0.01),
+        # The block solver fails when there are fewer distinct profiles than segments.
+        KMeans(k=segments, seed=seed, predictionCol="segment", solver="row", maxIter=50, tol=0.01),
     ]
     return Pipeline(stages=stages).fit(profiles).transform(profiles).select(*profiles.columns, "segment")
