@@ -10,7 +10,7 @@ from settlebook.functions.dates import month_of
 from settlebook.functions.money import cents_to_brl, money_total, or_zero
 from settlebook.models.settled import (
     BATCH_ORDER,
-    distinct_batches,
+    distinct_ids,
     latest_batches,
     listed_ids,
     listed_payments,
@@ -223,13 +223,14 @@ def settlement_families(settlements: DataFrame) -> DataFrame:
     # A shared transaction counts for the smallest batch that lists it, and for no other.
     repeats = edges.groupBy(F.col("b").alias("settlement_id")).agg(F.sum("links").alias("repeats"))
     batches = (
-        distinct_batches(settlements)
+        settlements.select(*BATCH_ORDER, F.size(distinct_ids()).alias("listed"))
+        .dropDuplicates(["settlement_id"])
         .join(components, "settlement_id", "left")
         .join(repeats, "settlement_id", "left")
         .select(
             *BATCH_ORDER,
             F.coalesce("component", "settlement_id").alias("component"),
-            (F.size("transaction_ids") - F.coalesce("repeats", F.lit(0))).alias("own_transactions"),
+            (F.col("listed") - F.coalesce("repeats", F.lit(0))).alias("own_transactions"),
         )
     )
 

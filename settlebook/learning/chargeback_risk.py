@@ -49,7 +49,7 @@ class ChargebackRiskModel:
 
         stages = [
             FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=1 << 12),
-            LogisticRegression(weightCol="payments", regParam=_PENALTY / total, standardization=False, tol=1e-5),
+            LogisticRegression(weightCol="payments", regParam=_PENALTY / total, standardization=False, tol=1e-3),
         ]
         examples = cells.groupBy(*TRAITS, "label").agg(F.sum("payments").alias("payments"))
         regression = Pipeline(stages=stages).fit(examples)

@@ -45,15 +45,14 @@ def explode_settlements(settlements: DataFrame) -> DataFrame:
     return _in_brl(_entries(settlements)).select(*BATCH_COLUMNS, "transaction_id")
 
 
-def distinct_batches(settlements: DataFrame) -> DataFrame:
-    """Each batch once, its list without repeats and nulls."""
-    ids = F.array_distinct(F.array_compact("transaction_ids"))
-    return settlements.dropDuplicates(["settlement_id"]).withColumn("transaction_ids", ids)
+def distinct_ids() -> Column:
+    """A batch's list without repeats and nulls."""
+    return F.array_distinct(F.array_compact("transaction_ids"))
 
 
 def listings(settlements: DataFrame) -> DataFrame:
     """Each pair of a batch and a `transaction_id` that it lists, once."""
-    return _entries(distinct_batches(settlements))
+    return _entries(settlements.dropDuplicates(["settlement_id"]).withColumn("transaction_ids", distinct_ids()))
 
 
 def listed_ids(settlements: DataFrame) -> DataFrame:

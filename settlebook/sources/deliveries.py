@@ -21,17 +21,17 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 files under `path` as a delivery; `file_name` is a file's full path.
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the
-    number of lines in the file's earlier blocks.
+    number of lines in the file's earlier blocks. The lines are written down first, because a
+    second scan may cut the blocks elsewhere if executors have come or gone.
     """
-    lines = spark.read.text(path).select(
+    scanned = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.min("place").alias("first_place"), F.count("*").alias("lines")
-    )
+    lines = materialize(scanned)
+    blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
     so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shift = so_far - F.col("lines") - F.col("first_place") + 1
     shifts = materialize(blocks.select("file_name", "block", shift.alias("shift")))
@@ -53,7 +53,8 @@ def text_records(lines: DataFrame, feed: Feed) -> DataFrame:
     names = feed.schema.names
     if feed.read_by_header:
         layouts = _headers(lines, feed).where("usable").select("file_name", "width", "positions")
-        records = records.join(layouts, "file_name")
+        # Once Spark sees how small the layouts are, it does not shuffle the lines to meet them.
+        records = records.join(materialize(layouts), "file_name")
         width, positions = F.col("width"), [F.col("positions")[i] for i in range(len(names))]
     else:
         width, positions = len(names), range(len(names))

@@ -1,7 +1,9 @@
 """Small-file access through Spark's own Hadoop client, so any storage Spark reads will do."""
 
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,12 +11,8 @@ class Folder:
     """A folder on the cluster's storage. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        jvm = spark.sparkContext._jvm
+        self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = jvm.org.apache.hadoop.fs.Path
-        self._io = jvm.org.apache.commons.io.IOUtils
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._storage = self._hadoop_path(self.path).getFileSystem(configuration)
 
     def exists(self, name: str) -> bool:
         return self._storage.exists(self._resolve(name))
@@ -23,12 +21,15 @@ class Folder:
         """The sorted entries of a subfolder; none if it does not exist."""
         if not self.exists(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._resolve(name)))
+        # Joined on the Java side, since fetching the entries one by one takes a call for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._storage.listStatus(self._resolve(name)))
+        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._resolve(name))
         try:
-            return self._io.toString(stream, "UTF-8")
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
@@ -43,5 +44,12 @@ class Folder:
         if self.exists(name) or not self._storage.rename(draft, self._resolve(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def _resolve(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    @cached_property
+    def _storage(self) -> JavaObject:
+        return self._resolve(".").getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _resolve(self, name: str) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.operators.frames import as_lookup, union_all
+from settlebook.operators.frames import union_all
 from settlebook.scratch import materialize
 from settlebook.session import concurrently
 from settlebook.sources.deliveries import checked_records, header_problems, is_header_line, rejected_lines
@@ -56,12 +56,13 @@ def load_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> LoadReport:
     """
     checked = materialize(checked_records(lines, feed))
     rejects = quarantine_rejects(warehouse, feed, lines, checked)
-    accepted = checked.join(as_lookup(rejects.select("file_name").distinct()), "file_name", "left_anti")
-    store = partial(_store, warehouse.raw[feed.name], accepted.select(*feed.schema.names))
-    totals = file_outcomes(lines, rejects, feed).agg(
+    files = materialize(file_outcomes(lines, rejects, feed))
+    accepted = checked.join(files.where("refused"), "file_name", "left_anti")
+    row_count = _store(warehouse.raw[feed.name], accepted.select(*feed.schema.names))
+
+    loaded, refused, null_required = files.agg(
         F.count_if(~F.col("refused")), F.count_if("refused"), F.coalesce(F.sum("empty_required"), F.lit(0))
-    )
-    row_count, (loaded, refused, null_required) = concurrently(warehouse.spark, [store, totals.first])
+    ).first()
     log.info("%s: stored %d rows from %d files", feed.name, row_count, loaded)
     if refused:
         log.warning("%s: refused %d files; see %s", feed.name, refused, warehouse.quarantine[feed.name].path)
