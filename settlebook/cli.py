@@ -29,6 +29,7 @@ SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("settlebook").setLevel(logging.INFO)

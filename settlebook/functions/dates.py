@@ -25,6 +25,7 @@ def time_cell(instant: Column, seconds: int) -> Column:
 
 
 def utc_day(instant: Column) -> Column:
+    """The calendar day in UTC."""
     return F.date_from_unix_date(time_cell(instant, DAY_SECONDS).cast("int"))
 
 
@@ -34,6 +35,7 @@ def utc_hour(instant: Column) -> Column:
 
 
 def utc_midnight(day: Column) -> Column:
+    """The instant at which a UTC day starts."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS)
 
 
@@ -43,6 +45,7 @@ def local_day(instant: Column, zone: str = LOCAL_ZONE) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """The exact time from `start` to `end`, in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
@@ -59,6 +62,7 @@ def period_start(day: Column, grain: str) -> Column:
 
 
 def month_of(day: Column | str) -> Column:
+    """The first day of the month that holds `day`."""
     return F.trunc(day, "month")
 
 

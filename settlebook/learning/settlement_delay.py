@@ -23,6 +23,8 @@ MAX_UNIFORM_SPREAD_DAYS = 2
 
 @dataclass(frozen=True)
 class SettlementDelayModel:
+    """Median delays in days: overall, per payment method, and per merchant and method."""
+
     overall_days: float
     by_method: DataFrame
     by_merchant: DataFrame

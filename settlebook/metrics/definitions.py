@@ -55,6 +55,7 @@ def metric(name: str) -> Column:
 
 
 def aggregates(names: Sequence[str]) -> list[Column]:
+    """Each named metric as an aggregate over report rows, under its own name."""
     return [metric(name).alias(name) for name in names]
 
 

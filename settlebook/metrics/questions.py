@@ -28,6 +28,7 @@ def method_volume_last_month(
 
 
 def net_revenue_since(report: DataFrame, start: date) -> DataFrame:
+    """One row: the signed revenue of the payments dated `start` or later."""
     revenue = query_metrics(report, ["net_revenue"], where=F.col("transaction_date") >= start)
     return revenue.select(F.lit(start).alias("start_date"), "net_revenue")
 

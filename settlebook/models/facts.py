@@ -22,16 +22,20 @@ def payment_facts(extract: Extract, *, batches: bool = False, merchants: bool =
 
 
 def read_facts(spark: SparkSession, folder: str, *, batches: bool = False, merchants: bool = False) -> DataFrame:
+    """The `payment_facts` of a data folder."""
     return payment_facts(read_extract(spark, folder), batches=batches, merchants=merchants)
 
 
 def settled_of(extract: Extract) -> DataFrame:
+    """The model `transactions_settled`, unstored."""
     return transactions_settled(stage_transactions(extract.transactions), extract.settlements)
 
 
 def report_of(extract: Extract) -> DataFrame:
+    """The model `revenue_report`, unstored."""
     return revenue_report(settled_of(extract), stage_merchants(extract.merchants))
 
 
 def summary_of(extract: Extract) -> DataFrame:
+    """The model `merchant_summary`, unstored."""
     return summarize_then_enrich(payment_facts(extract, batches=True), stage_merchants(extract.merchants))

@@ -33,6 +33,7 @@ def is_chargeback() -> Column:
 
 
 def with_revenue_impact(payments: DataFrame) -> DataFrame:
+    """Add each row's amount as signed revenue."""
     return payments.withColumn("revenue_impact", revenue_impact(F.col("status"), F.col("amount_brl")))
 
 

@@ -22,10 +22,12 @@ BATCH_ORDER = ("settlement_date", "settlement_id")
 
 
 def is_reportable(status: Column) -> Column:
+    """Whether a status means that money moved."""
     return status.isin(*REPORTABLE_STATUSES)
 
 
 def reportable(transactions: DataFrame) -> DataFrame:
+    """The rows that are captured, refunded or charged back."""
     return transactions.where(is_reportable(F.col("status")))
 
 

@@ -12,6 +12,8 @@ OnMatch = Callable[[Column, Column], Column]
 
 
 class SchemaChange(NamedTuple):
+    """A column, and whether it was "added", "removed" or "retyped"."""
+
     column_name: str
     change: str
 
@@ -36,6 +38,7 @@ def schema_changes(stored: StructType, offered: StructType) -> list[SchemaChange
 
 
 def require_same_schema(stored: StructType, offered: StructType) -> None:
+    """Raise `SchemaChangeError` if there are any `schema_changes`."""
     if changes := schema_changes(stored, offered):
         raise SchemaChangeError(changes)
 

@@ -23,6 +23,7 @@ LOOKBACK_DAYS = 10
 
 
 def cutoff_of(as_of: date, lookback_days: int | None) -> date | None:
+    """The first day of the lookback window; None without a lookback."""
     if lookback_days is None:
         return None
     if lookback_days < 0:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from settlebook.metrics.definitions import aggregates, metric
 from settlebook.models import marts
+from settlebook.models.dictionary import with_column_notes
 from settlebook.models.settled import transactions_settled
 from settlebook.models.staging import publish_view, stage_merchants, stage_transactions
 from settlebook.plans.incremental import LOOKBACK_DAYS, cutoff_of, refresh_report, refresh_settled
@@ -182,7 +183,7 @@ def publish_models(warehouse: Warehouse) -> list[str]:
     }
     stored = [model for model, table in sources.items() if table.exists()]
     for model in stored:
-        publish_view(read_model(warehouse, warehouse.extract(), model), model)
+        publish_view(with_column_notes(read_model(warehouse, warehouse.extract(), model)), model)
     return stored
 
 

@@ -57,6 +57,7 @@ def unexpected_values(df: DataFrame, column: str, accepted: Collection[object])
 def out_of_range(
     df: DataFrame, column: str, minimum: object = None, maximum: object = None, strictly: bool = False
 ) -> DataFrame:
+    """The rows whose `column` breaks either optional bound."""
     return df.where(is_outside(F.col(column), minimum, maximum, strictly))
 
 
@@ -67,6 +68,7 @@ def row_count_verdict(df: DataFrame, minimum: int | None = None, maximum: int |
 
 
 def wrong_revenue_sign(report: DataFrame) -> DataFrame:
+    """The report rows whose signed revenue contradicts their status."""
     return report.where(has_wrong_sign()).select("transaction_id", "status", "amount_brl", "revenue_impact")
 
 

@@ -36,26 +36,32 @@ class DataQualityError(Exception):
 
 
 def unique(column: str) -> Check:
+    """Fails once for each value that several rows hold."""
     return Check("unique", column, F.col(column), lambda rows: F.count_if(rows > 1))
 
 
 def accepted_values(column: str, values: Collection[object]) -> Check:
+    """Fails once for each distinct value outside `values`."""
     return Check("accepted_values", column, F.when(~F.col(column).isin(*values), F.col(column)), F.count)
 
 
 def row_rule(name: str, column: str, is_broken: Column) -> Check:
+    """Fails once for each row for which `is_broken` is true."""
     return Check(name, column, F.when(is_broken, True), _total)
 
 
 def not_null(*columns: str) -> list[Check]:
+    """One check per column, which fails once for each null."""
     return [row_rule("not_null", column, F.col(column).isNull()) for column in columns]
 
 
 def value_range(column: str, minimum: object = None, maximum: object = None) -> Check:
+    """Fails once for each row outside the inclusive bounds."""
     return row_rule("value_range", column, is_outside(F.col(column), minimum, maximum))
 
 
 def row_count(minimum: int | None = None, maximum: int | None = None) -> Check:
+    """Fails once if the number of rows is outside the inclusive bounds."""
     return Check("row_count", "*", F.lit(True), lambda rows: is_outside(_total(rows), minimum, maximum).cast("long"))
 
 

@@ -88,6 +88,7 @@ class Extract:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A source table in its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
@@ -104,6 +105,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def read_extract(spark: SparkSession, folder: str) -> Extract:
+    """The raw tables as they lie in the folder."""
     return Extract(lambda feed: read_table(spark, folder, feed.raw_table))
 
 

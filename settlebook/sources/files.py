@@ -3,7 +3,7 @@
 from functools import cached_property
 from uuid import uuid4
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,10 +21,7 @@ class Folder:
         """The sorted entries of a subfolder; none if it does not exist."""
         if not self.exists(name):
             return []
-        # Joined on the Java side, since fetching the entries one by one takes a call for each.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._storage.listStatus(self._resolve(name)))
-        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._resolve(name)))
 
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._resolve(name))
@@ -49,7 +46,4 @@ class Folder:
         return self._resolve(".").getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     def _resolve(self, name: str) -> JavaObject:
-        return self._java("org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
-
-    def _java(self, class_name: str) -> JavaClass:
-        return getattr(self.spark._jvm, class_name)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")

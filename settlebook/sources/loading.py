@@ -25,6 +25,8 @@ _EXAMPLES_IN_MESSAGE = 10
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What one feed's load stored and refused. `null_required` counts empty required fields."""
+
     table_name: str
     files_loaded: int
     files_refused: int

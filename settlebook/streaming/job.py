@@ -53,10 +53,12 @@ class StreamJob(ABC):
 
 
 def holds_batch(table: Table, batch_id: int) -> bool:
+    """Whether the table has taken in this micro-batch already."""
     return table.version().notes.get("batch_id", -1) >= batch_id
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch's rows, unless an earlier attempt did."""
     if not holds_batch(table, batch_id):
         table.append(rows, notes={"batch_id": batch_id})
 

@@ -36,7 +36,7 @@ METADATA = [
 MERCHANTS = [
     merchant("m0", "Pão & Cia", "5462", "2025-01-01 00:00"),
     merchant("m1", "Pão & Cia", "5462", "2026-02-01 00:00"),
-    merchant("m2", "Pão & Cia", "0742"),
+    merchant("m2", "Pa\u0303o & Cia", "0742"),
     merchant("m3", ' "Zé", Bar ', None, "2026-01-01 00:00"),
     merchant("m4", "", "9999"),
     *[merchant(f"m{n}", f"Loja {n}", "5462") for n in range(5, 10)],
@@ -51,7 +51,7 @@ NOON = "2026-05-01 12:00:00 UTC"
 
 def odd_tables(seed: int = 7) -> dict[str, list[Row]]:
     dice = random.Random(seed)
-    ids = [f"t{n}" for n in range(120)] + ["", " t1", "T1", "t\U0001f600", "t￿"]
+    ids = [f"t{n}" for n in range(120)] + ["", " t1", "T1", "t\U0001f600", "t\uffff"]
     transactions = [row for name in ids for row in _versions(dice, name, dice.choice([1, 1, 1, 2, 3]))]
     transactions += _versions(dice, "hot", 40) + _burst()
     batches = [_batch(dice, f"s{n}", ids) for n in range(40)] + [batch("big", "2026-04-21", ids[:70], fee=1001)]
@@ -170,7 +170,7 @@ def _transaction_files() -> list[Row]:
 def _settlement_files() -> list[Row]:
     reversed_header = ",".join(["bank", *reversed(schemas.SETTLEMENTS.names)])
     return [
-        *csv_file("good.csv", SETTLEMENT_HEADER, "s1,970,30,2026-05-02,, a1 ||\ta2 |a1|", "s2,0,0,2026-05-02,,"),
+        *csv_file("good.csv", SETTLEMENT_HEADER, "s1,970,30,2026-05-02,, a1 ||\ta2\u00a0|a1|", "s2,0,0,2026-05-02,,"),
         *csv_file("reversed.csv", reversed_header, f'"x,y",a4|a 1,{NOON},2026-05-03,-3,5,s3', ""),
         *csv_file("broken.csv", SETTLEMENT_HEADER, "s4,1,1,2026-5-2,,a1", "s5,,x,2026-05-02,,a1", "s6,1,1"),
         *csv_file("repeated_name.csv", f"{SETTLEMENT_HEADER},paid_at", "s7,,1,2026-05-02,,a1,"),
@@ -180,6 +180,6 @@ def _settlement_files() -> list[Row]:
 
 def _merchant_files() -> list[Row]:
     return [
-        *csv_file("good.csv", "id,name,mcc,since", f'm0," Pão, ""Bom"" ",0742,{NOON}', "m1,Pão,,"),
+        *csv_file("good.csv", "id,name,mcc,since", f'm0," Pão, ""Bom"" ",0742,{NOON}', "m1,Pa\u0303o,,"),
         *csv_file("broken.csv", MERCHANT_HEADER, "m2,,5462,", "m3,Loja,5462,ontem", "m4,Loja,5462,"),
     ]

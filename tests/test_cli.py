@@ -53,6 +53,8 @@ def test_build_then_refresh_then_ask(spark, settlebook, deliver, tmp_path, capsy
     capsys.readouterr()
     assert settlebook("sql", "SELECT merchant_name FROM merchant_summary WHERE chargeback_rate > 0.02") == 0
     assert "Café Aurora" in capsys.readouterr().out
+    assert settlebook("sql", "DESCRIBE revenue_report") == 0
+    assert "Its sum is net revenue" in capsys.readouterr().out
     assert settlebook("unused") == 0
     assert "raw/settlements/write=1-" in capsys.readouterr().out
 

@@ -95,7 +95,7 @@ def test_text_must_fit_its_format_exactly(spark, data_type, valid, invalid):
 
 
 def test_id_lists_lose_padding_and_empty_pieces_only(spark):
-    lists = ["b|a|b", " a b |\tc || 　|", "", None]
+    lists = ["b|a|b", " a b |\tc\u00a0|| \u3000|", "", None]
     assert evaluate(spark, lists, "string", text.split_id_list) == [("b", "a", "b"), ("a b", "c"), (), ()]
 
 

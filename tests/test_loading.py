@@ -61,7 +61,8 @@ def test_settlements_are_read_by_header_name(spark, warehouse):
 
 
 def test_merchant_text_is_only_unquoted(spark, warehouse):
-    loading.load_feed(warehouse, MERCHANTS, delivery(spark, csv_file("m.csv", "a,b", 'm1," Açaí, ""do"" Zé",0742,""')))
+    lines = delivery(spark, csv_file("m.csv", "a,b", 'm1," Açaí, ""do"" Zé",0742,""'))
+    loading.load_feed(warehouse, MERCHANTS, lines)
     assert rows(warehouse.extract().merchants) == [("m1", ' Açaí, "do" Zé', "0742", None)]
 
 
@@ -78,8 +79,9 @@ def test_a_breach_of_the_declared_columns_is_named(spark):
 
 
 def test_json_lines_lose_nothing(spark, tmp_path):
+    awkward_ids = ["b", "", None, "b", "\U0001f600", "\u2028"]
     batches = [
-        batch('s"1\\\n ', "0001-01-01", ["b", "", None, "b", "😀"], 2**63 - 1, -(2**63), "2026-05-04 10:00:00.000001"),
+        batch('s"1\\\n ', "0001-01-01", awkward_ids, 2**63 - 1, -(2**63), "2026-05-04 10:00:00.000001"),
         batch("s2", "9999-12-31", []),
         batch("s2", "9999-12-31", []),
     ]
