@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import month_of
-from settlebook.functions.money import cents_to_brl, money_total, or_zero
+from settlebook.functions.money import cents_to_brl, money_total, or_zero, split_cents
 from settlebook.models.settled import (
     BATCH_ORDER,
     distinct_ids,
@@ -143,23 +143,19 @@ def allocate_fees(payments: DataFrame, settlements: DataFrame) -> DataFrame:
         )
     )
 
-    def div(dividend: Column, divisor: Column) -> Column:
-        return F.call_function("div", dividend, divisor)
-
     def split(rows: DataFrame, batch: Groups) -> DataFrame:
-        # A product of two 64-bit numbers needs all 38 decimal digits.
-        size, fee = F.abs(F.col("amount_cents").cast("decimal(19,0)")), F.col("fee_amount_cents").cast("decimal(19,0)")
+        size, fee = F.abs(F.col("amount_cents").cast("decimal(19,0)")), F.col("fee_amount_cents")
         sized = batch.totals(rows, total_size=F.sum(size), members=F.count("*"))
         all_zero = F.col("total_size") == 0
         weight = F.when(all_zero, 1).otherwise(size)
         total_weight = F.when(all_zero, F.col("members")).otherwise(F.col("total_size"))
 
-        divided = sized.withColumn("remainder", F.pmod(fee * weight, total_weight))
+        rounded_down, remainder = split_cents(fee, weight, total_weight)
+        divided = sized.withColumns({"cents": rounded_down, "remainder": remainder})
         ranked = batch.running(divided, [F.desc("remainder"), "transaction_id"], sums={"place": F.lit(1)})
-        shares = batch.totals(ranked, remainders=F.sum("remainder"))
-        rounded_down = div(fee * weight - F.col("remainder"), total_weight)
-        extra_cent = (F.col("place") <= div(F.col("remainders"), total_weight)).cast("long")
-        fee_share = cents_to_brl(rounded_down + extra_cent).alias("fee_share")
+        shares = batch.totals(ranked, handed_out=F.sum(F.col("cents").cast("decimal(19,0)")))
+        extra_cent = (F.col("place") <= fee - F.col("handed_out")).cast("long")
+        fee_share = cents_to_brl(F.col("cents") + extra_cent).alias("fee_share")
         return shares.select("settlement_id", "transaction_id", "merchant_id", fee_share, "is_latest")
 
     entries = settlements.select("settlement_id", F.explode("transaction_ids"))

@@ -26,3 +26,19 @@ def money_total(amount: Column | str) -> Column:
 def or_zero(amount: Column) -> Column:
     """A BRL total, with zero in place of null."""
     return F.coalesce(amount, F.lit(0)).cast(MONEY_TOTAL)
+
+
+def split_cents(cents: Column, weight: Column, total_weight: Column) -> tuple[Column, Column]:
+    """`cents * weight / total_weight` rounded down, and the remainder, exact for 64-bit values.
+
+    The weights are whole decimals. Decimal division is slow, so it is the fallback for the rare
+    rows on which 64-bit arithmetic overflows.
+    """
+
+    def floor_div(product: Column, divisor: Column) -> Column:
+        toward_zero = F.call_function("div", product, divisor)
+        return toward_zero - ((product < 0) & (product % divisor != 0)).cast("long")
+
+    fast = F.try_multiply(cents, weight.try_cast("long")), total_weight.try_cast("long")
+    exact = cents.cast("decimal(19,0)") * weight, total_weight
+    return F.coalesce(floor_div(*fast), floor_div(*exact)), F.coalesce(F.pmod(*fast), F.pmod(*exact))

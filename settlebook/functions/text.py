@@ -17,29 +17,27 @@ _FORMATS = {
     TimestampType(): rf"\A{_DAY} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} UTC\z",
 }
 
-# A comma and one RFC 4180 field, right where the last match ended. The possessive quantifiers
-# keep the match linear in time and constant in stack depth, however long the field is.
-_NEXT_FIELD = r'\G,("[^"]*+(?:""[^"]*+)*+"|[^",]*+)(?=,|\z)'
+# RFC 4180 fields. The possessive quantifiers keep a match linear in time and constant in stack
+# depth, however long a field is.
+_BARE = r'[^",]*+'
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED}"|{_BARE})'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_COMMA_AND_CONTENT = rf',"?+((?<="){_QUOTED}|{_BARE})"?'
 
 # One piece of a pipe-delimited list, without the white space around it.
 _LIST_PIECE = r"(?U)[^|\s](?:[^|]*[^|\s])?"
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of a CSV line, still quoted, up to the first one with broken quoting."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
+def is_quoted_soundly(line: Column) -> Column:
+    """Whether every quote in a CSV line opens or closes a field, or is doubled inside one."""
+    return ~line.contains('"') | line.rlike(_RECORD)
 
-def covers_line(fields: Column, line: Column) -> Column:
-    """Whether `csv_fields` reached the end of the line, so that its quoting is sound."""
-    return F.octet_length(F.concat_ws(",", fields)) == F.octet_length(line)
 
-
-def unquote(field: Column) -> Column:
-    """The value of one CSV field. An empty field, quoted or not, is null."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+def csv_fields(line: Column) -> Column:
+    """The values in a soundly quoted CSV line. An empty field, quoted or not, is null."""
+    contents = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_CONTENT), 1)
+    return F.transform(contents, lambda text: F.when(text != "", F.replace(text, F.lit('""'), F.lit('"'))))
 
 
 def split_id_list(text: Column) -> Column:

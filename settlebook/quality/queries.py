@@ -6,12 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.models.facts import read_facts, report_of, settled_of, summary_of
+from settlebook.models import marts
+from settlebook.models.facts import read_facts, report_of, settled_of
 from settlebook.models.staging import exclude_test_rows, stage_merchants, stage_transactions
 from settlebook.operators.frames import union_all
 from settlebook.quality import audits, checks, suite
 from settlebook.reporting_dates import EXTRACT_DAY, NIGHTLY_RUN
 from settlebook.schemas import KNOWN_STATUSES, PAYMENT_METHODS
+from settlebook.scratch import materialize
 from settlebook.sources.extracts import read_extract
 
 log = logging.getLogger(__name__)
@@ -26,12 +28,16 @@ FRESHNESS_CHECKS = tuple(NIGHTLY_RUN + timedelta(hours=hours) for hours in (0, 1
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate every declared check on the five models, and warn if any fails."""
     extract = read_extract(spark, folder)
+    merchants = stage_merchants(extract.merchants)
+    # Three models rest on the matching, so it is done once, for the columns that the report takes.
+    settled = settled_of(extract)
+    settled = materialize(settled.select([name for name in settled.columns if name in marts.REPORT_COLUMNS]))
     models = {
         "stg_transactions": stage_transactions(extract.transactions),
-        "stg_merchants": stage_merchants(extract.merchants),
-        "transactions_settled": settled_of(extract),
-        "revenue_report": report_of(extract),
-        "merchant_summary": summary_of(extract),
+        "stg_merchants": merchants,
+        "transactions_settled": settled,
+        "revenue_report": marts.revenue_report(settled, merchants),
+        "merchant_summary": marts.summarize_then_enrich(marts.with_revenue_impact(settled), merchants),
     }
     report = suite.quality_report(models)
     try:

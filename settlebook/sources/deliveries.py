@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from settlebook.functions.text import covers_line, csv_fields, unquote
+from settlebook.functions.text import csv_fields, is_quoted_soundly
 from settlebook.operators.casting import safe_cast
 from settlebook.scratch import materialize
 from settlebook.sources.extracts import Feed
@@ -58,8 +58,8 @@ def text_records(lines: DataFrame, feed: Feed) -> DataFrame:
         width, positions = F.col("width"), [F.col("positions")[i] for i in range(len(names))]
     else:
         width, positions = len(names), range(len(names))
-    well_formed = (F.size("fields") == width) & covers_line(F.col("fields"), F.col("line_text"))
-    values = [unquote(F.get("fields", at)).alias(name) for name, at in zip(names, positions)]
+    well_formed = F.col("is_sound") & (F.size("fields") == width)
+    values = [F.get("fields", at).alias(name) for name, at in zip(names, positions)]
     return records.select(*LINE_KEY, "line_text", well_formed.alias("well_formed"), *values)
 
 
@@ -142,18 +142,20 @@ def header_problems(lines: DataFrame, feed: Feed) -> DataFrame:
 def _with_fields(lines: DataFrame) -> DataFrame:
     # Passing the fields through a generator stops the optimizer from copying the split into
     # every later filter that looks at one of them.
-    return lines.withColumn("fields", F.explode(F.array(csv_fields(F.col("line_text")))))
+    line = F.col("line_text")
+    split = F.struct(csv_fields(line).alias("fields"), is_quoted_soundly(line).alias("is_sound"))
+    return lines.select("*", F.inline(F.array(split)))
 
 
 def _headers(lines: DataFrame, feed: Feed) -> DataFrame:
     """Each header line, whether it names every column exactly once, and where."""
     headers = _with_fields(lines.where(is_header_line()))
-    names, declared = F.transform("fields", unquote), F.lit(feed.schema.names)
+    names, declared = F.col("fields"), F.lit(feed.schema.names)
     named_once = F.forall(declared, lambda name: F.size(names) - F.size(F.array_remove(names, name)) == 1)
     return headers.select(
         *LINE_KEY,
         "line_text",
-        (covers_line(F.col("fields"), F.col("line_text")) & named_once).alias("usable"),
+        (F.col("is_sound") & named_once).alias("usable"),
         F.size("fields").alias("width"),
         F.transform(declared, lambda name: F.array_position(names, name).cast("int") - 1).alias("positions"),
     )

@@ -33,6 +33,19 @@ def test_only_captured_amounts_add_to_revenue(spark):
     assert signed == [5, -5, -5, None, None, None]
 
 
+def test_split_cents_equal_pythons_whole_number_division(spark):
+    cases = [
+        (cents, weight, total)
+        for cents in (0, 7, -7, 2**63 - 1, -(2**63))
+        for weight, total in ((0, 3), (1, 1), (2, 3), (2**63, 2**63), (5, 2**70), (2**62, 3 * 2**62 + 1))
+    ]
+    typed = [(cents, brl(weight), brl(total)) for cents, weight, total in cases]
+    df = frame(spark, typed, "cents long, weight decimal(19,0), total decimal(29,0)")
+    share, remainder = money.split_cents(*map(F.col, df.columns))
+    found = rows(df.select("*", share.alias("share"), remainder.alias("remainder")))
+    assert found == sorted((*case, *divmod(case[0] * case[1], case[2])) for case in cases)
+
+
 def test_days_are_utc_days_in_any_session_zone(spark):
     instants = [at("2026-03-09 23:59:59.999999"), at("2026-03-10 00:00"), at("1969-12-31 23:59:59.5"), None]
     expected = [day("2026-03-09"), day("2026-03-10"), day("1969-12-31"), None]
@@ -109,15 +122,15 @@ def test_csv_fields_survive_a_round_trip(spark):
         csv.writer(line, lineterminator="", quoting=dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
         lines.append(line.getvalue())
 
-    parsed = evaluate(spark, lines, "string", lambda line: F.transform(text.csv_fields(line), text.unquote))
+    assert all(evaluate(spark, lines, "string", text.is_quoted_soundly))
+    parsed = evaluate(spark, lines, "string", text.csv_fields)
     assert parsed == [tuple(field or None for field in record) for record in records]
 
 
 def test_broken_quoting_is_noticed(spark):
     # Made-up corrupt lines, after one sound one.
     lines = ['a,"b,""c""",', 'a,"b', 'a,b"c', 'a,"b"c', 'a, "b"', '"']
-    sound = evaluate(spark, lines, "string", lambda line: text.covers_line(text.csv_fields(line), line))
-    assert sound == [True, False, False, False, False, False]
+    assert evaluate(spark, lines, "string", text.is_quoted_soundly) == [True, False, False, False, False, False]
 
 
 def test_metadata_needs_a_whole_object_and_the_right_types(spark):
