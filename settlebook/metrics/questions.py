@@ -10,7 +10,7 @@ from settlebook.functions.dates import in_period, local_day, month_of, utc_day
 from settlebook.functions.money import money_total, or_zero
 from settlebook.metrics.definitions import metric
 from settlebook.metrics.requests import query_metrics
-from settlebook.operators.frames import literal_rows, union_all
+from settlebook.operators.frames import literal_rows
 
 CHARGEBACK_LIMIT = 0.02
 
@@ -81,16 +81,19 @@ def reaggregate_summary(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame
 def distinct_counts_by_month(payments: DataFrame) -> DataFrame:
     """Exact distinct transactions, customers and merchants, per month and overall.
 
-    Distinct counts do not add up across months. So the payments are first reduced to one row per
-    id and month, and both the monthly and the overall figures are counted from those rows.
+    Distinct counts do not add up across months. So each id is first reduced to its months, one
+    short list per id, and the monthly and overall figures are counted from those lists.
     """
     dated = payments.select(month_of("transaction_date").alias("month"), "customer_id", "merchant_id")
     ids = dated.unpivot("month", ["customer_id", "merchant_id"], "kind", "id")
     monthly = ids.groupBy("kind", "id", "month").agg(F.count("*").alias("payments"))
-    overall = monthly.groupBy("kind", "id").agg(F.sum("payments").alias("payments"))
+    per_id = monthly.groupBy("kind", "id").agg(
+        F.collect_list(F.struct("month", "payments")).alias("months"), F.sum("payments").alias("payments")
+    )
+    overall = F.struct(F.lit(None).cast("date").alias("month"), "payments")
+    scoped = per_id.select("kind", "id", F.inline(F.array_append("months", overall)))
     # Keeps the overall row when there are no payments.
-    blank = literal_rows(payments.sparkSession, [[None]], "month date")
-    scoped = union_all([monthly, overall, blank], pad=True)
+    scoped = scoped.unionByName(literal_rows(payments.sparkSession, [[None]], "month date"), allowMissingColumns=True)
 
     is_customer, is_merchant = F.col("kind") == "customer_id", F.col("kind") == "merchant_id"
 

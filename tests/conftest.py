@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -23,9 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
-        # The jobs here are tiny, so their time goes into building and compiling plans.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # The jobs here are tiny, so much of their time would go into recording call sites.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     yield session
@@ -43,6 +44,18 @@ def either_path(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture(scope="module")
+def start_all_cases(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], dict[str, Future]]]:
+    """Starts some work on the parameters of each selected test of a module, and gives the futures by id.
+
+    One tiny Spark job leaves most cores idle, so slow parametrized tests run their cases side by side.
+    """
+    cases = [item.callspec for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield lambda work: {case.id: pool.submit(work, **case.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

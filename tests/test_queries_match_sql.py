@@ -1,10 +1,6 @@
 """Every query with an exact result against the DuckDB SQL that states it independently."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
-from pyspark.sql import SparkSession
 
 from settlebook.operators.groups import MAX_GROUP_ROWS_SETTING
 from tests.comparing import assert_matches_sql
@@ -12,34 +8,26 @@ from tests.expected_sql import EXPECTED_SQL
 
 # The odd tables also take the paths for large data: hot groups, and joins without a broadcast.
 SETTINGS = {
-    "generated_folder": {},
-    "odd_folder": {MAX_GROUP_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"},
-    "empty_folder": {},
+    "generated": {},
+    "odd": {MAX_GROUP_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "empty": {},
 }
 
 
-def compare(spark: SparkSession, query: Callable, folder: str, settings: dict[str, str]) -> None:
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    assert_matches_sql(query(session, folder), folder, EXPECTED_SQL[query])
+@pytest.fixture(scope="module")
+def comparisons(spark, start_all_cases, generated_folder, odd_folder, empty_folder):
+    folders = {"generated": generated_folder, "odd": odd_folder, "empty": empty_folder}
 
+    def compare(query, tables):
+        session = spark.newSession()
+        for name, value in SETTINGS[tables].items():
+            session.conf.set(name, value)
+        assert_matches_sql(query(session, folders[tables]), folders[tables], EXPECTED_SQL[query])
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """Runs the selected comparisons side by side, since one tiny Spark job leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["query"], case["tables"]): pool.submit(
-            compare, spark, case["query"], request.getfixturevalue(case["tables"]), SETTINGS[case["tables"]]
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    return start_all_cases(compare)
 
 
 @pytest.mark.parametrize("query", EXPECTED_SQL, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", SETTINGS)
-def test_query_matches_its_sql(comparisons, query, tables):
-    comparisons[query, tables].result()
+def test_query_matches_its_sql(request, comparisons, query, tables):
+    comparisons[request.node.callspec.id].result()

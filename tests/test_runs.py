@@ -1,5 +1,7 @@
 """Full, incremental, gated and interrupted runs. With the default lookback the cutoff is May 12."""
 
+import shutil
+
 import pytest
 
 from settlebook.models.facts import report_of
@@ -40,12 +42,19 @@ class Stopped(Exception):
     """Stands for the process being killed."""
 
 
-@pytest.fixture
-def built(spark, warehouse):
+@pytest.fixture(scope="module")
+def first_build(spark, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("first-build")))
     runs.run_models(warehouse, extract(spark, SALES, BATCHES, [merchant("m1", "Antes")]), FIRST_DAY)
     return warehouse
 
 
+@pytest.fixture
+def built(first_build, warehouse):
+    shutil.copytree(first_build.root, warehouse.root)
+    return warehouse
+
+
 @pytest.fixture
 def later(spark):
     return extract(spark, NEXT_SALES, NEXT_BATCHES, [merchant("m1", "Depois")])

@@ -29,26 +29,25 @@ JOBS = [
 ]
 
 
-def stop_after_each_tables_next_write(monkeypatch) -> set[str]:
-    stopped, publish = set(), Table._publish
-
-    def stopping(table, *arguments):
-        publish(table, *arguments)
-        if table.path not in stopped:
-            stopped.add(table.path)
-            raise RuntimeError("killed")
-
-    monkeypatch.setattr(Table, "_publish", stopping)
-    return stopped
+def feed_in_portions(spark, root: Path, job_type, sources, sql) -> None:
+    """Start the job anew for each portion. During the second, every table's write kills it once."""
+    tables = odd_tables()
+    folder = write_tables(root / "data", **{name: rows for name, rows in tables.items() if name not in sources})
+    killed_by = set()
 
+    class DeadlyTable(Table):
+        def _publish(self, *arguments):
+            super()._publish(*arguments)
+            if portion == 1 and self.path not in killed_by:
+                killed_by.add(self.path)
+                raise RuntimeError("killed")
 
-@pytest.mark.parametrize(("job_type", "sources", "sql"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_no_row_is_lost_or_repeated(spark, tmp_path: Path, monkeypatch, job_type, sources, sql):
-    tables = odd_tables()
-    folder = write_tables(tmp_path / "data", **{name: rows for name, rows in tables.items() if name not in sources})
+    class Job(job_type):
+        def table(self, name, partition_by=None):
+            return DeadlyTable(spark, f"{self.folder}/{name}", partition_by)
 
     def restart():
-        job = job_type(spark, str(tmp_path / "job"))
+        job = Job(spark, str(root / "job"))
         if hasattr(job, "seed"):
             job.seed(read_extract(spark, folder).transactions)
         try:
@@ -60,9 +59,18 @@ def test_no_row_is_lost_or_repeated(spark, tmp_path: Path, monkeypatch, job_type
     for portion in range(PORTIONS):
         for name in sources:
             write_portion(Path(folder), name, tables[name][portion::PORTIONS])
-        if portion == 1:
-            stopped = stop_after_each_tables_next_write(monkeypatch)
         result = restart()
 
-    assert stopped
+    assert killed_by
     assert_matches_sql(result, folder, sql)
+
+
+@pytest.fixture(scope="module")
+def streams(spark, start_all_cases, tmp_path_factory):
+    roots = {job_type: tmp_path_factory.mktemp(job_type.__name__) for job_type, *_ in JOBS}
+    return start_all_cases(lambda **case: feed_in_portions(spark.newSession(), roots[case["job_type"]], **case))
+
+
+@pytest.mark.parametrize(("job_type", "sources", "sql"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
+def test_no_row_is_lost_or_repeated(request, streams, job_type, sources, sql):
+    streams[request.node.callspec.id].result()
