@@ -80,6 +80,12 @@ FEE_SHARES = f"""{_WITH_LISTINGS},
         FROM divided)
     SELECT settlement_id, transaction_id, merchant_id, {brl("share")} AS fee_share, is_latest FROM topped_up"""
 
+FEES_BY_MERCHANT = f"""
+    SELECT merchant_id, {count_where("is_latest")} AS settled_payments,
+           {total("if(is_latest, fee_share, 0)")} AS current_fees,
+           {total("if(is_latest, 0, fee_share)")} AS superseded_fees
+    FROM ({FEE_SHARES}) GROUP BY merchant_id"""
+
 UNSETTLED_AGING = f"""{WITH_MODELS}
     SELECT merchant_id, if(settlement_id IS NULL, 'unsettled', 'unpaid') AS stage,
            CASE WHEN age > 60 THEN '61+' WHEN age > 30 THEN '31-60' WHEN age > 10 THEN '11-30' ELSE '0-10' END

@@ -114,9 +114,9 @@ def linked_customers(payments: DataFrame) -> DataFrame:
     edges = link_edges(usage.where(F.col("device").isNotNull()), "customer_id", "device")
     components = connected_components(edges, "customer_id")
     members = (
-        usage.join(components, "customer_id")
-        .groupBy("customer_id", "component")
+        usage.groupBy("customer_id")
         .agg(F.sum("payments").alias("payments"), F.sum("chargebacks").alias("chargebacks"))
+        .join(components, "customer_id")
     )
 
     def describe(rows: DataFrame, group: Groups) -> DataFrame:

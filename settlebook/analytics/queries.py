@@ -38,6 +38,11 @@ def fee_allocation(spark: SparkSession, folder: str) -> DataFrame:
     return settlements.allocate_fees(*_payments_and_batches(spark, folder))
 
 
+def allocated_fees_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    """Each merchant's true share of the batch fees, which the summary's `total_fees` overstates."""
+    return settlements.fees_by_merchant(fee_allocation(spark, folder))
+
+
 def unsettled_aging(spark: SparkSession, folder: str) -> DataFrame:
     """What each merchant is still owed, by age."""
     return settlements.unsettled_aging(read_facts(spark, folder, batches=True), EXTRACT_DAY)

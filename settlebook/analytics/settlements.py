@@ -162,6 +162,20 @@ def allocate_fees(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     return per_group(members, ["settlement_id"], split, sized_by=entries)
 
 
+def fees_by_merchant(shares: DataFrame) -> DataFrame:
+    """What each merchant really paid in fees, from the shares that `allocate_fees` gives.
+
+    `current_fees` are the shares in each payment's latest batch, and `superseded_fees` those in
+    batches that a correction has replaced.
+    """
+    is_latest, share = F.col("is_latest"), F.col("fee_share")
+    return shares.groupBy("merchant_id").agg(
+        F.count_if(is_latest).alias("settled_payments"),
+        money_total(F.when(is_latest, share)).alias("current_fees"),
+        or_zero(F.sum(F.when(~is_latest, share))).alias("superseded_fees"),
+    )
+
+
 def unsettled_aging(settled: DataFrame, as_of: date) -> DataFrame:
     """Captured sales still owed to each merchant, "unsettled" or "unpaid", by age band."""
     age = F.datediff(F.lit(as_of), "transaction_date")

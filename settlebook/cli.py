@@ -1,7 +1,7 @@
 """The command line: load deliveries into a warehouse, keep its models current and query them.
 
-The exit status is 1 if the data fails a check, so that a scheduler can stop there. The clock is
-read here and nowhere else, as the default of `--as-of` and `--now`.
+The exit status is 1 if the data fails a check or is missing, so that a scheduler can stop there.
+The clock is read here and nowhere else, as the default of `--as-of` and `--now`.
 """
 
 import argparse
@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("settlebook").setLevel(logging.INFO)
     try:
         options.command(Warehouse(build_session(), options.warehouse), options)
-    except (suite.DataQualityError, loading.SourceContractError) as failure:
+    except (suite.DataQualityError, loading.SourceContractError, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -62,6 +62,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
         select=options.select,
         test=options.test,
         keep_old_settlements=not options.window_only,
+        follow_updates=options.follow_updates,
     )
     result.raise_for_failure()
 
@@ -85,7 +86,8 @@ def _freshness(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _metrics(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Answer a metric request from the stored revenue report."""
-    _deliver(query_metrics(warehouse.report.read(), options.metrics, options.by, options.where, options.grain), options)
+    answer = query_metrics(warehouse.report.read(), options.metrics, options.by, options.where, options.grain)
+    _deliver(answer if options.output else answer.orderBy(*answer.columns), options)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -154,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--lookback-days", type=_lookback, default=LOOKBACK_DAYS, help="days to merge again, or 'all'")
     run.add_argument("--full-refresh", action="store_true", help="rebuild the models instead of merging")
     run.add_argument("--test", action="store_true", help="check each model before building on it")
+    run.add_argument("--follow-updates", action="store_true", help="also refresh old sales updated in the lookback")
     run.add_argument("--window-only", action="store_true", help="blank settlements from before the lookback")
     freshness.add_argument("--now", type=_instant, default=now, help="an ISO instant, in UTC unless it has a zone")
     metrics.add_argument("--metrics", nargs="+", default=ALL_METRICS, choices=ALL_METRICS)

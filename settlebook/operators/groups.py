@@ -35,6 +35,10 @@ class Groups:
     def __init__(self, keys: Sequence[str]) -> None:
         self.keys = list(keys)
 
+    def ignoring_copies(self, df: DataFrame) -> DataFrame:
+        """Declare that identical rows make no difference, so that they go where it pays to drop them."""
+        return df
+
     def totals(self, df: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of the whole group to each of its rows."""
         group = Window.partitionBy(*self.keys)
@@ -58,7 +62,13 @@ class Groups:
 
 
 class SlicedGroups(Groups):
-    """The same operations for a bounded number of groups that are each too large for one task."""
+    """The same operations for a bounded number of groups that are each too large for one task.
+
+    Rows that tie in an order fall into one slice, so orders should be as good as unique.
+    """
+
+    def ignoring_copies(self, df: DataFrame) -> DataFrame:
+        return df.distinct()
 
     def totals(self, df: DataFrame, **aggregates: Column) -> DataFrame:
         named = [total.alias(name) for name, total in aggregates.items()]

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import utc_day
+from settlebook.functions.dates import utc_day, utc_midnight
 from settlebook.functions.money import or_zero
 from settlebook.models.marts import revenue_report
 from settlebook.models.settled import BATCH_COLUMNS, transactions_settled
@@ -36,17 +36,21 @@ def recent_batches(settlements: DataFrame, cutoff: date | None) -> DataFrame:
     return settlements if cutoff is None else settlements.where(F.col("settlement_date") >= cutoff)
 
 
-def in_dual_window(settled: DataFrame, cutoff: date | None) -> DataFrame:
+def in_dual_window(settled: DataFrame, cutoff: date | None, follow_updates: bool = False) -> DataFrame:
     """Stored payments created *or* settled on or after the cutoff, so late settlements are caught.
 
+    With `follow_updates`, those that were updated since the cutoff count too.
+
     One filter with an OR would read the whole table. As two scans, the first prunes partitions
     by settlement day and the second skips old files by their statistics on the transaction day.
     """
     if cutoff is None:
         return settled
-    settled_on = F.col("settlement_date")
+    settled_on, is_recent = F.col("settlement_date"), F.col("transaction_date") >= cutoff
+    if follow_updates:
+        is_recent |= F.col("updated_at") >= utc_midnight(F.lit(cutoff))
     others = settled.where(settled_on.isNull() | (settled_on < cutoff))
-    return settled.where(settled_on >= cutoff).unionByName(others.where(F.col("transaction_date") >= cutoff))
+    return settled.where(settled_on >= cutoff).unionByName(others.where(is_recent))
 
 
 def explain_dual_window(settled: DataFrame, cutoff: date) -> DataFrame:
@@ -73,14 +77,19 @@ def refresh_settled(
 
 
 def refresh_report(
-    table: Table, settled: DataFrame, merchants: DataFrame, cutoff: date | None, notes: Notes | None = None
+    table: Table,
+    settled: DataFrame,
+    merchants: DataFrame,
+    cutoff: date | None,
+    follow_updates: bool = False,
+    notes: Notes | None = None,
 ) -> Merge:
     """Merge the payments in the dual window into the stored report.
 
     Other rows stay as they are, so a late chargeback on an old sale without a recent batch is
-    missed until a longer lookback or a full refresh; `report_drift` finds such rows.
+    missed unless `follow_updates` is set; `report_drift` finds such rows.
     """
-    delta = revenue_report(in_dual_window(settled, cutoff), merchants)
+    delta = revenue_report(in_dual_window(settled, cutoff, follow_updates), merchants)
     return merge_into(table, delta, "transaction_id", restates_table=cutoff is None, notes=notes)
 
 

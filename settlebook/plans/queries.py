@@ -84,6 +84,11 @@ def incremental_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return _refreshed(spark, folder, SETTLED_AND_REPORT).report.read()
 
 
+def incremental_revenue_with_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Also refresh the report rows updated within the lookback, such as old sales now charged back."""
+    return _refreshed(spark, folder, SETTLED_AND_REPORT, follow_updates=True).report.read()
+
+
 def lookback_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """After a routine run, run again with a longer lookback and list the report rows it repaired."""
     warehouse = _refreshed(spark, folder, SETTLED_AND_REPORT)
@@ -148,10 +153,7 @@ def first_build(spark: SparkSession, folder: str, select: Collection[str]) -> Wa
     return warehouse
 
 
-def _refreshed(
-    spark: SparkSession, folder: str, select: Collection[str], keep_old_settlements: bool = True
-) -> Warehouse:
+def _refreshed(spark: SparkSession, folder: str, select: Collection[str], **switches: bool) -> Warehouse:
     warehouse = first_build(spark, folder, select)
-    next_extract = read_next_extract(spark, folder)
-    runs.run_models(warehouse, next_extract, NEXT_EXTRACT_DAY, select=select, keep_old_settlements=keep_old_settlements)
+    runs.run_models(warehouse, read_next_extract(spark, folder), NEXT_EXTRACT_DAY, select=select, **switches)
     return warehouse

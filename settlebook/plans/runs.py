@@ -81,6 +81,7 @@ def run_models(
     select: Collection[str] = ("all",),
     test: bool = False,
     keep_old_settlements: bool = True,
+    follow_updates: bool = False,
 ) -> RunResult:
     """Bring the selected layers or models up to date with `extract`.
 
@@ -90,8 +91,11 @@ def run_models(
 
     With `test`, each model is checked before anything is built on it. A failure skips the
     models that depend on it and leaves their stored tables as they were.
+
+    `keep_old_settlements` is described in `refresh_settled`, `follow_updates` in `refresh_report`.
     """
-    run = _Run(warehouse, extract, as_of, cutoff_of(as_of, lookback_days), full_refresh, keep_old_settlements)
+    cutoff = cutoff_of(as_of, lookback_days)
+    run = _Run(warehouse, extract, as_of, cutoff, full_refresh, keep_old_settlements, follow_updates)
     outcomes: dict[str, ModelOutcome] = {}
     for model in selected_models(select):
         parents = [outcomes[parent].outcome for parent in MODELS[model] if parent in outcomes]
@@ -100,7 +104,7 @@ def run_models(
         else:
             run.build(model)
             outcomes[model] = run.test(model) if test else ModelOutcome(model, "built")
-        log.log(logging.WARNING if outcomes[model].outcome == "failed" else logging.INFO, "%s", outcomes[model])
+        log.info("%s: %s", model, outcomes[model].outcome)
     return RunResult(outcomes, run.merges)
 
 
@@ -197,6 +201,7 @@ class _Run:
     cutoff: date | None
     full_refresh: bool
     keep_old_settlements: bool
+    follow_updates: bool
     merges: dict[str, Merge] = field(default_factory=dict)
 
     def build(self, model: str) -> None:
@@ -213,8 +218,11 @@ class _Run:
 
     def test(self, model: str) -> ModelOutcome:
         counted = count_failures(self._read(model), declared_checks()[model]).first()
-        failures = [result.failures for result in counted.results if result.failures]
-        return ModelOutcome(model, "failed" if failures else "passed", counted.row_count, len(failures), sum(failures))
+        failed = [check for check in counted.results if check.failures]
+        for check in failed:
+            log.warning("%s.%s: %d failures of %s", model, check.column_name, check.failures, check.check_name)
+        failures = sum(check.failures for check in failed)
+        return ModelOutcome(model, "failed" if failed else "passed", counted.row_count, len(failed), failures)
 
     def _build_settled(self) -> None:
         table, staged, batches = self.warehouse.settled, self._read("stg_transactions"), self.extract.settlements
@@ -230,7 +238,7 @@ class _Run:
         if self.full_refresh or not table.exists():
             table.replace(marts.revenue_report(settled, merchants))
         else:
-            self.merges["revenue_report"] = refresh_report(table, settled, merchants, self.cutoff)
+            self.merges["revenue_report"] = refresh_report(table, settled, merchants, self.cutoff, self.follow_updates)
 
     def _read(self, model: str) -> DataFrame:
         return read_model(self.warehouse, self.extract, model)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.operators.merge import OnMatch, changed_rows, require_same_schema, upsert
+from settlebook.session import default_settings
 from settlebook.sources.tables import Day, Notes, Table
 
 
@@ -71,7 +72,9 @@ def merge_into(
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` for the length of a block. What a lost executor held is simply recomputed."""
-    df.persist()
+    # Nothing relies on the cache's partitioning, so adaptive execution may size it to the data.
+    with default_settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
         yield df
     finally:

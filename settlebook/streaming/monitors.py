@@ -25,10 +25,11 @@ def retry_sessions(attempts: DataFrame, sized_by: DataFrame | None = None) -> Da
     created, status = F.col("created_at"), F.col("status")
 
     def sessions(rows: DataFrame, pair: Groups) -> DataFrame:
-        spaced = pair.running(rows, [created], previous={"before": created})
+        spaced = pair.running(pair.ignoring_copies(rows), [created, "transaction_id"], previous={"before": created})
         follows = micros_between(F.col("before"), created) <= SESSION_GAP_SECONDS * MICROS_PER_SECOND
         # Of several rows at one instant, the one that opens the session has the earliest `before`.
-        numbered = pair.running(spaced, [created, "before"], sums={"session": F.when(follows, 0).otherwise(1)})
+        opener_first = [created, "before", "transaction_id"]
+        numbered = pair.running(spaced, opener_first, sums={"session": F.when(follows, 0).otherwise(1)})
         transactions = numbered.groupBy(*_PAIR, "session", "transaction_id").agg(
             F.min(created).alias("first_at"),
             F.max(created).alias("last_at"),

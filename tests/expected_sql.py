@@ -53,6 +53,7 @@ EXPECTED_SQL = {
     plans.incremental_settled: plans_sql.REFRESHED_SETTLED,
     plans.incremental_settled_window_only: plans_sql.SETTLED_FROM_WINDOW_ONLY,
     plans.incremental_revenue: plans_sql.REFRESHED_REPORT,
+    plans.incremental_revenue_with_updates: plans_sql.REPORT_WITH_UPDATES,
     plans.lookback_backfill: plans_sql.BACKFILLED_ROWS,
     plans.reprocess_all: plans_sql.REPROCESSED_REPORT,
     plans.marts_only_refresh: plans_sql.SUMMARY_AFTER_MARTS_REFRESH,
@@ -100,6 +101,7 @@ EXPECTED_SQL = {
     analytics.settlement_reconciliation: analytics_sql.BATCH_RECONCILIATION,
     analytics.fee_overcount_audit: analytics_sql.FEE_OVERCOUNT,
     analytics.fee_allocation: analytics_sql.FEE_SHARES,
+    analytics.allocated_fees_by_merchant: analytics_sql.FEES_BY_MERCHANT,
     analytics.unsettled_aging: analytics_sql.UNSETTLED_AGING,
     analytics.settlement_lag: analytics_sql.SETTLEMENT_LAG,
     analytics.settlement_chains: analytics_sql.SETTLEMENT_FAMILIES,

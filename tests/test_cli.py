@@ -59,7 +59,8 @@ def test_build_then_refresh_then_ask(spark, settlebook, deliver, tmp_path, capsy
     assert "raw/settlements/write=1-" in capsys.readouterr().out
 
 
-def test_bad_or_stale_data_gives_a_failing_status(settlebook, deliver, warehouse):
+def test_missing_bad_or_stale_data_gives_a_failing_status(settlebook, deliver, warehouse):
+    assert settlebook("run") == 1
     assert settlebook("build", *deliver(merchants=["m1,Outro Café,5812,"])) == 1
     assert warehouse.settled.exists() and not warehouse.report.exists()
     assert settlebook("test", "--select", "staging") == 1

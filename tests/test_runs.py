@@ -101,6 +101,11 @@ def test_old_settlements_survive_unless_only_the_window_counts(built, later, kee
     assert (batches["old"], batches["gone"], batches["late"]) == (batch_of_old_sale, "march", "on_cutoff")
 
 
+def test_following_updates_catches_a_late_chargeback(built, later):
+    runs.run_models(built, later, NEXT_DAY, follow_updates=True)
+    assert report(built) == [("disputed", "chargeback", "march", "Depois"), *REFRESHED[1:]]
+
+
 def test_only_a_full_refresh_drops_rows_that_left_the_source(built, later):
     rebuilt = rows(report_of(later))
     runs.run_models(built, later, NEXT_DAY, lookback_days=None)
