@@ -36,7 +36,7 @@ class Groups:
         self.keys = list(keys)
 
     def ignoring_copies(self, df: DataFrame) -> DataFrame:
-        """Declare that identical rows make no difference, so that they go where it pays to drop them."""
+        """For a computation to which identical rows make no difference: drop them if that pays."""
         return df
 
     def totals(self, df: DataFrame, **aggregates: Column) -> DataFrame:

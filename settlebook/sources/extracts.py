@@ -92,9 +92,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A table as a stream of its files, so that a backlog is taken in bounded portions."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern. The pattern also matches a table that is one file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -63,9 +63,15 @@ class Table:
 
     def version(self) -> Version:
         """The latest published version; number 0 while there is none."""
-        if self._folder.exists(_version_file(self._version.number + 1)):
-            newest = max(name for name in self._folder.names_in("_published") if name.endswith(".json"))
-            stored = json.loads(self._folder.read_text(f"_published/{newest}"))
+        # Numbers have no gaps, so a few probes find the last one however many there are.
+        number, step = self._version.number, 1
+        while step:
+            if self._folder.exists(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._version.number:
+            stored = json.loads(self._folder.read_text(_version_file(number)))
             schema = StructType.fromJson(stored["schema"])
             self._version = Version(stored["number"], schema, stored["folders"], stored["notes"])
         return self._version

@@ -7,6 +7,7 @@ from settlebook.metrics import questions, requests
 from settlebook.metrics.requests import query_metrics
 from settlebook.models import marts
 from settlebook.models.facts import report_of
+from settlebook.sources.extracts import read_extract
 from tests.builders import batch, brl, day, extract, merchant, transaction
 from tests.comparing import rows
 
@@ -61,6 +62,14 @@ def test_rolled_up_rates_come_from_counts_not_from_rates(report):
     assert rows(overall, "merchants", "total_revenue", "chargeback_rate") == [(2, brl("75.00"), 0.25)]
 
 
+def test_the_rolled_up_summary_agrees_with_the_metrics(spark, odd_folder):
+    report = report_of(read_extract(spark, odd_folder))
+    rolled_up = questions.reaggregate_summary(marts.merchant_summary(report), by=["mcc_code"])
+    kpis = ["total_revenue", "total_fees", "total_transactions", "chargebacks", "chargeback_rate"]
+    metrics = ["net_revenue", "fee_income", "total_transactions", "chargeback_volume", "chargeback_rate"]
+    assert rows(rolled_up, "mcc_code", *kpis) == rows(query_metrics(report, metrics, by=["mcc_code"]))
+
+
 def test_questions_about_one_merchant(report):
     assert rows(questions.method_volume_last_month(report, AS_OF, merchant_id="m1")) == [("m1", brl("40.00"))]
     assert rows(questions.method_volume_last_month(report, AS_OF, "boleto")) == [("m1", brl("25.00"))]

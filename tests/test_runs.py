@@ -6,13 +6,14 @@ import pytest
 
 from settlebook.models.facts import report_of
 from settlebook.plans import runs
-from settlebook.plans.incremental import cutoff_of, report_drift
+from settlebook.plans.incremental import LOOKBACK_DAYS, cutoff_of, report_drift
 from settlebook.quality.suite import DataQualityError
 from settlebook.sources.extracts import Extract
 from settlebook.sources.tables import Table
 from settlebook.sources.warehouse import Warehouse
 from tests.builders import batch, brl, day, extract, merchant, transaction
 from tests.comparing import rows
+from tests.odd_tables import odd_tables
 
 FIRST_DAY, NEXT_DAY = day("2026-05-15"), day("2026-05-22")
 OLD = "2026-03-02 10:00"
@@ -101,6 +102,23 @@ def test_old_settlements_survive_unless_only_the_window_counts(built, later, kee
     assert (batches["old"], batches["gone"], batches["late"]) == (batch_of_old_sale, "march", "on_cutoff")
 
 
+def test_a_run_equals_a_rebuild_if_all_news_lie_in_the_window(spark, warehouse):
+    tables = odd_tables(seed=21)
+    sales, batches = tables["raw_transactions"], tables["raw_settlements"]
+    cutoff = cutoff_of(NEXT_DAY, LOOKBACK_DAYS)
+    old_ids = {sale["transaction_id"] for sale in sales if sale["created_at"].date() < cutoff}
+    old_sales = [sale for sale in sales if sale["transaction_id"] in old_ids]
+    old_batches = [row for row in batches if row["settlement_date"] < cutoff]
+    # No batch from before the cutoff can have listed a sale that was made after it.
+    old_batches = [{**row, "transaction_ids": sorted(old_ids & set(row["transaction_ids"]))} for row in old_batches]
+    everything = extract(spark, sales, old_batches + [row for row in batches if row["settlement_date"] >= cutoff])
+
+    runs.run_models(warehouse, extract(spark, old_sales, old_batches), FIRST_DAY)
+    result = runs.run_models(warehouse, everything, NEXT_DAY)
+    assert all(merge.inserted and merge.updated for merge in result.merges.values())
+    assert rows(warehouse.report.read()) == rows(report_of(everything))
+
+
 def test_following_updates_catches_a_late_chargeback(built, later):
     runs.run_models(built, later, NEXT_DAY, follow_updates=True)
     assert report(built) == [("disputed", "chargeback", "march", "Depois"), *REFRESHED[1:]]
