@@ -145,6 +145,8 @@ def catch_up(
             *aggregates(["net_revenue", "fee_income"]),
         )
         warehouse.run_log.append(totals, notes={"as_of": day})
+        warehouse.settled.discard_own_leftovers()
+        warehouse.report.discard_own_leftovers()
     return warehouse.run_log.read().where(F.col("as_of").between(first, last))
 
 

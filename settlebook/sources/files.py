@@ -41,6 +41,10 @@ class Folder:
         if self.exists(name) or not self._storage.rename(draft, self._resolve(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder with all that is in it."""
+        self._storage.delete(self._resolve(name), True)
+
     @cached_property
     def _storage(self) -> JavaObject:
         return self._resolve(".").getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())

@@ -9,8 +9,8 @@ folders that now make up the table:
         write=2-51be…/transaction_date=2026-05-15/part-….parquet
         _published/0000000002.json
 
-Readers see a table as it was before a write or after it, and a DataFrame that was read earlier
-stays valid. Each table takes one writer at a time.
+Readers see a table as it was before a write or after it, and a write does not disturb a DataFrame
+that was read earlier. Each table takes one writer at a time.
 """
 
 import json
@@ -60,6 +60,8 @@ class Table:
         self._folder = Folder(spark, path)
         self._version = Version()
         self._listed: tuple[int, DataFrame] | None = None
+        self._own_folders: set[str] = set()
+        self._previous_folders: Sequence[str] = ()
 
     def version(self) -> Version:
         """The latest published version; number 0 while there is none."""
@@ -118,6 +120,17 @@ class Table:
         base = replace(version, number=self.version().number)
         self._publish(base, version.schema, list(version.folders), None)
 
+    def discard_own_leftovers(self) -> None:
+        """Remove the folders that this object wrote and that neither of the last two versions needs.
+
+        A job that writes again and again calls this so as not to pile up copies. Its readers then
+        have the time between two writes to finish. What other runs wrote is never removed.
+        """
+        leftovers = self._own_folders - {*self.version().folders, *self._previous_folders}
+        for folder in leftovers:
+            self._folder.remove(folder)
+        self._own_folders -= leftovers
+
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need, for a retention job to expire.
 
@@ -146,7 +159,9 @@ class Table:
         # Few rows can still mean hundreds of files, which one task should not open in turn.
         with default_settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}):
             writer.parquet(f"{self.path}/{write}")
-        return self._data_folders(write)
+        written = self._data_folders(write)
+        self._own_folders.update(written)
+        return written
 
     def _arrange(self, df: DataFrame) -> DataFrame:
         """Bring each day's rows together, so that it gets few files, but split a heavy day."""
@@ -164,7 +179,7 @@ class Table:
         version = Version(base.number + 1, schema, folders, {**base.notes, **(notes or {})})
         stored = {**vars(version), "schema": schema.jsonValue()}
         self._folder.create_text(_version_file(version.number), json.dumps(stored))
-        self._version = version
+        self._previous_folders, self._version = self._version.folders, version
 
 
 def _version_file(number: int) -> str:

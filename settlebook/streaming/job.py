@@ -23,9 +23,12 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.tables: list[Table] = []
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", partition_by)
+        """Declare one of the job's stored tables."""
+        self.tables.append(Table(self.spark, f"{self.folder}/{name}", partition_by))
+        return self.tables[-1]
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -37,12 +40,12 @@ class StreamJob(ABC):
 
     @abstractmethod
     def current(self) -> DataFrame:
-        """The job's result as it is stored now."""
+        """The job's result as it is stored now. It stays readable through one further batch."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep running at an interval such as "1 minute", or by default until caught up."""
         prepared = self.prepare(*streams)
-        writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self._take_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -51,6 +54,11 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.current()
 
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
+        for table in self.tables:
+            table.discard_own_leftovers()
+
 
 def holds_batch(table: Table, batch_id: int) -> bool:
     """Whether the table has taken in this micro-batch already."""

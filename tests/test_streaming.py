@@ -1,5 +1,6 @@
 """Each stream, fed in portions and killed after every write, against SQL over all of its input."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -35,19 +36,16 @@ def feed_in_portions(spark, root: Path, job_type, sources, sql) -> None:
     folder = write_tables(root / "data", **{name: rows for name, rows in tables.items() if name not in sources})
     killed_by = set()
 
-    class DeadlyTable(Table):
-        def _publish(self, *arguments):
-            super()._publish(*arguments)
-            if portion == 1 and self.path not in killed_by:
-                killed_by.add(self.path)
-                raise RuntimeError("killed")
-
-    class Job(job_type):
-        def table(self, name, partition_by=None):
-            return DeadlyTable(spark, f"{self.folder}/{name}", partition_by)
+    def publish_and_die(table, *arguments):
+        Table._publish(table, *arguments)
+        if portion == 1 and table.path not in killed_by:
+            killed_by.add(table.path)
+            raise RuntimeError("killed")
 
     def restart():
-        job = Job(spark, str(root / "job"))
+        job = job_type(spark, str(root / "job"))
+        for table in job.tables:
+            table._publish = partial(publish_and_die, table)
         if hasattr(job, "seed"):
             job.seed(read_extract(spark, folder).transactions)
         try:
