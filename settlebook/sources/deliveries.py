@@ -72,9 +72,9 @@ def typed_records(lines: DataFrame, feed: Feed) -> DataFrame:
 def checked_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """Each record line, typed, with the first `reason` that makes it invalid, or null.
 
-    The reasons are "malformed", "missing" and "type". For the last two `column_name` is the
-    first column at fault. `empty_required` counts the required fields that are empty. Only
-    invalid lines keep their `line_text`.
+    The reasons are "malformed" (encoding, quoting or number of fields), "missing" and "type".
+    For the last two `column_name` is the first column at fault. `empty_required` counts the
+    required fields that are empty. Only invalid lines keep their `line_text`.
     """
     # A list is never at fault: any text splits into one, and an empty field is an empty list.
     scalars = [field for field in feed.schema.fields if not isinstance(field.dataType, ArrayType)]
@@ -140,10 +140,11 @@ def header_problems(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
+    line = F.col("line_text")
+    is_sound = F.is_valid_utf8(line) & is_quoted_soundly(line)
     # Passing the fields through a generator stops the optimizer from copying the split into
     # every later filter that looks at one of them.
-    line = F.col("line_text")
-    split = F.struct(csv_fields(line).alias("fields"), is_quoted_soundly(line).alias("is_sound"))
+    split = F.struct(csv_fields(line).alias("fields"), is_sound.alias("is_sound"))
     return lines.select("*", F.inline(F.array(split)))
 
 

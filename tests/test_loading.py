@@ -66,6 +66,12 @@ def test_merchant_text_is_only_unquoted(spark, warehouse):
     assert rows(warehouse.extract().merchants) == [("m1", ' Açaí, "do" Zé', "0742", None)]
 
 
+def test_a_file_in_another_encoding_is_refused_rather_than_mangled(spark, warehouse, tmp_path):
+    (tmp_path / "latin.csv").write_text(f"{MERCHANT_HEADER}\nm1,Açaí,5812,\n", encoding="latin-1")
+    report = loading.load_feed(warehouse, MERCHANTS, read_csv_lines(spark, str(tmp_path / "latin.csv")))
+    assert (report.files_refused, report.row_count) == (1, 0)
+
+
 def test_a_breach_of_the_declared_columns_is_named(spark):
     deliveries = {
         "transactions": delivery(spark, csv_file("t.csv", TRANSACTION_HEADER)),
