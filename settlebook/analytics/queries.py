@@ -43,9 +43,9 @@ def allocated_fees_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
     return settlements.fees_by_merchant(fee_allocation(spark, folder))
 
 
-def unsettled_aging(spark: SparkSession, folder: str) -> DataFrame:
+def unsettled_aging(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """What each merchant is still owed, by age."""
-    return settlements.unsettled_aging(read_facts(spark, folder, batches=True), EXTRACT_DAY)
+    return settlements.unsettled_aging(read_facts(spark, folder, batches=True), as_of)
 
 
 def settlement_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,10 +63,10 @@ def merchant_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     return merchants.revenue_trend(read_facts(spark, folder))
 
 
-def merchant_statement(spark: SparkSession, folder: str) -> DataFrame:
+def merchant_statement(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Last month's statement of the busiest merchant, read from the stored report."""
     report = store_report(spark, folder)
-    return merchants.merchant_statement(report, merchants.busiest_merchant(report.read()), *previous_month(EXTRACT_DAY))
+    return merchants.merchant_statement(report, merchants.busiest_merchant(report.read()), *previous_month(as_of))
 
 
 def top_merchants_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,9 +85,9 @@ def merchant_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return merchants.cohort_retention(read_facts(spark, folder))
 
 
-def merchant_churn(spark: SparkSession, folder: str) -> DataFrame:
-    """New, retained, returning and lost merchants per month."""
-    return merchants.merchant_churn(read_facts(spark, folder), *CHURN_MONTHS)
+def merchant_churn(spark: SparkSession, folder: str, months: tuple[date, date] = CHURN_MONTHS) -> DataFrame:
+    """New, retained, returning and lost merchants per month, from the first of `months` to the second."""
+    return merchants.merchant_churn(read_facts(spark, folder), *months)
 
 
 def merchant_ltv_by_mcc(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,32 +28,32 @@ RECENT_MERCHANTS_FROM = date(2026, 1, 1)
 FORECAST_DAYS = 14
 
 
-def chargeback_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+def chargeback_risk_model(spark: SparkSession, folder: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """Learn which payments end in a chargeback, store the model and score newer payments with it."""
-    payments, is_scored = read_facts(spark, folder, merchants=True), F.col("transaction_date") >= SCORED_FROM
+    payments, is_scored = read_facts(spark, folder, merchants=True), F.col("transaction_date") >= scored_from
     path = new_folder(spark, "chargeback-risk")
     ChargebackRiskModel.fit(payments.where(~is_scored)).save(path)
     scored = ChargebackRiskModel.load(spark, path).score(payments.where(is_scored))
     return scored.select("transaction_id", is_chargeback().alias("is_chargeback"), "risk")
 
 
-def merchant_churn_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The risk that each active merchant sells nothing in the extract's last 45 days."""
-    return predict_churn(read_facts(spark, folder), EXTRACT_DAY - timedelta(days=HORIZON_DAYS))
+def merchant_churn_model(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
+    """The risk that each active merchant sells nothing in the 45 days up to `as_of`."""
+    return predict_churn(read_facts(spark, folder), as_of - timedelta(days=HORIZON_DAYS))
 
 
-def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The extract's last two weeks per payment method, forecast from the days before them."""
-    return forecast_volume(read_facts(spark, folder), EXTRACT_DAY - timedelta(days=FORECAST_DAYS), FORECAST_DAYS)
+def volume_forecast(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
+    """The two weeks up to `as_of` per payment method, forecast from the days before them."""
+    return forecast_volume(read_facts(spark, folder), as_of - timedelta(days=FORECAST_DAYS), FORECAST_DAYS)
 
 
-def settlement_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+def settlement_delay_model(spark: SparkSession, folder: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """The predicted and the real days to settlement of recent payments."""
     extract = read_extract(spark, folder)
     columns = ["transaction_id", "merchant_id", "payment_method", "transaction_date", "first_settled", "delay_days"]
     payments = materialize(with_settlement_delay(payment_facts(extract), extract.settlements).select(*columns))
-    is_scored = F.col("transaction_date") >= SCORED_FROM
-    model = SettlementDelayModel.fit(payments.where(~is_scored & (F.col("first_settled") < SCORED_FROM)))
+    is_scored = F.col("transaction_date") >= scored_from
+    model = SettlementDelayModel.fit(payments.where(~is_scored & (F.col("first_settled") < scored_from)))
     predicted = model.predict(payments.where(is_scored))
     return predicted.select("transaction_id", F.col("delay_days").alias("actual_days"), "predicted_days")
 
@@ -63,10 +63,10 @@ def merchant_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segment_merchants(read_facts(spark, folder))
 
 
-def missing_mcc_model(spark: SparkSession, folder: str) -> DataFrame:
+def missing_mcc_model(spark: SparkSession, folder: str, held_out_from: date = RECENT_MERCHANTS_FROM) -> DataFrame:
     """A suggested category code for merchants without one, and for recent ones as a test."""
     extract = read_extract(spark, folder)
-    is_recent = utc_day(F.col("created_at")) >= RECENT_MERCHANTS_FROM
+    is_recent = utc_day(F.col("created_at")) >= held_out_from
     role = F.when(F.col("mcc_code").isNull(), "missing").when(is_recent, "holdout").otherwise("training")
     described = describe_merchants(stage_merchants(extract.merchants), stage_transactions(extract.transactions))
     merchants = materialize(described.select("merchant_id", role.alias("role"), "mcc_code", "terms"))

@@ -1,6 +1,6 @@
 """Ready-made metric requests and business questions over a data folder."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +67,10 @@ def metrics_by_time_grain(spark: SparkSession, folder: str) -> DataFrame:
     return requests.metrics_by_grains(read_facts(spark, folder, batches=True))
 
 
-def metrics_on_spine(spark: SparkSession, folder: str) -> DataFrame:
+def metrics_on_spine(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Daily and monthly metrics for the whole calendar, periods without sales included."""
     facts = read_facts(spark, folder, batches=True)
-    return requests.metrics_on_spine(facts, time_spine(spark, EXTRACT_DAY), ["day", "month"])
+    return requests.metrics_on_spine(facts, time_spine(spark, as_of), ["day", "month"])
 
 
 def net_revenue_by_name_and_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +79,9 @@ def net_revenue_by_name_and_month(spark: SparkSession, folder: str) -> DataFrame
     return query_metrics(facts, ["net_revenue"], by=["merchant_name"], grain="month")
 
 
-def metrics_filtered(spark: SparkSession, folder: str) -> DataFrame:
+def metrics_filtered(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """This year's card payments by category code, method and week."""
-    this_year = F.col("transaction_date") >= EXTRACT_DAY.replace(month=1, day=1)
+    this_year = F.col("transaction_date") >= as_of.replace(month=1, day=1)
     return query_metrics(
         read_facts(spark, folder, batches=True, merchants=True),
         by=["mcc_code", "payment_method"],
@@ -115,19 +115,21 @@ def distinct_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return questions.distinct_counts_by_month(read_facts(spark, folder))
 
 
-def method_volume_last_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Each merchant's pix volume in the previous calendar month."""
-    return questions.method_volume_last_month(read_facts(spark, folder), EXTRACT_DAY)
+def method_volume_last_month(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY, method: str = "pix"
+) -> DataFrame:
+    """Each merchant's volume of one method in the previous calendar month."""
+    return questions.method_volume_last_month(read_facts(spark, folder), as_of, method)
 
 
-def net_revenue_since(spark: SparkSession, folder: str) -> DataFrame:
+def net_revenue_since(spark: SparkSession, folder: str, start: date = REVENUE_START) -> DataFrame:
     """The company's signed revenue from a start date on."""
-    return questions.net_revenue_since(read_facts(spark, folder), REVENUE_START)
+    return questions.net_revenue_since(read_facts(spark, folder), start)
 
 
-def merchant_fees_last_week(spark: SparkSession, folder: str) -> DataFrame:
+def merchant_fees_last_week(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """The fees on last week's sales, per merchant name."""
-    return questions.merchant_fees_last_week(read_facts(spark, folder, batches=True, merchants=True), EXTRACT_DAY)
+    return questions.merchant_fees_last_week(read_facts(spark, folder, batches=True, merchants=True), as_of)
 
 
 def high_chargeback_merchants(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,28 +138,30 @@ def high_chargeback_merchants(spark: SparkSession, folder: str) -> DataFrame:
     return questions.high_chargeback_merchants(_with_merchants(rates, folder))
 
 
-def high_chargeback_this_quarter(spark: SparkSession, folder: str) -> DataFrame:
+def high_chargeback_this_quarter(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Merchants whose chargeback rate in the current quarter is above 2%."""
-    rates = questions.chargeback_rates_this_quarter(read_facts(spark, folder), EXTRACT_DAY, by=["merchant_id"])
+    rates = questions.chargeback_rates_this_quarter(read_facts(spark, folder), as_of, by=["merchant_id"])
     return questions.high_chargeback_merchants(_with_merchants(rates, folder))
 
 
-def relative_period_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def relative_period_metrics(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY, now: datetime = NIGHTLY_RUN
+) -> DataFrame:
     """The six metrics for last month, this quarter, last week and today in São Paulo."""
-    periods = {**_relative_periods(), "today_local": is_local_today(F.col("transaction_date"), NIGHTLY_RUN)}
+    periods = {**_relative_periods(as_of), "today_local": is_local_today(F.col("transaction_date"), now)}
     return requests.metrics_for_periods(read_facts(spark, folder, batches=True), periods)
 
 
-def payments_in_relative_periods(spark: SparkSession, folder: str) -> DataFrame:
+def payments_in_relative_periods(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """The payments of last month, this quarter or last week, flagged with the ones they are in."""
-    periods = _relative_periods()
+    periods = _relative_periods(as_of)
     flagged = read_facts(spark, folder).select("transaction_id", "transaction_date").withColumns(periods)
     return flagged.where(F.greatest(*periods))
 
 
-def payments_of_local_today(spark: SparkSession, folder: str) -> DataFrame:
-    """The payments dated on the day that São Paulo's calendar shows at the nightly run."""
-    today = read_facts(spark, folder).where(is_local_today(F.col("transaction_date"), NIGHTLY_RUN))
+def payments_of_local_today(spark: SparkSession, folder: str, now: datetime = NIGHTLY_RUN) -> DataFrame:
+    """The payments dated on the day that São Paulo's calendar shows at the instant `now`."""
+    today = read_facts(spark, folder).where(is_local_today(F.col("transaction_date"), now))
     return today.select("transaction_id", "merchant_id", "created_at", "revenue_impact")
 
 
@@ -166,8 +170,8 @@ def local_day_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return questions.local_day_revenue(read_facts(spark, folder))
 
 
-def _relative_periods() -> dict[str, Column]:
-    return {period: in_period(F.col("transaction_date"), period, EXTRACT_DAY) for period in RELATIVE_PERIODS}
+def _relative_periods(as_of: date) -> dict[str, Column]:
+    return {period: in_period(F.col("transaction_date"), period, as_of) for period in RELATIVE_PERIODS}
 
 
 def _with_merchants(totals: DataFrame, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ the raw tables after their change feeds.
 
 from collections.abc import Collection
 from dataclasses import astuple
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,22 +36,22 @@ BACKFILL_DAYS = 30
 CANDIDATE_LOOKBACKS = (1, 3, 7, 10, 30, 60, 90)
 
 
-def load_and_build(spark: SparkSession, folder: str) -> DataFrame:
+def load_and_build(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Load the CSV deliveries, rebuild and test every model, and return the merchant summary.
 
     There are no rows if a failed check kept the summary from being built.
     """
     warehouse = Warehouse.temporary(spark)
-    result = runs.load_and_build(warehouse, read_deliveries(spark, folder), EXTRACT_DAY)
+    result = runs.load_and_build(warehouse, read_deliveries(spark, folder), as_of)
     if result.outcomes["merchant_summary"].outcome == "skipped":
         return summary_of(warehouse.extract()).limit(0)
     return warehouse.summary.read()
 
 
-def gated_build(spark: SparkSession, folder: str) -> DataFrame:
+def gated_build(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Build and test the models in order, and report which passed, failed or were skipped."""
     warehouse, extract = Warehouse.temporary(spark), read_extract(spark, folder)
-    result = runs.run_models(warehouse, extract, EXTRACT_DAY, full_refresh=True, test=True)
+    result = runs.run_models(warehouse, extract, as_of, full_refresh=True, test=True)
     columns = "model string, outcome string, row_count long, failed_checks long, failures long"
     return literal_rows(spark, map(astuple, result.outcomes.values()), columns)
 
@@ -129,15 +129,19 @@ def incremental_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.report_drift(incremental_revenue(spark, folder), report_of(read_next_extract(spark, folder)))
 
 
-def settlement_lookback(spark: SparkSession, folder: str) -> DataFrame:
-    """The batches that a routine run on the extract's last day reads."""
-    return incremental.recent_batches(read_extract(spark, folder).settlements, cutoff_of(EXTRACT_DAY, LOOKBACK_DAYS))
+def settlement_lookback(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The batches that a routine run reads."""
+    return incremental.recent_batches(read_extract(spark, folder).settlements, cutoff_of(as_of, lookback_days))
 
 
-def dual_window_delta(spark: SparkSession, folder: str) -> DataFrame:
+def dual_window_delta(
+    spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """The payments that a routine run reprocesses, as new sales or as late settlements."""
     settled = read_facts(spark, folder, batches=True)
-    return incremental.explain_dual_window(settled, cutoff_of(EXTRACT_DAY, LOOKBACK_DAYS))
+    return incremental.explain_dual_window(settled, cutoff_of(as_of, lookback_days))
 
 
 def lookback_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Ready-made checks and audits of a data folder."""
 
 import logging
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +48,9 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
-def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the raw transactions count as fresh at three instants after the extract."""
-    return checks.freshness(read_extract(spark, folder).transactions, "updated_at", FRESHNESS_CHECKS)
+def source_freshness(spark: SparkSession, folder: str, checked_at: Sequence[datetime] = FRESHNESS_CHECKS) -> DataFrame:
+    """Whether the raw transactions count as fresh at each of the instants."""
+    return checks.freshness(read_extract(spark, folder).transactions, "updated_at", checked_at)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,9 +98,11 @@ def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return checks.row_count_verdict(read_facts(spark, folder), minimum=1)
 
 
-def check_daily_row_count(spark: SparkSession, folder: str) -> DataFrame:
+def check_daily_row_count(
+    spark: SparkSession, folder: str, first: date = FIRST_COMPARABLE_DAY, last: date = EXTRACT_DAY
+) -> DataFrame:
     """Days with no payments, or far fewer or more than is usual for their weekday."""
-    return checks.daily_row_counts(read_facts(spark, folder), "transaction_date", FIRST_COMPARABLE_DAY, EXTRACT_DAY)
+    return checks.daily_row_counts(read_facts(spark, folder), "transaction_date", first, last)
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
