@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from settlebook.functions.dates import GRAINS
 from settlebook.metrics.definitions import ALL_METRICS, DIMENSIONS
 from settlebook.metrics.requests import query_metrics
+from settlebook.operators.merge import SchemaChangeError
 from settlebook.plans import runs
 from settlebook.plans.incremental import LOOKBACK_DAYS
 from settlebook.quality import checks, suite
@@ -21,12 +22,22 @@ from settlebook.session import build_session
 from settlebook.sources import loading
 from settlebook.sources.deliveries import read_csv_lines
 from settlebook.sources.extracts import FEEDS
+from settlebook.sources.upserts import MergeKeyError
 from settlebook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 50
 
+# Faults of the data rather than of the program, which need no stack trace.
+_DATA_ERRORS = (
+    suite.DataQualityError,
+    loading.SourceContractError,
+    MergeKeyError,
+    SchemaChangeError,
+    FileNotFoundError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -35,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("settlebook").setLevel(logging.INFO)
     try:
         options.command(Warehouse(build_session(), options.warehouse), options)
-    except (suite.DataQualityError, loading.SourceContractError, FileNotFoundError) as failure:
+    except _DATA_ERRORS as failure:
         log.error("%s", failure)
         return 1
     return 0

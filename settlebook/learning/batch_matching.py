@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from settlebook.functions.money import cents_to_brl
 from settlebook.learning.settlement_delay import SettlementDelayModel
 from settlebook.models.settled import listed_payments, with_settlement_delay
+from settlebook.operators.frames import union_all
 from settlebook.operators.groups import Groups, as_of_join, per_group
 from settlebook.schemas import PAYMENT_METHODS
 from settlebook.scratch import materialize
 
 _POOL = ["payment_method", "due_date"]
 
+# An equal amount is evidence enough to accept a payment that settles a day late, or a day early.
+_DAYS_LATE = (0, 1, -1)
+
 
 def propose_members(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     """At most one proposed batch for each unsettled payment.
@@ -25,7 +29,7 @@ def propose_members(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     `shortfall` is what the batch paid out beyond its listed payments. The `basis` is "amount"
     where one payment equals a shortfall to the cent. Otherwise it is "timing": the payments due
     that day are dealt out to the day's batches until their shortfalls are covered. `confidence`
-    is the chance of being right if all candidates are equally likely.
+    is the chance of being right if the true member is among the candidates, all equally likely.
     """
     columns = ["transaction_id", "merchant_id", "payment_method", "amount_cents", "transaction_date", "delay_days"]
     history = materialize(with_settlement_delay(payments, settlements).select(*columns))
@@ -35,10 +39,14 @@ def propose_members(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     waiting = materialize(due.select("transaction_id", "merchant_id", "amount_cents", *_POOL))
     short = materialize(_short_batches(history, settlements))
 
-    exact = materialize(_match_amounts(waiting, short))
-    still_waiting = waiting.join(exact, "transaction_id", "left_anti")
-    still_short = short.join(exact, "settlement_id", "left_anti")
-    return exact.unionByName(_deal_out(still_waiting, still_short)).select(
+    by_amount = []
+    for days_late in _DAYS_LATE:
+        exact = materialize(_match_amounts(waiting.withColumn("due_date", F.date_add("due_date", days_late)), short))
+        waiting = waiting.join(exact, "transaction_id", "left_anti")
+        short = short.join(exact, "settlement_id", "left_anti")
+        by_amount.append(exact)
+
+    return union_all([*by_amount, _deal_out(waiting, short)]).select(
         "transaction_id",
         "settlement_id",
         "merchant_id",

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from settlebook.learning import queries
-from tests.builders import at, transaction, write_tables
+from tests.builders import at, batch, transaction, write_tables
 from tests.history import made_up_history
 
 PREDICTIONS = [
@@ -153,6 +153,19 @@ def test_payments_left_off_a_list_are_proposed_for_their_batch(spark, folder, hi
     assert proposals.confidence.between(0, 1).all()
 
 
+def test_an_equal_amount_is_matched_a_day_off_but_no_further(spark, tmp_path):
+    batch_days = {"early": "05-02", "due": "05-03", "late": "05-04", "too_late": "05-05"}
+    sales = [transaction(f"usual{n}") for n in range(3)]
+    batches = [batch("usual", "2026-05-03", [sale["transaction_id"] for sale in sales], fee=30, net=2970)]
+    for cents, (name, settled_on) in enumerate(batch_days.items(), start=500):
+        sales.append(transaction(name, cents))
+        batches.append(batch(name, f"2026-{settled_on}", [], fee=5, net=cents - 5))
+
+    folder = write_tables(tmp_path, raw_transactions=sales, raw_settlements=batches)
+    proposals = run(spark, queries.match_unlisted_batches, folder, "transaction_id")
+    assert proposals.settlement_id.to_dict() == {"due": "due", "early": "early", "late": "late"}
+
+
 @pytest.mark.parametrize("query", PREDICTIONS, ids=lambda query: query.__name__)
 def test_odd_scant_and_missing_history_still_give_predictions(spark, query, odd_folder, empty_folder, tmp_path):
     scant = [transaction("known", created="2026-02-20 10:00"), transaction("scored", created="2026-03-20 10:00")]
