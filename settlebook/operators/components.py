@@ -3,7 +3,8 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): each
 node joins the neighbour that hashes lowest, the graph is rewritten between those leaders, and
 the step repeats until no edge is left. The graph shrinks by a constant factor per step, so even
-a chain of millions of links takes a few dozen steps at most.
+a chain of millions of links takes a few dozen steps at most. The first steps go by the nodes
+themselves instead of their hashes, because stars around their smallest node then collapse at once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from settlebook.operators.frames import as_lookup
 from settlebook.scratch import materialize
 
+_STEPS_IN_NODE_ORDER = 2
+
 
 def link_edges(memberships: DataFrame, node: str, link: str) -> DataFrame:
     """Edges that connect the nodes sharing a `link` value: n - 1 per link instead of all pairs.
@@ -33,7 +36,7 @@ def connected_components(edges: DataFrame, node: str) -> DataFrame:
     edges = edges.select("a", "b")
     steps = []
     while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, salt=len(steps)))
+        leaders = materialize(_choose_leaders(edges, step=len(steps)))
         edges = materialize(_contract(edges, leaders))
         steps.append(leaders)
 
@@ -44,9 +47,10 @@ def connected_components(edges: DataFrame, node: str) -> DataFrame:
     return materialize(labels.toDF(node, "component"))
 
 
-def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("node"))
+        hashed = F.lit(0) if step < _STEPS_IN_NODE_ORDER else F.xxhash64(F.lit(step), end)
+        return F.struct(hashed.alias("hash"), F.col(end).alias("node"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best"))
     return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
