@@ -16,3 +16,9 @@ def in_fold(fold: int, folds: int) -> Column:
     no model which holds a fold out learns from it.
     """
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(True))
+
+
+def known_labels(labels: DataFrame) -> DataFrame:
+    """One `label` between 0 and 1 per `doc_id`: nulls are dropped and repeated labels averaged."""
+    known = labels.select("doc_id", F.col("label").cast("double")).dropna()
+    return known.groupBy("doc_id").agg(F.avg("label").alias("label"))

@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.llm.corpus import read_corpus_table
+from settlebook.llm.corpus import in_fold, read_corpus_table
 from settlebook.llm.decontamination import find_contamination
+from settlebook.llm.embedding_dedup import group_similar_vectors
+from settlebook.llm.language import identify_languages, train_language_model
 from settlebook.llm.line_dedup import dedup_lines
 from settlebook.llm.mixing import ANY, Recipe, mix_sources
+from settlebook.llm.quality import score_quality, train_quality_model
 from settlebook.llm.sharding import assign_shards, write_shards
+from settlebook.llm.text_dedup import group_near_duplicates
+from settlebook.llm.toxicity import score_toxicity, train_toxicity_model
 from settlebook.scratch import new_folder
 
 # The catalogue of sources. Whatever it does not list is general web text.
@@ -34,6 +39,9 @@ MIXTURE = Recipe(
 
 SHARDS = range(64)
 
+# A classifier predicts the label 1 from this score on.
+DECISION_SCORE = 0.3
+
 
 def source_domain() -> Column:
     """The domain that the catalogue gives to a document's source."""
@@ -41,6 +49,37 @@ def source_domain() -> Column:
     return F.coalesce(*listed, F.lit("web"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language. A fifth of them is `held_out` from training."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(0, 5)
+    model = train_language_model(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score. The labels of a fifth of them are `held_out` from training."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(0, 5)
+    model = train_quality_model(docs, _labels(spark, folder, "quality").where(~held_out))
+    return _decisions(score_quality(docs, model), held_out)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score. The labels of a quarter of them are `held_out` from training."""
+    docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(2, 4)
+    model = train_toxicity_model(docs, _labels(spark, folder, "toxic").where(~held_out))
+    return _decisions(score_toxicity(docs, model), held_out)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, at 75% of their five-word shingles in common."""
+    return group_near_duplicates(read_corpus_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's number of links and its group, at a cosine of 0.93 within each label."""
+    return group_similar_vectors(read_corpus_table(spark, folder, "embeddings"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The training mixture: one row per document and epoch in which it is taken."""
     docs = read_corpus_table(spark, folder, "documents").withColumn("domain", source_domain())
@@ -69,3 +108,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def _labels(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    return read_corpus_table(spark, folder, "labels").select("doc_id", F.col(kind).alias("label"))
+
+
+def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
