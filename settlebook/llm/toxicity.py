@@ -5,7 +5,6 @@ the restored text holds. Cues are words and beginnings of words, which carry ove
 that no label has seen. They are learned from labelled documents alone; there is no word list.
 """
 
-import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from math import prod
@@ -13,7 +12,7 @@ from math import prod
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.llm.corpus import known_labels
@@ -27,7 +26,6 @@ MAX_EXAMPLES = 20_000
 MAX_CUES = 2000
 
 _BEGINNINGS = range(3, 9)
-_WORD = re.compile(r"[^\W\d_]+")
 
 # Ends a cue that must be a whole word.
 _END = " "
@@ -72,21 +70,17 @@ def train_toxicity_model(
     """Learn the character model from all `docs`, and the cues from `labels` (doc_id, label; 1 is toxic).
 
     Cues come from at most `max_examples` labelled documents, chosen by hash. Null labels are ignored,
-    repeated ones averaged, and copies of a text count once. Without labels there are no cues.
+    repeated ones averaged, and texts with the same words count once. No labels give no cues.
     """
     characters = train_character_model(docs)
     chosen = materialize(known_labels(labels).orderBy(F.xxhash64("doc_id")).limit(max_examples))
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-
-    def possible_cues(texts: list[bytes]) -> pa.Array:
-        restore = characters.restorer()
-        return pa.array([_cues_of(restore(text.decode(errors="replace"))) for text in texts], pa.list_(pa.string()))
-
-    distinct = labelled.groupBy("text").agg((F.avg("label") >= 0.5).alias("toxic"))
-    examples = materialize(distinct.select("toxic", map_texts(possible_cues, "array<string>").alias("cues")))
+    words = F.array_distinct(F.regexp_extract_all("restored", F.lit(r"\p{L}+"), 0)).alias("words")
+    distinct = restore_texts(labelled, characters).groupBy(words).agg((F.avg("label") >= 0.5).alias("toxic"))
+    examples = materialize(distinct.select(F.xxhash64("words").alias("example"), "toxic", _cues_of("words")))
     sizes = dict(examples.groupBy("toxic").count().collect())
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
-    sightings = examples.select(F.xxhash64("cues").alias("example"), "toxic", F.explode("cues").alias("cue"))
+    sightings = examples.select("example", "toxic", F.explode("cues").alias("cue"))
     telling = materialize(_telling_cues(sightings, (toxic + 1) / (toxic + clean + 2), max_cues))
     found = sightings.join(F.broadcast(telling), "cue").groupBy("example", "toxic").agg(F.collect_set("cue"))
     with_cues = sorted((is_toxic, sorted(own)) for _, is_toxic, own in found.collect())
@@ -158,10 +152,15 @@ def _most_shared(number: Mapping[str, int], documents: list[list[str]]) -> np.nd
     return together.max(axis=1, initial=0)
 
 
-def _cues_of(restored: str) -> list[str]:
-    words = set(_WORD.findall(restored))
-    beginnings = {word[:size] for word in words for size in _BEGINNINGS if len(word) >= size}
-    return sorted(beginnings | {word + _END for word in words})
+def _cues_of(words: str) -> Column:
+    """The distinct `cues` that a list of words offers."""
+
+    def offered(word: Column) -> Column:
+        beginnings = F.array(*[F.substring(word, 1, size) for size in _BEGINNINGS])
+        fitting = F.slice(beginnings, 1, F.greatest(F.length(word) - _BEGINNINGS.start + 1, F.lit(0)))
+        return F.array_append(fitting, F.concat(word, F.lit(_END)))
+
+    return F.array_distinct(F.flatten(F.transform(words, offered))).alias("cues")
 
 
 def _telling_cues(sightings: DataFrame, toxic_share: float, max_cues: int) -> DataFrame:
