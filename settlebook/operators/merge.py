@@ -1,11 +1,11 @@
 """Comparing and merging keyed rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 # Given the stored row and the offered row as structs, the row to keep.
 OnMatch = Callable[[Column, Column], Column]
@@ -43,36 +43,39 @@ def require_same_schema(stored: StructType, offered: StructType) -> None:
         raise SchemaChangeError(changes)
 
 
-def later_of(version: str) -> OnMatch:
-    """Keep the row with the greater `version`, null being the lowest; on a tie, the stored one."""
-
-    def choose(old: Column, new: Column) -> Column:
-        is_later = new[version].isNotNull() & (old[version].isNull() | (new[version] > old[version]))
-        return F.when(is_later, new).otherwise(old)
-
-    return choose
-
-
 def upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """`target` with the rows of `delta` replacing those of the same key, or added."""
     require_same_schema(target.schema, delta.schema)
     return target.join(delta.select(key), key, "left_anti").select(*target.columns).unionByName(delta)
 
 
-def changed_rows(target: DataFrame, delta: DataFrame, key: str, on_match: OnMatch | None = None) -> DataFrame:
-    """What merging `delta` would alter: `key`, the `old` row (null if none) and the `new` row.
+def changed_rows(
+    target: DataFrame,
+    delta: DataFrame,
+    key: str,
+    on_match: OnMatch | None = None,
+    old_columns: Collection[str] | None = None,
+) -> DataFrame:
+    """What merging `delta`, which has one row per key, would alter: `key`, the `old` row or null, and the `new`.
 
-    Rows that would stay as they are do not appear. Null and repeated keys always do, once each,
-    with `bad_key` set.
+    With `old_columns`, `old` holds just those and any nested ones. The other stored values reach
+    the comparison as one 64-bit digest, so a wide table is not shuffled at its full width.
     """
-    row = F.struct(*target.columns)
-    offered = delta.groupBy(key).agg(F.count("*").alias("copies"), F.first(row).alias("new"))
-    paired = offered.join(target.select(key, row.alias("old")), key, "left")
-    old, new = F.col("old"), F.col("new")
+    flat = [field.name for field in target.schema if isinstance(field.dataType, AtomicType)]
+    digested = [] if old_columns is None else [name for name in flat if name not in old_columns]
+    carried = [name for name in target.columns if name not in digested]
+
+    def digest(row: Column) -> Column:
+        # The hash skips nulls, so each value is preceded by whether it is one.
+        return F.xxhash64(F.lit(0), *[part for name in digested for part in (row[name].isNull(), row[name])])
+
+    old, new, whole = F.col("old"), F.col("new"), F.struct(*target.columns)
+    stored = target.select(key, F.struct(*carried).alias("old"), digest(whole).alias("old_digest"))
+    paired = delta.select(key, whole.alias("new")).join(stored, key, "left")
     if on_match is not None:
         paired = paired.withColumn("new", F.when(old.isNull(), new).otherwise(on_match(old, new)))
-    flagged = paired.withColumn("bad_key", F.col(key).isNull() | (F.col("copies") > 1))
-    return flagged.where(F.col("bad_key") | ~new.eqNullSafe(old)).select(key, "old", "new", "bad_key")
+    is_same = F.struct(*[new[name].alias(name) for name in carried]).eqNullSafe(old)
+    return paired.where(~(is_same & (digest(new) == F.col("old_digest")))).select(key, "old", "new")
 
 
 def differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

@@ -63,7 +63,12 @@ def explain_dual_window(settled: DataFrame, cutoff: date) -> DataFrame:
 
 
 def refresh_settled(
-    table: Table, staged: DataFrame, settlements: DataFrame, cutoff: date | None, keep_old_settlements: bool = True
+    table: Table,
+    staged: DataFrame,
+    settlements: DataFrame,
+    cutoff: date | None,
+    keep_old_settlements: bool = True,
+    notes: Notes | None = None,
 ) -> Merge:
     """Merge every payment into the stored table, matching it with recent batches only.
 
@@ -73,7 +78,16 @@ def refresh_settled(
     """
     delta = transactions_settled(staged, recent_batches(settlements, cutoff))
     on_match = _keep_batch_before(cutoff) if keep_old_settlements and cutoff is not None else None
-    return merge_into(table, delta, "transaction_id", on_match=on_match, restates_table=True)
+    return merge_into(
+        table,
+        delta,
+        "transaction_id",
+        on_match=on_match,
+        old_columns=BATCH_COLUMNS,
+        restates_table=True,
+        keys_are_unique=True,
+        notes=notes,
+    )
 
 
 def refresh_report(

@@ -21,6 +21,7 @@ from settlebook.plans.incremental import LOOKBACK_DAYS, cutoff_of, refresh_repor
 from settlebook.quality.suite import DataQualityError, count_failures, declared_checks
 from settlebook.sources.extracts import MERCHANTS, TRANSACTIONS, Extract
 from settlebook.sources.loading import Deliveries, LoadReport, load_deliveries
+from settlebook.sources.tables import Notes
 from settlebook.sources.upserts import Merge
 from settlebook.sources.warehouse import Warehouse
 
@@ -42,6 +43,10 @@ LAYERS = {
     "all": tuple(MODELS),
 }
 
+# The models that a routine run merges, and those that every run rebuilds.
+MERGED_MODELS = ("transactions_settled", "revenue_report")
+REBUILT_MODELS = ("merchant_summary", "time_spine")
+
 
 @dataclass(frozen=True)
 class ModelOutcome:
@@ -122,31 +127,33 @@ def catch_up(
     last: date,
     lookback_days: int | None = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Refresh the stored settled transactions and report once per day, and return the run log.
+    """Make the routine run of each day from `first` to `last`, and return the run log.
 
-    The report notes which day it was last merged for, in the same step as the merge itself. So
-    a catch-up that stopped resumes at the right day, even if it stopped before logging it.
+    As in any run, what is not stored yet is built in full. The summary and the spine are rebuilt
+    once, after the last day. The report notes which day it was last written for, in the same step
+    as the write itself. So a catch-up that stopped resumes at the right day, even if it stopped
+    before logging it.
     """
+    if last < first:
+        raise ValueError(f"a catch-up cannot end on {last}, before its start on {first}")
     for as_of in (first + timedelta(days=n) for n in range((last - first).days + 1)):
         day = as_of.isoformat()
         if warehouse.run_log.version().notes.get("as_of", "") >= day:
             continue
         if warehouse.report.version().notes.get("as_of") != day:
-            extract, cutoff = extract_as_of(as_of), cutoff_of(as_of, lookback_days)
-            refresh_settled(warehouse.settled, stage_transactions(extract.transactions), extract.settlements, cutoff)
-            merchants = stage_merchants(extract.merchants)
-            refresh_report(warehouse.report, warehouse.settled.read(), merchants, cutoff, notes={"as_of": day})
-        merged = warehouse.report.version().notes
+            run_models(warehouse, extract_as_of(as_of), as_of, lookback_days=lookback_days, select=MERGED_MODELS)
+        written = warehouse.report.version().notes
         totals = warehouse.report.read().agg(
             F.lit(as_of).alias("as_of"),
             F.count("*").alias("row_count"),
-            F.lit(merged["inserted"]).cast("long").alias("inserted"),
-            F.lit(merged["updated"]).cast("long").alias("updated"),
+            # A full build notes no count, as it inserts every row.
+            F.coalesce(F.lit(written["inserted"]).cast("long"), F.count("*")).alias("inserted"),
+            F.lit(written["updated"]).cast("long").alias("updated"),
             *aggregates(["net_revenue", "fee_income"]),
         )
         warehouse.run_log.append(totals, notes={"as_of": day})
-        warehouse.settled.discard_own_leftovers()
-        warehouse.report.discard_own_leftovers()
+    latest = date.fromisoformat(warehouse.report.version().notes["as_of"])
+    run_models(warehouse, Extract.of(), latest, select=REBUILT_MODELS)
     return warehouse.run_log.read().where(F.col("as_of").between(first, last))
 
 
@@ -229,18 +236,22 @@ class _Run:
     def _build_settled(self) -> None:
         table, staged, batches = self.warehouse.settled, self._read("stg_transactions"), self.extract.settlements
         if self.full_refresh or not table.exists():
-            table.replace(transactions_settled(staged, batches))
+            table.replace(transactions_settled(staged, batches), self._notes())
         else:
-            merge = refresh_settled(table, staged, batches, self.cutoff, self.keep_old_settlements)
+            merge = refresh_settled(table, staged, batches, self.cutoff, self.keep_old_settlements, self._notes())
             self.merges["transactions_settled"] = merge
 
     def _build_report(self) -> None:
         table = self.warehouse.report
         settled, merchants = self._read("transactions_settled"), self._read("stg_merchants")
         if self.full_refresh or not table.exists():
-            table.replace(marts.revenue_report(settled, merchants))
+            table.replace(marts.revenue_report(settled, merchants), {**self._notes(), "inserted": None, "updated": 0})
         else:
-            self.merges["revenue_report"] = refresh_report(table, settled, merchants, self.cutoff, self.follow_updates)
+            merge = refresh_report(table, settled, merchants, self.cutoff, self.follow_updates, self._notes())
+            self.merges["revenue_report"] = merge
+
+    def _notes(self) -> Notes:
+        return {"as_of": self.as_of.isoformat()}
 
     def _read(self, model: str) -> DataFrame:
         return read_model(self.warehouse, self.extract, model)

@@ -4,9 +4,11 @@ No result depends on these settings: every job also runs on a session that someb
 configured, in any time zone.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many open `default_settings` blocks rely on each setting of each session.
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_users_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,15 +42,24 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply tuning settings for the length of a block, unless the session has its own."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply tuning settings for the length of a block, unless the session has its own.
+
+    Blocks in several threads share a setting, and the last one to end takes it back.
+    """
+    with _users_lock:
+        used = [name for name in settings if (spark, name) in _users or spark.conf.get(name, None) is None]
+        for name in used:
+            spark.conf.set(name, settings[name])
+            _users[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _users_lock:
+            for name in used:
+                _users[spark, name] -= 1
+                if not _users[spark, name]:
+                    del _users[spark, name]
+                    spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:

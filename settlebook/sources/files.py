@@ -23,6 +23,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._resolve(name)))
 
+    def bytes_in(self, name: str) -> int:
+        """The size of all files beneath a subfolder."""
+        return self._storage.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._resolve(name))
         try:

@@ -1,26 +1,28 @@
-"""Stored Parquet tables that are replaced safely, whole or day by day.
+"""Stored Parquet tables that are replaced safely, whole or partition by partition.
 
 Overwriting Parquet in place deletes before it writes, so a job that stops halfway loses rows.
 Here every write goes to a new folder and becomes visible only when a small file names the
 folders that now make up the table:
 
     revenue_report/
-        write=1-9f2c…/transaction_date=2026-05-14/part-….parquet
-        write=2-51be…/transaction_date=2026-05-15/part-….parquet
+        _data/write=1-9f2c…/transaction_date=2026-05-14/part-….parquet
+        _data/write=2-51be…/transaction_date=2026-05-15/part-….parquet
         _published/0000000002.json
 
 Readers see a table as it was before a write or after it, and a write does not disturb a DataFrame
-that was read earlier. Each table takes one writer at a time.
+that was read earlier. Each table takes one writer at a time. Spark skips folders whose names start
+with an underscore, so reading a table by its path fails rather than mix old rows with new ones.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from settlebook.functions.dates import on_days
 from settlebook.operators.frames import literal_rows
@@ -28,9 +30,13 @@ from settlebook.session import default_settings
 from settlebook.sources.files import Folder
 
 Day = date | None
+Partition = Day | int
 Notes = Mapping[str, object]
 
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Appends are gathered this many at a time.
+_GATHERED_WRITES = 8
 
 
 @dataclass(frozen=True)
@@ -44,7 +50,7 @@ class Version:
 
 
 class Table:
-    """A stored table, optionally partitioned by a date column and clustered within each day."""
+    """A stored table, optionally partitioned by a date or a bucket number and clustered within partitions."""
 
     def __init__(
         self,
@@ -57,6 +63,7 @@ class Table:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
+        self.data = Folder(spark, f"{self.path}/_data")
         self._folder = Folder(spark, path)
         self._version = Version()
         self._listed: tuple[int, DataFrame] | None = None
@@ -73,47 +80,74 @@ class Table:
             else:
                 step //= 2
         if number != self._version.number:
-            stored = json.loads(self._folder.read_text(_version_file(number)))
-            schema = StructType.fromJson(stored["schema"])
-            self._version = Version(stored["number"], schema, stored["folders"], stored["notes"])
+            self._version = self._load(number)
         return self._version
 
+    def versions(self) -> Iterator[Version]:
+        """Every published version, the oldest first."""
+        return map(self._load, range(1, self.version().number + 1))
+
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def days(self) -> set[Day]:
-        """The days that hold rows; None stands for the rows without a day."""
-        return {_day_of(folder) for folder in self.version().folders}
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows; None stands for the rows without a value."""
+        return {partition_of(folder) for folder in self.version().folders}
 
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The current rows. With `days`, no other day's files are touched."""
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows. With `partitions`, no other one's files are touched."""
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"nothing is stored at {self.path} yet")
-        if self._listed and self._listed[0] == version.number:
-            return self._listed[1] if days is None else self._listed[1].where(on_days(self.partition_by, days))
-        if days is not None:
-            return self._list([folder for folder in version.folders if _day_of(folder) in days], version.schema)
-        self._listed = version.number, self._list(version.folders, version.schema)
-        return self._listed[1]
+        is_listed = self._listed and self._listed[0] == version.number
+        if partitions is None:
+            if not is_listed:
+                self._listed = version.number, self.read_folders(version.folders)
+            return self._listed[1]
+        if not is_listed:
+            return self.read_folders([folder for folder in version.folders if partition_of(folder) in partitions])
+        if version.schema[self.partition_by].dataType == DateType():
+            return self._listed[1].where(on_days(self.partition_by, partitions))
+        return self._listed[1].where(F.col(self.partition_by).isin(*partitions))
+
+    def read_folders(self, folders: Sequence[str], with_write: bool = False) -> DataFrame:
+        """The rows in some of the data folders, if asked for with the name of the `write` that made each."""
+        schema = StructType([*self._version.schema.fields])
+        if with_write:
+            schema.add("write", "string")
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        # Spark would otherwise start one listing task per folder.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        reader = self.spark.read.schema(schema).option("basePath", self.data.path)
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            return reader.parquet(*[f"{self.data.path}/{folder}" for folder in folders]).select(*schema.names)
 
     def replace(self, df: DataFrame, notes: Notes | None = None) -> None:
         """Make `df` the whole table."""
         self._publish(self.version(), df.schema, self._write(df), notes)
 
-    def replace_days(self, df: DataFrame, days: Collection[Day], notes: Notes | None = None) -> None:
-        """Make `df` the content of `days`. A day without rows disappears; others stay untouched."""
+    def replace_partitions(self, df: DataFrame, partitions: Collection[Partition], notes: Notes | None = None) -> None:
+        """Make `df` the content of `partitions`. One without rows disappears; others stay untouched."""
         base = self.version()
-        written = self._write(df) if days else []
-        if strays := {_day_of(folder) for folder in written} - set(days):
-            raise ValueError(f"rows for days that are not being replaced: {sorted(map(str, strays))}")
-        kept = [folder for folder in base.folders if _day_of(folder) not in days]
+        written = self._write(df) if partitions else []
+        if strays := {partition_of(folder) for folder in written} - set(partitions):
+            raise ValueError(f"rows for partitions that are not being replaced: {sorted(map(str, strays))}")
+        kept = [folder for folder in base.folders if partition_of(folder) not in partitions]
         self._publish(base, base.schema or df.schema, kept + written, notes)
 
     def append(self, df: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows. After many small appends, `replace(read())` gathers them in fewer folders."""
-        base = self.version()
-        self._publish(base, base.schema or df.schema, [*base.folders, *self._write(df)], notes)
+        """Add rows. Every 8th write takes the 7 before it along, every 64th the 63 before it, and so on.
+
+        So n appends leave the rows in about log n folders, and each row is copied about log n times.
+        """
+        base, span = self.version(), 1
+        while (base.number + 1) % (span * _GATHERED_WRITES) == 0:
+            span *= _GATHERED_WRITES
+        gathered = [folder for folder in base.folders if _write_number(folder) > base.number + 1 - span]
+        written = self._write(self.read_folders(gathered).unionByName(df) if gathered else df)
+        kept = sorted(set(base.folders) - set(gathered))
+        self._publish(base, base.schema or df.schema, kept + written, notes)
 
     def restore(self, version: Version) -> None:
         """Undo later writes by publishing an earlier version again. No rows are copied."""
@@ -128,7 +162,7 @@ class Table:
         """
         leftovers = self._own_folders - {*self.version().folders, *self._previous_folders}
         for folder in leftovers:
-            self._folder.remove(folder)
+            self.data.remove(folder)
         self._own_folders -= leftovers
 
     def unused_folders(self) -> list[str]:
@@ -137,18 +171,13 @@ class Table:
         A write in progress is among them, so ask while no job is writing.
         """
         used = set(self.version().folders)
-        writes = [name for name in self._folder.names_in() if name.startswith("write=")]
+        writes = [name for name in self.data.names_in() if name.startswith("write=")]
         found = [folder for write in writes for folder in self._data_folders(write) or [write]]
-        return [f"{self.path}/{folder}" for folder in found if folder not in used]
+        return [f"{self.data.path}/{folder}" for folder in found if folder not in used]
 
-    def _list(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        # Spark would otherwise start one listing task per day.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
+    def _load(self, number: int) -> Version:
+        stored = json.loads(self._folder.read_text(_version_file(number)))
+        return Version(stored["number"], StructType.fromJson(stored["schema"]), stored["folders"], stored["notes"])
 
     def _write(self, df: DataFrame) -> list[str]:
         """Write to a new folder, which nobody reads yet, and return the data folders made."""
@@ -158,13 +187,13 @@ class Table:
             writer = writer.partitionBy(self.partition_by)
         # Few rows can still mean hundreds of files, which one task should not open in turn.
         with default_settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}):
-            writer.parquet(f"{self.path}/{write}")
+            writer.parquet(f"{self.data.path}/{write}")
         written = self._data_folders(write)
         self._own_folders.update(written)
         return written
 
     def _arrange(self, df: DataFrame) -> DataFrame:
-        """Bring each day's rows together, so that it gets few files, but split a heavy day."""
+        """Bring each partition's rows together, so that it gets few files, but split a heavy one."""
         if not self.partition_by:
             return df
         return df.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.cluster_by)
@@ -172,7 +201,7 @@ class Table:
     def _data_folders(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]
-        names = self._folder.names_in(write)
+        names = self.data.names_in(write)
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
     def _publish(self, base: Version, schema: StructType, folders: list[str], notes: Notes | None) -> None:
@@ -182,10 +211,17 @@ class Table:
         self._previous_folders, self._version = self._version.folders, version
 
 
-def _version_file(number: int) -> str:
-    return f"_published/{number:010d}.json"
+def partition_of(folder: str) -> Partition:
+    """The day or bucket whose rows a data folder of a partitioned table holds."""
+    value = folder.rpartition("=")[2]
+    if value == _NULL_PARTITION:
+        return None
+    return int(value) if value.isdecimal() else date.fromisoformat(value)
 
 
-def _day_of(folder: str) -> Day:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_DAY else date.fromisoformat(value)
+def _write_number(folder: str) -> int:
+    return int(folder.removeprefix("write=").partition("-")[0])
+
+
+def _version_file(number: int) -> str:
+    return f"_published/{number:010d}.json"

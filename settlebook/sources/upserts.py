@@ -1,6 +1,6 @@
 """Merging rows into a stored, day-partitioned table by key."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -31,7 +31,10 @@ def merge_into(
     key: str,
     *,
     on_match: OnMatch | None = None,
+    old_columns: Collection[str] | None = (),
+    within: Collection[Day] | None = None,
     restates_table: bool = False,
+    keys_are_unique: bool = False,
     before_write: Callable[[DataFrame, Merge], None] | None = None,
     notes: Notes | None = None,
 ) -> Merge:
@@ -40,23 +43,33 @@ def merge_into(
     A changed schema or a null or repeated key is refused before anything is written. Only days
     on which a row really changes are rewritten, and a row that moves leaves no copy behind.
 
-    `on_match` picks the row to keep where both sides have one. Set `restates_table` if the delta
-    repeats most of the table, so that it is compared as it streams by and never cached.
-    `before_write` sees the altered rows (`old`, `new`) while the table is still unchanged.
-    `notes` are published with the new rows, together with the inserted and updated counts.
+    `on_match` picks the row to keep where both sides have one, and `before_write` sees the altered
+    rows (`old`, `new`) while the table is still unchanged. Of a stored row they get its day and the
+    `old_columns`, or with None all of it. `notes` are published with the new rows, together with
+    the inserted and updated counts.
+
+    What the caller knows saves work. `within` are the only days on which the keys can be stored.
+    Set `restates_table` if the delta repeats most of the table, so that it is compared as it
+    streams by and never cached, and `keys_are_unique` if it is built with one row per key.
     """
     if table.exists():
         require_same_schema(table.version().schema, delta.schema)
+    if old_columns is not None:
+        old_columns = [table.partition_by, *old_columns]
 
     with ExitStack() as caches:
+        if not restates_table and within is None:
+            delta = caches.enter_context(cached(delta))
+        if not keys_are_unique:
+            _require_unique_keys(delta, key)
         if not table.exists():
             matches = delta.limit(0)
         elif restates_table:
             matches = table.read()
         else:
-            delta = caches.enter_context(cached(delta))
-            matches = _stored_rows_of(table, delta, key)
-        changes = caches.enter_context(cached(changed_rows(matches, delta, key, on_match)))
+            days = _days_of_keys(table, delta, key) if within is None else within
+            matches = table.read(days).join(delta.select(key), key, "left_semi")
+        changes = caches.enter_context(cached(changed_rows(matches, delta, key, on_match, old_columns)))
         merge = _summarize(changes, key, table.partition_by)
 
         if merge.days or notes or not table.exists():
@@ -65,7 +78,7 @@ def merge_into(
             rows = changes.select("new.*")
             merged = upsert(table.read(merge.days), rows, key) if table.exists() else rows
             counts = {"inserted": merge.inserted, "updated": merge.updated}
-            table.replace_days(merged, merge.days, {**counts, **(notes or {})})
+            table.replace_partitions(merged, merge.days, {**counts, **(notes or {})})
         return merge
 
 
@@ -81,14 +94,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _stored_rows_of(table: Table, delta: DataFrame, key: str) -> DataFrame:
-    """The stored rows with the delta's keys. Of days without any, only the key column is read."""
-    # Counting fills the cache. Spark then knows the delta's true size, and broadcasts its keys
-    # instead of shuffling the table if they are few enough.
-    delta.count()
-    keys = delta.select(key)
-    days = table.read().join(keys, key, "left_semi").select(table.partition_by).distinct()
-    return table.read({day for (day,) in days.collect()}).join(keys, key, "left_semi")
+def _require_unique_keys(delta: DataFrame, key: str) -> None:
+    # This also fills any cache of the delta. Spark then knows its true size, and broadcasts its
+    # keys instead of shuffling the table if they are few enough.
+    repeated = delta.groupBy(key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+    count, example = repeated.agg(F.count("*"), F.max(key)).first()
+    if count:
+        raise MergeKeyError(f"{count} values of {key} are repeated, such as {example!r}")
+
+
+def _days_of_keys(table: Table, delta: DataFrame, key: str) -> set[Day]:
+    """The days that hold any of the delta's keys. Finding them reads the key column alone."""
+    days = table.read().join(delta.select(key), key, "left_semi").select(table.partition_by).distinct()
+    return {day for (day,) in days.collect()}
 
 
 def _summarize(changes: DataFrame, key: str, day: str) -> Merge:
@@ -97,12 +115,11 @@ def _summarize(changes: DataFrame, key: str, day: str) -> Merge:
 
     old, new = F.col("old"), F.col("new")
     summary = changes.agg(
-        F.count_if("bad_key").alias("bad_keys"),
-        F.max(F.when(F.col("bad_key"), F.col(key))).alias("example"),
+        F.count_if(F.col(key).isNull()).alias("null_keys"),
         F.count_if(old.isNull()).alias("inserted"),
         F.count_if(old.isNotNull()).alias("updated"),
         F.array_union(days_of(old), days_of(new)).alias("days"),
     ).first()
-    if summary.bad_keys:
-        raise MergeKeyError(f"{summary.bad_keys} values of {key} are null or repeated, such as {summary.example!r}")
+    if summary.null_keys:
+        raise MergeKeyError(f"{summary.null_keys} values of {key} are null")
     return Merge(summary.inserted, summary.updated, frozenset(entry.day for entry in summary.days))

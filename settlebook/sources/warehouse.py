@@ -21,6 +21,7 @@ class Warehouse:
         self.report = self.table("models/revenue_report", "transaction_date", REPORT_CLUSTERING)
         self.summary = self.table("models/merchant_summary")
         self.spine = self.table("models/time_spine")
+        self.catalog = self.table("docs/model_catalog")
         self.run_log = self.table("logs/daily_runs")
 
     @classmethod
@@ -43,7 +44,7 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table's current version needs. See `Table.unused_folders`."""
-        tables = [*self.raw.values(), *self.quarantine.values(), *self.models.values(), self.run_log]
+        tables = [*self.raw.values(), *self.quarantine.values(), *self.models.values(), self.catalog, self.run_log]
         return [folder for table in tables for folder in table.unused_folders()]
 
     def extract(self) -> Extract:

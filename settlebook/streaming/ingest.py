@@ -1,17 +1,18 @@
 """Streams that keep copies of the source data: CSV records, transactions and their batches."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import utc_day
 from settlebook.functions.money import cents_to_brl, money_total
-from settlebook.models.settled import BATCH_ORDER, latest_versions, reportable
-from settlebook.operators.latest import latest_per_key
-from settlebook.operators.merge import later_of
+from settlebook.models.settled import BATCH_ORDER, reportable
 from settlebook.sources.deliveries import LINE_KEY, checked_records, invalid_records
 from settlebook.sources.extracts import TRANSACTIONS
-from settlebook.sources.upserts import cached, merge_into
-from settlebook.streaming.job import StreamJob, append_once
+from settlebook.sources.upserts import cached
+from settlebook.streaming.job import StreamJob, TransactionJob, append_once, current_rows
+
+# The greatest change stands. A transaction that has none has its raw row that was updated last.
+CHANGE_ORDER = ("change_id", "updated_at")
 
 
 class CsvIngest(StreamJob):
@@ -45,8 +46,8 @@ class CsvIngest(StreamJob):
         )
 
 
-class TransactionMirror(StreamJob):
-    """Keeps one current row per transaction from the gateway's change feed.
+class TransactionMirror(TransactionJob):
+    """Keeps one current row per transaction from the gateway's raw table and its change feed.
 
     A deleted row stays as a tombstone, so that an older change arriving later cannot revive it.
     """
@@ -55,25 +56,19 @@ class TransactionMirror(StreamJob):
         super().__init__(spark, folder)
         self.mirror = self.table("transactions", "transaction_date")
 
-    def seed(self, raw_transactions: DataFrame) -> None:
-        """Start from each transaction's latest raw row, unless the mirror has started already."""
-        if not self.mirror.exists():
-            self.mirror.replace(self.prepare(as_unchanged(latest_versions(raw_transactions))))
-
-    def prepare(self, changes: DataFrame) -> DataFrame:
-        day = utc_day(F.col("created_at")).alias("transaction_date")
-        return changes.select(*TRANSACTIONS.schema.names, "change_id", "deleted", day)
+    def prepare(self, raw_transactions: DataFrame, changes: DataFrame) -> DataFrame:
+        values = [name for name in TRANSACTIONS.schema.names if name != TRANSACTIONS.key]
+        return current_rows(with_changes(raw_transactions, changes), CHANGE_ORDER, *values, "change_id", "deleted")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        deciding = latest_per_key(batch, ["transaction_id"], ["change_id"])
-        merge_into(self.mirror, deciding, "transaction_id", on_match=later_of("change_id"))
+        self.merge(self.mirror, batch)
 
     def current(self) -> DataFrame:
         rows = self.mirror.read().where(~F.col("deleted"))
         return rows.select(*TRANSACTIONS.schema.names, F.col("change_id").alias("last_change_id"))
 
 
-class SettlementMatches(StreamJob):
+class SettlementMatches(TransactionJob):
     """Holds each payment's latest version and latest batch, whichever arrives first.
 
     A batch may come months before or after its payment, so neither side can ever be dropped, as
@@ -90,23 +85,17 @@ class SettlementMatches(StreamJob):
         batch = F.struct(*BATCH_ORDER, "fee_amount_cents")
         payments = reportable(transactions).select("transaction_id", payment.alias("payment"))
         entries = settlements.select(F.explode("transaction_ids").alias("transaction_id"), batch.alias("batch"))
-        return payments.unionByName(entries.where(F.col("transaction_id").isNotNull()), allowMissingColumns=True)
+        sides = payments.unionByName(entries.where(F.col("transaction_id").isNotNull()), allowMissingColumns=True)
+        day = utc_day(F.col("payment.created_at"))
+        latest = sides.groupBy("transaction_id").agg(
+            F.max("payment").alias("payment"), F.max("batch").alias("batch"), F.collect_set(day).alias("days")
+        )
+        # A batch that came before its payment was stored without a day.
+        days = F.when(F.col("batch").isNull(), F.col("days")).otherwise(F.array_append("days", None))
+        return latest.withColumns({"transaction_date": day, "days": days})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def row(transaction_id: Column, payment: Column, settlement: Column) -> list[Column]:
-            return [
-                transaction_id.alias("transaction_id"),
-                payment.alias("payment"),
-                settlement.alias("batch"),
-                utc_day(payment["created_at"]).alias("transaction_date"),
-            ]
-
-        def combine(old: Column, new: Column) -> Column:
-            slots = [F.greatest(old[slot], new[slot]) for slot in ("payment", "batch")]
-            return F.struct(*row(old["transaction_id"], *slots))
-
-        latest = batch.groupBy("transaction_id").agg(F.max("payment").alias("payment"), F.max("batch").alias("batch"))
-        merge_into(self.matches, latest.select(*row(*map(F.col, latest.columns))), "transaction_id", on_match=combine)
+        self.merge(self.matches, batch)
 
     def current(self) -> DataFrame:
         return (
@@ -124,6 +113,6 @@ class SettlementMatches(StreamJob):
         )
 
 
-def as_unchanged(rows: DataFrame) -> DataFrame:
-    """Rows in the shape of their change feed, as older than any change."""
-    return rows.withColumns({"change_id": F.lit(None).cast("long"), "deleted": F.lit(False)})
+def with_changes(raw_rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """A change feed together with the raw rows that it starts from, which have no `change_id`."""
+    return changes.unionByName(raw_rows.withColumn("deleted", F.lit(False)), allowMissingColumns=True)

@@ -1,13 +1,27 @@
 """What all streaming jobs share: a folder, a checkpoint and writes that happen exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from settlebook.sources.tables import Table
+from settlebook.functions.dates import utc_day
+from settlebook.session import default_settings
+from settlebook.sources.tables import Partition, Table
+from settlebook.sources.upserts import Merge, cached, merge_into
+
+# State that has no day is spread over this many partitions. A job must keep the number it started with.
+BUCKETS = 32
+
+# State per transaction outgrows the heap. RocksDB keeps it on disk and checkpoints only what changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -47,7 +61,8 @@ class StreamJob(ABC):
         prepared = self.prepare(*streams)
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self._take_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with default_settings(prepared.sparkSession, _STATE_STORE):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived and return the result."""
@@ -60,6 +75,51 @@ class StreamJob(ABC):
             table.discard_own_leftovers()
 
 
+class TransactionJob(StreamJob):
+    """A job that stores one row per transaction, by the day of its sale.
+
+    Spark's state store holds each transaction's current row and the days that its versions had.
+    A micro-batch brings these for the transactions it touched, so that the merge reads and
+    rewrites those days alone, however long the history is.
+    """
+
+    output_mode = "update"
+
+    def merge(
+        self, table: Table, batch: DataFrame, before_write: Callable[[DataFrame, Merge], None] | None = None
+    ) -> None:
+        """Store the rows of a batch that also has their `days`. `before_write` is as in `merge_into`."""
+        with cached(batch):
+            days = {day for (day,) in batch.select(F.explode("days")).distinct().collect()}
+            merge_into(
+                table,
+                batch.drop("days"),
+                "transaction_id",
+                old_columns=None if before_write else (),
+                within=days,
+                keys_are_unique=True,
+                before_write=before_write,
+            )
+
+
+def current_rows(versions: DataFrame, order: Sequence[str], *columns: Column | str) -> DataFrame:
+    """For a `TransactionJob`: the `columns` and day of each transaction's last version, null being the first."""
+    day = utc_day(F.col("created_at"))
+    version = F.struct(*order, F.struct(*columns, day.alias("transaction_date")).alias("row"))
+    latest = versions.groupBy("transaction_id").agg(F.max(version).alias("last"), F.collect_set(day).alias("days"))
+    return latest.select("transaction_id", "last.row.*", "days")
+
+
+def bucket_of(*keys: str) -> Column:
+    """The `bucket` in which state with these keys is stored."""
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def partitions_in(table: Table, rows: DataFrame) -> set[Partition]:
+    """The partitions of the table to which some rows belong."""
+    return {partition for (partition,) in rows.select(table.partition_by).distinct().collect()}
+
+
 def holds_batch(table: Table, batch_id: int) -> bool:
     """Whether the table has taken in this micro-batch already."""
     return table.version().notes.get("batch_id", -1) >= batch_id
@@ -72,9 +132,11 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
 
 
 def add_once(table: Table, amounts: DataFrame, keys: Sequence[str], count: str, batch_id: int) -> None:
-    """Add signed `amounts` to the stored totals. A key whose `count` falls to zero disappears."""
+    """Add signed `amounts` to the stored totals, in their partitions alone. A `count` of zero removes a key."""
     if holds_batch(table, batch_id):
         return
-    entries = table.read().unionByName(amounts) if table.exists() else amounts
+    keys, partitions = [*keys, table.partition_by], partitions_in(table, amounts)
+    entries = table.read(partitions).unionByName(amounts) if table.exists() else amounts
     sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in amounts.schema.fields if f.name not in keys]
-    table.replace(entries.groupBy(*keys).agg(*sums).where(F.col(count) != 0), notes={"batch_id": batch_id})
+    totals = entries.groupBy(*keys).agg(*sums).where(F.col(count) != 0)
+    table.replace_partitions(totals, partitions, notes={"batch_id": batch_id})

@@ -10,7 +10,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import on_days, utc_day, utc_hour, utc_midnight
@@ -18,29 +18,21 @@ from settlebook.functions.money import cents_to_brl
 from settlebook.metrics.definitions import additive_parts, aggregates, rollups
 from settlebook.metrics.questions import CHARGEBACK_LIMIT
 from settlebook.models.marts import with_revenue_impact
-from settlebook.models.settled import latest_versions, reportable
-from settlebook.operators.latest import latest_per_key
-from settlebook.operators.merge import later_of
-from settlebook.sources.upserts import Merge, merge_into
-from settlebook.streaming.ingest import as_unchanged
-from settlebook.streaming.job import StreamJob, add_once
+from settlebook.models.settled import reportable
+from settlebook.sources.upserts import Merge
+from settlebook.streaming.ingest import CHANGE_ORDER, with_changes
+from settlebook.streaming.job import TransactionJob, add_once, bucket_of, current_rows
 
 ALERT_WINDOW_DAYS = 7
 
 
-class LedgerJob(StreamJob):
-    """A job whose figures follow from a ledger. `version` orders one transaction's rows."""
-
-    version: str
+class LedgerJob(TransactionJob):
+    """A job whose figures follow from a ledger."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.ledger = self.table("ledger", "transaction_date")
 
-    def ledger_rows(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        day = utc_day(F.col("created_at")).alias("transaction_date")
-        return rows.select("transaction_id", self.version, day, "status", *columns)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def update(changes: DataFrame, merge: Merge) -> None:
             leaving = F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row"))
@@ -48,8 +40,7 @@ class LedgerJob(StreamJob):
             signed = changes.select(F.inline(F.array(leaving, entering))).where(F.col("row").isNotNull())
             self.apply(signed.select("sign", "row.*"), merge, batch_id)
 
-        latest = latest_per_key(batch, ["transaction_id"], [self.version])
-        merge_into(self.ledger, latest, "transaction_id", on_match=later_of(self.version), before_write=update)
+        self.merge(self.ledger, batch, before_write=update)
 
     @abstractmethod
     def apply(self, signed: DataFrame, merge: Merge, batch_id: int) -> None:
@@ -59,21 +50,21 @@ class LedgerJob(StreamJob):
 class HourlyMetrics(LedgerJob):
     """Revenue, volume and chargebacks per UTC hour and payment method."""
 
-    version = "updated_at"
     keys = ("hour_start", "payment_method")
     metrics = ("net_revenue", "gross_volume", "total_transactions", "chargeback_volume", "chargeback_rate")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.totals = self.table("hourly_metrics")
+        self.totals = self.table("hourly_metrics", "week")
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         hour = utc_hour(F.col("created_at")).alias("hour_start")
-        return self.ledger_rows(reportable(transactions), hour, "payment_method", "amount_cents")
+        return current_rows(reportable(transactions), ["updated_at"], "status", hour, "payment_method", "amount_cents")
 
     def apply(self, signed: DataFrame, merge: Merge, batch_id: int) -> None:
         amounts = _signed_totals(_with_money(signed), self.keys, self.metrics)
-        add_once(self.totals, amounts, self.keys, "total_transactions", batch_id)
+        weekly = amounts.withColumn("week", F.trunc(utc_day(F.col("hour_start")), "week"))
+        add_once(self.totals, weekly, self.keys, "total_transactions", batch_id)
 
     def current(self) -> DataFrame:
         return self.totals.read().groupBy(*self.keys).agg(*rollups(self.metrics))
@@ -82,34 +73,25 @@ class HourlyMetrics(LedgerJob):
 class MerchantKpis(LedgerJob):
     """Merchant KPIs that follow the change feed: late refunds, chargebacks and deletions."""
 
-    version = "change_id"
     metrics = ("total_transactions", "net_revenue", "chargeback_volume", "chargeback_rate")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.totals = self.table("merchant_kpis")
+        self.totals = self.table("merchant_kpis", "bucket")
 
-    def seed(self, raw_transactions: DataFrame) -> None:
-        """Start from the payments of a raw table, unless the job has started already."""
-        if not self.ledger.exists():
-            self.ledger.replace(self.prepare(as_unchanged(latest_versions(reportable(raw_transactions)))))
-        if not self.totals.exists():
-            self.totals.replace(self._amounts(self.ledger.read().withColumn("sign", F.lit(1))))
-
-    def prepare(self, changes: DataFrame) -> DataFrame:
-        return self.ledger_rows(changes, "deleted", "merchant_id", "amount_cents")
+    def prepare(self, raw_transactions: DataFrame, changes: DataFrame) -> DataFrame:
+        versions = with_changes(reportable(raw_transactions), changes)
+        return current_rows(versions, CHANGE_ORDER, "status", "deleted", "merchant_id", "amount_cents")
 
     def apply(self, signed: DataFrame, merge: Merge, batch_id: int) -> None:
-        add_once(self.totals, self._amounts(signed), ["merchant_id"], "total_transactions", batch_id)
+        payments = _with_money(reportable(signed.where(~F.col("deleted"))))
+        amounts = _signed_totals(payments, ["merchant_id"], self.metrics).select("*", bucket_of("merchant_id"))
+        add_once(self.totals, amounts, ["merchant_id"], "total_transactions", batch_id)
 
     def current(self) -> DataFrame:
         kpis = self.totals.read().groupBy("merchant_id").agg(*rollups(self.metrics))
         return kpis.withColumnsRenamed({"net_revenue": "total_revenue", "chargeback_volume": "chargebacks"})
 
-    def _amounts(self, signed: DataFrame) -> DataFrame:
-        payments = reportable(signed.where(~F.col("deleted")))
-        return _signed_totals(_with_money(payments), ["merchant_id"], self.metrics)
-
 
 class ChargebackAlerts(LedgerJob):
     """Merchants whose chargeback rate is above the limit in a window that starts at midnight.
@@ -117,7 +99,6 @@ class ChargebackAlerts(LedgerJob):
     Only the windows that hold a changed day are worked out again, from the ledger's days in them.
     """
 
-    version = "updated_at"
     metrics = ("total_transactions", "chargeback_volume", "chargeback_rate")
 
     def __init__(
@@ -128,7 +109,7 @@ class ChargebackAlerts(LedgerJob):
         self.window_days, self.limit = window_days, limit
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
-        return self.ledger_rows(reportable(transactions), "merchant_id")
+        return current_rows(reportable(transactions), ["updated_at"], "status", "merchant_id")
 
     def apply(self, signed: DataFrame, merge: Merge, batch_id: int) -> None:
         offsets = [timedelta(days=n) for n in range(self.window_days)]
@@ -147,7 +128,7 @@ class ChargebackAlerts(LedgerJob):
             .agg(*rollups(self.metrics))
             .where(on_days("window_day", windows) & (F.col("chargeback_rate") > self.limit))
         )
-        self.alerts.replace_days(alerts, windows)
+        self.alerts.replace_partitions(alerts, windows)
 
     def current(self) -> DataFrame:
         return self.alerts.read().select(

@@ -12,7 +12,7 @@ from settlebook.operators.frames import as_lookup, union_all
 from settlebook.operators.groups import Groups, per_group
 from settlebook.quality.checks import ERROR_AFTER, WARN_AFTER
 from settlebook.sources.extracts import FEEDS
-from settlebook.streaming.job import StreamJob, append_once
+from settlebook.streaming.job import StreamJob, append_once, bucket_of, partitions_in
 
 SESSION_GAP_SECONDS = 600
 MIN_SESSION_ATTEMPTS = 3
@@ -52,30 +52,32 @@ class RetrySessions(StreamJob):
     """Keeps the bursts of attempts that suggest retries or card testing.
 
     A late row can join two sessions of any age. So all attempts are kept, and the sessions of
-    each merchant and customer in a batch are worked out again from them.
+    each merchant and customer in a batch are worked out again from them. Both tables are bucketed
+    by that pair, and a batch reads and rewrites only the buckets of its own pairs.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.attempts = self.table("attempts")
-        self.sessions = self.table("sessions")
+        self.attempts = self.table("attempts", "bucket")
+        self.sessions = self.table("sessions", "bucket")
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         known = exclude_test_rows(transactions).where(F.col("customer_id").isNotNull())
-        return known.select(*_PAIR, "created_at", "transaction_id", "status")
+        return known.select(*_PAIR, "created_at", "transaction_id", "status", bucket_of(*_PAIR))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self.attempts, batch, batch_id)
-        history = self.attempts.read()
         if not self.sessions.exists():
-            self.sessions.replace(retry_sessions(history))
+            self.sessions.replace(retry_sessions(self.attempts.read()).select("*", bucket_of(*_PAIR)))
             return
-        pairs = as_lookup(batch.select(*_PAIR).distinct())
+        buckets, pairs = partitions_in(self.sessions, batch), as_lookup(batch.select(*_PAIR).distinct())
+        history = self.attempts.read(buckets)
         revised = retry_sessions(history.join(pairs, _PAIR, "left_semi"), sized_by=history)
-        self.sessions.replace(self.sessions.read().join(pairs, _PAIR, "left_anti").unionByName(revised))
+        others = self.sessions.read(buckets).join(pairs, _PAIR, "left_anti")
+        self.sessions.replace_partitions(others.unionByName(revised.select("*", bucket_of(*_PAIR))), buckets)
 
     def current(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("bucket")
 
 
 class FeedGaps(StreamJob):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.scratch import new_folder
-from settlebook.sources.extracts import FEEDS, SETTLEMENTS, TRANSACTIONS, read_extract, stream_table
+from settlebook.sources.extracts import FEEDS, SETTLEMENTS, TRANSACTIONS, stream_table
 from settlebook.streaming.ingest import CsvIngest, SettlementMatches, TransactionMirror
 from settlebook.streaming.metrics import ChargebackAlerts, HourlyMetrics, MerchantKpis
 from settlebook.streaming.monitors import FeedGaps, RetrySessions
@@ -18,8 +18,7 @@ def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_transaction_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a copy of the gateway's transactions current from its change feed."""
     job = TransactionMirror(spark, new_folder(spark, "transaction-mirror"))
-    job.seed(read_extract(spark, folder).transactions)
-    return job.catch_up(stream_table(spark, folder, TRANSACTIONS.changes_table))
+    return job.catch_up(*_transactions_and_changes(spark, folder))
 
 
 def stream_settlement_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +36,7 @@ def stream_hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def stream_merchant_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Merchant KPIs kept current from the change feed."""
     job = MerchantKpis(spark, new_folder(spark, "merchant-kpis"))
-    job.seed(read_extract(spark, folder).transactions)
-    return job.catch_up(stream_table(spark, folder, TRANSACTIONS.changes_table))
+    return job.catch_up(*_transactions_and_changes(spark, folder))
 
 
 def stream_chargeback_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +55,7 @@ def stream_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Silences in the three change feeds that break the freshness limits."""
     job = FeedGaps(spark, new_folder(spark, "feed-gaps"))
     return job.catch_up(*[stream_table(spark, folder, feed.changes_table) for feed in FEEDS])
+
+
+def _transactions_and_changes(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [stream_table(spark, folder, name) for name in (TRANSACTIONS.raw_table, TRANSACTIONS.changes_table)]

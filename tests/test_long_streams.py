@@ -19,5 +19,5 @@ def test_each_correction_replaces_the_last_and_old_copies_do_not_pile_up(spark,
     result = job.catch_up(stream_table(spark, folder, "raw_transactions", files_per_batch=1))
     assert_matches_sql(result, folder, HOURLY_METRICS)
     assert job.totals.version().number > 2
-    assert len(list(Path(job.totals.path).glob("write=*"))) == 2
-    assert len(list(Path(job.ledger.path).glob("write=*/transaction_date=*"))) == 2
+    assert len(list(Path(job.totals.data.path).glob("write=*/week=*"))) == 2
+    assert len(list(Path(job.ledger.data.path).glob("write=*/transaction_date=*"))) == 2

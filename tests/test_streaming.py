@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from settlebook.sources.extracts import read_extract, stream_table
+from settlebook.sources.extracts import stream_table
 from settlebook.sources.tables import Table
 from settlebook.streaming import duckdb_sql
 from settlebook.streaming.ingest import CsvIngest, SettlementMatches, TransactionMirror
@@ -20,10 +20,10 @@ PORTIONS = 3
 
 JOBS = [
     (CsvIngest, ["transaction_csv"], duckdb_sql.INGESTED_FILES),
-    (TransactionMirror, ["transaction_changes"], duckdb_sql.CURRENT_TRANSACTIONS),
+    (TransactionMirror, ["raw_transactions", "transaction_changes"], duckdb_sql.CURRENT_TRANSACTIONS),
     (SettlementMatches, ["raw_transactions", "raw_settlements"], duckdb_sql.SETTLEMENT_MATCHES),
     (HourlyMetrics, ["raw_transactions"], duckdb_sql.HOURLY_METRICS),
-    (MerchantKpis, ["transaction_changes"], duckdb_sql.MERCHANT_KPIS),
+    (MerchantKpis, ["raw_transactions", "transaction_changes"], duckdb_sql.MERCHANT_KPIS),
     (ChargebackAlerts, ["raw_transactions"], duckdb_sql.CHARGEBACK_ALERTS),
     (RetrySessions, ["raw_transactions"], duckdb_sql.RETRY_SESSIONS),
     (FeedGaps, ["transaction_changes", "settlement_changes", "merchant_changes"], duckdb_sql.FEED_GAPS),
@@ -46,8 +46,6 @@ def feed_in_portions(spark, root: Path, job_type, sources, sql) -> None:
         job = job_type(spark, str(root / "job"))
         for table in job.tables:
             table._publish = partial(publish_and_die, table)
-        if hasattr(job, "seed"):
-            job.seed(read_extract(spark, folder).transactions)
         try:
             return job.catch_up(*[stream_table(spark, folder, name) for name in sources])
         except StreamingQueryException as failure:
