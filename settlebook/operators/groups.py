@@ -2,8 +2,11 @@
 
 A window function sends each group to one task. That is the fastest plan for ordinary groups and
 a hopeless one for a merchant with a third of all rows. `per_group` therefore runs a computation
-twice: with plain windows over the ordinary groups, and over the few large ones with each group
+twice: with plain windows over the ordinary groups, and over the large ones with each group
 cut into ordered slices that many tasks work on. Both ways are exact and give the same values.
+
+What is known about the large groups is written down before it is joined back. Spark then knows its
+size, broadcasts it while it is small, and beyond that splits the large groups in a shuffled join.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,10 +21,6 @@ from settlebook.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.settlebook.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 
-# At most this many groups are sliced, which bounds what is broadcast. A group that misses the
-# list holds less than a thousandth of the rows and takes the window path.
-_MAX_SLICED_GROUPS = 1000
-
 # Group sizes are estimated from a sample that holds about this many rows of a group at the limit.
 _SAMPLED_ROWS_AT_LIMIT = 1000
 
@@ -62,7 +61,7 @@ class Groups:
 
 
 class SlicedGroups(Groups):
-    """The same operations for a bounded number of groups that are each too large for one task.
+    """The same operations for groups that are each too large for one task.
 
     Rows that tie in an order fall into one slice, so orders should be as good as unique.
     """
@@ -72,7 +71,7 @@ class SlicedGroups(Groups):
 
     def totals(self, df: DataFrame, **aggregates: Column) -> DataFrame:
         named = [total.alias(name) for name, total in aggregates.items()]
-        return join_null_safe(df, F.broadcast(df.groupBy(*self.keys).agg(*named)), self.keys, "left")
+        return join_null_safe(df, materialize(df.groupBy(*self.keys).agg(*named)), self.keys, "left")
 
     def running(
         self, df: DataFrame, order_by: Order, sums: Named | None = None, previous: Named | None = None
@@ -86,7 +85,7 @@ class SlicedGroups(Groups):
             .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         )
         slice_keys = [*self.keys, "_slice"]
-        openings = F.broadcast(self._openings(sliced, sums, previous))
+        openings = materialize(self._openings(sliced, sums, previous))
         local = Groups(slice_keys).running(sliced, ["_place"], sums, previous)
 
         def summed(name: str) -> Column:
@@ -143,15 +142,15 @@ def per_group(
 def join_skewed(many: DataFrame, one: DataFrame, key: str, how: str, sized_by: DataFrame | None = None) -> DataFrame:
     """An "inner", "left" or "right" join of `many` to `one`, which has at most one row per key.
 
-    The rows of a hot key stay where they are and its single partner is broadcast to them. All
-    other rows take an ordinary join, which reuses any partitioning that the sides already have.
+    The rows of hot keys meet their few partners in a join of their own, which Spark broadcasts or
+    splits. All other rows take an ordinary join, which reuses any partitioning that the sides have.
     `sized_by` is as in `per_group`, and must hold no key that `many` lacks.
     """
     large = _large_groups(many if sized_by is None else sized_by, [key])
     if large is None:
         return many.join(one, key, how)
     ordinary = many.join(large, key, "left_anti").join(one.join(large, key, "left_anti"), key, how)
-    partners = F.broadcast(materialize(one.join(large, key, "left_semi")))
+    partners = materialize(one.join(large, key, "left_semi"))
     hot = many.join(large, key, "left_semi").join(partners, key, "left" if how == "left" else "inner")
     return ordinary.unionByName(hot)
 
@@ -161,10 +160,7 @@ def _large_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows"))
     large = sizes.where(F.col("_rows") > limit * fraction)
-    if large.isEmpty():
-        return None
-    largest = large.orderBy(F.desc("_rows")).limit(_MAX_SLICED_GROUPS).select(*keys)
-    return F.broadcast(materialize(largest))
+    return None if large.isEmpty() else materialize(large.select(*keys))
 
 
 def as_of_join(
