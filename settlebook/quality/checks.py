@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.dates import instant_literal, micros_between, whole_seconds
 from settlebook.operators.frames import calendar_days
+from settlebook.scratch import materialize
 
 WARN_AFTER = timedelta(hours=6)
 ERROR_AFTER = timedelta(hours=24)
@@ -33,12 +34,15 @@ def has_wrong_sign() -> Column:
 
 
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
-    """Each `key_value` found in several rows; `n_versions` is 1 if these are all copies."""
-    versions = df.where(F.col(column).isNotNull()).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    return (
-        versions.groupBy(F.col(column).alias("key_value"))
-        .agg(F.sum("_copies").alias("n_records"), F.count("*").alias("n_versions"))
-        .where(F.col("n_records") > 1)
+    """Each `key_value` found in several rows; `n_versions` is 1 if these are all copies.
+
+    Keys are counted on their own, and only the rows of repeated keys are compared whole.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_copies"))
+    repeated = materialize(counts.where(F.col("_copies") > 1).select(column))
+    versions = df.join(repeated, column, "left_semi").groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    return versions.groupBy(F.col(column).alias("key_value")).agg(
+        F.sum("_copies").alias("n_records"), F.count("*").alias("n_versions")
     )
 
 

@@ -1,6 +1,6 @@
 """The checks that each model must pass, and their evaluation in one scan per model."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -19,16 +19,16 @@ _RESULTS = "array<struct<check_name: string, column_name: string, failures: bigi
 
 @dataclass(frozen=True)
 class Check:
-    """A check in two steps, so that all checks of a table can share a scan and a shuffle.
+    """A check whose `failures` are one aggregate.
 
-    `probe` maps a row to a value, or to null if the row is of no concern. `failures` aggregates
-    the number of rows found for each value.
+    It aggregates the table's rows, so that all such checks share a scan without a shuffle. If the
+    check has a `value`, it aggregates the number of `rows` of each value that is not null.
     """
 
     name: str
     column: str
-    probe: Column
-    failures: Callable[[Column], Column]
+    failures: Column
+    value: Column | None = None
 
 
 class DataQualityError(Exception):
@@ -37,17 +37,17 @@ class DataQualityError(Exception):
 
 def unique(column: str) -> Check:
     """Fails once for each value that several rows hold."""
-    return Check("unique", column, F.col(column), lambda rows: F.count_if(rows > 1))
+    return Check("unique", column, F.count_if(F.col("rows") > 1), value=F.col(column))
 
 
 def accepted_values(column: str, values: Collection[object]) -> Check:
     """Fails once for each distinct value outside `values`."""
-    return Check("accepted_values", column, F.when(~F.col(column).isin(*values), F.col(column)), F.count)
+    return Check("accepted_values", column, F.count("*"), value=F.when(~F.col(column).isin(*values), F.col(column)))
 
 
 def row_rule(name: str, column: str, is_broken: Column) -> Check:
     """Fails once for each row for which `is_broken` is true."""
-    return Check(name, column, F.when(is_broken, True), _total)
+    return Check(name, column, F.count_if(is_broken))
 
 
 def not_null(*columns: str) -> list[Check]:
@@ -62,7 +62,7 @@ def value_range(column: str, minimum: object = None, maximum: object = None) ->
 
 def row_count(minimum: int | None = None, maximum: int | None = None) -> Check:
     """Fails once if the number of rows is outside the inclusive bounds."""
-    return Check("row_count", "*", F.lit(True), lambda rows: is_outside(_total(rows), minimum, maximum).cast("long"))
+    return Check("row_count", "*", is_outside(F.count("*"), minimum, maximum).cast("long"))
 
 
 def declared_checks() -> dict[str, list[Check]]:
@@ -95,22 +95,17 @@ def declared_checks() -> dict[str, list[Check]]:
 
 def count_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row: the table's `row_count`, and `results` with each check's name, column and failures."""
-    probes = [check.probe.cast("string").alias(str(place)) for place, check in enumerate(checks)]
-    found = df.select(*probes, F.lit("").alias("all")).unpivot([], None, "probe", "value")
-    counts = found.where(F.col("value").isNotNull()).groupBy("probe", "value").agg(F.count("*").alias("rows"))
-
-    def rows_of(probe: str) -> Column:
-        return F.when(F.col("probe") == probe, F.col("rows"))
-
-    results = [
-        F.struct(
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_name"),
-            check.failures(rows_of(str(place))).alias("failures"),
-        )
-        for place, check in enumerate(checks)
-    ]
-    return counts.agg(_total(rows_of("all")).alias("row_count"), F.array(*results).cast(_RESULTS).alias("results"))
+    by_place = {f"check_{place}": check for place, check in enumerate(checks)}
+    of_rows = [check.failures.alias(name) for name, check in by_place.items() if check.value is None]
+    counted = [df.agg(F.count("*").alias("row_count"), *of_rows)]
+    for name, check in by_place.items():
+        if check.value is not None:
+            values = df.where(check.value.isNotNull()).groupBy(check.value.alias("value"))
+            counted.append(values.agg(F.count("*").alias("rows")).agg(check.failures.alias(name)))
+    results = [F.struct(F.lit(check.name), F.lit(check.column), F.max(name)) for name, check in by_place.items()]
+    return union_all(counted, pad=True).agg(
+        F.max("row_count").alias("row_count"), F.array(*results).cast(_RESULTS).alias("results")
+    )
 
 
 def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -132,7 +127,3 @@ def require_passed(report: DataFrame) -> None:
     if failed:
         described = [f"{row.model}.{row.column_name} {row.check_name} ({row.failures})" for row in failed]
         raise DataQualityError(f"{len(failed)} checks failed: {', '.join(sorted(described))}")
-
-
-def _total(rows: Column) -> Column:
-    return F.coalesce(F.sum(rows), F.lit(0))
