@@ -84,21 +84,33 @@ def on_days(column: str, days: Collection[date | None]) -> Column:
     return is_listed | F.col(column).isNull() if None in days else is_listed
 
 
-def in_period(day: Column, period: str, as_of: date) -> Column:
-    """Whether `day` lies in a named period.
+def period_bounds(period: str, as_of: date) -> tuple[date, date | None]:
+    """The first and last day of a named period.
 
     "last_month" is the previous calendar month. "this_quarter" starts with the quarter of
-    `as_of` and "last_week" seven days before it; these two have no upper bound.
+    `as_of` and "last_week" seven days before it; these two have no last day.
     """
     if period == "last_month":
-        return day.between(*previous_month(as_of))
+        return previous_month(as_of)
     if period == "this_quarter":
-        return day >= date(as_of.year, as_of.month - (as_of.month - 1) % 3, 1)
+        return date(as_of.year, as_of.month - (as_of.month - 1) % 3, 1), None
     if period == "last_week":
-        return day >= as_of - timedelta(days=7)
+        return as_of - timedelta(days=7), None
     raise ValueError(f"unknown period {period!r}; choose from {', '.join(RELATIVE_PERIODS)}")
 
 
+def in_period(day: Column, period: str, as_of: date) -> Column:
+    """Whether `day` lies within the `period_bounds`."""
+    first, last = period_bounds(period, as_of)
+    return day >= first if last is None else day.between(first, last)
+
+
+def during_days(instant: Column, first: Column | date, last: Column | date | None = None) -> Column:
+    """Whether an instant's UTC day lies from `first` to `last`, as a range that reaches a file scan."""
+    has_begun = instant >= utc_midnight(F.lit(first))
+    return has_begun if last is None else has_begun & (instant < utc_midnight(F.date_add(F.lit(last), 1)))
+
+
 def is_local_today(day: Column, now: datetime, zone: str = LOCAL_ZONE) -> Column:
     """Whether `day` equals the date that the calendar shows in `zone` at the instant `now`.
 

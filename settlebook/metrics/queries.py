@@ -5,8 +5,17 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import RELATIVE_PERIODS, in_period, is_local_today, month_of
+from settlebook.functions.dates import (
+    RELATIVE_PERIODS,
+    in_period,
+    instant_literal,
+    is_local_today,
+    local_day,
+    month_of,
+    period_bounds,
+)
 from settlebook.metrics import questions, requests
+from settlebook.metrics.answers import REVENUE_START
 from settlebook.metrics.requests import query_metrics
 from settlebook.models.facts import read_facts, summary_of
 from settlebook.models.marts import enrich_merchants, time_spine
@@ -16,7 +25,6 @@ from settlebook.scratch import materialize
 from settlebook.sources.extracts import read_extract
 from settlebook.sources.warehouse import Warehouse
 
-REVENUE_START = date(2024, 1, 1)
 CARD_METHODS = ("credit_card", "debit_card")
 
 
@@ -119,7 +127,8 @@ def method_volume_last_month(
     spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY, method: str = "pix"
 ) -> DataFrame:
     """Each merchant's volume of one method in the previous calendar month."""
-    return questions.method_volume_last_month(read_facts(spark, folder), as_of, method)
+    payments = read_facts(spark, folder, period=period_bounds("last_month", as_of))
+    return questions.method_volume_last_month(payments, as_of, method)
 
 
 def net_revenue_since(spark: SparkSession, folder: str, start: date = REVENUE_START) -> DataFrame:
@@ -129,7 +138,8 @@ def net_revenue_since(spark: SparkSession, folder: str, start: date = REVENUE_ST
 
 def merchant_fees_last_week(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """The fees on last week's sales, per merchant name."""
-    return questions.merchant_fees_last_week(read_facts(spark, folder, batches=True, merchants=True), as_of)
+    payments = read_facts(spark, folder, batches=True, merchants=True, period=period_bounds("last_week", as_of))
+    return questions.merchant_fees_last_week(payments, as_of)
 
 
 def high_chargeback_merchants(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +150,8 @@ def high_chargeback_merchants(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_chargeback_this_quarter(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Merchants whose chargeback rate in the current quarter is above 2%."""
-    rates = questions.chargeback_rates_this_quarter(read_facts(spark, folder), as_of, by=["merchant_id"])
+    payments = read_facts(spark, folder, period=period_bounds("this_quarter", as_of))
+    rates = questions.chargeback_rates_this_quarter(payments, as_of, by=["merchant_id"])
     return questions.high_chargeback_merchants(_with_merchants(rates, folder))
 
 
@@ -149,20 +160,22 @@ def relative_period_metrics(
 ) -> DataFrame:
     """The six metrics for last month, this quarter, last week and today in São Paulo."""
     periods = {**_relative_periods(as_of), "today_local": is_local_today(F.col("transaction_date"), now)}
-    return requests.metrics_for_periods(read_facts(spark, folder, batches=True), periods)
+    first = F.least(F.lit(_start_of_relative_periods(as_of)), local_day(instant_literal(now)))
+    return requests.metrics_for_periods(read_facts(spark, folder, batches=True, period=(first, None)), periods)
 
 
 def payments_in_relative_periods(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """The payments of last month, this quarter or last week, flagged with the ones they are in."""
     periods = _relative_periods(as_of)
-    flagged = read_facts(spark, folder).select("transaction_id", "transaction_date").withColumns(periods)
-    return flagged.where(F.greatest(*periods))
+    payments = read_facts(spark, folder, period=(_start_of_relative_periods(as_of), None))
+    return payments.select("transaction_id", "transaction_date").withColumns(periods).where(F.greatest(*periods))
 
 
 def payments_of_local_today(spark: SparkSession, folder: str, now: datetime = NIGHTLY_RUN) -> DataFrame:
     """The payments dated on the day that São Paulo's calendar shows at the instant `now`."""
-    today = read_facts(spark, folder).where(is_local_today(F.col("transaction_date"), now))
-    return today.select("transaction_id", "merchant_id", "created_at", "revenue_impact")
+    today = local_day(instant_literal(now))
+    payments = read_facts(spark, folder, period=(today, today))
+    return payments.select("transaction_id", "merchant_id", "created_at", "revenue_impact")
 
 
 def local_day_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,6 +187,10 @@ def _relative_periods(as_of: date) -> dict[str, Column]:
     return {period: in_period(F.col("transaction_date"), period, as_of) for period in RELATIVE_PERIODS}
 
 
+def _start_of_relative_periods(as_of: date) -> date:
+    return min(period_bounds(period, as_of)[0] for period in RELATIVE_PERIODS)
+
+
 def _with_merchants(totals: DataFrame, folder: str) -> DataFrame:
     """Merchants are looked up after aggregating, so even the largest brings only a few rows."""
     return enrich_merchants(totals, stage_merchants(read_extract(totals.sparkSession, folder).merchants))

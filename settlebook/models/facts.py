@@ -1,29 +1,51 @@
 """The models straight from an extract, for questions asked before anything is stored."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from settlebook.functions.dates import during_days
 from settlebook.models.marts import enrich_merchants, revenue_report, summarize_then_enrich, with_revenue_impact
-from settlebook.models.settled import payments_of, transactions_settled, with_latest_batch
+from settlebook.models.settled import payments_of, reportable, transactions_settled, with_latest_batch
 from settlebook.models.staging import stage_merchants, stage_transactions
 from settlebook.sources.extracts import Extract, read_extract
 
+# A first day, and a last one or None.
+Period = tuple[Column | date, Column | date | None]
+
 
-def payment_facts(extract: Extract, *, batches: bool = False, merchants: bool = False) -> DataFrame:
+def payment_facts(
+    extract: Extract, *, batches: bool = False, merchants: bool = False, period: Period | None = None
+) -> DataFrame:
     """Each payment with its signed revenue, and with its batch or merchant only if asked for.
 
     Spark cannot drop a join whose columns nobody reads, so each one is opt-in.
+
+    With a `period`, just the payments dated in it. A later version can move a payment in or out,
+    so the dates cannot simply be filtered first. Instead the ids with any version in the period
+    narrow the transactions and the batch entries before either is deduplicated.
     """
-    facts = with_revenue_impact(payments_of(stage_transactions(extract.transactions)))
+    staged, ids = stage_transactions(extract.transactions), None
+    if period is None:
+        payments = payments_of(staged)
+    else:
+        is_dated_in_it = during_days(F.col("created_at"), *period)
+        ids = reportable(staged).where(is_dated_in_it).select("transaction_id")
+        payments = payments_of(staged.join(ids, "transaction_id", "left_semi")).where(is_dated_in_it)
+    facts = with_revenue_impact(payments)
     if batches:
-        facts = with_latest_batch(facts, extract.settlements)
+        facts = with_latest_batch(facts, extract.settlements, ids)
     if merchants:
         facts = enrich_merchants(facts, stage_merchants(extract.merchants))
     return facts
 
 
-def read_facts(spark: SparkSession, folder: str, *, batches: bool = False, merchants: bool = False) -> DataFrame:
+def read_facts(
+    spark: SparkSession, folder: str, *, batches: bool = False, merchants: bool = False, period: Period | None = None
+) -> DataFrame:
     """The `payment_facts` of a data folder."""
-    return payment_facts(read_extract(spark, folder), batches=batches, merchants=merchants)
+    return payment_facts(read_extract(spark, folder), batches=batches, merchants=merchants, period=period)
 
 
 def settled_of(extract: Extract) -> DataFrame:

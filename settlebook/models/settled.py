@@ -62,9 +62,11 @@ def listed_ids(settlements: DataFrame) -> DataFrame:
     return _entries(settlements).select("transaction_id").dropna()
 
 
-def latest_batches(settlements: DataFrame) -> DataFrame:
-    """For each listed `transaction_id`, the latest batch that lists it."""
+def latest_batches(settlements: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """For each listed `transaction_id`, or each of those in `ids`, the latest batch that lists it."""
     entries = _entries(settlements).where(F.col("transaction_id").isNotNull())
+    if ids is not None:
+        entries = entries.join(ids, "transaction_id", "left_semi")
     latest = latest_per_key(entries, ["transaction_id"], BATCH_ORDER)
     return _in_brl(latest).select("transaction_id", *BATCH_COLUMNS)
 
@@ -81,13 +83,13 @@ def listed_payments(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     return join_skewed(listings(settlements), payments, "transaction_id", "left", sized_by=listed_ids(settlements))
 
 
-def with_latest_batch(payments: DataFrame, settlements: DataFrame) -> DataFrame:
-    """Add the batch columns to payments.
+def with_latest_batch(payments: DataFrame, settlements: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Add the batch columns to payments. `ids` may name a superset of them, to narrow the batches early.
 
     Both sides are cut to one row per id before they meet, so copies and corrections never
     multiply, and the join reuses the two shuffles that this took.
     """
-    return payments.join(latest_batches(settlements), "transaction_id", "left")
+    return payments.join(latest_batches(settlements, ids), "transaction_id", "left")
 
 
 def with_settlement_delay(payments: DataFrame, settlements: DataFrame) -> DataFrame:

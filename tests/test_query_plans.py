@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from settlebook.analytics import queries as analytics
 from settlebook.metrics import queries as metrics
 from settlebook.models import queries as models
-from settlebook.models.facts import report_of, settled_of
+from settlebook.models.facts import payment_facts, report_of, settled_of
+from settlebook.models.settled import BATCH_COLUMNS
+from settlebook.operators.merge import changed_rows
 from settlebook.plans import queries as plans
 from settlebook.plans.incremental import in_dual_window
 from settlebook.quality import queries as quality
 from settlebook.sources import queries as sources
 from settlebook.sources.extracts import read_extract
-from tests.builders import day
+from tests.builders import batch, day, extract, transaction
+from tests.comparing import rows
 
 
 @pytest.fixture
@@ -87,3 +90,45 @@ def test_a_statement_reads_one_month_of_one_merchant(large, odd_folder):
     plan = plan_of(analytics.merchant_statement(large, odd_folder))
     assert re.search(r"PartitionFilters: \[transaction_date#\d+ INSET 2026-04-01, [^]]*, 2026-04-30\]", plan)
     assert "EqualTo(merchant_id,m0)" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        metrics.method_volume_last_month,
+        metrics.merchant_fees_last_week,
+        metrics.high_chargeback_this_quarter,
+        metrics.relative_period_metrics,
+        metrics.payments_in_relative_periods,
+        metrics.payments_of_local_today,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_period_reaches_the_scan(large, odd_folder, query):
+    assert re.search(r"PushedFilters: [^\n]*GreaterThanOrEqual\(created_at,", plan_of(query(large, odd_folder)))
+
+
+def test_a_later_version_moves_a_payment_into_or_out_of_a_period(spark):
+    inside, outside, later = "2026-04-30 23:59:59", "2026-05-01 00:00", "2026-05-10 00:00"
+    sales = [
+        *[transaction("moved_in", created=outside), transaction("moved_in", created=inside, updated=later)],
+        *[transaction("moved_out", created=inside), transaction("moved_out", created=outside, updated=later)],
+        *[transaction("stays", created=inside), transaction("stays", status="failed", created=outside, updated=later)],
+    ]
+    data = extract(spark, sales, [batch("s1", "2026-05-12", ["moved_in", "moved_out"])])
+    april = payment_facts(data, batches=True, period=(day("2026-04-01"), day("2026-04-30")))
+    assert rows(april, "transaction_id", "settlement_id") == [("moved_in", "s1"), ("stays", None)]
+
+
+def test_a_merge_shuffles_a_digest_of_the_stored_rows_and_the_offered_ones_no_further(large, odd_folder):
+    stored, offered = models.transactions_settled(large, odd_folder), settled_of(read_extract(large, odd_folder))
+    plan = plan_of(changed_rows(stored, offered, "transaction_id", old_columns=BATCH_COLUMNS))
+    projection = re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*Project \[([^\n]*old_digest)", plan)[1]
+    assert "metadata" in projection.partition("xxhash64")[2] and "metadata" not in projection.partition("xxhash64")[0]
+    assert plan.count("Exchange hashpartitioning") == 3 and "Aggregate" not in plan
+
+
+def test_repeated_keys_are_found_before_whole_rows_are_compared(large, odd_folder):
+    plan = plan_of(quality.check_unique(large, odd_folder))
+    for key, wide_column in (("transaction_id", "metadata"), ("settlement_id", "transaction_ids")):
+        assert re.search(rf"(?s)hashpartitioning\([^)]*{wide_column}#.*?Join \[{key}#[^\n]*LeftSemi", plan)
