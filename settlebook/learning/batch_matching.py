@@ -1,11 +1,16 @@
 """Proposing members for batches that paid out more than the payments they list.
 
-A batch holds one payment method, and a payment's method and merchant tell when it should have
-settled. So a batch's missing members are sought among the unsettled payments of its method that
-were due on its date. No step pairs every batch with every candidate: both sides are lined up in
-order and matched by position.
+A batch holds one payment method, and a payment's method, merchant and weekday tell when it should
+have settled. So a batch's missing members are sought among the unsettled payments of its method
+that were due on its date. A day's batches take those in the order of merchant and time, so members
+that went missing together lie side by side in that order.
+
+Only payments that close a shortfall to the cent are proposed. No step pairs every batch with every
+candidate: sums are joined to shortfalls by their value, and equal ones are matched by position.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,40 +18,45 @@ from settlebook.functions.money import cents_to_brl
 from settlebook.learning.settlement_delay import SettlementDelayModel
 from settlebook.models.settled import listed_payments, with_settlement_delay
 from settlebook.operators.frames import union_all
-from settlebook.operators.groups import Groups, as_of_join, per_group
-from settlebook.schemas import PAYMENT_METHODS
+from settlebook.operators.groups import Groups, per_group
+from settlebook.operators.latest import latest_per_key
 from settlebook.scratch import materialize
 
-_POOL = ["payment_method", "due_date"]
+# An equal amount is evidence enough to accept a single payment that settles this many days late or early.
+MAX_DAYS_OFF = 1
 
-# An equal amount is evidence enough to accept a payment that settles a day late, or a day early.
-_DAYS_LATE = (0, 1, -1)
+_POOL = ["payment_method", "due_date"]
+_BATCHING_ORDER = ["merchant_id", "created_at", "transaction_id"]
+_PAYMENT = [*_BATCHING_ORDER, "payment_method", "amount_cents"]
 
 
-def propose_members(payments: DataFrame, settlements: DataFrame) -> DataFrame:
-    """At most one proposed batch for each unsettled payment.
+def propose_members(payments: DataFrame, settlements: DataFrame, max_days_off: int = MAX_DAYS_OFF) -> DataFrame:
+    """At most one proposed batch for each unsettled payment. A batch's proposals add up to its `shortfall`.
 
-    `shortfall` is what the batch paid out beyond its listed payments. The `basis` is "amount"
-    where one payment equals a shortfall to the cent. Otherwise it is "timing": the payments due
-    that day are dealt out to the day's batches until their shortfalls are covered. `confidence`
-    is the chance of being right if the true member is among the candidates, all equally likely.
+    That is what it paid out beyond its listed payments. The `basis` is "amount" where one payment
+    closes it, and "sum" where several neighbours do. `confidence` is the chance of being right if
+    all candidates with that value, and all batches that lack it, are equally likely.
     """
-    columns = ["transaction_id", "merchant_id", "payment_method", "amount_cents", "transaction_date", "delay_days"]
-    history = materialize(with_settlement_delay(payments, settlements).select(*columns))
-    unsettled = history.where(F.col("delay_days").isNull() & (F.col("amount_cents") > 0))
-    due_date = F.date_add("transaction_date", F.round("predicted_days").cast("int"))
-    due = SettlementDelayModel.fit(history).predict(unsettled).withColumn("due_date", due_date)
-    waiting = materialize(due.select("transaction_id", "merchant_id", "amount_cents", *_POOL))
-    short = materialize(_short_batches(history, settlements))
-
-    by_amount = []
-    for days_late in _DAYS_LATE:
-        exact = materialize(_match_amounts(waiting.withColumn("due_date", F.date_add("due_date", days_late)), short))
-        waiting = waiting.join(exact, "transaction_id", "left_anti")
-        short = short.join(exact, "settlement_id", "left_anti")
-        by_amount.append(exact)
-
-    return union_all([*by_amount, _deal_out(waiting, short)]).select(
+    payments = payments.withColumn("payment_method", F.lower(F.trim("payment_method")))
+    delays = with_settlement_delay(payments, settlements)
+    history = materialize(delays.select(*_PAYMENT, "transaction_date", "delay_days"))
+    listed = listed_payments(history.select(*_PAYMENT), settlements).where(F.col("amount_cents").isNotNull())
+    listed = materialize(listed.select(*_PAYMENT, "settlement_id", F.col("settlement_date").alias("due_date")))
+    waiting = materialize(_after_batches(_due(history), listed))
+    short = materialize(_short_batches(listed, settlements))
+
+    steps = [
+        partial(_match_single, days_late=0),
+        *[partial(_match_neighbours, order=list(map(way, _BATCHING_ORDER))) for way in (F.asc, F.desc)],
+        *[partial(_match_single, days_late=days) for off in range(1, max_days_off + 1) for days in (off, -off)],
+    ]
+    found = []
+    for step in steps:
+        found.append(materialize(step(waiting, short)))
+        waiting = waiting.join(found[-1], "transaction_id", "left_anti")
+        short = short.join(found[-1], "settlement_id", "left_anti")
+
+    return union_all(found).select(
         "transaction_id",
         "settlement_id",
         "merchant_id",
@@ -57,15 +67,34 @@ def propose_members(payments: DataFrame, settlements: DataFrame) -> DataFrame:
     )
 
 
-def _short_batches(payments: DataFrame, settlements: DataFrame) -> DataFrame:
+def _due(history: DataFrame) -> DataFrame:
+    """The unsettled payments with a `due_date`: when those with their method, terms and weekday mostly settled."""
+    alike = ["payment_method", "terms", "weekday"]
+    predicted = SettlementDelayModel.fit(history).predict(history)
+    predicted = predicted.withColumns({"terms": F.round("predicted_days"), "weekday": F.weekday("transaction_date")})
+    usual = materialize(predicted.groupBy(*alike).agg(F.mode("delay_days", deterministic=True).alias("usual")))
+    unsettled = predicted.where(F.col("delay_days").isNull() & (F.col("amount_cents") > 0)).join(usual, alike)
+    due_date = F.date_add("transaction_date", F.coalesce("usual", "terms").cast("int"))
+    return materialize(unsettled.select(*_PAYMENT, due_date.alias("due_date")))
+
+
+def _after_batches(waiting: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add `after_batch`: the batch of the last listed payment before each waiting one in its pool."""
+
+    def line_up(rows: DataFrame, pool: Groups) -> DataFrame:
+        return pool.running(rows, [*_BATCHING_ORDER, "settlement_id"], previous={"after_batch": F.col("settlement_id")})
+
+    lined_up = per_group(union_all([listed, waiting], pad=True), _POOL, line_up)
+    return lined_up.where(F.col("settlement_id").isNull()).drop("settlement_id").fillna("", ["after_batch"])
+
+
+def _short_batches(listed: DataFrame, settlements: DataFrame) -> DataFrame:
     """The batches with a `shortfall` in cents, each with its likely payment method."""
-    listed = listed_payments(payments.select("transaction_id", "payment_method", "amount_cents"), settlements)
     members = listed.groupBy("settlement_id").agg(
         F.sum(F.col("amount_cents").cast("decimal(19,0)")).alias("listed"),
-        *[F.count_if(F.col("payment_method") == method).alias(method) for method in PAYMENT_METHODS],
+        F.mode("payment_method", deterministic=True).alias("payment_method"),
     )
     paid_out = F.col("net_amount_cents").cast("decimal(19,0)") + F.col("fee_amount_cents")
-    commonest = F.greatest(*[F.struct(F.col(m).alias("members"), F.lit(m).alias("method")) for m in PAYMENT_METHODS])
     batches = materialize(
         settlements.drop("transaction_ids")
         .dropDuplicates(["settlement_id"])
@@ -75,7 +104,7 @@ def _short_batches(payments: DataFrame, settlements: DataFrame) -> DataFrame:
             F.col("settlement_date").alias("due_date"),
             (paid_out - F.coalesce("listed", F.lit(0))).alias("shortfall"),
             F.try_divide(F.col("fee_amount_cents").cast("double"), paid_out).alias("fee_rate"),
-            F.when(commonest["members"] > 0, commonest["method"]).alias("payment_method"),
+            "payment_method",
         )
     )
     method = F.coalesce("payment_method", _method_with_nearest_fee(batches)).alias("payment_method")
@@ -83,58 +112,53 @@ def _short_batches(payments: DataFrame, settlements: DataFrame) -> DataFrame:
 
 
 def _method_with_nearest_fee(batches: DataFrame) -> Column:
-    """The method whose usual fee rate is closest, for a batch that lists nothing to go by."""
-    rates = [F.percentile_approx(F.when(F.col("payment_method") == m, F.col("fee_rate")), 0.5) for m in PAYMENT_METHODS]
+    """The method whose usual fee rate is closest, for a batch that lists nothing to go by.
+
+    Methods with under a hundredth of the batches are misspellings too often to be guessed.
+    """
+    known = batches.dropna(subset=["payment_method", "fee_rate"])
+    rates = known.groupBy("payment_method").agg(F.percentile_approx("fee_rate", 0.5), F.count("*").alias("batches"))
     distances = [
         F.struct(F.abs(F.col("fee_rate") - rate).alias("distance"), F.lit(method).alias("method"))
-        for method, rate in zip(PAYMENT_METHODS, batches.agg(*rates).first())
-        if rate is not None
+        for method, rate, _ in rates.where(F.col("batches") * 100 >= known.count()).collect()
     ]
     return F.array_min(F.array(*distances))["method"] if distances else F.lit(None).cast("string")
 
 
-def _match_amounts(waiting: DataFrame, short: DataFrame) -> DataFrame:
-    """Pair the nth payment of an amount with the nth batch that lacks exactly that amount."""
-    keys = [*_POOL, "cents"]
+def _match_single(waiting: DataFrame, short: DataFrame, days_late: int) -> DataFrame:
+    offered = waiting.withColumns({"due_date": F.date_add("due_date", days_late), "cents": F.col("amount_cents")})
+    return _proposals(_match_values(offered, short), "amount")
 
-    def queued(rows: DataFrame, cents: str, id_column: str, size: str) -> DataFrame:
-        def number(queue: DataFrame, group: Groups) -> DataFrame:
-            return group.totals(group.running(queue, [id_column], sums={"place": F.lit(1)}), **{size: F.count("*")})
 
-        return per_group(rows.withColumn("cents", F.col(cents).cast("decimal(30,0)")), keys, number)
+def _match_neighbours(waiting: DataFrame, short: DataFrame, order: list[Column]) -> DataFrame:
+    """Of the payments that wait behind one batch, the longest start in this order that closes a shortfall."""
+    stretch, cents = [*_POOL, "after_batch"], F.col("amount_cents").cast("decimal(19,0)")
 
-    pairs = queued(waiting, "amount_cents", "transaction_id", "candidates").join(
-        queued(short, "shortfall", "settlement_id", "rivals"), [*keys, "place"]
-    )
-    return _proposals(pairs, "amount", 1 / F.greatest("candidates", "rivals"))
+    def add_up(rows: DataFrame, behind_batch: Groups) -> DataFrame:
+        return behind_batch.running(rows, order, sums={"cents": cents, "length": F.lit(1)})
 
+    summed = materialize(per_group(waiting, stretch, add_up))
+    ends = latest_per_key(_match_values(summed.where(F.col("length") > 1), short), stretch, ["length"])
+    closing = ends.select(*stretch, F.col("length").alias("last"), "settlement_id", "shortfall", "confidence")
+    return _proposals(summed.join(materialize(closing), stretch).where(F.col("length") <= F.col("last")), "sum")
 
-def _deal_out(waiting: DataFrame, short: DataFrame) -> DataFrame:
-    """Lay a pool's payments and its shortfalls end to end; a payment goes where its middle lies."""
 
-    def laid_out(rows: DataFrame, length: str, id_column: str, prefix: str) -> DataFrame:
-        cents = F.col(length).cast("double")
+def _match_values(offered: DataFrame, short: DataFrame) -> DataFrame:
+    """Pair the nth offer of some `cents` in a pool with the nth batch that lacks exactly those."""
+    keys = [*_POOL, "cents"]
 
-        def lay(queue: DataFrame, pool: Groups) -> DataFrame:
-            ends = pool.running(queue, [id_column], sums={f"{prefix}_end": cents})
-            return pool.totals(ends, **{f"{prefix}_total": F.sum(cents)})
+    def queued(rows: DataFrame, cents: str, id_column: str, size: str) -> DataFrame:
+        def number(queue: DataFrame, group: Groups) -> DataFrame:
+            return group.totals(group.running(queue, [id_column], sums={"place": F.lit(1)}), **{size: F.count("*")})
 
-        return per_group(rows, _POOL, lay)
+        return per_group(rows.withColumn("cents", F.col(cents).cast("decimal(30,0)")), keys, number)
 
-    payments = laid_out(waiting, "amount_cents", "transaction_id", "payments")
-    batches = laid_out(short, "shortfall", "settlement_id", "batches")
-    placed = as_of_join(
-        payments.withColumn("middle", F.col("payments_end") - F.col("amount_cents") / 2),
-        batches.withColumn("start", F.col("batches_end") - F.col("shortfall").cast("double")),
-        _POOL,
-        "middle",
-        "start",
+    pairs = queued(offered, "cents", "transaction_id", "candidates").join(
+        queued(short, "shortfall", "settlement_id", "rivals"), [*keys, "place"]
     )
-    fitting = placed.where((F.col("middle") < F.col("batches_end")) & (F.col("amount_cents") <= F.col("shortfall")))
-    share = F.col("shortfall").cast("double") / F.greatest("payments_total", "batches_total")
-    return _proposals(fitting, "timing", share)
+    return pairs.withColumn("confidence", 1 / F.greatest("candidates", "rivals"))
 
 
-def _proposals(pairs: DataFrame, basis: str, confidence: Column) -> DataFrame:
-    columns = ["transaction_id", "settlement_id", "merchant_id", "amount_cents", "shortfall"]
-    return pairs.select(*columns, F.lit(basis).alias("basis"), confidence.alias("confidence"))
+def _proposals(pairs: DataFrame, basis: str) -> DataFrame:
+    columns = ["transaction_id", "settlement_id", "merchant_id", "amount_cents", "shortfall", "confidence"]
+    return pairs.select(*columns, F.lit(basis).alias("basis"))

@@ -1,45 +1,54 @@
 """Suggesting a category code from a merchant's name and the size of its sales."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.scratch import materialize
+
 # The accented letters of Portuguese, and the plain letters that stand for them.
 _ACCENTED = "áàâãäçéèêëíìîïóòôõöúùûü"
 _PLAIN = "aaaaaceeeeiiiiooooouuuu"
 
-_MAX_TERMS = 1 << 14
+# Every term counts as seen this often with every code.
+_SMOOTHING = 0.1
+
+# A term that all merchants have, so that each one meets every code. A name's words hold no colon.
+_ANY = "any:"
 
 
 def describe_merchants(merchants: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add `terms`: the words of the name, and a band for the merchant's typical amount."""
     log_amount = F.log1p(F.abs(F.col("amount_cents").cast("double")))
     tickets = transactions.groupBy("merchant_id").agg(F.round(F.avg(log_amount) * 2).cast("int").alias("band"))
-    # A name's words never hold a colon, so these terms cannot clash with them.
-    sales = F.array(F.lit("any:"), F.concat_ws(":", F.lit("ticket"), "band"))
+    sales = F.array(F.lit(_ANY), F.concat_ws(":", F.lit("ticket"), "band"))
     described = merchants.join(tickets, "merchant_id", "left")
-    return described.select(*merchants.columns, F.concat(_words(F.col("trade_name")), sales).alias("terms"))
+    return described.select(*merchants.columns, F.array_union(_words(F.col("trade_name")), sales).alias("terms"))
 
 
 def suggest_codes(training: DataFrame, unknown: DataFrame) -> DataFrame:
     """Add `predicted_mcc` to `unknown` by naive Bayes; null if there is nothing to learn from.
 
-    Both frames come from `describe_merchants`. The codes of `unknown` are never read.
+    Both frames come from `describe_merchants`. The codes of `unknown` are never read. The model is
+    a table of counts per term and code that is joined to the merchants, so it holds every term.
     """
-    examples = training.limit(2).count()
-    if not examples:
-        return unknown.withColumn("predicted_mcc", F.lit(None).cast("string"))
-    codes = StringIndexer(inputCol="mcc_code", outputCol="label").fit(training)
-    stages = [
-        # A word that only one merchant uses is its brand, which says nothing about others.
-        CountVectorizer(inputCol="terms", outputCol="features", minDF=examples, vocabSize=_MAX_TERMS, binary=True),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_mcc", labels=codes.labels),
-    ]
-    model = Pipeline(stages=stages).fit(codes.transform(training))
-    return model.transform(unknown).select(*unknown.columns, "predicted_mcc")
+    pairs = training.select(F.col("mcc_code").alias("code"), F.explode("terms").alias("term"))
+    counts = materialize(pairs.groupBy("term", "code").agg(F.count("*").alias("seen")))
+    vocabulary = counts.select("term").distinct().count()
+    seen, is_any = F.col("seen"), F.col("term") == _ANY
+    codes = counts.groupBy("code").agg(
+        F.log(F.max(F.when(is_any, seen))).alias("prior"),
+        F.log(_SMOOTHING / (F.sum(seen) + _SMOOTHING * vocabulary)).alias("unseen"),
+    )
+
+    # Each known term costs what an unseen one would, and earns back more the oftener a code had it.
+    terms = unknown.select("merchant_id", F.explode("terms").alias("term"))
+    known = terms.join(counts, "term", "left_semi").groupBy("merchant_id").agg(F.count("*").alias("terms"))
+    earned = F.sum(F.when(is_any, 0).otherwise(F.log1p(seen / _SMOOTHING))).alias("earned")
+    candidates = terms.join(counts, "term").groupBy("merchant_id", "code").agg(earned)
+    score = F.round(F.col("prior") + (F.col("terms") - 1) * F.col("unseen") + F.col("earned"), 9)
+    scored = candidates.join(known, "merchant_id").join(materialize(codes), "code")
+    best = scored.groupBy("merchant_id").agg(F.min_by("code", F.struct(-score, "code")).alias("predicted_mcc"))
+    return unknown.join(best, "merchant_id", "left").select(*unknown.columns, "predicted_mcc")
 
 
 def _words(name: Column) -> Column:

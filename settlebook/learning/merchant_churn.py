@@ -1,28 +1,23 @@
 """Which active merchants will stop selling.
 
-The model looks back at earlier dates whose outcome is already known, and learns how a merchant's
-pace and its silence since the last sale relate to selling nothing in the weeks that follow.
+The model looks back at every earlier date whose outcome is already known, and learns how a
+merchant's pace and its silence since the last sale relate to selling nothing in the weeks that follow.
 """
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.scratch import materialize
 
 HORIZON_DAYS = 45
 
-# Training looks back from this many earlier dates, this many days apart.
-_TRAINING_DATES = 4
-_TRAINING_STEP_DAYS = 15
-
-# The merchant's pace is measured over this many days.
-_PACE_DAYS = 90
+# A merchant's pace rests on all its sales. One that is this many days older counts 1/e as much.
+_PACE_MEMORY_DAYS = 60
 
 
 def predict_churn(payments: DataFrame, as_of: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -30,45 +25,48 @@ def predict_churn(payments: DataFrame, as_of: date, horizon_days: int = HORIZON_
 
     `churned` says what the payments after `as_of` show; these have no effect on `churn_risk`.
     """
-    latest_known = as_of - timedelta(days=horizon_days)
-    training_dates = [latest_known - timedelta(days=n * _TRAINING_STEP_DAYS) for n in range(_TRAINING_DATES)]
-    snapshots = materialize(_snapshots(payments, [as_of, *training_dates], horizon_days))
-    features = _features(horizon_days)
+    features, day = _features(horizon_days), F.col("as_of")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = assembler.transform(snapshots.withColumns(features)).withColumn("label", F.col("churned").cast("double"))
-    training, current = examples.where(F.col("as_of") < as_of), examples.where(F.col("as_of") == as_of)
-
-    total, churned = training.agg(F.count("*"), F.count_if("churned")).first()
+    snapshots = materialize(_snapshots(payments, as_of, horizon_days))
+    current = assembler.transform(snapshots.where(day == as_of).withColumns(features))
+    # Every merchant and date takes part. Those that look alike become one weighted example.
+    alike = snapshots.where(day <= as_of - timedelta(days=horizon_days)).groupBy("days_idle", "pace", "churned").count()
+    training = assembler.transform(materialize(alike).withColumns(features))
+    training = training.withColumn("label", F.col("churned").cast("double"))
+
+    counts = dict(training.groupBy("churned").sum("count").collect())
+    total, churned = sum(counts.values()), counts.get(True, 0)
     if 0 < churned < total:
-        model = LogisticRegression(regParam=1 / total, tol=1e-5).fit(training)
+        model = LogisticRegression(weightCol="count", regParam=horizon_days / total, tol=1e-5).fit(training)
         scored = model.transform(current).withColumn("churn_risk", vector_to_array("probability")[1])
     else:
         scored = current.withColumn("churn_risk", F.lit((churned + 1) / (total + 2)))
     return scored.select("merchant_id", "days_idle", "churned", "churn_risk")
 
 
-def _snapshots(payments: DataFrame, dates: Sequence[date], horizon_days: int) -> DataFrame:
-    """What was known of each active merchant at each date, and what it did next. One shuffle."""
-
-    def snapshot(as_of: date) -> Column:
-        age = F.datediff(F.lit(as_of), "transaction_date")
-        is_recent = age.between(0, _PACE_DAYS - 1)
-        return F.struct(
-            F.lit(as_of).alias("as_of"),
-            F.min(F.when(is_recent, age)).alias("days_idle"),
-            F.least(F.max(age) + 1, F.lit(_PACE_DAYS)).alias("days_known"),
-            F.count_if(is_recent).alias("payments"),
-            (F.count_if(age.between(-horizon_days, -1)) == 0).alias("churned"),
-        )
+def _snapshots(payments: DataFrame, last: date, horizon_days: int) -> DataFrame:
+    """What was known of a merchant on each date up to `last` on which it was active, and what it did next."""
+    day = F.col("transaction_date")
+    days = payments.groupBy("merchant_id", day).agg(F.count("*").alias("payments"))
+    in_order = Window.partitionBy("merchant_id").orderBy(day)
+    # Bounding the exponent keeps a date from another century within what a double holds.
+    growth = F.exp(F.greatest(F.datediff(day, F.lit(last)) / _PACE_MEMORY_DAYS, F.lit(-600.0)))
+    remembered = F.sum(F.when(day <= last, F.col("payments") * growth)).over(in_order) / growth
+    span = _PACE_MEMORY_DAYS * (1 - F.exp(-(F.datediff(day, F.min(day).over(in_order)) + 1) / _PACE_MEMORY_DAYS))
+    # Sales per day, in steps of 5%. The added days keep a lone first sale from looking brisk.
+    pace = F.exp(F.round(F.log(F.when(day <= last, remembered / (span + 15))) * 20) / 20)
+    sales = days.select("merchant_id", day, pace.alias("pace"), F.lead(day).over(in_order).alias("next_sale"))
 
-    per_merchant = payments.groupBy("merchant_id").agg(F.array(*map(snapshot, dates)).alias("snapshots"))
-    return per_merchant.select("merchant_id", F.inline("snapshots")).where(F.col("days_idle") < horizon_days)
+    until = F.least(F.date_sub("next_sale", 1), F.date_add(day, horizon_days - 1), F.lit(last))
+    dated = sales.where(day <= last).withColumn("as_of", F.explode(F.sequence(day, until)))
+    churned = F.coalesce(F.datediff("next_sale", "as_of") > horizon_days, F.lit(True))
+    return dated.select(
+        "merchant_id", "as_of", "pace", F.datediff("as_of", day).alias("days_idle"), churned.alias("churned")
+    )
 
 
 def _features(horizon_days: int) -> dict[str, Column]:
-    idle = F.col("days_idle")
-    # Sales per day up to the last one. The added days keep a lone first sale from looking brisk.
-    pace = F.col("payments") / (F.col("days_known") - idle + 15)
+    idle, pace = F.col("days_idle"), F.col("pace")
     missed = pace * idle
     return {
         "log_idle": F.log1p(idle),

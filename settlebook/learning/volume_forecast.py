@@ -2,55 +2,71 @@
 
 Payments are reduced to one row per method and day. The forecast is a straight trend through
 those counts times a weekday factor, and the volume is that times a typical day's mean ticket.
+All of the history takes part, and recent weeks weigh more than old ones.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import or_zero
 from settlebook.metrics.requests import query_metrics
 from settlebook.operators.frames import calendar_days
 from settlebook.schemas import PAYMENT_METHODS
+from settlebook.scratch import materialize
 
-HISTORY_WEEKS = 20
+# A day this much older weighs half as much.
+HALF_LIFE_DAYS = 90
 
 
 def forecast_volume(
-    payments: DataFrame, last_known: date, horizon_days: int = 14, methods: Sequence[str] = PAYMENT_METHODS
+    payments: DataFrame,
+    last_known: date,
+    horizon_days: int = 14,
+    methods: Sequence[str] = PAYMENT_METHODS,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """The days after `last_known`, forecast from payments up to it, beside what really happened."""
-    first, last = last_known - timedelta(weeks=HISTORY_WEEKS, days=-1), last_known + timedelta(days=horizon_days)
     daily = query_metrics(payments, ["total_transactions", "gross_volume"], by=["payment_method", "transaction_date"])
+    daily = materialize(daily.withColumnRenamed("transaction_date", "calendar_day"))
+    day = F.col("calendar_day")
+    # A day without a single payment is an outage or lies before the data, and teaches nothing.
+    past = daily.where((day <= last_known) & F.col("payment_method").isin(*methods)).select(day).distinct()
+    first, last = last_known + timedelta(days=1), last_known + timedelta(days=horizon_days)
     series = (
-        calendar_days(payments.sparkSession, first, last, "transaction_date")
+        past.union(calendar_days(payments.sparkSession, first, last, "calendar_day"))
         .withColumn("payment_method", F.explode(F.lit(list(methods))))
-        .join(daily, ["payment_method", "transaction_date"], "left")
+        .join(daily, ["payment_method", "calendar_day"], "left")
         .select(
             "payment_method",
-            F.col("transaction_date").alias("calendar_day"),
+            day,
             F.coalesce("total_transactions", F.lit(0)).alias("actual_transactions"),
             or_zero(F.col("gross_volume")).alias("actual_volume"),
         )
     )
 
-    day, count = F.col("calendar_day"), F.col("actual_transactions")
     method, weekday = Window.partitionBy("payment_method"), Window.partitionBy("payment_method", F.weekday(day))
-    # A day without a single payment is an outage or lies before the data, and teaches nothing.
-    is_known = (day <= last_known) & (F.sum(count).over(Window.partitionBy(day)) > 0)
-    known, days_ahead = F.col("known"), F.datediff(day, F.lit(last_known))
-    level = F.try_divide(known, F.col("factor"))
-    trend = F.regr_intercept(level, days_ahead).over(method) + F.regr_slope(level, days_ahead).over(method) * days_ahead
-    expected = F.coalesce(trend, F.avg(level).over(method)) * F.coalesce("factor", F.lit(1.0))
+    known, ahead, level = F.col("known"), F.datediff(day, F.lit(last_known)).cast("double"), F.col("level")
+
+    def mean(value: Column, of: Column, over: WindowSpec = method) -> Column:
+        """The weighted mean of a value over the days on which `of` is known."""
+        weight = F.when(of.isNotNull(), F.pow(2, ahead / half_life_days))
+        return F.try_divide(F.sum(weight * value).over(over), F.sum(weight).over(over))
+
+    offset = ahead - F.col("centre")
+    slope = F.try_divide(mean(offset * level, level), F.nullif(F.round(mean(offset * offset, level), 6), F.lit(0)))
+    expected = (mean(level, level) + F.coalesce(slope, F.lit(0)) * offset) * F.coalesce("factor", F.lit(1.0))
     # The median over days is not thrown by one enormous payment.
     ticket = F.median(F.try_divide(F.col("actual_volume").cast("double"), known)).over(method)
     return (
-        series.withColumn("known", F.when(is_known, count))
-        .withColumn("factor", F.try_divide(F.avg(known).over(weekday), F.avg(known).over(method)))
+        series.withColumn("known", F.when(day <= last_known, F.col("actual_transactions")))
+        .withColumn("factor", F.try_divide(mean(known, known, weekday), mean(known, known)))
+        .withColumn("level", F.try_divide(known, F.col("factor")))
+        .withColumn("centre", mean(ahead, level))
         .withColumn("forecast_transactions", F.greatest(expected, F.lit(0.0)))
         .withColumn("forecast_volume", F.col("forecast_transactions") * F.greatest(ticket, F.lit(0.0)))
         .where(day > last_known)
-        .drop("known", "factor")
+        .drop("known", "factor", "level", "centre")
     )

@@ -2,13 +2,16 @@
 
 Each kind of business has its own words and ticket. Cards are disputed more than other methods,
 and some merchants' far more. Each merchant has its own card terms, weekends are quiet, and some
-merchants close. A few rows are odd: copies, enormous amounts, cut-off JSON, unknown merchants.
+merchants close. Each method's payments of a day are cut into several batches in the order of merchant
+and time, and no id tells anything. A few rows are odd: copies, enormous amounts, cut-off JSON,
+unknown merchants.
 """
 
 import random
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date, timedelta
+from hashlib import sha256
 
 from tests.builders import Row, at, batch, day, merchant, transaction
 
@@ -64,7 +67,7 @@ def _sales_of(dice: random.Random, merchant_id: str, ticket: int) -> list[Row]:
             is_disputed = dice.random() < (dispute_rate if method == "credit_card" else 0.005)
             sales.append(
                 transaction(
-                    f"{merchant_id}-{sold_on}",
+                    _opaque(f"{merchant_id}-{sold_on}"),
                     round(ticket * dice.lognormvariate(0, 0.3)),
                     "chargeback" if is_disputed else dice.choices(["captured", "refunded"], [20, 1])[0],
                     at(f"{sold_on} {dice.randrange(24):02d}:00"),
@@ -78,11 +81,17 @@ def _sales_of(dice: random.Random, merchant_id: str, ticket: int) -> list[Row]:
 def _batches(dice: random.Random, due: dict[tuple[str, date], list[Row]]) -> tuple[list[Row], dict[str, str]]:
     batches, unlisted = [], {}
     for (method, settled_on), sales in due.items():
-        for start in range(0, len(sales) if settled_on <= LAST_DAY else 0, 6):
-            name, members = f"s{len(batches)}", sales[start : start + 6]
+        sales = sorted(sales, key=lambda sale: (sale["merchant_id"], sale["created_at"]))
+        for start in range(0, len(sales) if settled_on <= LAST_DAY else 0, 4):
+            name, members = _opaque(f"batch-{len(batches)}"), sales[start : start + 4]
             ids, total = [sale["transaction_id"] for sale in members], sum(sale["amount_cents"] for sale in members)
-            omitted = dice.choices([0, 1, len(ids)], [30, 2, 1])[0]
+            dice.shuffle(ids)
+            omitted = dice.choices([0, 1, 2, len(ids)], [18, 3, 1, 2])[0]
             unlisted |= dict.fromkeys(ids[:omitted], name)
             fee = total * FEE_PERCENT[method] // 100
             batches.append(batch(name, str(settled_on), ids[omitted:], fee, total - fee))
     return batches, unlisted
+
+
+def _opaque(name: str) -> str:
+    return sha256(name.encode()).hexdigest()[:16]

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from settlebook.learning import queries
+from settlebook.learning.category_codes import suggest_codes
 from tests.builders import at, batch, transaction, write_tables
 from tests.history import made_up_history
 
@@ -144,13 +145,31 @@ def test_category_codes_follow_from_names_and_tickets(spark, folder, altered):
     assert blind.predicted_mcc.equals(suggested.predicted_mcc)
 
 
+def test_no_deciding_word_is_too_rare(spark):
+    words = spark.range(20_000).selectExpr(
+        "string(id) AS merchant_id", "string(id % 7) AS mcc_code", "array('word' || id, 'any:') AS terms"
+    )
+    assert suggest_codes(words, words).where("predicted_mcc = mcc_code").count() == 20_000
+
+
+def test_the_oldest_history_takes_part_in_the_forecast_and_the_churn_model(spark, folder, altered):
+    newer = altered("raw_transactions", lambda rows: [row for row in rows if row["created_at"] >= at("2025-10-08")])
+    for query, key, column in (
+        (queries.volume_forecast, ("payment_method", "calendar_day"), "forecast_transactions"),
+        (queries.merchant_churn_model, ("merchant_id",), "churn_risk"),
+    ):
+        assert not np.allclose(run(spark, query, folder, *key)[column], run(spark, query, newer, *key)[column])
+
+
 def test_payments_left_off_a_list_are_proposed_for_their_batch(spark, folder, history):
     proposals = run(spark, queries.match_unlisted_batches, folder, "transaction_id")
     is_right = proposals.settlement_id == proposals.index.map(history.unlisted)
     assert is_right.sum() > 0.8 * len(history.unlisted)
     assert is_right[proposals.basis == "amount"].mean() > 0.95
-    assert is_right[proposals.basis == "timing"].mean() > 0.8
-    assert proposals.confidence.between(0, 1).all()
+    assert is_right[proposals.basis == "sum"].mean() > 0.95
+    assert proposals.confidence.between(0, 1).all() and abs(proposals.confidence.mean() - is_right.mean()) < 0.05
+    batches = proposals.groupby("settlement_id")
+    assert batches.amount_brl.sum().equals(batches.shortfall.first())
 
 
 def test_an_equal_amount_is_matched_a_day_off_but_no_further(spark, tmp_path):
