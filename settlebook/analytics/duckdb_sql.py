@@ -267,3 +267,21 @@ LINKED_CUSTOMERS = f"""{WITH_MODELS}, {_components(_DEVICE_USE)},
                {CHARGEBACK_COUNT} AS group_chargebacks
         FROM labels JOIN payments ON customer_id = node GROUP BY label)
     SELECT node AS customer_id, rings.* FROM labels JOIN rings ON group_id = label WHERE group_size > 1"""
+
+REVENUE_RESTATEMENT = f"""{WITH_MODELS}, {changed_tables()}, {model_tables("next_", "next_")},
+    causes AS (
+        SELECT transaction_id, CASE
+            WHEN b.transaction_id IS NULL THEN 'added' WHEN a.transaction_id IS NULL THEN 'removed'
+            WHEN {month_of("b.transaction_date")} <> {month_of("a.transaction_date")} THEN 'redated'
+            WHEN b.status <> a.status THEN 'status' WHEN b.amount_brl <> a.amount_brl THEN 'amount'
+            WHEN b.settlement_id IS DISTINCT FROM a.settlement_id OR b.fee_amount IS DISTINCT FROM a.fee_amount
+            THEN 'batch' ELSE 'unchanged' END AS cause
+        FROM report b FULL JOIN next_report a USING (transaction_id)),
+    sides AS (SELECT *, false AS is_after FROM report UNION ALL SELECT *, true FROM next_report)
+    SELECT {month_of("transaction_date")} AS month, cause,
+           {count_where("NOT is_after")} AS transactions_before, {count_where("is_after")} AS transactions_after,
+           {total_or_zero("if(is_after, NULL, revenue_impact)")} AS revenue_before,
+           {total_or_zero("if(is_after, revenue_impact, NULL)")} AS revenue_after,
+           {total_or_zero("if(is_after, NULL, fee_amount)")} AS fees_before,
+           {total_or_zero("if(is_after, fee_amount, NULL)")} AS fees_after
+    FROM sides JOIN causes USING (transaction_id) GROUP BY ALL"""

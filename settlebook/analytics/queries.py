@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.analytics import estimates, merchant_history, merchants, payments, settlements
+from settlebook.analytics import estimates, merchant_history, merchants, payments, restatement, settlements
 from settlebook.functions.dates import previous_month
 from settlebook.models.facts import payment_facts, read_facts
 from settlebook.models.queries import store_report
@@ -28,6 +28,12 @@ def settlement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return settlements.reconcile_batches(*_payments_and_batches(spark, folder))
 
 
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each month's revenue and fees moved between the loaded extract and the next one."""
+    extracts = read_extract(spark, folder), read_next_extract(spark, folder)
+    return restatement.explain_restatement(*[payment_facts(extract, batches=True) for extract in extracts])
+
+
 def fee_overcount_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far the reported fee income exceeds the fees in the batches, by month."""
     return settlements.fee_overcount(*_payments_and_batches(spark, folder))

@@ -7,15 +7,17 @@ The clock is read here and nowhere else, as the default of `--as-of` and `--now`
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
 from settlebook.functions.dates import GRAINS
+from settlebook.metrics import answers
 from settlebook.metrics.definitions import ALL_METRICS, DIMENSIONS
 from settlebook.metrics.requests import query_metrics
 from settlebook.operators.merge import SchemaChangeError
-from settlebook.plans import runs
+from settlebook.plans import catalog, retention, runs
 from settlebook.plans.incremental import LOOKBACK_DAYS
 from settlebook.quality import checks, suite
 from settlebook.session import build_session
@@ -107,6 +109,24 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _deliver(warehouse.spark.sql(options.statement), options)
 
 
+def _ask(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Answer finance's usual questions from the stored marts."""
+    terms = answers.Terms(**{term.name: getattr(options, term.name) for term in fields(answers.Terms)})
+    _deliver(answers.answer(warehouse, terms, options.questions), options)
+
+
+def _catalog(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Profile every column of every model, and store the catalogue."""
+    _deliver(catalog.store_catalog(warehouse, warehouse.extract()), options)
+
+
+def _expired(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the day folders of the merged models that were superseded longer ago than the retention."""
+    versions = retention.superseded_days(warehouse, options.as_of, options.retention_days)
+    for (folder,) in versions.where("removable").select("folder").toLocalIterator():
+        print(folder)
+
+
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """List the folders that no table needs any more, for a retention job to expire."""
     for folder in warehouse.unused_folders():
@@ -151,17 +171,18 @@ def _parser() -> argparse.ArgumentParser:
 
     load, build, run, test = add("load", _load), add("build", _build), add("run", _run), add("test", _test)
     freshness, metrics, sql = add("freshness", _freshness), add("metrics", _metrics), add("sql", _sql)
+    ask, describe, expired = add("ask", _ask), add("catalog", _catalog), add("expired", _expired)
     add("unused", _unused)
 
     for loader in (load, build):
         for feed in FEEDS:
             loader.add_argument(f"--{feed.name}", required=True, metavar="PATH", help="a CSV file, folder or pattern")
         loader.add_argument("--strict-headers", action="store_true", help="load nothing if any header is not exact")
-    for dated in (build, run):
+    for dated in (build, run, ask, expired):
         dated.add_argument("--as-of", type=date.fromisoformat, default=now.date(), help="default: today in UTC")
     for selective in (run, test):
         selective.add_argument("--select", nargs="+", default=["all"], choices=[*runs.LAYERS, *runs.MODELS])
-    for reader in (metrics, sql):
+    for reader in (metrics, sql, ask, describe):
         reader.add_argument("--output", metavar="PATH", help="write all rows to this new Parquet folder")
 
     run.add_argument("--lookback-days", type=_lookback, default=LOOKBACK_DAYS, help="days to merge again, or 'all'")
@@ -175,4 +196,11 @@ def _parser() -> argparse.ArgumentParser:
     metrics.add_argument("--where", help="a SQL condition on the report's columns")
     metrics.add_argument("--grain", choices=GRAINS)
     sql.add_argument("statement")
+    ask.add_argument("--questions", nargs="+", default=list(answers.QUESTIONS), choices=answers.QUESTIONS)
+    ask.add_argument("--start", type=date.fromisoformat, default=answers.Terms.start, help="the first day of revenue")
+    ask.add_argument("--method", default=answers.Terms.method, help="the payment method of last month's volume")
+    ask.add_argument("--merchant-id", help="only this merchant's volume and chargebacks")
+    ask.add_argument("--merchant-name", help="only the fees under this name")
+    ask.add_argument("--chargeback-limit", type=float, default=answers.Terms.chargeback_limit)
+    expired.add_argument("--retention-days", type=int, default=retention.RETENTION_DAYS)
     return parser

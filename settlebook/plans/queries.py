@@ -4,6 +4,7 @@ The incremental ones first build from the loaded extract, then refresh from the
 the raw tables after their change feeds.
 """
 
+import logging
 from collections.abc import Collection
 from dataclasses import astuple
 from datetime import date, timedelta
@@ -12,15 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import on_days
+from settlebook.metrics.answers import Terms, answer
 from settlebook.models.facts import read_facts, report_of, summary_of
 from settlebook.operators.frames import literal_rows
 from settlebook.operators.merge import differences
 from settlebook.plans import incremental, runs
+from settlebook.plans.catalog import store_catalog
 from settlebook.plans.incremental import LOOKBACK_DAYS, cutoff_of
+from settlebook.plans.retention import RETENTION_DAYS, superseded_days
+from settlebook.plans.savings import compare_run_modes
 from settlebook.reporting_dates import EXTRACT_DAY, NEXT_EXTRACT_DAY
+from settlebook.scratch import materialize
 from settlebook.sources.extracts import (
     SETTLEMENTS,
     TRANSACTIONS,
+    Extract,
     read_deliveries,
     read_extract,
     read_next_extract,
@@ -29,6 +36,9 @@ from settlebook.sources.extracts import (
 from settlebook.sources.loading import store_extract
 from settlebook.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+FIRST_NIGHT = EXTRACT_DAY + timedelta(days=1)
 SETTLED = ("transactions_settled",)
 SETTLED_AND_REPORT = (*SETTLED, "revenue_report")
 STORED_LAYERS = ("intermediate", "marts")
@@ -119,9 +129,36 @@ def marts_only_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Catch up on the change feeds one day at a time and return what each run did to the report."""
+    return _catch_up(first_build(spark, folder, SETTLED_AND_REPORT), folder)
+
+
+def expire_unused_folders(
+    spark: SparkSession, folder: str, as_of: date = NEXT_EXTRACT_DAY, retention_days: int = RETENTION_DAYS
+) -> DataFrame:
+    """The versions of days that a week of runs superseded. Logs the folders of those that may be removed."""
+    warehouse = first_build(spark, folder, SETTLED_AND_REPORT)
+    _catch_up(warehouse, folder)
+    versions = materialize(superseded_days(warehouse, as_of, retention_days))
+    for (removable,) in versions.where("removable").select("folder").toLocalIterator():
+        log.info("removable: %s", removable)
+    return versions.drop("folder")
+
+
+def incremental_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """What the first night's run changes and writes, beside a rebuild. Logs their times and bytes."""
     warehouse = first_build(spark, folder, SETTLED_AND_REPORT)
-    first = EXTRACT_DAY + timedelta(days=1)
-    return runs.catch_up(warehouse, lambda day: read_next_extract(spark, folder, until=day), first, NEXT_EXTRACT_DAY)
+    extract = read_next_extract(spark, folder, until=FIRST_NIGHT)
+    return compare_run_modes(warehouse, extract, FIRST_NIGHT).drop("bytes_written", "seconds")
+
+
+def answers_from_stored_marts(spark: SparkSession, folder: str, terms: Terms = Terms(NEXT_EXTRACT_DAY)) -> DataFrame:
+    """Finance's five questions, answered from the report and the summary that the routine run left."""
+    return answer(_refreshed(spark, folder, ("all",)), terms)
+
+
+def model_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every model, and store and return the catalogue of their columns."""
+    return store_catalog(first_build(spark, folder, ("all",)), read_extract(spark, folder))
 
 
 def incremental_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,6 +194,13 @@ def first_build(spark: SparkSession, folder: str, select: Collection[str]) -> Wa
     return warehouse
 
 
+def _catch_up(warehouse: Warehouse, folder: str) -> DataFrame:
+    def extract_as_of(day: date) -> Extract:
+        return read_next_extract(warehouse.spark, folder, until=day)
+
+    return runs.catch_up(warehouse, extract_as_of, FIRST_NIGHT, NEXT_EXTRACT_DAY)
+
+
 def _refreshed(spark: SparkSession, folder: str, select: Collection[str], **switches: bool) -> Warehouse:
     warehouse = first_build(spark, folder, select)
     runs.run_models(warehouse, read_next_extract(spark, folder), NEXT_EXTRACT_DAY, select=select, **switches)

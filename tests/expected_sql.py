@@ -62,6 +62,10 @@ EXPECTED_SQL = {
     plans.settlement_lookback: plans_sql.RECENT_BATCHES,
     plans.dual_window_delta: plans_sql.DUAL_WINDOW,
     plans.lookback_coverage: plans_sql.LOOKBACK_COVERAGE,
+    plans.answers_from_stored_marts: plans_sql.STORED_ANSWERS,
+    plans.incremental_savings: plans_sql.RUN_SAVINGS,
+    plans.expire_unused_folders: plans_sql.SUPERSEDED_DAYS,
+    plans.model_catalog: plans_sql.MODEL_CATALOG,
     quality.quality_report: quality_sql.QUALITY_REPORT,
     quality.source_freshness: quality_sql.SOURCE_FRESHNESS,
     quality.check_unique: quality_sql.REPEATED_KEYS,
@@ -99,6 +103,7 @@ EXPECTED_SQL = {
     metrics.local_day_revenue: metrics_sql.LOCAL_DAY_REVENUE,
     analytics.settlement_history: analytics_sql.SETTLEMENT_HISTORY,
     analytics.settlement_reconciliation: analytics_sql.BATCH_RECONCILIATION,
+    analytics.revenue_restatement: analytics_sql.REVENUE_RESTATEMENT,
     analytics.fee_overcount_audit: analytics_sql.FEE_OVERCOUNT,
     analytics.fee_allocation: analytics_sql.FEE_SHARES,
     analytics.allocated_fees_by_merchant: analytics_sql.FEES_BY_MERCHANT,

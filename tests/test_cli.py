@@ -56,7 +56,18 @@ def test_build_then_refresh_then_ask(spark, settlebook, deliver, tmp_path, capsy
     assert settlebook("sql", "DESCRIBE revenue_report") == 0
     assert "Its sum is net revenue" in capsys.readouterr().out
     assert settlebook("unused") == 0
-    assert "raw/settlements/write=1-" in capsys.readouterr().out
+    assert "raw/settlements/_data/write=1-" in capsys.readouterr().out
+
+    question = ["--questions", "volume_last_month", "--merchant-id", "m1", "--as-of", "2026-05-22"]
+    assert settlebook("ask", *question, "--output", tmp_path / "volume") == 0
+    volume = spark.read.parquet(str(tmp_path / "volume"))
+    assert rows(volume, "question", "merchant_id", "amount") == [("pix_last_month", "m1", brl("120.00"))]
+    assert settlebook("catalog") == 0
+    assert "stg_transactions" in capsys.readouterr().out
+    assert settlebook("expired", "--as-of", "2026-05-24") == 0
+    assert capsys.readouterr().out == ""
+    assert settlebook("expired", "--as-of", "2026-05-25") == 0
+    assert "transaction_date=2026-05-03" in capsys.readouterr().out
 
 
 def test_missing_bad_or_stale_data_gives_a_failing_status(settlebook, deliver, warehouse):

@@ -1,11 +1,17 @@
-"""One job that works through a backlog in many micro-batches."""
+"""Jobs that work through a backlog in many micro-batches, or add a small batch to a long history."""
 
+from datetime import timedelta
 from pathlib import Path
 
+import pytest
+
 from settlebook.sources.extracts import stream_table
+from settlebook.sources.tables import Table
 from settlebook.streaming.duckdb_sql import HOURLY_METRICS
-from settlebook.streaming.metrics import HourlyMetrics
-from tests.builders import transaction, write_portion, write_tables
+from settlebook.streaming.ingest import SettlementMatches, TransactionMirror
+from settlebook.streaming.metrics import ChargebackAlerts, HourlyMetrics, MerchantKpis
+from settlebook.streaming.monitors import RetrySessions
+from tests.builders import at, transaction, write_portion, write_tables
 from tests.comparing import assert_matches_sql
 
 
@@ -21,3 +27,41 @@ def test_each_correction_replaces_the_last_and_old_copies_do_not_pile_up(spark,
     assert job.totals.version().number > 2
     assert len(list(Path(job.totals.data.path).glob("write=*/week=*"))) == 2
     assert len(list(Path(job.ledger.data.path).glob("write=*/transaction_date=*"))) == 2
+
+
+@pytest.mark.parametrize(
+    ("job_type", "second_source"),
+    [
+        (TransactionMirror, ["transaction_changes"]),
+        (SettlementMatches, ["raw_settlements"]),
+        (HourlyMetrics, []),
+        (MerchantKpis, ["transaction_changes"]),
+        (ChargebackAlerts, []),
+        (RetrySessions, []),
+    ],
+)
+def test_a_batch_of_one_row_touches_a_small_part_of_the_state(spark, tmp_path, monkeypatch, job_type, second_source):
+    start = at("2026-01-01 12:00")
+    history = [
+        transaction(f"t{n}-{again}", 100, "chargeback", start + timedelta(days=n), merchant_id=f"m{n}")
+        for n in range(100)
+        for again in range(3)
+    ]
+    folder = write_tables(tmp_path / "data", raw_transactions=history)
+
+    def catch_up() -> list[Table]:
+        job = job_type(spark, str(tmp_path / "job"))
+        streams = [stream_table(spark, folder, name) for name in ["raw_transactions", *second_source]]
+        job.start(*streams).awaitTermination()
+        return job.tables
+
+    before = {table.path: set(table.version().folders) for table in catch_up()}
+    read, read_folders = {path: set() for path in before}, Table.read_folders
+    monkeypatch.setattr(Table, "read_folders", lambda t, names: read[t.path].update(names) or read_folders(t, names))
+    write_portion(Path(folder), "raw_transactions", [{**history[0], "status": "captured", "updated_at": start}])
+    tables = catch_up()
+
+    assert any(set(table.version().folders) != before[table.path] for table in tables)
+    for table in tables:
+        touched = read[table.path] | (before[table.path] - set(table.version().folders))
+        assert len(touched) <= len(before[table.path]) / 10

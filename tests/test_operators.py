@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlebook.operators.components import connected_components, link_edges
-from settlebook.operators.groups import as_of_join, join_skewed, per_group
+from settlebook.operators.groups import MAX_GROUP_ROWS_SETTING, SlicedGroups, as_of_join, join_skewed, per_group
 from settlebook.operators.latest import apply_changes, top_per_group
 from settlebook.operators.merge import SchemaChangeError, differences, upsert
 from tests.builders import frame
@@ -116,3 +116,17 @@ def test_upsert_replaces_rows_whole_and_deletes_nothing(spark):
     assert rows(differences(target, merged, "id"), "id", "old.value", "new.value") == [("b", 2, None), ("c", None, 3)]
     with pytest.raises(SchemaChangeError, match="value was retyped"):
         upsert(target, delta.withColumn("value", F.col("value").cast("long")), "id")
+
+
+def test_every_large_group_is_sliced_however_many_there_are(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "3")
+    events = session.range(6003).select(F.floor(F.col("id") / 4).alias("key"), "id")
+
+    def number(df, groups):
+        numbered = groups.running(df, ["id"], sums={"place": F.lit(1)})
+        return numbered.withColumn("sliced", F.lit(isinstance(groups, SlicedGroups)))
+
+    assert rows(per_group(events, ["key"], number), "id", "place", "sliced") == [
+        (n, n % 4 + 1, n < 6000) for n in range(6003)
+    ]

@@ -1,5 +1,7 @@
 """Every query with an exact result against the DuckDB SQL that states it independently."""
 
+from contextlib import suppress
+
 import pytest
 
 from settlebook.operators.groups import MAX_GROUP_ROWS_SETTING
@@ -15,8 +17,10 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, start_all_cases, generated_folder, odd_folder, empty_folder):
-    folders = {"generated": generated_folder, "odd": odd_folder, "empty": empty_folder}
+def comparisons(request, spark, start_all_cases, odd_folder, empty_folder):
+    folders = {"odd": odd_folder, "empty": empty_folder}
+    with suppress(pytest.skip.Exception):
+        folders["generated"] = request.getfixturevalue("generated_folder")
 
     def compare(query, tables):
         session = spark.newSession()
@@ -30,4 +34,5 @@ def comparisons(spark, start_all_cases, generated_folder, odd_folder, empty_fold
 @pytest.mark.parametrize("query", EXPECTED_SQL, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", SETTINGS)
 def test_query_matches_its_sql(request, comparisons, query, tables):
+    request.getfixturevalue(f"{tables}_folder")
     comparisons[request.node.callspec.id].result()

@@ -3,10 +3,14 @@
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from settlebook.models.facts import report_of
+from settlebook.metrics.answers import QUESTIONS, Terms, answer
+from settlebook.models.facts import report_of, settled_of, summary_of
 from settlebook.plans import runs
 from settlebook.plans.incremental import LOOKBACK_DAYS, cutoff_of, report_drift
+from settlebook.plans.retention import superseded_days
+from settlebook.plans.savings import compare_run_modes
 from settlebook.quality.suite import DataQualityError
 from settlebook.sources.extracts import Extract
 from settlebook.sources.tables import Table
@@ -165,6 +169,52 @@ def test_a_catch_up_that_stopped_before_logging_counts_each_day_once(spark, buil
         assert rows(log, "as_of", "row_count", "inserted", "updated") == [(days[0], 6, 1, 1), (days[1], 6, 0, 0)]
 
 
+def test_a_catch_up_on_an_empty_warehouse_builds_in_full_and_leaves_every_model_current(warehouse, later):
+    last = day("2026-05-23")
+    log = runs.catch_up(warehouse, lambda as_of: later, NEXT_DAY, last)
+    assert rows(log, "as_of", "row_count", "inserted", "updated") == [(NEXT_DAY, 6, 6, 0), (last, 6, 0, 0)]
+    assert rows(warehouse.settled.read()) == rows(settled_of(later))
+    assert rows(warehouse.report.read()) == rows(report_of(later))
+    assert rows(warehouse.summary.read()) == rows(summary_of(later))
+    assert rows(warehouse.spine.read().agg(F.max("date_day"))) == [(last,)]
+
+
+def test_the_tables_read_the_same_without_their_removable_folders(spark, built, later):
+    runs.run_models(built, later, NEXT_DAY)
+    assert superseded_days(built, day("2026-05-24")).where("removable").isEmpty()
+    versions = superseded_days(built, day("2026-05-25"))
+    assert rows(versions.drop("folder")) == [
+        ("revenue_report", day("2026-03-02"), FIRST_DAY, NEXT_DAY, 5, True),
+        ("transactions_settled", None, FIRST_DAY, NEXT_DAY, 2, True),
+        ("transactions_settled", day("2026-03-04"), FIRST_DAY, NEXT_DAY, 3, True),
+    ]
+    for (folder,) in rows(versions, "folder"):
+        shutil.rmtree(folder)
+    reopened = Warehouse(spark, built.root)
+    assert report(reopened) == REFRESHED and reopened.settled.read().count() == 7
+    assert superseded_days(reopened, day("2026-05-25")).isEmpty()
+
+
+def test_comparing_run_modes_measures_both_and_leaves_the_tables_as_they_were(built, later):
+    before = report(built)
+    measured = compare_run_modes(built, later, NEXT_DAY).where("table_name = 'revenue_report'")
+    assert rows(measured, "run_mode", "row_count", "changed_rows", "rows_written") == [
+        ("full", 6, 7, 6),
+        ("incremental", 6, 2, 6),
+    ]
+    assert all(size > 0 and seconds > 0 for size, seconds in rows(measured, "bytes_written", "seconds"))
+    assert report(built) == before
+
+
+@pytest.mark.parametrize("question", QUESTIONS)
+def test_a_question_reads_the_stored_marts_and_only_its_own_days(built, question):
+    answered = answer(built, Terms(FIRST_DAY, start=day("2026-03-01")), [question])
+    plan = answered._jdf.queryExecution().executedPlan().toString()
+    assert all("/models/" in file for file in answered.inputFiles())
+    assert ("PartitionFilters: []" in plan) == (question == "chargebacks_all_time")
+    assert rows(answered, "amount") == ([(brl("50.00"),)] if question == "net_revenue_since" else [])
+
+
 def test_a_failed_check_keeps_bad_data_from_the_models_downstream(spark, built):
     summary = built.summary.version()
     data = extract(spark, [transaction("free", 0)], merchants=[merchant("m1")])
