@@ -11,10 +11,12 @@ WITH words AS (
     SELECT item_id, least(len(words), 10) AS width, array_to_string(words[start:start + 9], ' ') AS phrase
     FROM items, unnest(generate_series(1, greatest(len(words) - 9, 1))) AS starts(start)
     WHERE len(words) > 0
+), widths AS (
+    SELECT DISTINCT width FROM windows
 ), phrases AS (
     SELECT doc_id, width, unnest(starts) AS start,
            unnest([array_to_string(words[start:start + width - 1], ' ') FOR start IN starts]) AS phrase
-    FROM (SELECT *, generate_series(1, len(words) - width + 1) AS starts FROM words, (SELECT DISTINCT width FROM windows))
+    FROM (SELECT *, generate_series(1, len(words) - width + 1) AS starts FROM words, widths)
 ), hits AS (
     SELECT doc_id, count(DISTINCT position) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
     FROM phrases JOIN windows USING (width, phrase), unnest(range(start, start + width)) AS positions(position)

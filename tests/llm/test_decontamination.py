@@ -77,5 +77,5 @@ def test_empty_tables(spark):
     assert rows(found, "n_words", "contaminated") == [(12, False)]
 
 
-def test_the_ready_made_job_matches_its_sql(spark, generated_folder):
-    assert_matches_sql(queries.benchmark_contamination(spark, generated_folder), generated_folder, BENCHMARK_CONTAMINATION)
+def test_the_ready_made_job_matches_its_sql(spark, corpus_folder):
+    assert_matches_sql(queries.benchmark_contamination(spark, corpus_folder), corpus_folder, BENCHMARK_CONTAMINATION)

@@ -30,7 +30,8 @@ def search(spark, vectors: np.ndarray, labels: np.ndarray, index: PivotIndex) ->
 def test_recall_just_above_the_threshold_and_no_link_just_below_it(spark):
     random = np.random.default_rng(0)
     originals = unit(random.normal(size=(2000, 64)))
-    vectors = np.vstack([originals, at_cosine(random, originals[:1000], 0.931), at_cosine(random, originals[1000:], 0.929)])
+    above, below = at_cosine(random, originals[:1000], 0.931), at_cosine(random, originals[1000:], 0.929)
+    vectors = np.vstack([originals, above, below])
     found, links = search(spark, vectors, np.zeros(len(vectors), int), PivotIndex())
     counts = np.array([n_links for _, n_links, _, _ in found])
     assert (counts <= links.sum(axis=1)).all() and counts.sum() >= 0.97 * links.sum() > 0

@@ -37,7 +37,7 @@ def test_the_whole_text_counts_and_its_neighbours_do_not(model):
 def test_odd_rows(spark, model):
     random = Random(3)
     german, mixed = prose(random, 40, "de"), " ".join(prose(random, 300, lang) for lang in SYLLABLES)
-    given = [(1, None, "en"), (2, ""), (3, "12 + 3 = 15 😀"), (4, german), (4, german), (None, german, "xx"), (5, mixed)]
+    given = [(1, None, "en"), (2, ""), (3, "1 + 2 😀"), (4, german), (4, german), (None, german, "xx"), (5, mixed)]
     docs = with_clashing_columns(documents(spark, given), "score", "lang_pred")
     judged = rows(identify_languages(docs, model).where("doc_id IS DISTINCT FROM 5"), "doc_id", "lang_pred", "score")
     assert [row[:2] for row in judged] == [(None, "de"), (1, "und"), (2, "und"), (3, "und"), (4, "de"), (4, "de")]
@@ -51,8 +51,8 @@ def test_odd_rows(spark, model):
 
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
-    nothing_learned = train_language_model(documents(spark, []))
-    assert rows(identify_languages(documents(spark, [(1, "word")]), nothing_learned), "lang_pred", "score") == [("und", 0)]
+    judged = identify_languages(documents(spark, [(1, "word")]), train_language_model(documents(spark, [])))
+    assert rows(judged, "lang_pred", "score") == [("und", 0)]
 
 
 def test_the_ready_made_job_is_right_on_held_out_documents(spark, corpus_folder):

@@ -58,5 +58,5 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
 
 
 def test_the_membership_filter_loses_no_row_and_passes_few_others(spark):
-    passed = probably_among(spark.range(200_000), spark.range(0, 200_000, 10), "id")
+    passed = probably_among(spark.range(200_000), spark.range(0, 200_000, 10).selectExpr("int(id) AS id"), "id")
     assert passed.where("id % 10 = 0").count() == 20_000 and passed.count() < 20_200

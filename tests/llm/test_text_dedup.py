@@ -18,7 +18,8 @@ def numbered(start: int, stop: int) -> str:
 def brute_force(texts: list[str]) -> list[tuple]:
     sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in map(str.split, texts)]
     pairs = combinations(range(len(texts)), 2)
-    found = components(range(len(texts)), [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    found = components(range(len(texts)), links)
     return [(at, len(sets[at]), found[at], found[at] == at) for at in range(len(texts))]
 
 
@@ -44,8 +45,8 @@ def test_it_agrees_with_brute_force_near_the_threshold(spark, block_documents):
                 words[random.randrange(length)] = f"x{random.random()}"
             texts.append(" ".join(words))
     chain = [numbered(5000 + 10 * step, 5100 + 10 * step) for step in range(25)]
-    with_shared_passage = [f"{numbered(7000, 7080)} {numbered(8000 + 30 * n, 8008 + 30 * n + n % 9)}" for n in range(40)]
-    texts += chain + with_shared_passage
+    sharing_a_passage = [f"{numbered(7000, 7080)} {numbered(8000 + 30 * n, 8008 + 30 * n + n % 9)}" for n in range(40)]
+    texts += chain + sharing_a_passage
     random.shuffle(texts)
     found = group_near_duplicates(documents(spark, enumerate(texts)), Similarity(block_documents=block_documents))
     assert rows(found) == brute_force(texts)

@@ -10,7 +10,9 @@ from settlebook.llm.urls import judge_urls, lexical_features, train_url_model
 from tests.comparing import rows
 from tests.llm.corpora import CLASHING_NAMES, runs_python, table, with_clashing_columns, words
 
-PAGES, LABELLED, RULES = "page_id long, url string", "url string, blocked boolean", "host string, path string, verdict string"
+PAGES = "page_id long, url string"
+LABELLED = "url string, blocked boolean"
+RULES = "host string, path string, verdict string"
 
 
 def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
@@ -19,7 +21,8 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
 
     def url(kind: int) -> str:
         name = "".join(random.choices("0123456789xqz", k=12) if kind == 0 else words(random, 1))
-        query = "&".join(f"{key}=1" for key in words(random, random.randint(5, 8) if kind == 1 else random.randint(0, 2)))
+        parameters = random.randint(5, 8) if kind == 1 else random.randint(0, 2)
+        query = "&".join(f"{key}=1" for key in words(random, parameters))
         suffix = "invalid" if kind == 2 else random.choice(["example", "test"])
         return f"https://{name}.{suffix}/{'/'.join(words(random, random.randint(0, 3)))}?{query}"
 
@@ -35,7 +38,8 @@ def test_lexical_features_of_one_url(spark):
     url = "https://a-1.test/x/y/?p=1&q=22#z&w"
     parsed = table(spark, [(url, "a-1.test", "/x/y/")], "url string, host string, path string")
     found = parsed.select(*[value.alias(name) for name, value in lexical_features().items()]).first()
-    assert (found.url_length, found.host_depth, found.path_depth, found.parameters, found.host_hyphens) == (34, 2, 2, 2, 1)
+    assert (found.url_length, found.host_depth, found.path_depth, found.parameters) == (34, 2, 2, 2)
+    assert found.host_hyphens == 1
     assert found.url_digit_ratio == 4 / 34
     assert found.url_entropy == pytest.approx(-sum(n / 34 * log2(n / 34) for n in Counter(url).values()))
 
@@ -84,4 +88,5 @@ def test_empty_pages_and_labels_of_one_kind(spark, model):
     no_rules = table(spark, [], RULES)
     assert judge_urls(table(spark, [], PAGES), no_rules, model).isEmpty()
     blocks_all = train_url_model(table(spark, [("https://a.test/", True)], LABELLED))
-    assert rows(judge_urls(table(spark, [(1, "https://b.example/")], PAGES), no_rules, blocks_all), "verdict") == [("block",)]
+    judged = judge_urls(table(spark, [(1, "https://b.example/")], PAGES), no_rules, blocks_all)
+    assert rows(judged, "verdict") == [("block",)]
