@@ -12,6 +12,7 @@ from math import prod
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +22,8 @@ from settlebook.llm.frames import with_fields
 from settlebook.llm.texts import map_texts
 from settlebook.scratch import materialize
 
-# The most labelled documents that cues are learned from, and the most cues that are weighed.
+# The most labelled documents that cues are learned from. Every cue that they offer is considered.
 MAX_EXAMPLES = 20_000
-MAX_CUES = 2000
 
 _BEGINNINGS = range(3, 9)
 
@@ -37,6 +37,9 @@ _MIN_EVIDENCE, _PROOF = 5.0, 12.0
 _DISCOUNT = 1.0
 _STEPS = 100
 
+# A cue must show that it does not merely accompany one of this many commonest ones.
+_COMPANIONS = 256
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -64,9 +67,7 @@ class ToxicityModel:
         return score
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_cues: int = MAX_CUES
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn the character model from all `docs`, and the cues from `labels` (doc_id, label; 1 is toxic).
 
     Cues come from at most `max_examples` labelled documents, chosen by hash. Null labels are ignored,
@@ -81,10 +82,9 @@ def train_toxicity_model(
     sizes = dict(examples.groupBy("toxic").count().collect())
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
     sightings = examples.select("example", "toxic", F.explode("cues").alias("cue"))
-    telling = materialize(_telling_cues(sightings, (toxic + 1) / (toxic + clean + 2), max_cues))
-    found = sightings.join(F.broadcast(telling), "cue").groupBy("example", "toxic").agg(F.collect_set("cue"))
-    with_cues = sorted((is_toxic, sorted(own)) for _, is_toxic, own in found.collect())
-    return ToxicityModel(characters, *fit_noisy_or(with_cues, dict(telling.collect()), toxic, clean))
+    telling = materialize(_telling_cues(sightings, (toxic + 1) / (toxic + clean + 2)))
+    found = sightings.join(telling, "cue").select("example", "toxic", "number")
+    return ToxicityModel(characters, *_fit_noisy_or(telling.toArrow(), found.toArrow(), toxic, clean))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -112,46 +112,39 @@ def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
     return docs.withColumn("restored", map_texts(restore_all, "string"))
 
 
-def fit_noisy_or(
-    examples: list[tuple[bool, list[str]]], evidence: Mapping[str, float], toxic: int, clean: int
-) -> tuple[dict[str, float], float]:
-    """Cue strengths and the leak, from the examples that hold any cue. `toxic` and `clean` count all.
+def _fit_noisy_or(telling: pa.Table, found: pa.Table, toxic: int, clean: int) -> tuple[dict[str, float], float]:
+    """Cue strengths and the leak, from where the telling cues were `found`. `toxic` and `clean` count all examples.
 
     A proven cue that also marks toxic documents without its most frequent companion is as strong as
     its share of those. The others compete for the blame by expectation maximisation, in which one
     that only appears beside a stronger cue, or in the copies of one document, fades away.
     """
-    names = sorted({cue for _, own in examples for cue in own})
-    number = {name: at for at, name in enumerate(names)}
-    cues = np.array([number[cue] for _, own in examples for cue in own], int)
-    owners = np.repeat(np.arange(len(examples)), [len(own) for _, own in examples])
-    is_toxic = np.array([label for label, _ in examples], bool)
+    telling, found = telling.sort_by("number"), found.sort_by([("example", "ascending"), ("number", "ascending")])
+    names = telling["cue"].to_pylist()
+    cues = telling["number"].to_numpy().searchsorted(found["number"].to_numpy())
+    _, firsts, owners = np.unique(found["example"].to_numpy(), return_index=True, return_inverse=True)
+    is_toxic = found["toxic"].to_numpy()[firsts].astype(bool)
     sightings, in_toxic = np.bincount(cues), np.bincount(cues, is_toxic[owners])
-    alone = in_toxic - _most_shared(number, [own for label, own in examples if label])
+
+    alone = in_toxic
+    for companion in np.argsort(-in_toxic, kind="stable")[:_COMPANIONS]:
+        lacks_it = is_toxic.copy()
+        lacks_it[owners[cues == companion]] = False
+        begins_with_it = pc.starts_with(telling["cue"], names[companion]).to_numpy()
+        alone = np.where(begins_with_it, alone, np.minimum(alone, np.bincount(cues, lacks_it[owners])))
     share = (alone + 0.5) / (alone + sightings - in_toxic + 1)
-    proven = (np.array([evidence[name] for name in names]) > _PROOF) & (share > 0.8)
+    proven = (telling["evidence"].to_numpy() > _PROOF) & (share > 0.8) & (alone > 0.1 * in_toxic)
 
     strengths, leak = np.where(proven, share, 0.5), 0.01
     for _ in range(_STEPS):
-        harmless = np.exp(np.bincount(owners, np.log1p(-strengths)[cues], len(examples)))
+        harmless = np.exp(np.bincount(owners, np.log1p(-strengths)[cues]))
         surprise = is_toxic / (1 - (1 - leak) * harmless)
-        blame = strengths * np.bincount(cues, surprise[owners], len(names))
+        blame = strengths * np.bincount(cues, surprise[owners])
         strengths = np.where(proven, share, np.maximum(blame - _DISCOUNT, 0) / sightings)
         leak = (leak * surprise.sum() + toxic - is_toxic.sum() + 0.1) / (toxic + clean + 1)
     return {name: float(strength) for name, strength in zip(names, strengths) if strength > 0}, float(leak)
 
 
-def _most_shared(number: Mapping[str, int], documents: list[list[str]]) -> np.ndarray:
-    """Per cue, the most documents that it shares with one other cue, its own beginnings apart."""
-    together = np.zeros((len(number), len(number)), np.int32)
-    for cues in documents:
-        own = [number[cue] for cue in cues]
-        together[np.ix_(own, own)] += 1
-    for cue, at in number.items():
-        together[at, [number[cue[:size]] for size in range(len(cue) + 1) if cue[:size] in number]] = 0
-    return together.max(axis=1, initial=0)
-
-
 def _cues_of(words: str) -> Column:
     """The distinct `cues` that a list of words offers."""
 
@@ -163,8 +156,8 @@ def _cues_of(words: str) -> Column:
     return F.array_distinct(F.flatten(F.transform(words, offered))).alias("cues")
 
 
-def _telling_cues(sightings: DataFrame, toxic_share: float, max_cues: int) -> DataFrame:
-    """Each `cue` that is mostly seen in toxic documents, with the `evidence` that this is not chance."""
+def _telling_cues(sightings: DataFrame, toxic_share: float) -> DataFrame:
+    """Each `cue` that is mostly seen in toxic documents, a `number` for it, and the `evidence` against chance."""
     toxic, clean = F.col("in_toxic"), F.col("in_clean")
     counts = sightings.groupBy("cue").agg(
         F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
@@ -172,4 +165,4 @@ def _telling_cues(sightings: DataFrame, toxic_share: float, max_cues: int) -> Da
     share = (toxic + 0.5) / (toxic + clean + 1)
     evidence = toxic * F.log(share / toxic_share) + clean * F.log((1 - share) / (1 - toxic_share))
     telling = counts.where((share > (1 + toxic_share) / 2) & (evidence > _MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "cue").limit(max_cues).select("cue", evidence.alias("evidence"))
+    return telling.select("cue", F.xxhash64("cue").alias("number"), evidence.alias("evidence"))

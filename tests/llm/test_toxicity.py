@@ -72,6 +72,15 @@ def test_one_disguised_insult_in_a_long_text_is_found_and_clean_texts_are_left(s
     assert rows(scored.where("score >= 0.3"), "doc_id") == [(0,), (1,), (2,), (3,)]
 
 
+def test_no_insult_is_too_rare_for_the_model_however_many_there_are(spark):
+    insults = ["".join(letters) for letters in product("bcdfghjklmnpqrs", repeat=3) if len(set(letters)) == 3]
+    toxic = [(f"{insult} {filler}", 1) for insult in insults for filler in ("one", "two", "six", "ten", "all")]
+    clean = [(f"one two six ten all {''.join(letters)}", 0) for letters in product("aeiouvwxy", repeat=5)]
+    examples = table(spark, [(at, *row) for at, row in enumerate(toxic + clean)], "doc_id long, text string, label int")
+    model = train_toxicity_model(examples, examples, max_examples=100_000)
+    assert score_toxicity(documents(spark, enumerate(insults)), model).where("score < 0.3").isEmpty()
+
+
 def test_odd_rows(spark, model):
     given = [(None, "idiot"), (1, None), (2, ""), (3, "loser"), (3, "loser"), (4, "7h3" * 20_000), (5, "a" * 300_000)]
     docs = with_clashing_columns(documents(spark, given), "score", "cues")
