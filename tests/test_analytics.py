@@ -12,7 +12,7 @@ def test_fee_shares_with_ties_a_negative_fee_and_a_batch_of_zeros(spark, tmp_pat
     cents = {"a": 100, "b": 100, "c": 100, "d": -100, "e": 200, "y": 0, "z": 0}
     folder = write_tables(
         tmp_path,
-        raw_transactions=[*[transaction(name, amount) for name, amount in cents.items()], transaction("f", 9, "failed")],
+        raw_transactions=[*map(transaction, cents, cents.values()), transaction("f", 9, "failed")],
         raw_settlements=[
             batch("tied", "2026-05-02", ["c", "b", "a", "a", "f", "unknown"], fee=11),
             batch("negative", "2026-05-02", ["d", "e"], fee=-10),
