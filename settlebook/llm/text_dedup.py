@@ -68,18 +68,18 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """
     sketches = materialize(_sketch(docs, similarity.shingle_words))
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = materialize(linkable.groupBy("digest").agg(F.min(F.struct("id", "version")).alias("first")))
-    copies = linkable.select("digest", "id").join(firsts, "digest").select(F.col("first.id").alias("a"), "id")
-    distinct = linkable.join(firsts.select("first.*"), ["id", "version"], "left_semi").drop("digest")
+    first = F.min(F.struct("id", "version", "n_shingles", "registers")).alias("first")
+    distinct = materialize(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
+    copies = distinct.select("digest", F.col("id").alias("a")).join(linkable.select("digest", "id"), "digest")
 
-    neighbours = _hub_neighbours(materialize(distinct), similarity.band_registers())
+    neighbours = _hub_neighbours(distinct, similarity.band_registers())
     ids = materialize(neighbours.select("id").distinct())
     texts = probably_among(docs.select(F.col("doc_id").alias("id"), "text"), ids, "id")
     texts = texts.select("id", _version().alias("version"), text_bytes().alias("text"))
-    candidates = distinct.join(ids, "id", "left_semi").join(texts, ["id", "version"])
-    candidates = materialize(candidates.dropDuplicates(["id", "version"]).drop("version"))
+    candidates = probably_among(distinct, ids, "id").join(ids, "id", "left_semi").join(texts, ["id", "version"])
+    candidates = materialize(candidates.dropDuplicates(["id", "version"]).drop("digest", "version"))
 
-    components = _connect(neighbours, candidates, copies.toDF("a", "b"), similarity)
+    components = _connect(neighbours, candidates, copies.select("a", F.col("id").alias("b")), similarity)
     component = F.coalesce("component_id", "id")
     return sketches.join(components, "id", "left").select(
         F.col("id").alias("doc_id"),
