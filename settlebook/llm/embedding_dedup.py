@@ -1,7 +1,7 @@
 """Near-duplicate embeddings through a pivot-permutation index.
 
 After Chávez, Figueroa and Navarro (2008) and Téllez, Chávez and Navarro (2013). Close vectors see a
-set of reference points, the pivots, in nearly the same order. Each vector is described by its
+set of fixed points, the pivots, in nearly the same order. Each vector is described by its
 nearest pivots in order, and entered in the inverted lists of the first few. Two vectors of a list
 are candidates if their descriptions share enough pivots, and linked if their cosine confirms it.
 

@@ -19,7 +19,7 @@ from settlebook.llm.texts import map_texts, text_bytes
 
 UNDETERMINED = "und"
 
-# The most labelled windows that training brings to the driver, and the most languages among them.
+# The most labelled windows that training holds in memory, and the most languages among them.
 MAX_TRAINING_WINDOWS = 60_000
 MAX_LANGUAGES = 1000
 

@@ -19,7 +19,7 @@ from settlebook.scratch import new_folder
 DOMAIN_SOURCES = {
     "books": ("src1", "src2", "src3"),
     "news": ("src4", "src5", "src6", "src7", "src8"),
-    "reference": ("src9", "src10"),
+    "encyclopedias": ("src9", "src10"),
 }
 
 MIXTURE = Recipe(
@@ -27,7 +27,7 @@ MIXTURE = Recipe(
         ("web",): 45,
         ("news",): 20,
         ("books",): 20,
-        ("reference",): 15,
+        ("encyclopedias",): 15,
         (ANY, "en"): 4,
         (ANY, "de"): 1.25,
         (ANY, "fr"): 1.25,

@@ -31,6 +31,9 @@ from settlebook.scratch import materialize
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("registers", pa.binary())])
 
+# In a smaller set, two shingles in one bucket throw the estimate, and confirming costs no more than it does.
+_FEWEST_ESTIMATED = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -167,7 +170,7 @@ def _confirm(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) ->
         for row in range(len(trees) - 1):
             others = row + np.flatnonzero(roots[row:] != roots[row])
             estimates = hyperminhash.estimate_jaccard(sketches[row], sizes[row], sketches[others], sizes[others])
-            for other in others[estimates >= least].tolist():
+            for other in others[(estimates >= least) | (sizes[row] < _FEWEST_ESTIMATED)].tolist():
                 if roots[other] != roots[row] and _overlap(shingles(row), shingles(other)) >= threshold:
                     merge_trees(roots, [row, other])
         joined = first_rows[roots[first_rows] != first_rows]

@@ -52,6 +52,11 @@ def test_it_agrees_with_brute_force_near_the_threshold(spark, block_documents):
     assert rows(found) == brute_force(texts)
 
 
+def test_tiny_sets_right_at_the_threshold_are_linked(spark):
+    pairs = [(2 * n + shorter, numbered(10 * n, 10 * n + 8 - shorter)) for n in range(4000) for shorter in (0, 1)]
+    assert group_near_duplicates(documents(spark, pairs)).where("kept").count() == 4000
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     given = [
         (None, numbered(0, 12)),
