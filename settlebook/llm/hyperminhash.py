@@ -17,10 +17,8 @@ REGISTER = np.dtype("<u2")
 # The bits of a hash that rank it within its bucket. A double holds this many exactly.
 _RANK_BITS = 52
 
-# An empty bucket borrows the register of the filled one that comes first in its own fixed order.
-_BORROWING_ORDER = np.array(
-    [[xxh3_64_intdigest(bytes([lender, bucket])) >> 32 for lender in range(BUCKETS)] for bucket in range(BUCKETS)]
-).argsort(axis=1).argsort(axis=1).astype(np.uint8)
+# Each bucket has a multiplier that orders all shingles in its own way. Left empty, it takes the first.
+_MULTIPLIERS = np.array([xxh3_64_intdigest(bytes([bucket])) >> 32 | 1 for bucket in range(BUCKETS)], np.uint32)
 
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
@@ -46,18 +44,13 @@ def shingle_hashes(text: bytes, width: int) -> np.ndarray:
 def registers(hashes: np.ndarray) -> np.ndarray:
     """The sketch of a set that is not empty, from its sorted hashes."""
     buckets = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.intp)
-    smallest = np.append(True, buckets[1:] != buckets[:-1])
-    ranks = (hashes[smallest] << np.uint64(BUCKET_BITS)) >> np.uint64(64 - _RANK_BITS)
+    winners = buckets.searchsorted(np.arange(BUCKETS + 1))
+    winners, empty = winners[:-1], np.flatnonzero(winners[:-1] == winners[1:])
+    winners[empty] = (_MULTIPLIERS[empty, None] * hashes.astype(np.uint32)).argmin(axis=1)
+    ranks = (hashes[winners] << np.uint64(BUCKET_BITS)) >> np.uint64(64 - _RANK_BITS)
     fraction, exponent = np.frexp(ranks.astype(float))
     mantissa = (fraction * (2 << MANTISSA_BITS)).astype(np.intp) % (1 << MANTISSA_BITS)
-    values = ((_RANK_BITS - exponent) << MANTISSA_BITS | mantissa).astype(REGISTER)
-    if len(values) == BUCKETS:
-        return values
-    filled, sketch = buckets[smallest], np.empty(BUCKETS, REGISTER)
-    empty = np.flatnonzero(np.bincount(filled, minlength=BUCKETS) == 0)
-    sketch[filled] = values
-    sketch[empty] = values[_BORROWING_ORDER[empty].take(filled, axis=1).argmin(axis=1)]
-    return sketch
+    return ((_RANK_BITS - exponent) << MANTISSA_BITS | mantissa).astype(REGISTER)
 
 
 def estimate_jaccard(sketch: np.ndarray, size: int, others: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
