@@ -1,8 +1,8 @@
 """A quality score from document statistics, by kernel ridge regression and isotonic calibration.
 
 Random Fourier features (Rahimi and Recht, 2007) make a Gaussian kernel over the statistics linear.
-Each partition sums the normal equations of its labelled rows, so all of them take part and the
-driver only solves one small system. The sums are kept per fold, which gives cross-validation for
+Each partition sums the normal equations of its labelled rows, so all of them take part and
+only one small system is left to solve. The sums are kept per fold, which gives cross-validation for
 the ridge penalty and out-of-fold scores for the calibration at no further cost.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.llm.corpus import known_labels
-from settlebook.llm.frames import with_fields
+from settlebook.llm.frames import probably_among, with_fields
 from settlebook.llm.texts import as_lists, as_matrix, map_texts
 from settlebook.scratch import materialize
 
@@ -37,7 +37,7 @@ _STATISTICS = len(_CHARACTER_KINDS) + 9
 _FOLDS = 3
 _PENALTIES = (0.001, 0.01, 0.1, 1.0)
 
-# Ridge scores are rounded to this step for the calibration, which bounds what the driver gets.
+# Ridge scores are rounded to this step for the calibration, which bounds what is collected.
 _SCORE_STEP = 0.01
 
 
@@ -94,7 +94,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, features: int = 256,
     Null labels are ignored and repeated ones averaged. With no labelled document, gives None.
     """
     statistics = map_texts(lambda texts: as_lists(_statistics(texts)), "array<double>")
-    labelled = docs.select("doc_id", statistics.alias("statistics")).join(known_labels(labels), "doc_id")
+    described = probably_among(docs.select("doc_id", "text"), labels, "doc_id").withColumn("statistics", statistics)
+    labelled = described.join(known_labels(labels), "doc_id")
     fold = F.pmod(F.xxhash64(F.lit(seed), "statistics"), F.lit(_FOLDS))
     examples = materialize(labelled.select("statistics", "label", fold.alias("fold")))
     fourier = _draw_features(examples, features, seed)
