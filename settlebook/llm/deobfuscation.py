@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.texts import portions, text_bytes
+from settlebook.llm.texts import portions, prefer_small_batches, text_bytes
 
 # The characters of leetspeak, each with the letters that it may stand for.
 LOOK_ALIKES = {
@@ -95,8 +95,9 @@ class CharacterModel:
 def train_character_model(docs: DataFrame) -> CharacterModel:
     """Count the 4-grams of all texts, and smooth each order towards the one below (Witten-Bell).
 
-    The counts fill a table of fixed size, so neither a task nor the driver holds more than that.
+    The counts fill a table of fixed size, so no step holds more than that however large the corpus is.
     """
+    prefer_small_batches(docs.sparkSession)
     cells = _CONTEXTS * _SYMBOLS
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

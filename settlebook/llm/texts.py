@@ -5,18 +5,27 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts become Python objects about this many bytes at a time. A longer text is a portion of its own.
 PORTION_BYTES = 1 << 20
 
+# An Arrow batch is held several times over, outside the executor's heap and in its Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def text_bytes(column: str = "text") -> Column:
     """A text as UTF-8 bytes, with null as the empty text. Bytes also survive broken encodings."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless it has set a size itself."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def portions(texts: pa.Array) -> Iterator[list[bytes]]:
     """The texts of an Arrow batch, in order and in portions."""
     portion_of = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // PORTION_BYTES
@@ -27,6 +36,7 @@ def portions(texts: pa.Array) -> Iterator[list[bytes]]:
 
 def map_texts(compute: Callable[[list[bytes]], pa.Array], returns: str, column: str = "text") -> Column:
     """A column of the type `returns`, for which `compute` gives one value per text of a portion."""
+    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
