@@ -73,13 +73,14 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     copies = distinct.select("digest", F.col("id").alias("a")).join(linkable.select("digest", "id"), "digest")
 
     neighbours = _hub_neighbours(distinct, similarity.band_registers())
-    ids = materialize(neighbours.select("id").distinct())
+    ids = materialize(neighbours.groupBy("id").agg(F.min("hub").alias("first_hub")))
     texts = probably_among(docs.select(F.col("doc_id").alias("id"), "text"), ids, "id")
     texts = texts.select("id", _version().alias("version"), text_bytes().alias("text"))
     candidates = probably_among(distinct, ids, "id").join(ids, "id", "left_semi").join(texts, ["id", "version"])
     candidates = materialize(candidates.dropDuplicates(["id", "version"]).drop("digest", "version"))
 
-    components = _connect(neighbours, candidates, copies.select("a", F.col("id").alias("b")), similarity)
+    copies = copies.select("a", F.col("id").alias("b"))
+    components = _connect(_gather(neighbours, ids), candidates, copies, similarity)
     component = F.coalesce("component_id", "id")
     return sketches.join(components, "id", "left").select(
         F.col("id").alias("doc_id"),
@@ -131,6 +132,16 @@ def _hub_neighbours(sketches: DataFrame, band_registers: int) -> DataFrame:
     return materialize(neighbours.groupBy("hub", "id").agg(F.max("n_shingles").alias("n_shingles")))
 
 
+def _gather(neighbours: DataFrame, first_hubs: DataFrame) -> DataFrame:
+    """Put each hub's members under the first hub that it meets itself. Every bucket stays together.
+
+    A group of near copies has several hubs, and its texts would otherwise travel to each of them.
+    """
+    moved = neighbours.join(first_hubs.withColumnRenamed("id", "hub"), "hub")
+    hubs = neighbours.where(F.col("hub") == F.col("id"))
+    return materialize(hubs.union(moved.select("first_hub", "id", "n_shingles")).distinct())
+
+
 def _connect(neighbours: DataFrame, candidates: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component_id` of every `id` that has a link."""
     load = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_documents))
