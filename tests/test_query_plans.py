@@ -131,4 +131,4 @@ def test_a_merge_shuffles_a_digest_of_the_stored_rows_and_the_offered_ones_no_fu
 def test_repeated_keys_are_found_before_whole_rows_are_compared(large, odd_folder):
     plan = plan_of(quality.check_unique(large, odd_folder))
     for key, wide_column in (("transaction_id", "metadata"), ("settlement_id", "transaction_ids")):
-        assert re.search(rf"(?s)hashpartitioning\([^)]*{wide_column}#.*?Join \[{key}#[^\n]*LeftSemi", plan)
+        assert re.search(rf"Aggregate\(keys=\[[^]]*{wide_column}#.*\n.*Join \[{key}#.*LeftSemi", plan)
