@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.scratch import materialize
-
 # A membership filter has at most this many 64-bit words, however many keys it is built from.
 FILTER_WORDS = 1 << 20
 
@@ -51,5 +49,5 @@ def probably_among(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     mask = first.bitwiseOR(second).bitwiseOR(third)
     place, bits = spare_name(df, "word"), spare_name(df, "bits")
     keys = keys.select(F.col(column).try_cast(df.schema[column].dataType))
-    words = materialize(keys.groupBy(word.alias(place)).agg(F.bit_or(mask).alias(bits)))
+    words = keys.groupBy(word.alias(place)).agg(F.bit_or(mask).alias(bits))
     return df.join(F.broadcast(words), (word == F.col(place)) & (F.col(bits).bitwiseAND(mask) == mask), "left_semi")

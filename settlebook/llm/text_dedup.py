@@ -186,7 +186,7 @@ def _confirm(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) ->
 
     id_type = candidates.schema["id"].dataType.simpleString()
     filled = tiles.select("hub", *TILE, "id", "tree").join(candidates, "id")
-    return filled.groupBy("hub", *TILE).applyInArrow(link, f"a {id_type}, b {id_type}").distinct()
+    return filled.groupBy("hub", *TILE).applyInArrow(link, f"a {id_type}, b {id_type}")
 
 
 def _overlap(one: set, other: set) -> Fraction:

@@ -36,7 +36,7 @@ def deal_into_tiles(members: DataFrame, group: Sequence[str], load: Column, sett
         blocks(is_settled).alias("_settled_blocks"),
         F.count("*").alias("_members"),
     )
-    sizes = materialize(sizes.where((F.col("_members") > 1) & (open_blocks > 0)))
+    sizes = as_lookup(sizes.where((F.col("_members") > 1) & (open_blocks > 0)))
     ticket = F.xxhash64("id", *group)
     block = F.when(is_settled, open_blocks + F.pmod(ticket, "_settled_blocks")).otherwise(F.pmod(ticket, open_blocks))
     partners = F.when(is_settled, open_blocks).otherwise(open_blocks + F.col("_settled_blocks"))
