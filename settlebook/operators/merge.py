@@ -73,7 +73,9 @@ def changed_rows(
     stored = target.select(key, F.struct(*carried).alias("old"), digest(whole).alias("old_digest"))
     paired = delta.select(key, whole.alias("new")).join(stored, key, "left")
     if on_match is not None:
-        paired = paired.withColumn("new", F.when(old.isNull(), new).otherwise(on_match(old, new)))
+        # As a plain column, the choice would be copied into the filter once per compared value.
+        chosen = F.explode(F.array(F.when(old.isNull(), new).otherwise(on_match(old, new))))
+        paired = paired.select(key, "old", "old_digest", chosen.alias("new"))
     is_same = F.struct(*[new[name].alias(name) for name in carried]).eqNullSafe(old)
     return paired.where(~(is_same & (digest(new) == F.col("old_digest")))).select(key, "old", "new")
 
