@@ -108,12 +108,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: f
     A URL that is null or has no "://" has an empty host and path. URLs may have any length. Rows are
     judged one by one, so repeated rows repeat their verdict and an empty table stays empty.
     """
-    parsed = _parsed(pages.select("url", F.struct("*").alias("row")))
-    ruled = parsed.join(_rules_by_host(_parsed(pages.select("url")).select("host").distinct(), rules), "host", "left")
-    rule = F.get(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])), 0)
-    scored = _with_features(ruled, model.suffixes, model.block_rate).withColumns(
-        {"rule": rule, "block_score": 1 / (1 + F.exp(-model.log_odds))}
-    )
+    ruled = _with_rule(_parsed(pages.select("url", F.struct("*").alias("row"))), rules)
+    featured = _with_features(ruled, model.suffixes, model.block_rate)
+    scored = featured.withColumn("block_score", 1 / (1 + F.exp(-model.log_odds)))
     by_trees = F.when(F.col("block_score") >= threshold, BLOCK).otherwise(ALLOW)
     results = {
         "host": F.col("host"),
@@ -130,15 +127,25 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return with_fields(pages.withColumn("url", F.coalesce("url", F.lit(""))), url_parts(F.col("url")))
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The `rules` of each host and of the domains above it, the deciding one first."""
+def _with_rule(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the deciding `rule`, by one lookup for each number of labels that a rule's host has.
+
+    The lookups grow with the rules alone. Each is stored apart, so that Spark broadcasts the small
+    ones, such as that of top-level domains, even where another is too large for it.
+    """
     rules = rules.select(F.translate("host", _UPPER, _LOWER).alias("host"), "path", "verdict").dropna().distinct()
-    deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
-    domains = F.array_distinct(F.array(*[F.substring_index("host", ".", -labels) for labels in range(1, deepest + 1)]))
     rank = F.length(F.concat("host", "path")).alias("length"), F.length("host").alias("host_length")
     ranked = rules.select(F.col("host").alias("domain"), F.struct(*rank, "verdict", "host", "path").alias("rule"))
-    fitting = hosts.select("host", F.explode(domains).alias("domain")).join(materialize(ranked), "domain")
-    return materialize(fitting.groupBy("host").agg(F.sort_array(F.collect_list("rule"), asc=False).alias("rules")))
+    by_domain = materialize(ranked.groupBy("domain").agg(F.collect_list("rule").alias("rules")))
+    labels = F.size(F.split("domain", r"\."))
+    best_fit = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
+
+    ruled = parsed.withColumn("rule", F.lit(None).cast(ranked.schema["rule"].dataType))
+    for (depth,) in sorted(by_domain.select(labels).distinct().collect()):
+        lookup = materialize(by_domain.where(labels == depth))
+        ruled = ruled.join(lookup, F.substring_index("host", ".", -depth) == F.col("domain"), "left")
+        ruled = ruled.withColumn("rule", F.greatest("rule", best_fit)).drop("domain", "rules")
+    return ruled
 
 
 def _suffix(kind: str) -> Column:

@@ -84,6 +84,15 @@ def test_parsing_rules_and_odd_rows(spark):
     assert set(rows(judged, *own)) == {("mine",) * len(own)}
 
 
+def test_a_few_rules_judge_many_hosts_without_a_shuffle(spark, model):
+    pages = spark.range(3000).selectExpr("id AS page_id", "concat('https://h', id, '.site.test/', id % 3) AS url")
+    rules = [("test", "/", "block"), ("site.test", "/1", "allow"), ("h2.site.test", "/", "allow")]
+    judged = judge_urls(pages, table(spark, rules, RULES), model)
+    assert Counter(rows(judged, "rule")) == {("test/",): 1999, ("site.test/1",): 1000, ("h2.site.test/",): 1}
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and plan.count("Range (0, 3000") == 1
+
+
 def test_empty_pages_and_labels_of_one_kind(spark, model):
     no_rules = table(spark, [], RULES)
     assert judge_urls(table(spark, [], PAGES), no_rules, model).isEmpty()
