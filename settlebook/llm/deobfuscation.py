@@ -10,7 +10,8 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
+from io import StringIO
+from itertools import chain, groupby
 from math import inf, log
 from string import ascii_lowercase
 
@@ -63,6 +64,9 @@ _REST_OF_WORD = re.compile(r"\S*")
 # One way to read a place in the text: what the writer meant there, and the channel's log-probability.
 Reading = tuple[str, float]
 
+# What a path has read so far: its last piece of text and the trail before that.
+Trail = tuple[str, "Trail"] | None
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -146,9 +150,13 @@ def _lattice(stretch: str) -> Iterator[list[Reading]]:
 
 
 def _viterbi(lattice: Iterable[list[Reading]], log_probabilities: memoryview) -> str:
-    """The likeliest path between two spaces. Paths that end in the same context are merged."""
-    paths = {_CONTEXTS - 1: (0.0, None)}
-    for readings in [*lattice, [(" ", 0.0)]]:
+    """The likeliest path between two spaces. Paths that end in the same context are merged.
+
+    Whenever a single path is left, its text is certain and is written out. So a long stretch, such
+    as an encoded image, is decoded without holding its lattice or a trail through all of it.
+    """
+    paths, certain = {_CONTEXTS - 1: (0.0, None)}, StringIO()
+    for readings in chain(lattice, [[(" ", 0.0)]]):
         extended = {}
         for meant, channel in readings:
             symbols = _symbols(meant.encode())
@@ -160,11 +168,20 @@ def _viterbi(lattice: Iterable[list[Reading]], log_probabilities: memoryview) ->
                 if score > extended.get(context, (-inf,))[0]:
                     extended[context] = score, (meant, trail)
         paths = extended
-    pieces, trail = [], max(paths.values(), key=lambda path: path[0])[1]
+        if len(paths) == 1:
+            [(context, (score, trail))] = paths.items()
+            certain.write(_text_of(trail))
+            paths = {context: (score, None)}
+    certain.write(_text_of(max(paths.values(), key=lambda path: path[0])[1]))
+    return certain.getvalue()[:-1]
+
+
+def _text_of(trail: Trail) -> str:
+    pieces = []
     while trail:
         piece, trail = trail
         pieces.append(piece)
-    return "".join(reversed(pieces))[:-1]
+    return "".join(reversed(pieces))
 
 
 def _symbol_of_byte(byte: int) -> int:

@@ -1,5 +1,7 @@
 """The insults here, and their disguises, are made up for the tests."""
 
+import tracemalloc
+from base64 import b64encode
 from itertools import product
 from math import isclose
 from random import Random
@@ -50,6 +52,16 @@ def test_disguises_are_undone_and_plain_text_is_left(model, disguised, restored)
     assert model.characters.restorer()(disguised) == restored
 
 
+def test_a_long_stretch_without_spaces_is_decoded_whole_in_little_memory(model):
+    stretch, restore = b64encode(Random(0).randbytes(15_000)).decode() + "/1d10t", model.characters.restorer()
+    tracemalloc.start()
+    try:
+        restored, peak_bytes = restore(stretch), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert restored.endswith("/idiot") and peak_bytes < 50 * len(stretch)
+
+
 @pytest.mark.parametrize("stretch", ["1d10t", "l 0 s 3 r", "sss7uu|||d", "w0r7hl3$$"])
 def test_viterbi_finds_the_best_of_all_paths(model, stretch):
     table_of_logs, lattice = model.characters.log_probabilities, list(deobfuscation._lattice(stretch))
