@@ -1,7 +1,8 @@
 """What all streaming jobs share: a folder, a checkpoint and writes that happen exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class StreamJob(ABC):
     """A stream that keeps stored tables current, one micro-batch at a time.
@@ -70,10 +73,26 @@ class StreamJob(ABC):
         return self.current()
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
+        with self._adaptive_execution(batch.sparkSession):
+            self.process(batch, batch_id)
         for table in self.tables:
             table.discard_own_leftovers()
 
+    @contextmanager
+    def _adaptive_execution(self, stream_session: SparkSession) -> Iterator[None]:
+        """Let the work on a micro-batch adapt as the job's own session would.
+
+        Spark turns adaptive execution off in a stateful stream. It then splits no hot key and
+        ignores a write's request to rebalance, so that every task writes a file for every day.
+        The stateful plan is fixed once its batch arrives, and the next one finds the setting as it was.
+        """
+        before = stream_session.conf.get(_ADAPTIVE)
+        stream_session.conf.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
+        try:
+            yield
+        finally:
+            stream_session.conf.set(_ADAPTIVE, before)
+
 
 class TransactionJob(StreamJob):
     """A job that stores one row per transaction, by the day of its sale.
