@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `benchmark`, `embeddings` and `pages`, with all of its columns."""
+    """One of `documents`, `labels`, `benchmark`, `embeddings`, `pages` and `conversations`, with all its columns."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
