@@ -49,3 +49,36 @@ WITH RECURSIVE words AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+TOP_COLLOCATIONS = rf"""
+WITH clauses AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS clause
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(clause, '[^\x20\x09]+') AS words FROM clauses
+), occurrences AS (
+    SELECT lang,
+           unnest([words[start:start + width - 1] FOR start IN generate_series(1, len(words) - width + 1)]) AS words
+    FROM split, generate_series(1, 5) AS widths(width)
+), counts AS (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING count(*) >= 100
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang
+), inner_parts AS (
+    SELECT lang, words[start:stop] AS words, max(f) AS longer_f
+    FROM counts, generate_series(1, 5) AS starts(start), generate_series(1, 5) AS stops(stop)
+    WHERE start < stop AND stop <= len(words) AND stop - start + 1 < len(words) GROUP BY ALL
+), weakest AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l, tail.f AS r, n,
+           (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM counts AS whole JOIN totals USING (lang) LEFT JOIN inner_parts USING (lang, words)
+    JOIN generate_series(1, 4) AS cuts(k) ON k < len(whole.words)
+    JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN counts AS tail ON tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
+    WHERE coalesce(longer_f, 0) < whole.f
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""

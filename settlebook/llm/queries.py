@@ -3,15 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.llm.collocations import mine_collocations
 from settlebook.llm.corpus import in_fold, read_corpus_table
 from settlebook.llm.decontamination import find_contamination
 from settlebook.llm.embedding_dedup import group_similar_vectors
 from settlebook.llm.language import identify_languages, train_language_model
 from settlebook.llm.line_dedup import dedup_lines
 from settlebook.llm.mixing import ANY, Recipe, mix_sources
+from settlebook.llm.packing import pack_pieces
 from settlebook.llm.quality import score_quality, train_quality_model
 from settlebook.llm.sharding import assign_shards, write_shards
 from settlebook.llm.text_dedup import group_near_duplicates
+from settlebook.llm.texts import small_batches
+from settlebook.llm.tokens import Vocabulary, cut_into_pieces
 from settlebook.llm.toxicity import score_toxicity, train_toxicity_model
 from settlebook.scratch import new_folder
 
@@ -42,6 +46,9 @@ SHARDS = range(64)
 # A classifier predicts the label 1 from this score on.
 DECISION_SCORE = 0.3
 
+# The model's tokenizer file, the id that ends a document, and the length of its training sequences.
+TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
+
 
 def source_domain() -> Column:
     """The domain that the catalogue gives to a document's source."""
@@ -110,6 +117,21 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every piece of every document with a checksum of its ids, and its place in a training sequence."""
+    vocabulary = Vocabulary.load(TOKENIZER_FILE, END_ID, tokenizer_folder)
+    pieces = cut_into_pieces(read_corpus_table(spark, folder, "documents"), vocabulary, SEQUENCE_TOKENS)
+    with small_batches(spark):
+        return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 best phrases. They occur `a` times, their parts `l` and `r` times, among `n` words."""
+    found = mine_collocations(read_corpus_table(spark, folder, "documents"))
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    return found.select("lang", F.col("rank").cast("long"), "phrase", *counts, "score").withColumnsRenamed(counts)
+
+
 def _labels(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return read_corpus_table(spark, folder, "labels").select("doc_id", F.col(kind).alias("label"))
 

@@ -1,6 +1,7 @@
 """Running numpy code over the texts of a column in portions of bounded size."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.session import default_settings
+
 # Texts become Python objects about this many bytes at a time. A longer text is a portion of its own.
 PORTION_BYTES = 1 << 20
 
@@ -26,6 +29,11 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, send texts to Python a few megabytes at a time, unless the session has a size."""
+    return default_settings(spark, {_BATCH_SETTING: _BATCH_BYTES})
+
+
 def portions(texts: pa.Array) -> Iterator[list[bytes]]:
     """The texts of an Arrow batch, in order and in portions."""
     portion_of = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // PORTION_BYTES
@@ -54,3 +62,17 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow array of lists."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def cut_at(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes between each edge and the next as an Arrow array, without copying them."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of `cut_at`: all bytes of an Arrow array without nulls, and the edges of its values."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges - edges[0]
