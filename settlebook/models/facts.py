@@ -9,6 +9,7 @@ from settlebook.functions.dates import during_days
 from settlebook.models.marts import enrich_merchants, revenue_report, summarize_then_enrich, with_revenue_impact
 from settlebook.models.settled import payments_of, reportable, transactions_settled, with_latest_batch
 from settlebook.models.staging import stage_merchants, stage_transactions
+from settlebook.operators.membership import probably_among
 from settlebook.sources.extracts import Extract, read_extract
 
 # A first day, and a last one or None.
@@ -23,8 +24,8 @@ def payment_facts(
     Spark cannot drop a join whose columns nobody reads, so each one is opt-in.
 
     With a `period`, just the payments dated in it. A later version can move a payment in or out,
-    so the dates cannot simply be filtered first. Instead the ids with any version in the period
-    narrow the transactions and the batch entries before either is deduplicated.
+    so the dates cannot simply be filtered first. Instead a Bloom filter of the ids with any version in
+    the period narrows the transactions and the batch entries before either is shuffled.
     """
     staged, ids = stage_transactions(extract.transactions), None
     if period is None:
@@ -32,7 +33,7 @@ def payment_facts(
     else:
         is_dated_in_it = during_days(F.col("created_at"), *period)
         ids = reportable(staged).where(is_dated_in_it).select("transaction_id")
-        payments = payments_of(staged.join(ids, "transaction_id", "left_semi")).where(is_dated_in_it)
+        payments = payments_of(probably_among(staged, ids, "transaction_id")).where(is_dated_in_it)
     facts = with_revenue_impact(payments)
     if batches:
         facts = with_latest_batch(facts, extract.settlements, ids)

@@ -13,6 +13,7 @@ from settlebook.functions.money import cents_to_brl
 from settlebook.models.staging import STAGED_COLUMNS, with_amount_and_day
 from settlebook.operators.groups import join_skewed
 from settlebook.operators.latest import latest_per_key
+from settlebook.operators.membership import probably_among
 from settlebook.schemas import REPORTABLE_STATUSES
 
 BATCH_COLUMNS = ("settlement_id", "net_amount", "fee_amount", "settlement_date", "paid_at")
@@ -63,10 +64,10 @@ def listed_ids(settlements: DataFrame) -> DataFrame:
 
 
 def latest_batches(settlements: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """For each listed `transaction_id`, or each of those in `ids`, the latest batch that lists it."""
+    """For each listed `transaction_id`, or at least those in `ids`, the latest batch that lists it."""
     entries = _entries(settlements).where(F.col("transaction_id").isNotNull())
     if ids is not None:
-        entries = entries.join(ids, "transaction_id", "left_semi")
+        entries = probably_among(entries, ids, "transaction_id")
     latest = latest_per_key(entries, ["transaction_id"], BATCH_ORDER)
     return _in_brl(latest).select("transaction_id", *BATCH_COLUMNS)
 

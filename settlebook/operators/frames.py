@@ -33,6 +33,15 @@ def calendar_days(spark: SparkSession, first: date, last: date, name: str) -> Da
     return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
 
 
+def spare_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of `df` has."""
+    taken = {name.lower() for name in df.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     """The rows of all frames, by column name. With `pad`, a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), frames)

@@ -1,6 +1,6 @@
 """Comparing and merging keyed rows."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,14 @@ from pyspark.sql.types import AtomicType, StructType
 # Given the stored row and the offered row as structs, the row to keep.
 OnMatch = Callable[[Column, Column], Column]
 
+# JSON that loses nothing: nulls are written, and instants to the microsecond.
+_EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 class SchemaChange(NamedTuple):
     """A column, and whether it was "added", "removed" or "retyped"."""
@@ -49,35 +57,37 @@ def upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     return target.join(delta.select(key), key, "left_anti").select(*target.columns).unionByName(delta)
 
 
+def digested(rows: DataFrame, key: str, old_columns: Collection[str] | None = None) -> DataFrame:
+    """Stored rows as `changed_rows` compares them: the `key`, the `old` values that it needs, and `old_digest`."""
+    carried, hashed = _carried_and_hashed(rows, old_columns)
+    return rows.select(key, F.struct(*carried).alias("old"), _digest(map(F.col, hashed)).alias("old_digest"))
+
+
 def changed_rows(
     target: DataFrame,
     delta: DataFrame,
     key: str,
     on_match: OnMatch | None = None,
     old_columns: Collection[str] | None = None,
+    digests: DataFrame | None = None,
 ) -> DataFrame:
     """What merging `delta`, which has one row per key, would alter: `key`, the `old` row or null, and the `new`.
 
     With `old_columns`, `old` holds just those and any nested ones. The other stored values reach
-    the comparison as one 64-bit digest, so a wide table is not shuffled at its full width.
+    the comparison as one 64-bit digest, so a wide table is not shuffled at its full width. If the
+    target is at hand `digested`, pass those `digests` and its rows are not read at all.
     """
-    flat = [field.name for field in target.schema if isinstance(field.dataType, AtomicType)]
-    digested = [] if old_columns is None else [name for name in flat if name not in old_columns]
-    carried = [name for name in target.columns if name not in digested]
-
-    def digest(row: Column) -> Column:
-        # The hash skips nulls, so each value is preceded by whether it is one.
-        return F.xxhash64(F.lit(0), *[part for name in digested for part in (row[name].isNull(), row[name])])
-
-    old, new, whole = F.col("old"), F.col("new"), F.struct(*target.columns)
-    stored = target.select(key, F.struct(*carried).alias("old"), digest(whole).alias("old_digest"))
-    paired = delta.select(key, whole.alias("new")).join(stored, key, "left")
+    carried, hashed = _carried_and_hashed(target, old_columns)
+    old, new = F.col("old"), F.col("new")
+    stored = digested(target, key, old_columns) if digests is None else digests
+    paired = delta.select(key, F.struct(*target.columns).alias("new")).join(stored, key, "left")
     if on_match is not None:
         # As a plain column, the choice would be copied into the filter once per compared value.
         chosen = F.explode(F.array(F.when(old.isNull(), new).otherwise(on_match(old, new))))
         paired = paired.select(key, "old", "old_digest", chosen.alias("new"))
     is_same = F.struct(*[new[name].alias(name) for name in carried]).eqNullSafe(old)
-    return paired.where(~(is_same & (digest(new) == F.col("old_digest")))).select(key, "old", "new")
+    is_same &= _digest(new[name] for name in hashed) == F.col("old_digest")
+    return paired.where(~is_same).select(key, "old", "new")
 
 
 def differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
@@ -85,3 +95,31 @@ def differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     row = F.struct(*before.columns)
     paired = before.select(key, row.alias("old")).join(after.select(key, row.alias("new")), key, "full")
     return paired.where(~F.col("new").eqNullSafe(F.col("old")))
+
+
+def count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: the `rows_added` and `rows_removed` between tables that need have no key. Repeats count."""
+
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(row_identity(df).alias("row"), F.lit(sign).alias("sign"))
+
+    balances = signed(before, -1).union(signed(after, 1)).groupBy("row").agg(F.sum("sign").alias("balance"))
+    surpluses = {"rows_added": F.col("balance"), "rows_removed": -F.col("balance")}
+    sums = [F.sum(F.greatest(surplus, F.lit(0))).alias(name) for name, surplus in surpluses.items()]
+    return balances.agg(*sums).fillna(0)
+
+
+def row_identity(df: DataFrame) -> Column:
+    """The SHA-256 of a row's column names and values, so that rows can be compared without being moved."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*sorted(df.columns)), _EXACT_JSON), 256))
+
+
+def _carried_and_hashed(rows: DataFrame, old_columns: Collection[str] | None) -> tuple[list[str], list[str]]:
+    flat = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    hashed = [] if old_columns is None else [name for name in flat if name not in old_columns]
+    return [name for name in rows.columns if name not in hashed], hashed
+
+
+def _digest(values: Iterable[Column]) -> Column:
+    # The hash skips nulls, so each value is preceded by whether it is one.
+    return F.xxhash64(F.lit(0), *[part for value in values for part in (value.isNull(), value)])

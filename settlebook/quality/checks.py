@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.dates import instant_literal, micros_between, whole_seconds
 from settlebook.operators.frames import calendar_days
-from settlebook.scratch import materialize
+from settlebook.operators.membership import probably_among
+from settlebook.operators.merge import row_identity
 
 WARN_AFTER = timedelta(hours=6)
 ERROR_AFTER = timedelta(hours=24)
@@ -36,14 +37,14 @@ def has_wrong_sign() -> Column:
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
     """Each `key_value` found in several rows; `n_versions` is 1 if these are all copies.
 
-    Keys are counted on their own, and only the rows of repeated keys are compared whole.
+    Keys are counted on their own. The rows of repeated keys are then picked out where they lie, and
+    compared by their SHA-256, so no row is ever shuffled whole.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_copies"))
-    repeated = materialize(counts.where(F.col("_copies") > 1).select(column))
-    versions = df.join(repeated, column, "left_semi").groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    return versions.groupBy(F.col(column).alias("key_value")).agg(
-        F.sum("_copies").alias("n_records"), F.count("*").alias("n_versions")
-    )
+    suspects = probably_among(df, counts.where(F.col("_copies") > 1), column).where(F.col(column).isNotNull())
+    versions = suspects.groupBy(F.col(column).alias("key_value"), row_identity(df)).count()
+    found = versions.groupBy("key_value").agg(F.sum("count").alias("n_records"), F.count("*").alias("n_versions"))
+    return found.where(F.col("n_records") > 1)
 
 
 def null_cells(df: DataFrame, columns: Sequence[str], identified_by: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from settlebook.operators.components import connected_components, link_edges
 from settlebook.operators.groups import MAX_GROUP_ROWS_SETTING, SlicedGroups, as_of_join, join_skewed, per_group
 from settlebook.operators.latest import apply_changes, top_per_group
+from settlebook.operators.membership import probably_among
 from settlebook.operators.merge import SchemaChangeError, differences, upsert
 from tests.builders import frame
 from tests.comparing import rows
@@ -130,3 +131,8 @@ def test_every_large_group_is_sliced_however_many_there_are(spark):
     assert rows(per_group(events, ["key"], number), "id", "place", "sliced") == [
         (n, n % 4 + 1, n < 6000) for n in range(6003)
     ]
+
+
+def test_the_membership_filter_loses_no_row_and_passes_few_others(spark):
+    passed = probably_among(spark.range(200_000), spark.range(0, 200_000, 10).selectExpr("int(id) AS id"), "id")
+    assert passed.where("id % 10 = 0").count() == 20_000 and passed.count() < 20_200
