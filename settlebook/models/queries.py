@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from settlebook.functions.dates import utc_day
 from settlebook.models import marts, settled, staging
 from settlebook.models.facts import payment_facts, read_facts, report_of, settled_of, summary_of
-from settlebook.sources.extracts import read_extract
+from settlebook.operators.latest import latest_per_key
+from settlebook.sources.extracts import TRANSACTIONS, read_extract, read_table
+from settlebook.sources.lookups import rows_with_keys
 from settlebook.sources.tables import Table
 from settlebook.sources.warehouse import Warehouse
 
@@ -124,6 +126,13 @@ def rows_per_report_cluster(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.agg(F.count("*").alias("row_count"))
 
 
+def disputed_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored report's sales that have since been charged back, looked up by their ids."""
+    latest = latest_per_key(read_table(spark, folder, TRANSACTIONS.changes_table), ["transaction_id"], ["change_id"])
+    disputes = latest.where(marts.is_chargeback() & ~F.col("deleted"))
+    return rows_with_keys(store_report(spark, folder), disputes, "transaction_id").where(F.col("status") == "captured")
+
+
 def store_report(spark: SparkSession, folder: str) -> Table:
     """The revenue report of a data folder, stored in working space."""
     table = Warehouse.temporary(spark).report

@@ -69,12 +69,13 @@ def refresh_settled(
     cutoff: date | None,
     keep_old_settlements: bool = True,
     notes: Notes | None = None,
+    digests: Table | None = None,
 ) -> Merge:
     """Merge every payment into the stored table, matching it with recent batches only.
 
     A payment that no recent batch lists keeps its stored batch if that lies before the cutoff.
     Without `keep_old_settlements` it loses it, which is what a plain windowed rebuild does and
-    is offered for parity with tables that were kept that way.
+    is offered for parity with tables that were kept that way. `digests` is as in `merge_into`.
     """
     delta = transactions_settled(staged, recent_batches(settlements, cutoff))
     on_match = _keep_batch_before(cutoff) if keep_old_settlements and cutoff is not None else None
@@ -86,6 +87,7 @@ def refresh_settled(
         old_columns=BATCH_COLUMNS,
         restates_table=True,
         keys_are_unique=True,
+        digests=digests,
         notes=notes,
     )
 

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.metrics.definitions import aggregates, metric
-from settlebook.models import marts
 from settlebook.models.dictionary import with_column_notes
-from settlebook.models.settled import transactions_settled
+from settlebook.models.graph import DEFINITIONS, MODELS, Inputs
 from settlebook.models.staging import publish_view, stage_merchants, stage_transactions
 from settlebook.plans.incremental import LOOKBACK_DAYS, cutoff_of, refresh_report, refresh_settled
-from settlebook.quality.suite import DataQualityError, count_failures, declared_checks
+from settlebook.quality.suite import DataQualityError, Inspection, declared_checks
 from settlebook.sources.extracts import MERCHANTS, TRANSACTIONS, Extract
+from settlebook.sources.layout import Watch
 from settlebook.sources.loading import Deliveries, LoadReport, load_deliveries
 from settlebook.sources.tables import Notes
 from settlebook.sources.upserts import Merge
@@ -27,15 +27,6 @@ from settlebook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Each model with the models it is built from, in build order.
-MODELS = {
-    "stg_transactions": (),
-    "stg_merchants": (),
-    "transactions_settled": ("stg_transactions",),
-    "revenue_report": ("transactions_settled", "stg_merchants"),
-    "merchant_summary": ("revenue_report",),
-    "time_spine": (),
-}
 LAYERS = {
     "staging": ("stg_transactions", "stg_merchants"),
     "intermediate": ("transactions_settled",),
@@ -106,9 +97,11 @@ def run_models(
         parents = [outcomes[parent].outcome for parent in MODELS[model] if parent in outcomes]
         if "failed" in parents or "skipped" in parents:
             outcomes[model] = ModelOutcome(model, "skipped")
+        elif test:
+            outcomes[model] = run.build_and_test(model)
         else:
             run.build(model)
-            outcomes[model] = run.test(model) if test else ModelOutcome(model, "built")
+            outcomes[model] = ModelOutcome(model, "built")
         log.info("%s: %s", model, outcomes[model].outcome)
     return RunResult(outcomes, run.merges)
 
@@ -213,42 +206,35 @@ class _Run:
     follow_updates: bool
     merges: dict[str, Merge] = field(default_factory=dict)
 
-    def build(self, model: str) -> None:
-        if model == "transactions_settled":
-            self._build_settled()
-        elif model == "revenue_report":
-            self._build_report()
-        elif model == "merchant_summary":
-            self.warehouse.summary.replace(marts.merchant_summary(self._read("revenue_report")))
-        elif model == "time_spine":
-            self.warehouse.spine.replace(marts.time_spine(self.warehouse.spark, self.as_of))
-        else:
+    def build(self, model: str, watch: Watch | None = None) -> None:
+        """Publish, merge or rebuild a model. Only a rebuild writes every row, so only that is watched."""
+        table = self.warehouse.models.get(model)
+        if table is None:
             publish_view(self._read(model), model)
+        elif model in MERGED_MODELS and table.exists() and not self.full_refresh:
+            self.merges[model] = self._merge_settled() if table is self.warehouse.settled else self._merge_report()
+        else:
+            rows = DEFINITIONS[model](Inputs(self.warehouse.spark, self.extract, self.as_of, self._read))
+            table.replace(rows, {**self._notes(), "inserted": None, "updated": 0}, watch)
 
-    def test(self, model: str) -> ModelOutcome:
-        counted = count_failures(self._read(model), declared_checks()[model]).first()
+    def build_and_test(self, model: str) -> ModelOutcome:
+        inspection = Inspection(declared_checks()[model])
+        self.build(model, inspection.watch)
+        counted = inspection.count_failures(self._read(model)).first()
         failed = [check for check in counted.results if check.failures]
         for check in failed:
             log.warning("%s.%s: %d failures of %s", model, check.column_name, check.failures, check.check_name)
         failures = sum(check.failures for check in failed)
         return ModelOutcome(model, "failed" if failed else "passed", counted.row_count, len(failed), failures)
 
-    def _build_settled(self) -> None:
+    def _merge_settled(self) -> Merge:
         table, staged, batches = self.warehouse.settled, self._read("stg_transactions"), self.extract.settlements
-        if self.full_refresh or not table.exists():
-            table.replace(transactions_settled(staged, batches), self._notes())
-        else:
-            merge = refresh_settled(table, staged, batches, self.cutoff, self.keep_old_settlements, self._notes())
-            self.merges["transactions_settled"] = merge
-
-    def _build_report(self) -> None:
-        table = self.warehouse.report
-        settled, merchants = self._read("transactions_settled"), self._read("stg_merchants")
-        if self.full_refresh or not table.exists():
-            table.replace(marts.revenue_report(settled, merchants), {**self._notes(), "inserted": None, "updated": 0})
-        else:
-            merge = refresh_report(table, settled, merchants, self.cutoff, self.follow_updates, self._notes())
-            self.merges["revenue_report"] = merge
+        digests = self.warehouse.settled_digests if self.warehouse.settled_digests.layout.buckets else None
+        return refresh_settled(table, staged, batches, self.cutoff, self.keep_old_settlements, self._notes(), digests)
+
+    def _merge_report(self) -> Merge:
+        table, settled, merchants = self.warehouse.report, self.warehouse.settled.read(), self._read("stg_merchants")
+        return refresh_report(table, settled, merchants, self.cutoff, self.follow_updates, self._notes())
 
     def _notes(self) -> Notes:
         return {"as_of": self.as_of.isoformat()}

@@ -11,14 +11,15 @@ def _statuses(table: str, condition: str) -> str:
     return f"SELECT DISTINCT status FROM {table} WHERE {condition}"
 
 
-def check_results(source: str = "raw_") -> str:
-    """One row per declared check of the models, whose staged merchants come from `source`."""
+def check_results(source: str = "raw_", prefix: str = "") -> str:
+    """One row per declared check of the models named with `prefix`, whose staged merchants come from `source`."""
+    staged, settled, report, summary = (prefix + name for name in ("staged", "settled", "report", "summary"))
     tables = {
-        "stg_transactions": "staged",
+        "stg_transactions": staged,
         "stg_merchants": f"(SELECT id AS merchant_id, trade_name FROM {source}merchants)",
-        "transactions_settled": "settled",
-        "revenue_report": "report",
-        "merchant_summary": "summary",
+        "transactions_settled": settled,
+        "revenue_report": report,
+        "merchant_summary": summary,
     }
     required = {
         "stg_transactions": """transaction_id merchant_id amount_cents amount_brl status payment_method
@@ -29,12 +30,12 @@ def check_results(source: str = "raw_") -> str:
         "merchant_summary": "merchant_id",
     }
     offenders = [
-        ("stg_transactions", "accepted_values", "status", _statuses("staged", f"status NOT IN {_KNOWN_STATUSES}")),
-        ("revenue_report", "accepted_values", "status", _statuses("report", f"NOT {IS_REPORTABLE}")),
-        ("revenue_report", "value_range", "amount_brl", "FROM report WHERE amount_brl < 0.01"),
-        ("revenue_report", "row_count", "*", "SELECT count(*) FROM report HAVING count(*) < 1"),
-        ("revenue_report", "revenue_sign", "revenue_impact", f"FROM report WHERE {_WRONG_SIGN}"),
-        ("merchant_summary", "value_range", "chargeback_rate", f"FROM summary WHERE {_IMPOSSIBLE_RATE}"),
+        ("stg_transactions", "accepted_values", "status", _statuses(staged, f"status NOT IN {_KNOWN_STATUSES}")),
+        ("revenue_report", "accepted_values", "status", _statuses(report, f"NOT {IS_REPORTABLE}")),
+        ("revenue_report", "value_range", "amount_brl", f"FROM {report} WHERE amount_brl < 0.01"),
+        ("revenue_report", "row_count", "*", f"SELECT count(*) FROM {report} HAVING count(*) < 1"),
+        ("revenue_report", "revenue_sign", "revenue_impact", f"FROM {report} WHERE {_WRONG_SIGN}"),
+        ("merchant_summary", "value_range", "chargeback_rate", f"FROM {summary} WHERE {_IMPOSSIBLE_RATE}"),
     ]
     for model, table in tables.items():
         key, *_ = columns = required[model].split()

@@ -31,8 +31,9 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     extract = read_extract(spark, folder)
     merchants = stage_merchants(extract.merchants)
     # Three models rest on the matching, so it is done once, for the columns that the report takes.
-    settled = settled_of(extract)
-    settled = materialize(settled.select([name for name in settled.columns if name in marts.REPORT_COLUMNS]))
+    settled, inspection = settled_of(extract), suite.Inspection(suite.declared_checks()["transactions_settled"])
+    settled = settled.select([name for name in settled.columns if name in marts.REPORT_COLUMNS])
+    settled = materialize(inspection.watch(settled))
     models = {
         "stg_transactions": stage_transactions(extract.transactions),
         "stg_merchants": merchants,
@@ -40,7 +41,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
         "revenue_report": marts.revenue_report(settled, merchants),
         "merchant_summary": marts.summarize_then_enrich(marts.with_revenue_impact(settled), merchants),
     }
-    report = suite.quality_report(models)
+    report = suite.quality_report(models, {"transactions_settled": inspection})
     try:
         suite.require_passed(report)
     except suite.DataQualityError as failure:

@@ -1,10 +1,11 @@
 """The checks that each model must pass, and their evaluation in one scan per model."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from settlebook.operators.frames import union_all
@@ -19,15 +20,15 @@ _RESULTS = "array<struct<check_name: string, column_name: string, failures: bigi
 
 @dataclass(frozen=True)
 class Check:
-    """A check whose `failures` are one aggregate.
+    """A check that counts the rows which it `concerns`, and turns that number into its `failures`.
 
-    It aggregates the table's rows, so that all such checks share a scan without a shuffle. If the
-    check has a `value`, it aggregates the number of `rows` of each value that is not null.
+    If it has a `value`, the rows are counted per value and the failures of all values are added up.
     """
 
     name: str
     column: str
-    failures: Column
+    concerns: Column
+    failures: Callable[[Column], Column] = lambda rows: rows
     value: Column | None = None
 
 
@@ -37,17 +38,17 @@ class DataQualityError(Exception):
 
 def unique(column: str) -> Check:
     """Fails once for each value that several rows hold."""
-    return Check("unique", column, F.count_if(F.col("rows") > 1), value=F.col(column))
+    return Check("unique", column, F.col(column).isNotNull(), lambda rows: rows > 1, F.col(column))
 
 
 def accepted_values(column: str, values: Collection[object]) -> Check:
     """Fails once for each distinct value outside `values`."""
-    return Check("accepted_values", column, F.count("*"), value=F.when(~F.col(column).isin(*values), F.col(column)))
+    return Check("accepted_values", column, ~F.col(column).isin(*values), lambda rows: rows > 0, F.col(column))
 
 
 def row_rule(name: str, column: str, is_broken: Column) -> Check:
     """Fails once for each row for which `is_broken` is true."""
-    return Check(name, column, F.count_if(is_broken))
+    return Check(name, column, is_broken)
 
 
 def not_null(*columns: str) -> list[Check]:
@@ -62,7 +63,7 @@ def value_range(column: str, minimum: object = None, maximum: object = None) ->
 
 def row_count(minimum: int | None = None, maximum: int | None = None) -> Check:
     """Fails once if the number of rows is outside the inclusive bounds."""
-    return Check("row_count", "*", is_outside(F.count("*"), minimum, maximum).cast("long"))
+    return Check("row_count", "*", F.lit(True), lambda rows: is_outside(rows, minimum, maximum))
 
 
 def declared_checks() -> dict[str, list[Check]]:
@@ -93,32 +94,73 @@ def declared_checks() -> dict[str, list[Check]]:
     }
 
 
-def count_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row: the table's `row_count`, and `results` with each check's name, column and failures."""
-    by_place = {f"check_{place}": check for place, check in enumerate(checks)}
-    of_rows = [check.failures.alias(name) for name, check in by_place.items() if check.value is None]
-    counted = [df.agg(F.count("*").alias("row_count"), *of_rows)]
-    for name, check in by_place.items():
-        if check.value is not None:
-            values = df.where(check.value.isNotNull()).groupBy(check.value.alias("value"))
-            counted.append(values.agg(F.count("*").alias("rows")).agg(check.failures.alias(name)))
-    results = [F.struct(F.lit(check.name), F.lit(check.column), F.max(name)) for name, check in by_place.items()]
-    return union_all(counted, pad=True).agg(
-        F.max("row_count").alias("row_count"), F.array(*results).cast(_RESULTS).alias("results")
-    )
+class Inspection:
+    """The evaluation of some checks on one table.
 
+    It takes a single scan. If the table is being written anyway, let the write be `watch`ed: the rows
+    are then counted as they pass, and the scan reads only the columns whose values must be compared.
+    """
 
-def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
+    def __init__(self, checks: Sequence[Check]) -> None:
+        self._checks = {f"check_{place}": check for place, check in enumerate(checks)}
+        self._observation: Observation | None = None
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        """All rows of the table, to be written next. No shuffle may follow, as a repeated task would count twice."""
+        if not self._checks:
+            return df
+        self._observation = Observation()
+        counts = [F.count_if(check.concerns).alias(name) for name, check in self._checks.items()]
+        return df.observe(self._observation, *counts)
+
+    def count_failures(self, df: DataFrame) -> DataFrame:
+        """One row: the table's `row_count`, and `results` with each check's name, column and failures.
+
+        Rows are grouped by each compared value, and once more by the rules that they break, all in one
+        aggregation. The last grouping has a handful of groups, so little but the keys is shuffled.
+        """
+        seen = self._observation.get if self._observation else {}
+        rules, values = [F.lit(True).alias("any")], []
+        for name, check in self._checks.items():
+            if check.value is not None and seen.get(name) != 0:
+                values.append(F.when(check.concerns, check.value).alias(name))
+            elif name not in seen:
+                rules.append(check.concerns.alias(name))
+        marked = df.select(F.struct(*rules).alias("broken"), *values)
+        groups = marked.groupingSets([[name] for name in marked.columns], *marked.columns).count()
+
+        def total(of_groups: Column, amount: Column) -> Column:
+            return F.coalesce(F.sum(F.when(of_groups, amount.cast("long"))), F.lit(0))
+
+        def result(name: str, check: Check) -> Column:
+            if name in marked.columns:
+                failures = total(F.col(name).isNotNull(), check.failures(F.col("count")))
+            elif name in seen:
+                failures = check.failures(F.lit(seen[name]))
+            else:
+                failures = check.failures(total(F.col("broken")[name], F.col("count")))
+            return F.struct(F.lit(check.name), F.lit(check.column), failures.cast("long").alias("failures"))
+
+        results = F.array(*starmap(result, self._checks.items())).cast(_RESULTS)
+        return groups.agg(total(F.col("broken.any"), F.col("count")).alias("row_count"), results.alias("results"))
+
+
+def check_results(models: Mapping[str, DataFrame], watched: Mapping[str, Inspection] | None = None) -> DataFrame:
     """Every declared check of the given models, with its `failures` and whether it `passed`.
 
-    The checks run now. The result has one row per check and can be read again at no cost.
+    `watched` holds the inspections that saw some of the models being written.
     """
-    checks = declared_checks()
+    inspections = {model: Inspection(checks) for model, checks in declared_checks().items()} | dict(watched or {})
     counted = union_all(
-        count_failures(df, checks[model]).select(F.lit(model).alias("model"), F.inline("results"))
+        inspections[model].count_failures(df).select(F.lit(model).alias("model"), F.inline("results"))
         for model, df in models.items()
     )
-    return materialize(counted.withColumn("passed", F.col("failures") == 0))
+    return counted.withColumn("passed", F.col("failures") == 0)
+
+
+def quality_report(models: Mapping[str, DataFrame], watched: Mapping[str, Inspection] | None = None) -> DataFrame:
+    """The `check_results`, worked out now. They can be read again at no cost."""
+    return materialize(check_results(models, watched))
 
 
 def require_passed(report: DataFrame) -> None:

@@ -14,6 +14,10 @@ class Folder:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def within(self, name: str) -> "Folder":
+        """A subfolder."""
+        return Folder(self.spark, f"{self.path}/{name}")
+
     def exists(self, name: str) -> bool:
         return self._storage.exists(self._resolve(name))
 

@@ -16,21 +16,20 @@ with an underscore, so reading a table by its path fails rather than mix old row
 
 import json
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from settlebook.functions.dates import on_days
 from settlebook.operators.frames import literal_rows
 from settlebook.session import default_settings
 from settlebook.sources.files import Folder
+from settlebook.sources.layout import Layout, Watch
 
 Day = date | None
-Partition = Day | int
 Notes = Mapping[str, object]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -50,19 +49,13 @@ class Version:
 
 
 class Table:
-    """A stored table, optionally partitioned by a date or a bucket number and clustered within partitions."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        cluster_by: Sequence[str] = (),
-    ) -> None:
+    """A stored table, optionally partitioned by a date. Further arguments are those of its `Layout`."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, **layout: object) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self.cluster_by = tuple(cluster_by)
+        self.layout = Layout(partition_by, **layout)
         self.data = Folder(spark, f"{self.path}/_data")
         self._folder = Folder(spark, path)
         self._version = Version()
@@ -90,11 +83,11 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def partitions(self) -> set[Partition]:
+    def partitions(self) -> set[Day]:
         """The partitions that hold rows; None stands for the rows without a value."""
         return {partition_of(folder) for folder in self.version().folders}
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Day] | None = None) -> DataFrame:
         """The current rows. With `partitions`, no other one's files are touched."""
         version = self.version()
         if not version.number:
@@ -106,9 +99,7 @@ class Table:
             return self._listed[1]
         if not is_listed:
             return self.read_folders([folder for folder in version.folders if partition_of(folder) in partitions])
-        if version.schema[self.partition_by].dataType == DateType():
-            return self._listed[1].where(on_days(self.partition_by, partitions))
-        return self._listed[1].where(F.col(self.partition_by).isin(*partitions))
+        return self._listed[1].where(on_days(self.partition_by, partitions))
 
     def read_folders(self, folders: Sequence[str], with_write: bool = False) -> DataFrame:
         """The rows in some of the data folders, if asked for with the name of the `write` that made each."""
@@ -117,17 +108,19 @@ class Table:
             schema.add("write", "string")
         if not folders:
             return literal_rows(self.spark, [], schema)
+        if (bucketed := self.layout.read_buckets(self.data.within(folders[0]), schema)) is not None:
+            return bucketed
         # Spark would otherwise start one listing task per folder.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         reader = self.spark.read.schema(schema).option("basePath", self.data.path)
         with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
             return reader.parquet(*[f"{self.data.path}/{folder}" for folder in folders]).select(*schema.names)
 
-    def replace(self, df: DataFrame, notes: Notes | None = None) -> None:
+    def replace(self, df: DataFrame, notes: Notes | None = None, watch: Watch | None = None) -> None:
         """Make `df` the whole table."""
-        self._publish(self.version(), df.schema, self._write(df), notes)
+        self._publish(self.version(), df.schema, self._write(df, watch), notes)
 
-    def replace_partitions(self, df: DataFrame, partitions: Collection[Partition], notes: Notes | None = None) -> None:
+    def replace_partitions(self, df: DataFrame, partitions: Collection[Day], notes: Notes | None = None) -> None:
         """Make `df` the content of `partitions`. One without rows disappears; others stay untouched."""
         base = self.version()
         written = self._write(df) if partitions else []
@@ -141,6 +134,8 @@ class Table:
 
         So n appends leave the rows in about log n folders, and each row is copied about log n times.
         """
+        if self.layout.bucket_by:
+            raise ValueError("a bucketed table can only be replaced whole")
         base, span = self.version(), 1
         while (base.number + 1) % (span * _GATHERED_WRITES) == 0:
             span *= _GATHERED_WRITES
@@ -149,11 +144,6 @@ class Table:
         kept = sorted(set(base.folders) - set(gathered))
         self._publish(base, base.schema or df.schema, kept + written, notes)
 
-    def restore(self, version: Version) -> None:
-        """Undo later writes by publishing an earlier version again. No rows are copied."""
-        base = replace(version, number=self.version().number)
-        self._publish(base, version.schema, list(version.folders), None)
-
     def discard_own_leftovers(self) -> None:
         """Remove the folders that this object wrote and that neither of the last two versions needs.
 
@@ -179,25 +169,14 @@ class Table:
         stored = json.loads(self._folder.read_text(_version_file(number)))
         return Version(stored["number"], StructType.fromJson(stored["schema"]), stored["folders"], stored["notes"])
 
-    def _write(self, df: DataFrame) -> list[str]:
+    def _write(self, df: DataFrame, watch: Watch | None = None) -> list[str]:
         """Write to a new folder, which nobody reads yet, and return the data folders made."""
         write = f"write={self._version.number + 1}-{uuid4().hex}"
-        writer = self._arrange(df).write
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        # Few rows can still mean hundreds of files, which one task should not open in turn.
-        with default_settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}):
-            writer.parquet(f"{self.data.path}/{write}")
+        self.layout.write(df, f"{self.data.path}/{write}", watch)
         written = self._data_folders(write)
         self._own_folders.update(written)
         return written
 
-    def _arrange(self, df: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few files, but split a heavy one."""
-        if not self.partition_by:
-            return df
-        return df.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.cluster_by)
-
     def _data_folders(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]
@@ -211,12 +190,10 @@ class Table:
         self._previous_folders, self._version = self._version.folders, version
 
 
-def partition_of(folder: str) -> Partition:
-    """The day or bucket whose rows a data folder of a partitioned table holds."""
+def partition_of(folder: str) -> Day:
+    """The day whose rows a data folder of a partitioned table holds."""
     value = folder.rpartition("=")[2]
-    if value == _NULL_PARTITION:
-        return None
-    return int(value) if value.isdecimal() else date.fromisoformat(value)
+    return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
 def _write_number(folder: str) -> int:

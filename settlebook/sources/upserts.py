@@ -3,12 +3,14 @@
 from collections.abc import Callable, Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.operators.merge import OnMatch, changed_rows, require_same_schema, upsert
+from settlebook.operators.merge import OnMatch, changed_rows, digested, require_same_schema, upsert
 from settlebook.session import default_settings
+from settlebook.sources.lookups import rows_with_keys
 from settlebook.sources.tables import Day, Notes, Table
 
 
@@ -35,6 +37,7 @@ def merge_into(
     within: Collection[Day] | None = None,
     restates_table: bool = False,
     keys_are_unique: bool = False,
+    digests: Table | None = None,
     before_write: Callable[[DataFrame, Merge], None] | None = None,
     notes: Notes | None = None,
 ) -> Merge:
@@ -51,6 +54,10 @@ def merge_into(
     What the caller knows saves work. `within` are the only days on which the keys can be stored.
     Set `restates_table` if the delta repeats most of the table, so that it is compared as it
     streams by and never cached, and `keys_are_unique` if it is built with one row per key.
+
+    `digests` is a table bucketed by the key, in which merges with the same `old_columns` keep what they
+    compare of each stored row. The stored side is then neither read at its full width nor shuffled.
+    It is made anew whenever it does not describe the table, as after a rebuild or a stop halfway.
     """
     if table.exists():
         require_same_schema(table.version().schema, delta.schema)
@@ -69,7 +76,8 @@ def merge_into(
         else:
             days = _days_of_keys(table, delta, key) if within is None else within
             matches = table.read(days).join(delta.select(key), key, "left_semi")
-        changes = caches.enter_context(cached(changed_rows(matches, delta, key, on_match, old_columns)))
+        known = _current_digests(table, digests, key, old_columns) if digests and table.exists() else None
+        changes = caches.enter_context(cached(changed_rows(matches, delta, key, on_match, old_columns, known)))
         merge = _summarize(changes, key, table.partition_by)
 
         if merge.days or notes or not table.exists():
@@ -79,6 +87,9 @@ def merge_into(
             merged = upsert(table.read(merge.days), rows, key) if table.exists() else rows
             counts = {"inserted": merge.inserted, "updated": merge.updated}
             table.replace_partitions(merged, merge.days, {**counts, **(notes or {})})
+            if known is not None and merge.days:
+                fresh = digested(rows, key, old_columns).repartition(digests.layout.buckets, key)
+                digests.replace(upsert(known, fresh, key), _describing(table))
         return merge
 
 
@@ -103,9 +114,20 @@ def _require_unique_keys(delta: DataFrame, key: str) -> None:
         raise MergeKeyError(f"{count} values of {key} are repeated, such as {example!r}")
 
 
+def _current_digests(table: Table, digests: Table, key: str, old_columns: Collection[str] | None) -> DataFrame:
+    if digests.version().notes != _describing(table):
+        digests.replace(digested(table.read(), key, old_columns), _describing(table))
+    return digests.read()
+
+
+def _describing(table: Table) -> Notes:
+    """Notes that fit a table for as long as its rows stay the same, as no folder is ever written twice."""
+    return {"folders": sha256(" ".join(sorted(table.version().folders)).encode()).hexdigest()}
+
+
 def _days_of_keys(table: Table, delta: DataFrame, key: str) -> set[Day]:
-    """The days that hold any of the delta's keys. Finding them reads the key column alone."""
-    days = table.read().join(delta.select(key), key, "left_semi").select(table.partition_by).distinct()
+    """The days that hold any of the delta's keys. Finding them reads no more than the key column."""
+    days = rows_with_keys(table, delta, key).select(table.partition_by).distinct()
     return {day for (day,) in days.collect()}
 
 

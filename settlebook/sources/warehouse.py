@@ -3,34 +3,46 @@
 from pyspark.sql import SparkSession
 
 from settlebook.scratch import new_folder
-from settlebook.sources.extracts import FEEDS, Extract
+from settlebook.sources.extracts import FEEDS, TRANSACTIONS, Extract
 from settlebook.sources.tables import Table
 
-REPORT_CLUSTERING = ("merchant_id", "status")
+# The id comes last, so that the largest merchant's day can be split over several files.
+REPORT_CLUSTERING = ("merchant_id", "status", "transaction_id")
 
 
 class Warehouse:
-    """The raw tables and models under one root folder, which the first write creates."""
+    """The raw tables and models under one root folder, which the first write creates.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With a number of `buckets`, a load stores the raw transactions by the hash of their id, and a routine
+    run keeps digests of the settled ones in the same buckets. History is then shuffled once, as it is
+    loaded, and by no run. Give at least as many as `spark.sql.shuffle.partitions`. One task reads
+    a whole bucket, so go without them if a single id can make up much of the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        by_id = {"bucket_by": TRANSACTIONS.key, "buckets": buckets}
         self.raw = {feed.name: self.table(f"raw/{feed.name}") for feed in FEEDS}
+        self.raw[TRANSACTIONS.name] = self.table(f"raw/{TRANSACTIONS.name}", **by_id)
         self.quarantine = {feed.name: self.table(f"quarantine/{feed.name}") for feed in FEEDS}
         self.settled = self.table("models/transactions_settled", "settlement_date")
-        self.report = self.table("models/revenue_report", "transaction_date", REPORT_CLUSTERING)
+        self.settled_digests = self.table("digests/transactions_settled", **by_id)
+        self.report = self.table(
+            "models/revenue_report", "transaction_date", cluster_by=REPORT_CLUSTERING, lookup_key=TRANSACTIONS.key
+        )
         self.summary = self.table("models/merchant_summary")
         self.spine = self.table("models/time_spine")
         self.catalog = self.table("docs/model_catalog")
         self.run_log = self.table("logs/daily_runs")
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, buckets: int | None = None) -> "Warehouse":
         """An empty warehouse in the cluster's shared working space."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        return cls(spark, new_folder(spark, "warehouse"), buckets)
 
-    def table(self, name: str, partition_by: str | None = None, cluster_by: tuple[str, ...] = ()) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", partition_by, cluster_by)
+    def table(self, name: str, partition_by: str | None = None, **layout: object) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", partition_by, **layout)
 
     @property
     def models(self) -> dict[str, Table]:
@@ -44,7 +56,8 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table's current version needs. See `Table.unused_folders`."""
-        tables = [*self.raw.values(), *self.quarantine.values(), *self.models.values(), self.catalog, self.run_log]
+        tables = [*self.raw.values(), *self.quarantine.values(), *self.models.values()]
+        tables += [self.settled_digests, self.catalog, self.run_log]
         return [folder for table in tables for folder in table.unused_folders()]
 
     def extract(self) -> Extract:

@@ -1,6 +1,6 @@
 """Streams that keep copies of the source data: CSV records, transactions and their batches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import utc_day
@@ -9,7 +9,7 @@ from settlebook.models.settled import BATCH_ORDER, reportable
 from settlebook.sources.deliveries import LINE_KEY, checked_records, invalid_records
 from settlebook.sources.extracts import TRANSACTIONS
 from settlebook.sources.upserts import cached
-from settlebook.streaming.job import StreamJob, TransactionJob, append_once, current_rows
+from settlebook.streaming.job import StreamJob, TransactionJob, append_once, dated_versions, with_known_days
 
 # The greatest change stands. A transaction that has none has its raw row that was updated last.
 CHANGE_ORDER = ("change_id", "updated_at")
@@ -52,13 +52,15 @@ class TransactionMirror(TransactionJob):
     A deleted row stays as a tombstone, so that an older change arriving later cannot revive it.
     """
 
+    order = CHANGE_ORDER
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.mirror = self.table("transactions", "transaction_date")
 
     def prepare(self, raw_transactions: DataFrame, changes: DataFrame) -> DataFrame:
         values = [name for name in TRANSACTIONS.schema.names if name != TRANSACTIONS.key]
-        return current_rows(with_changes(raw_transactions, changes), CHANGE_ORDER, *values, "change_id", "deleted")
+        return dated_versions(with_changes(raw_transactions, changes), *values, "change_id", "deleted")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(self.mirror, batch)
@@ -86,13 +88,17 @@ class SettlementMatches(TransactionJob):
         payments = reportable(transactions).select("transaction_id", payment.alias("payment"))
         entries = settlements.select(F.explode("transaction_ids").alias("transaction_id"), batch.alias("batch"))
         sides = payments.unionByName(entries.where(F.col("transaction_id").isNotNull()), allowMissingColumns=True)
-        day = utc_day(F.col("payment.created_at"))
-        latest = sides.groupBy("transaction_id").agg(
-            F.max("payment").alias("payment"), F.max("batch").alias("batch"), F.collect_set(day).alias("days")
-        )
-        # A batch that came before its payment was stored without a day.
-        days = F.when(F.col("batch").isNull(), F.col("days")).otherwise(F.array_append("days", None))
-        return latest.withColumns({"transaction_date": day, "days": days})
+        # A batch has no day, and that is where it is stored if it comes before its payment.
+        return with_known_days(sides.withColumn("transaction_date", _day_of(F.col("payment"))))
+
+    def latest(self, versions: DataFrame) -> DataFrame:
+        sides = versions.groupBy("transaction_id").agg(F.max("payment").alias("payment"), F.max("batch").alias("batch"))
+        return sides.withColumn("transaction_date", _day_of(F.col("payment")))
+
+    def later(self, old: Column, new: Column) -> Column:
+        payment, batch = (F.greatest(old[side], new[side]) for side in ("payment", "batch"))
+        matched = new.withField("payment", payment).withField("batch", batch)
+        return matched.withField("transaction_date", _day_of(payment))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(self.matches, batch)
@@ -116,3 +122,7 @@ class SettlementMatches(TransactionJob):
 def with_changes(raw_rows: DataFrame, changes: DataFrame) -> DataFrame:
     """A change feed together with the raw rows that it starts from, which have no `change_id`."""
     return changes.unionByName(raw_rows.withColumn("deleted", F.lit(False)), allowMissingColumns=True)
+
+
+def _day_of(payment: Column) -> Column:
+    return utc_day(payment["created_at"])

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.functions.dates import utc_day
+from settlebook.operators.frames import union_all
+from settlebook.operators.latest import latest_per_key
 from settlebook.session import default_settings
-from settlebook.sources.tables import Partition, Table
+from settlebook.sources.tables import Day, Table
 from settlebook.sources.upserts import Merge, cached, merge_into
 
-# State that has no day is spread over this many partitions. A job must keep the number it started with.
-BUCKETS = 32
-
 # State per transaction outgrows the heap. RocksDB keeps it on disk and checkpoints only what changed.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -97,46 +96,59 @@ class StreamJob(ABC):
 class TransactionJob(StreamJob):
     """A job that stores one row per transaction, by the day of its sale.
 
-    Spark's state store holds each transaction's current row and the days that its versions had.
-    A micro-batch brings these for the transactions it touched, so that the merge reads and
-    rewrites those days alone, however long the history is.
+    Spark's state store holds nothing of a transaction but the days that its versions had. A micro-batch
+    brings these beside its own rows, so that the merge reads and rewrites those days alone, however
+    long the history is. Which version stands is decided against the stored row.
     """
 
     output_mode = "update"
 
+    # The version with the greatest of these columns stands, null being the lowest.
+    order: Sequence[str] = ("updated_at",)
+
+    def latest(self, versions: DataFrame) -> DataFrame:
+        """One row per transaction of a micro-batch."""
+        return latest_per_key(versions, ["transaction_id"], self.order)
+
+    def later(self, old: Column, new: Column) -> Column:
+        """The row to keep of a stored one and that of a micro-batch."""
+        old_order, new_order = (F.struct(*[row[name] for name in self.order]) for row in (old, new))
+        return F.when(new_order > old_order, new).otherwise(old)
+
     def merge(
         self, table: Table, batch: DataFrame, before_write: Callable[[DataFrame, Merge], None] | None = None
     ) -> None:
-        """Store the rows of a batch that also has their `days`. `before_write` is as in `merge_into`."""
+        """Store a micro-batch of a stream `with_known_days`. `before_write` is as in `merge_into`."""
         with cached(batch):
-            days = {day for (day,) in batch.select(F.explode("days")).distinct().collect()}
             merge_into(
                 table,
-                batch.drop("days"),
+                self.latest(batch.where(F.col("days").isNull()).drop("days")),
                 "transaction_id",
-                old_columns=None if before_write else (),
-                within=days,
+                on_match=self.later,
+                old_columns=None,
+                within=days_in(batch, F.explode("days")),
                 keys_are_unique=True,
                 before_write=before_write,
             )
 
 
-def current_rows(versions: DataFrame, order: Sequence[str], *columns: Column | str) -> DataFrame:
-    """For a `TransactionJob`: the `columns` and day of each transaction's last version, null being the first."""
-    day = utc_day(F.col("created_at"))
-    version = F.struct(*order, F.struct(*columns, day.alias("transaction_date")).alias("row"))
-    latest = versions.groupBy("transaction_id").agg(F.max(version).alias("last"), F.collect_set(day).alias("days"))
-    return latest.select("transaction_id", "last.row.*", "days")
+def dated_versions(transactions: DataFrame, *columns: Column | str) -> DataFrame:
+    """For a `TransactionJob`: each version's id, `columns` and day, `with_known_days`."""
+    day = utc_day(F.col("created_at")).alias("transaction_date")
+    return with_known_days(transactions.select("transaction_id", *columns, day))
 
 
-def bucket_of(*keys: str) -> Column:
-    """The `bucket` in which state with these keys is stored."""
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int").alias("bucket")
+def with_known_days(versions: DataFrame) -> DataFrame:
+    """A stream's rows, and per transaction among them a row with only the `days` that it ever had, null included."""
+    day = F.col("transaction_date")
+    seen = versions.groupBy("transaction_id").agg(F.collect_set(day).alias("days"), F.max(day.isNull()).alias("none"))
+    days = F.when(F.col("none"), F.array_append("days", None)).otherwise(F.col("days"))
+    return union_all([versions, seen.select(days.alias("days"))], pad=True)
 
 
-def partitions_in(table: Table, rows: DataFrame) -> set[Partition]:
-    """The partitions of the table to which some rows belong."""
-    return {partition for (partition,) in rows.select(table.partition_by).distinct().collect()}
+def days_in(rows: DataFrame, day: Column | str) -> set[Day]:
+    """The distinct values of a date column."""
+    return {found for (found,) in rows.select(day).distinct().collect()}
 
 
 def holds_batch(table: Table, batch_id: int) -> bool:
@@ -154,7 +166,7 @@ def add_once(table: Table, amounts: DataFrame, keys: Sequence[str], count: str,
     """Add signed `amounts` to the stored totals, in their partitions alone. A `count` of zero removes a key."""
     if holds_batch(table, batch_id):
         return
-    keys, partitions = [*keys, table.partition_by], partitions_in(table, amounts)
+    keys, partitions = [*keys, table.partition_by], days_in(amounts, table.partition_by)
     entries = table.read(partitions).unionByName(amounts) if table.exists() else amounts
     sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in amounts.schema.fields if f.name not in keys]
     totals = entries.groupBy(*keys).agg(*sums).where(F.col(count) != 0)

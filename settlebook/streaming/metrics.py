@@ -13,15 +13,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import on_days, utc_day, utc_hour, utc_midnight
+from settlebook.functions.dates import on_days, utc_hour, utc_midnight
 from settlebook.functions.money import cents_to_brl
 from settlebook.metrics.definitions import additive_parts, aggregates, rollups
 from settlebook.metrics.questions import CHARGEBACK_LIMIT
 from settlebook.models.marts import with_revenue_impact
 from settlebook.models.settled import reportable
+from settlebook.sources.tables import Table
 from settlebook.sources.upserts import Merge
 from settlebook.streaming.ingest import CHANGE_ORDER, with_changes
-from settlebook.streaming.job import TransactionJob, add_once, bucket_of, current_rows
+from settlebook.streaming.job import TransactionJob, add_once, dated_versions
 
 ALERT_WINDOW_DAYS = 7
 
@@ -59,34 +60,35 @@ class HourlyMetrics(LedgerJob):
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         hour = utc_hour(F.col("created_at")).alias("hour_start")
-        return current_rows(reportable(transactions), ["updated_at"], "status", hour, "payment_method", "amount_cents")
+        return dated_versions(reportable(transactions), *self.order, "status", hour, "payment_method", "amount_cents")
 
     def apply(self, signed: DataFrame, merge: Merge, batch_id: int) -> None:
-        amounts = _signed_totals(_with_money(signed), self.keys, self.metrics)
-        weekly = amounts.withColumn("week", F.trunc(utc_day(F.col("hour_start")), "week"))
-        add_once(self.totals, weekly, self.keys, "total_transactions", batch_id)
+        _add_by_week(self.totals, signed, self.keys, self.metrics, batch_id)
 
     def current(self) -> DataFrame:
         return self.totals.read().groupBy(*self.keys).agg(*rollups(self.metrics))
 
 
 class MerchantKpis(LedgerJob):
-    """Merchant KPIs that follow the change feed: late refunds, chargebacks and deletions."""
+    """Merchant KPIs that follow the change feed: late refunds, chargebacks and deletions.
 
+    They are stored per week of sale, so a batch rewrites its own weeks however many merchants it has.
+    """
+
+    order = CHANGE_ORDER
     metrics = ("total_transactions", "net_revenue", "chargeback_volume", "chargeback_rate")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.totals = self.table("merchant_kpis", "bucket")
+        self.totals = self.table("merchant_kpis", "week")
 
     def prepare(self, raw_transactions: DataFrame, changes: DataFrame) -> DataFrame:
         versions = with_changes(reportable(raw_transactions), changes)
-        return current_rows(versions, CHANGE_ORDER, "status", "deleted", "merchant_id", "amount_cents")
+        return dated_versions(versions, *self.order, "status", "deleted", "merchant_id", "amount_cents")
 
     def apply(self, signed: DataFrame, merge: Merge, batch_id: int) -> None:
-        payments = _with_money(reportable(signed.where(~F.col("deleted"))))
-        amounts = _signed_totals(payments, ["merchant_id"], self.metrics).select("*", bucket_of("merchant_id"))
-        add_once(self.totals, amounts, ["merchant_id"], "total_transactions", batch_id)
+        payments = reportable(signed.where(~F.col("deleted")))
+        _add_by_week(self.totals, payments, ["merchant_id"], self.metrics, batch_id)
 
     def current(self) -> DataFrame:
         kpis = self.totals.read().groupBy("merchant_id").agg(*rollups(self.metrics))
@@ -109,7 +111,7 @@ class ChargebackAlerts(LedgerJob):
         self.window_days, self.limit = window_days, limit
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
-        return current_rows(reportable(transactions), ["updated_at"], "status", "merchant_id")
+        return dated_versions(reportable(transactions), *self.order, "status", "merchant_id")
 
     def apply(self, signed: DataFrame, merge: Merge, batch_id: int) -> None:
         offsets = [timedelta(days=n) for n in range(self.window_days)]
@@ -140,8 +142,10 @@ class ChargebackAlerts(LedgerJob):
         )
 
 
-def _with_money(rows: DataFrame) -> DataFrame:
-    return with_revenue_impact(rows.withColumn("amount_brl", cents_to_brl(F.col("amount_cents"))))
+def _add_by_week(table: Table, signed: DataFrame, keys: Sequence[str], metrics: Sequence[str], batch_id: int) -> None:
+    derived = {"amount_brl": cents_to_brl(F.col("amount_cents")), "week": F.trunc("transaction_date", "week")}
+    amounts = _signed_totals(with_revenue_impact(signed.withColumns(derived)), [*keys, "week"], metrics)
+    add_once(table, amounts, keys, "total_transactions", batch_id)
 
 
 def _signed_totals(signed: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:

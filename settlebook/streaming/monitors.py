@@ -2,17 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import MICROS_PER_SECOND, micros_between, time_cell, whole_seconds
+from settlebook.functions.dates import MICROS_PER_SECOND, micros_between, time_cell, utc_day, whole_seconds
 from settlebook.models.settled import is_reportable
 from settlebook.models.staging import exclude_test_rows
 from settlebook.operators.frames import as_lookup, union_all
 from settlebook.operators.groups import Groups, per_group
 from settlebook.quality.checks import ERROR_AFTER, WARN_AFTER
 from settlebook.sources.extracts import FEEDS
-from settlebook.streaming.job import StreamJob, append_once, bucket_of, partitions_in
+from settlebook.sources.upserts import cached
+from settlebook.streaming.job import StreamJob, append_once, days_in
 
 SESSION_GAP_SECONDS = 600
 MIN_SESSION_ATTEMPTS = 3
@@ -21,7 +22,7 @@ _PAIR = ["merchant_id", "customer_id"]
 
 
 def retry_sessions(attempts: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Runs of attempts by one customer at one merchant with no long pause between them."""
+    """Runs of attempts by one customer at one merchant with no long pause between them, however short."""
     created, status = F.col("created_at"), F.col("status")
 
     def sessions(rows: DataFrame, pair: Groups) -> DataFrame:
@@ -44,40 +45,48 @@ def retry_sessions(attempts: DataFrame, sized_by: DataFrame | None = None) -> Da
             F.count_if("approved").alias("approved"),
         )
 
-    found = per_group(attempts, _PAIR, sessions, sized_by)
-    return found.where(F.col("attempts") >= MIN_SESSION_ATTEMPTS).drop("session")
+    return per_group(attempts, _PAIR, sessions, sized_by).drop("session")
 
 
 class RetrySessions(StreamJob):
     """Keeps the bursts of attempts that suggest retries or card testing.
 
-    A late row can join two sessions of any age. So all attempts are kept, and the sessions of
-    each merchant and customer in a batch are worked out again from them. Both tables are bucketed
-    by that pair, and a batch reads and rewrites only the buckets of its own pairs.
+    A late row can join two sessions of any age, so all attempts are kept, by day. A row can only change
+    the sessions of its own merchant and customer on the days within a pause of it. Those are worked out
+    again, from the days that they span, and a batch touches no other day however many customers it has.
+
+    For those spans to be known, a session is stored under each of its days, and one that crosses
+    a midnight is stored even if it is too short to be reported.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.attempts = self.table("attempts", "bucket")
-        self.sessions = self.table("sessions", "bucket")
+        self.attempts = self.table("attempts", "day")
+        self.sessions = self.table("sessions", "day")
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         known = exclude_test_rows(transactions).where(F.col("customer_id").isNotNull())
-        return known.select(*_PAIR, "created_at", "transaction_id", "status", bucket_of(*_PAIR))
+        return known.select(*_PAIR, "created_at", "transaction_id", "status", utc_day(F.col("created_at")).alias("day"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self.attempts, batch, batch_id)
         if not self.sessions.exists():
-            self.sessions.replace(retry_sessions(self.attempts.read()).select("*", bucket_of(*_PAIR)))
+            self.sessions.replace(_by_day(retry_sessions(self.attempts.read())))
             return
-        buckets, pairs = partitions_in(self.sessions, batch), as_lookup(batch.select(*_PAIR).distinct())
-        history = self.attempts.read(buckets)
-        revised = retry_sessions(history.join(pairs, _PAIR, "left_semi"), sized_by=history)
-        others = self.sessions.read(buckets).join(pairs, _PAIR, "left_anti")
-        self.sessions.replace_partitions(others.unionByName(revised.select("*", bucket_of(*_PAIR))), buckets)
+        created, pause = F.col("created_at"), F.lit(timedelta(seconds=SESSION_GAP_SECONDS))
+        with cached(as_lookup(batch.select(*_PAIR, _each_day(created - pause, created + pause)).distinct())) as near:
+            near_days = days_in(near, "day")
+            outdated = _touching(self.sessions.read(near_days), near)
+            days = near_days | days_in(_by_day(outdated), "day")
+            history = self.attempts.read(days)
+            # A session that touches none of the near days may be cut off here, and stays as it is stored.
+            found = retry_sessions(history.join(near.select(*_PAIR), _PAIR, "left_semi"), sized_by=history)
+            others = self.sessions.read(days).join(outdated, [*_PAIR, "first_at"], "left_anti")
+            self.sessions.replace_partitions(others.unionByName(_by_day(_touching(_by_day(found), near))), days)
 
     def current(self) -> DataFrame:
-        return self.sessions.read().drop("bucket")
+        is_first_day = F.col("day") == utc_day(F.col("first_at"))
+        return self.sessions.read().where(is_first_day & (F.col("attempts") >= MIN_SESSION_ATTEMPTS)).drop("day")
 
 
 class FeedGaps(StreamJob):
@@ -116,3 +125,19 @@ class FeedGaps(StreamJob):
 
     def current(self) -> DataFrame:
         return self.gaps.read()
+
+
+def _by_day(sessions: DataFrame) -> DataFrame:
+    """The sessions as they are stored: those that are reported or cross a midnight, once per `day`."""
+    first, last = F.col("first_at"), F.col("last_at")
+    stored = sessions.where((F.col("attempts") >= MIN_SESSION_ATTEMPTS) | (utc_day(first) < utc_day(last)))
+    return stored.select("*", _each_day(first, last))
+
+
+def _touching(sessions_by_day: DataFrame, near: DataFrame) -> DataFrame:
+    """Once each, the sessions that lie at least partly on a day that is `near` for their merchant and customer."""
+    return sessions_by_day.join(near, [*_PAIR, "day"], "left_semi").drop("day").distinct()
+
+
+def _each_day(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(utc_day(first), utc_day(last))).alias("day")

@@ -7,7 +7,7 @@ import pytest
 
 from settlebook.sources.extracts import stream_table
 from settlebook.sources.tables import Table
-from settlebook.streaming.duckdb_sql import HOURLY_METRICS
+from settlebook.streaming.duckdb_sql import HOURLY_METRICS, RETRY_SESSIONS
 from settlebook.streaming.ingest import SettlementMatches, TransactionMirror
 from settlebook.streaming.metrics import ChargebackAlerts, HourlyMetrics, MerchantKpis
 from settlebook.streaming.monitors import RetrySessions
@@ -40,11 +40,11 @@ def test_each_correction_replaces_the_last_and_old_copies_do_not_pile_up(spark,
         (RetrySessions, []),
     ],
 )
-def test_a_batch_of_one_row_touches_a_small_part_of_the_state(spark, tmp_path, monkeypatch, job_type, second_source):
+def test_a_batch_of_many_merchants_touches_only_its_days(spark, tmp_path, monkeypatch, job_type, second_source):
     start = at("2026-01-01 12:00")
     history = [
         transaction(f"t{n}-{again}", 100, "chargeback", start + timedelta(days=n), merchant_id=f"m{n}")
-        for n in range(100)
+        for n in range(150)
         for again in range(3)
     ]
     folder = write_tables(tmp_path / "data", raw_transactions=history)
@@ -58,10 +58,32 @@ def test_a_batch_of_one_row_touches_a_small_part_of_the_state(spark, tmp_path, m
     before = {table.path: set(table.version().folders) for table in catch_up()}
     read, read_folders = {path: set() for path in before}, Table.read_folders
     monkeypatch.setattr(Table, "read_folders", lambda t, names: read[t.path].update(names) or read_folders(t, names))
-    write_portion(Path(folder), "raw_transactions", [{**history[0], "status": "captured", "updated_at": start}])
+    recent = [transaction(f"r{n}", created=history[-1]["created_at"], merchant_id=f"m{n}") for n in range(1000)]
+    corrected = {**history[0], "status": "captured", "updated_at": start}
+    write_portion(Path(folder), "raw_transactions", [corrected, *recent])
     tables = catch_up()
 
     assert any(set(table.version().folders) != before[table.path] for table in tables)
     for table in tables:
         touched = read[table.path] | (before[table.path] - set(table.version().folders))
         assert len(touched) <= len(before[table.path]) / 10
+
+
+def test_the_state_store_holds_nothing_of_a_transaction_but_its_days(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", raw_transactions=[transaction("a", metadata='{"channel":"web"}')])
+    job = TransactionMirror(spark, str(tmp_path / "job"))
+    job.catch_up(*[stream_table(spark, folder, name) for name in ("raw_transactions", "transaction_changes")])
+    state = spark.read.format("statestore").load(f"{job.folder}/checkpoint")
+    assert [field.dataType.typeName() for field in state.schema["value"].dataType] == ["binary", "boolean"]
+    assert "channel" not in str(state.collect())
+
+
+def test_a_late_attempt_joins_sessions_that_span_several_days(spark, tmp_path):
+    start = at("2026-05-01 23:55")
+    chain = [transaction(f"t{n % 400}", created=start + timedelta(minutes=10 * n)) for n in range(900)]
+    pair = [transaction(f"p{n}", created=start + timedelta(minutes=8 * n), customer_id="c2") for n in range(3)]
+    folder = write_tables(tmp_path / "data", raw_transactions=chain[:450] + chain[451:899] + pair[:2])
+    for late in ([], [chain[450], pair[2]], [chain[899]]):
+        write_portion(Path(folder), "raw_transactions", late)
+        result = RetrySessions(spark, str(tmp_path / "job")).catch_up(stream_table(spark, folder, "raw_transactions"))
+        assert_matches_sql(result, folder, RETRY_SESSIONS)

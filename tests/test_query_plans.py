@@ -3,22 +3,30 @@
 import contextlib
 import io
 import re
+from datetime import timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
 
 from settlebook.analytics import queries as analytics
+from settlebook.metering import metered
 from settlebook.metrics import queries as metrics
 from settlebook.models import queries as models
 from settlebook.models.facts import payment_facts, report_of, settled_of
 from settlebook.models.settled import BATCH_COLUMNS
+from settlebook.operators.membership import DEFAULT_FILTER_WORDS, FILTER_WORDS_SETTING
 from settlebook.operators.merge import changed_rows
 from settlebook.plans import queries as plans
 from settlebook.plans.incremental import in_dual_window
+from settlebook.plans.runs import read_model
 from settlebook.quality import queries as quality
+from settlebook.quality.checks import repeated_values
+from settlebook.quality.suite import Inspection, check_results, declared_checks
 from settlebook.sources import queries as sources
 from settlebook.sources.extracts import read_extract
-from tests.builders import batch, day, extract, transaction
+from settlebook.sources.warehouse import Warehouse
+from tests.builders import at, batch, day, extract, frame, transaction
 from tests.comparing import rows
 
 
@@ -128,7 +136,40 @@ def test_a_merge_shuffles_a_digest_of_the_stored_rows_and_the_offered_ones_no_fu
     assert plan.count("Exchange hashpartitioning") == 3 and "Aggregate" not in plan
 
 
-def test_repeated_keys_are_found_before_whole_rows_are_compared(large, odd_folder):
-    plan = plan_of(quality.check_unique(large, odd_folder))
-    for key, wide_column in (("transaction_id", "metadata"), ("settlement_id", "transaction_ids")):
-        assert re.search(rf"Aggregate\(keys=\[[^]]*{wide_column}#.*\n.*Join \[{key}#.*LeftSemi", plan)
+def test_a_period_shuffles_about_its_own_rows_and_a_full_filter_loses_none(large):
+    start = at("2026-01-01 12:00")
+    sales = [transaction(f"t{n}", created=start + timedelta(days=n % 100)) for n in range(10_000)]
+    data = extract(large, sales, [batch("s1", "2026-05-12", [sale["transaction_id"] for sale in sales])])
+
+    def two_days() -> list[tuple]:
+        return rows(payment_facts(data, batches=True, period=(day("2026-02-01"), day("2026-02-02"))))
+
+    [(found, usage)] = metered(large, [two_days])
+    assert len(found) == 200 and usage.rows_shuffled <= 4 * 200
+    large.conf.set(FILTER_WORDS_SETTING, "1")
+    assert two_days() == found
+
+
+@pytest.mark.parametrize("filter_words", [DEFAULT_FILTER_WORDS, 1])
+def test_the_search_for_repeated_keys_shuffles_no_whole_row(large, filter_words):
+    large.conf.set(FILTER_WORDS_SETTING, str(filter_words))
+    dice = Random(0)
+    wide = [(n, dice.randbytes(2000)) for n in range(2000)]
+    table = frame(large, [*wide, wide[0], (1, b"")], "id int, payload binary")
+    [(found, usage)] = metered(large, [lambda: rows(repeated_values(table, "id"))])
+    assert found == [(0, 2, 1), (1, 2, 2)] and usage.bytes_shuffled < 100 * len(wide)
+
+
+def test_the_declared_checks_scan_each_model_once(large, odd_folder):
+    built, data = plans.first_build(large, odd_folder, ["all"]), read_extract(large, odd_folder)
+    checked = {model: read_model(built, data, model) for model, checks in declared_checks().items() if checks}
+    assert plan_of(check_results(checked)).count("FileScan") == len(checked) == 5
+
+
+def test_checks_that_watched_a_write_read_back_only_the_key(large, odd_folder):
+    table, inspection = Warehouse.temporary(large).report, Inspection(declared_checks()["revenue_report"])
+    table.replace(report_of(read_extract(large, odd_folder)), watch=inspection.watch)
+    stored = {"revenue_report": table.read()}
+    watched = check_results(stored, {"revenue_report": inspection})
+    assert re.findall("ReadSchema: (.*)", plan_of(watched)) == ["struct<transaction_id:string>"]
+    assert rows(watched) == rows(check_results(stored)) and not watched.where("NOT passed").isEmpty()

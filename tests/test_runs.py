@@ -1,6 +1,7 @@
 """Full, incremental, gated and interrupted runs. With the default lookback the cutoff is May 12."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -195,15 +196,15 @@ def test_the_tables_read_the_same_without_their_removable_folders(spark, built,
     assert superseded_days(reopened, day("2026-05-25")).isEmpty()
 
 
-def test_comparing_run_modes_measures_both_and_leaves_the_tables_as_they_were(built, later):
-    before = report(built)
+def test_comparing_run_modes_measures_both_and_writes_nothing_to_the_warehouse(built, later):
+    before, files = report(built), sorted(Path(built.root).rglob("*"))
     measured = compare_run_modes(built, later, NEXT_DAY).where("table_name = 'revenue_report'")
     assert rows(measured, "run_mode", "row_count", "changed_rows", "rows_written") == [
         ("full", 6, 7, 6),
         ("incremental", 6, 2, 6),
     ]
     assert all(size > 0 and seconds > 0 for size, seconds in rows(measured, "bytes_written", "seconds"))
-    assert report(built) == before
+    assert report(built) == before and sorted(Path(built.root).rglob("*")) == files
 
 
 @pytest.mark.parametrize("question", QUESTIONS)
