@@ -16,14 +16,16 @@ from settlebook.functions.dates import GRAINS
 from settlebook.metrics import answers
 from settlebook.metrics.definitions import ALL_METRICS, DIMENSIONS
 from settlebook.metrics.requests import query_metrics
+from settlebook.operators.frames import literal_rows
 from settlebook.operators.merge import SchemaChangeError
-from settlebook.plans import catalog, retention, runs
+from settlebook.plans import catalog, clustering, retention, runs, trials
 from settlebook.plans.incremental import LOOKBACK_DAYS
 from settlebook.quality import checks, suite
 from settlebook.session import build_session
 from settlebook.sources import loading
 from settlebook.sources.deliveries import read_csv_lines
 from settlebook.sources.extracts import FEEDS
+from settlebook.sources.lookups import rows_with_keys
 from settlebook.sources.upserts import MergeKeyError
 from settlebook.sources.warehouse import Warehouse
 
@@ -47,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("settlebook").setLevel(logging.INFO)
     try:
-        options.command(Warehouse(build_session(), options.warehouse), options)
+        options.command(Warehouse(build_session(), options.warehouse, options.buckets), options)
     except _DATA_ERRORS as failure:
         log.error("%s", failure)
         return 1
@@ -88,6 +90,26 @@ def _test(warehouse: Warehouse, options: argparse.Namespace) -> None:
     suite.require_passed(report)
 
 
+def _trial(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rebuild an edited model and its dependants apart from the live ones, and count what would change."""
+    outcomes = trials.try_edits(warehouse, warehouse.extract(), options.as_of, {options.model: options.statement})
+    _deliver(outcomes, options)
+    if worsened := trials.worsened_models(outcomes):
+        raise suite.DataQualityError(f"the edit adds failures to: {', '.join(worsened)}")
+
+
+def _find(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Look up transactions in the revenue report by their ids."""
+    ids = literal_rows(warehouse.spark, zip(options.ids), "transaction_id string")
+    _deliver(rows_with_keys(warehouse.report, ids, "transaction_id"), options)
+
+
+def _files(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """List the files of the revenue report with their ranges of merchants, those that overlap first."""
+    files = clustering.file_ranges(warehouse.report)
+    _deliver(files.orderBy("overlaps", "row_count", ascending=False), options)
+
+
 def _freshness(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Tell how old the newest update of a raw transaction is."""
     verdict = checks.freshness(warehouse.extract().transactions, "updated_at", [options.now]).first()
@@ -166,23 +188,26 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, command: Callable[[Warehouse, argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.add_argument("warehouse", help="the folder that holds the stored tables")
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, buckets=None)
         return subparser
 
     load, build, run, test = add("load", _load), add("build", _build), add("run", _run), add("test", _test)
     freshness, metrics, sql = add("freshness", _freshness), add("metrics", _metrics), add("sql", _sql)
     ask, describe, expired = add("ask", _ask), add("catalog", _catalog), add("expired", _expired)
+    trial, find, files = add("trial", _trial), add("find", _find), add("files", _files)
     add("unused", _unused)
 
     for loader in (load, build):
         for feed in FEEDS:
             loader.add_argument(f"--{feed.name}", required=True, metavar="PATH", help="a CSV file, folder or pattern")
         loader.add_argument("--strict-headers", action="store_true", help="load nothing if any header is not exact")
-    for dated in (build, run, ask, expired):
+    for writer in (load, build, run):
+        writer.add_argument("--buckets", type=int, help="keep transactions in so many buckets, to spare runs a shuffle")
+    for dated in (build, run, ask, expired, trial):
         dated.add_argument("--as-of", type=date.fromisoformat, default=now.date(), help="default: today in UTC")
     for selective in (run, test):
         selective.add_argument("--select", nargs="+", default=["all"], choices=[*runs.LAYERS, *runs.MODELS])
-    for reader in (metrics, sql, ask, describe):
+    for reader in (metrics, sql, ask, describe, trial, find, files):
         reader.add_argument("--output", metavar="PATH", help="write all rows to this new Parquet folder")
 
     run.add_argument("--lookback-days", type=_lookback, default=LOOKBACK_DAYS, help="days to merge again, or 'all'")
@@ -196,6 +221,9 @@ def _parser() -> argparse.ArgumentParser:
     metrics.add_argument("--where", help="a SQL condition on the report's columns")
     metrics.add_argument("--grain", choices=GRAINS)
     sql.add_argument("statement")
+    trial.add_argument("model", choices=runs.MODELS)
+    trial.add_argument("statement", type=trials.sql_definition, help="its new SQL, with inputs like {raw_merchants}")
+    find.add_argument("ids", nargs="+", metavar="TRANSACTION_ID")
     ask.add_argument("--questions", nargs="+", default=list(answers.QUESTIONS), choices=answers.QUESTIONS)
     ask.add_argument("--start", type=date.fromisoformat, default=answers.Terms.start, help="the first day of revenue")
     ask.add_argument("--method", default=answers.Terms.method, help="the payment method of last month's volume")

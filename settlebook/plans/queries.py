@@ -5,23 +5,30 @@ the raw tables after their change feeds.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import astuple
 from datetime import date, timedelta
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.analytics.merchants import busiest_merchant
 from settlebook.functions.dates import on_days
 from settlebook.metrics.answers import Terms, answer
+from settlebook.metrics.definitions import aggregates
 from settlebook.models.facts import read_facts, report_of, summary_of
+from settlebook.models.graph import Definition, Inputs
+from settlebook.models.staging import stage_merchants, stage_transactions
 from settlebook.operators.frames import literal_rows
 from settlebook.operators.merge import differences
 from settlebook.plans import incremental, runs
 from settlebook.plans.catalog import store_catalog
+from settlebook.plans.clustering import REPORT_ORDERS, compare_orders, report_filters
 from settlebook.plans.incremental import LOOKBACK_DAYS, cutoff_of
 from settlebook.plans.retention import RETENTION_DAYS, superseded_days
 from settlebook.plans.savings import compare_run_modes
+from settlebook.plans.trials import try_edits
 from settlebook.reporting_dates import EXTRACT_DAY, NEXT_EXTRACT_DAY
 from settlebook.scratch import materialize
 from settlebook.sources.extracts import (
@@ -89,6 +96,15 @@ def incremental_settled_window_only(spark: SparkSession, folder: str) -> DataFra
     return _refreshed(spark, folder, SETTLED, keep_old_settlements=False).settled.read()
 
 
+def bucketed_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each extract into buckets, then build and refresh the settled transactions without shuffling history."""
+    warehouse = Warehouse.temporary(spark, buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    for read, as_of in ((read_extract, EXTRACT_DAY), (read_next_extract, NEXT_EXTRACT_DAY)):
+        store_extract(warehouse, read(spark, folder))
+        runs.run_models(warehouse, warehouse.extract(), as_of, select=SETTLED)
+    return warehouse.settled.read()
+
+
 def incremental_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the report with the payments created or settled within the lookback."""
     return _refreshed(spark, folder, SETTLED_AND_REPORT).report.read()
@@ -151,6 +167,34 @@ def incremental_savings(spark: SparkSession, folder: str) -> DataFrame:
     return compare_run_modes(warehouse, extract, FIRST_NIGHT).drop("bytes_written", "seconds")
 
 
+def clustering_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """What questions about the busiest merchant and about chargebacks read of the report, clustered or not.
+
+    Logs each read's bytes and time.
+    """
+    report = materialize(report_of(read_extract(spark, folder)))
+    filters = report_filters(busiest_merchant(report), "chargeback")
+    reads = compare_orders(report, "transaction_date", REPORT_ORDERS, filters, aggregates(["net_revenue"]))
+    return reads.drop("bytes_read", "seconds")
+
+
+def with_tidy_statuses(run: Inputs) -> DataFrame:
+    """A proposed `stg_transactions`, which reads "TEST" and "Captured " as the statuses that they misspell."""
+    status = F.translate(F.trim("status"), ascii_uppercase, ascii_lowercase)
+    return stage_transactions(run.extract.transactions.withColumn("status", status))
+
+
+def with_tidy_names(run: Inputs) -> DataFrame:
+    """A proposed `stg_merchants`, without the spaces around trade names."""
+    return stage_merchants(run.extract.merchants).withColumn("trade_name", F.trim("trade_name"))
+
+
+def changed_model_trial(spark: SparkSession, folder: str, edits: Mapping[str, Definition] | None = None) -> DataFrame:
+    """Build the live models, and tell what each edit would change in them; by default, tidier statuses and names."""
+    edits = edits or {"stg_transactions": with_tidy_statuses, "stg_merchants": with_tidy_names}
+    return try_edits(first_build(spark, folder, ("all",)), read_extract(spark, folder), EXTRACT_DAY, edits)
+
+
 def answers_from_stored_marts(spark: SparkSession, folder: str, terms: Terms = Terms(NEXT_EXTRACT_DAY)) -> DataFrame:
     """Finance's five questions, answered from the report and the summary that the routine run left."""
     return answer(_refreshed(spark, folder, ("all",)), terms)

@@ -46,12 +46,14 @@ EXPECTED_SQL = {
     models.stored_payments: models_sql.PAYMENTS,
     models.rows_per_settlement_day: models_sql.ROWS_PER_SETTLEMENT_DAY,
     models.rows_per_report_cluster: models_sql.ROWS_PER_REPORT_CLUSTER,
+    models.disputed_payments: models_sql.DISPUTED_PAYMENTS,
     plans.load_and_build: plans_sql.SUMMARY_OF_DELIVERIES,
     plans.gated_build: plans_sql.MODEL_OUTCOMES,
     plans.full_refresh: plans_sql.REBUILT_REPORT,
     plans.incremental_run: plans_sql.REFRESHED_SUMMARY,
     plans.incremental_settled: plans_sql.REFRESHED_SETTLED,
     plans.incremental_settled_window_only: plans_sql.SETTLED_FROM_WINDOW_ONLY,
+    plans.bucketed_run: plans_sql.REFRESHED_SETTLED,
     plans.incremental_revenue: plans_sql.REFRESHED_REPORT,
     plans.incremental_revenue_with_updates: plans_sql.REPORT_WITH_UPDATES,
     plans.lookback_backfill: plans_sql.BACKFILLED_ROWS,
@@ -64,6 +66,7 @@ EXPECTED_SQL = {
     plans.lookback_coverage: plans_sql.LOOKBACK_COVERAGE,
     plans.answers_from_stored_marts: plans_sql.STORED_ANSWERS,
     plans.incremental_savings: plans_sql.RUN_SAVINGS,
+    plans.changed_model_trial: plans_sql.TIDYING_OUTCOMES,
     plans.expire_unused_folders: plans_sql.SUPERSEDED_DAYS,
     plans.model_catalog: plans_sql.MODEL_CATALOG,
     quality.quality_report: quality_sql.QUALITY_REPORT,

@@ -70,6 +70,20 @@ def test_build_then_refresh_then_ask(spark, settlebook, deliver, tmp_path, capsy
     assert "transaction_date=2026-05-03" in capsys.readouterr().out
 
 
+def test_a_bucketed_warehouse_with_a_trial_and_lookups(settlebook, deliver, warehouse, capsys):
+    assert settlebook("build", *deliver(), "--as-of", "2026-05-15", "--buckets", "8") == 0
+    assert settlebook("run", "--as-of", "2026-05-16", "--buckets", "8") == 0 and warehouse.settled_digests.exists()
+    merchants = "SELECT id AS merchant_id, {name} AS trade_name, mcc_code, created_at FROM {{raw_merchants}}"
+    assert settlebook("trial", "stg_merchants", merchants.format(name="upper(trade_name)")) == 0
+    assert settlebook("trial", "stg_merchants", merchants.format(name="string(NULL)")) == 1
+
+    capsys.readouterr()
+    assert settlebook("find", "t2", "unknown") == 0
+    assert "chargeback" in (found := capsys.readouterr().out) and "captured" not in found
+    assert settlebook("files") == 0
+    assert "{m1, captured, t1}" in capsys.readouterr().out
+
+
 def test_missing_bad_or_stale_data_gives_a_failing_status(settlebook, deliver, warehouse):
     assert settlebook("run") == 1
     assert settlebook("build", *deliver(merchants=["m1,Outro Café,5812,"])) == 1
