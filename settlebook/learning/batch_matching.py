@@ -3,7 +3,8 @@
 A batch holds one payment method, and a payment's method, merchant and weekday tell when it should
 have settled. So a batch's missing members are sought among the unsettled payments of its method
 that were due on its date. A day's batches take those in the order of merchant and time, so members
-that went missing together lie side by side in that order.
+that went missing together lie side by side in that order. The method of a batch that lists nothing is
+guessed from its fee, and if that finds no members, those of every other method are tried.
 
 Only payments that close a shortfall to the cent are proposed. No step pairs every batch with every
 candidate: sums are joined to shortfalls by their value, and equal ones are matched by position.
@@ -49,6 +50,8 @@ def propose_members(payments: DataFrame, settlements: DataFrame, max_days_off: i
         partial(_match_single, days_late=0),
         *[partial(_match_neighbours, order=list(map(way, _BATCHING_ORDER))) for way in (F.asc, F.desc)],
         *[partial(_match_single, days_late=days) for off in range(1, max_days_off + 1) for days in (off, -off)],
+        partial(_match_single, days_late=0, any_method=True),
+        partial(_match_neighbours, order=list(map(F.asc, _BATCHING_ORDER)), any_method=True),
     ]
     found = []
     for step in steps:
@@ -89,7 +92,7 @@ def _after_batches(waiting: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _short_batches(listed: DataFrame, settlements: DataFrame) -> DataFrame:
-    """The batches with a `shortfall` in cents, each with its likely payment method."""
+    """The batches with a `shortfall` in cents, each with its payment method and whether that is `guessed`."""
     members = listed.groupBy("settlement_id").agg(
         F.sum(F.col("amount_cents").cast("decimal(19,0)")).alias("listed"),
         F.mode("payment_method", deterministic=True).alias("payment_method"),
@@ -108,29 +111,32 @@ def _short_batches(listed: DataFrame, settlements: DataFrame) -> DataFrame:
         )
     )
     method = F.coalesce("payment_method", _method_with_nearest_fee(batches)).alias("payment_method")
-    return batches.where(F.col("shortfall") > 0).select("settlement_id", "due_date", "shortfall", method)
+    guessed = F.col("payment_method").isNull().alias("guessed")
+    return batches.where(F.col("shortfall") > 0).select("settlement_id", "due_date", "shortfall", method, guessed)
 
 
 def _method_with_nearest_fee(batches: DataFrame) -> Column:
     """The method whose usual fee rate is closest, for a batch that lists nothing to go by.
 
-    Methods with under a hundredth of the batches are misspellings too often to be guessed.
+    Rates are taken to a thousandth, and of the methods with one rate the commonest is the guess.
     """
+    usual = F.round(F.percentile_approx(F.least(F.abs("fee_rate"), F.lit(1.0)), 0.5), 3).alias("rate")
     known = batches.dropna(subset=["payment_method", "fee_rate"])
-    rates = known.groupBy("payment_method").agg(F.percentile_approx("fee_rate", 0.5), F.count("*").alias("batches"))
+    methods = known.groupBy("payment_method").agg(usual, F.count("*").alias("batches"))
+    commonest = methods.groupBy("rate").agg(F.max_by("payment_method", F.struct("batches", "payment_method")))
     distances = [
         F.struct(F.abs(F.col("fee_rate") - rate).alias("distance"), F.lit(method).alias("method"))
-        for method, rate, _ in rates.where(F.col("batches") * 100 >= known.count()).collect()
+        for rate, method in commonest.collect()
     ]
     return F.array_min(F.array(*distances))["method"] if distances else F.lit(None).cast("string")
 
 
-def _match_single(waiting: DataFrame, short: DataFrame, days_late: int) -> DataFrame:
+def _match_single(waiting: DataFrame, short: DataFrame, days_late: int, any_method: bool = False) -> DataFrame:
     offered = waiting.withColumns({"due_date": F.date_add("due_date", days_late), "cents": F.col("amount_cents")})
-    return _proposals(_match_values(offered, short), "amount")
+    return _proposals(_match_values(offered, short, any_method), "amount")
 
 
-def _match_neighbours(waiting: DataFrame, short: DataFrame, order: list[Column]) -> DataFrame:
+def _match_neighbours(waiting: DataFrame, short: DataFrame, order: list[Column], any_method: bool = False) -> DataFrame:
     """Of the payments that wait behind one batch, the longest start in this order that closes a shortfall."""
     stretch, cents = [*_POOL, "after_batch"], F.col("amount_cents").cast("decimal(19,0)")
 
@@ -138,14 +144,19 @@ def _match_neighbours(waiting: DataFrame, short: DataFrame, order: list[Column])
         return behind_batch.running(rows, order, sums={"cents": cents, "length": F.lit(1)})
 
     summed = materialize(per_group(waiting, stretch, add_up))
-    ends = latest_per_key(_match_values(summed.where(F.col("length") > 1), short), stretch, ["length"])
+    ends = latest_per_key(_match_values(summed.where(F.col("length") > 1), short, any_method), stretch, ["length"])
     closing = ends.select(*stretch, F.col("length").alias("last"), "settlement_id", "shortfall", "confidence")
     return _proposals(summed.join(materialize(closing), stretch).where(F.col("length") <= F.col("last")), "sum")
 
 
-def _match_values(offered: DataFrame, short: DataFrame) -> DataFrame:
-    """Pair the nth offer of some `cents` in a pool with the nth batch that lacks exactly those."""
+def _match_values(offered: DataFrame, short: DataFrame, any_method: bool) -> DataFrame:
+    """Pair the nth offer of some `cents` in a pool with the nth batch that lacks exactly those.
+
+    With `any_method`, the batches whose method is a guess meet all offers of their day.
+    """
     keys = [*_POOL, "cents"]
+    if any_method:
+        keys, short = ["due_date", "cents"], short.where("guessed").drop("payment_method")
 
     def queued(rows: DataFrame, cents: str, id_column: str, size: str) -> DataFrame:
         def number(queue: DataFrame, group: Groups) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.operators.frames import as_lookup
 from settlebook.scratch import materialize
 
 # The accented letters of Portuguese, and the plain letters that stand for them.
@@ -12,15 +13,12 @@ _PLAIN = "aaaaaceeeeiiiiooooouuuu"
 # Every term counts as seen this often with every code.
 _SMOOTHING = 0.1
 
-# A term that all merchants have, so that each one meets every code. A name's words hold no colon.
-_ANY = "any:"
-
 
 def describe_merchants(merchants: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add `terms`: the words of the name, and a band for the merchant's typical amount."""
     log_amount = F.log1p(F.abs(F.col("amount_cents").cast("double")))
     tickets = transactions.groupBy("merchant_id").agg(F.round(F.avg(log_amount) * 2).cast("int").alias("band"))
-    sales = F.array(F.lit(_ANY), F.concat_ws(":", F.lit("ticket"), "band"))
+    sales = F.array(F.concat_ws(":", F.lit("ticket"), "band"))
     described = merchants.join(tickets, "merchant_id", "left")
     return described.select(*merchants.columns, F.array_union(_words(F.col("trade_name")), sales).alias("terms"))
 
@@ -33,21 +31,28 @@ def suggest_codes(training: DataFrame, unknown: DataFrame) -> DataFrame:
     """
     pairs = training.select(F.col("mcc_code").alias("code"), F.explode("terms").alias("term"))
     counts = materialize(pairs.groupBy("term", "code").agg(F.count("*").alias("seen")))
-    vocabulary = counts.select("term").distinct().count()
-    seen, is_any = F.col("seen"), F.col("term") == _ANY
-    codes = counts.groupBy("code").agg(
-        F.log(F.max(F.when(is_any, seen))).alias("prior"),
-        F.log(_SMOOTHING / (F.sum(seen) + _SMOOTHING * vocabulary)).alias("unseen"),
+    # Being a merchant counts as one further term, which all of them have.
+    vocabulary, seen = counts.select("term").distinct().count() + 1, F.sum(F.size("terms") + 1)
+    codes = training.groupBy(F.col("mcc_code").alias("code")).agg(
+        F.log(F.count("*")).alias("prior"), F.log(_SMOOTHING / (seen + _SMOOTHING * vocabulary)).alias("unseen")
     )
+    codes = materialize(codes)
 
     # Each known term costs what an unseen one would, and earns back more the oftener a code had it.
-    terms = unknown.select("merchant_id", F.explode("terms").alias("term"))
-    known = terms.join(counts, "term", "left_semi").groupBy("merchant_id").agg(F.count("*").alias("terms"))
-    earned = F.sum(F.when(is_any, 0).otherwise(F.log1p(seen / _SMOOTHING))).alias("earned")
-    candidates = terms.join(counts, "term").groupBy("merchant_id", "code").agg(earned)
-    score = F.round(F.col("prior") + (F.col("terms") - 1) * F.col("unseen") + F.col("earned"), 9)
-    scored = candidates.join(known, "merchant_id").join(materialize(codes), "code")
-    best = scored.groupBy("merchant_id").agg(F.min_by("code", F.struct(-score, "code")).alias("predicted_mcc"))
+    score = F.round(F.col("prior") + F.col("known") * F.col("unseen") + F.col("earned"), 9)
+    likeliest = F.min_by("code", F.struct(-score, "code"))
+    terms = materialize(unknown.select("merchant_id", F.explode("terms").alias("term")))
+    learned = as_lookup(counts.select("term", F.lit(True).alias("learned")).distinct())
+    known = terms.join(learned, "term", "left").groupBy("merchant_id").agg(F.count("learned").alias("known"))
+    known = materialize(known)
+    earned = F.sum(F.log1p(F.col("seen") / _SMOOTHING)).alias("earned")
+    sharing = terms.join(counts, "term").groupBy("merchant_id", "code").agg(earned).join(known, "merchant_id")
+
+    # Which code is likeliest without earning anything depends only on the number of known terms.
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(known.agg(F.max("known")).first()[0] or 0)))
+    defaults = codes.withColumns({"known": numbers, "earned": F.lit(0.0)}).groupBy("known", "earned")
+    scored = sharing.unionByName(known.join(materialize(defaults.agg(likeliest.alias("code"))), "known"))
+    best = scored.join(codes, "code").groupBy("merchant_id").agg(likeliest.alias("predicted_mcc"))
     return unknown.join(best, "merchant_id", "left").select(*unknown.columns, "predicted_mcc")
 
 

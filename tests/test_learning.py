@@ -161,6 +161,18 @@ def test_the_oldest_history_takes_part_in_the_forecast_and_the_churn_model(spark
         assert not np.allclose(run(spark, query, folder, *key)[column], run(spark, query, newer, *key)[column])
 
 
+@pytest.mark.parametrize("fee_percent", [9, 1], ids=["a fee of its own", "the fee of a common method"])
+def test_an_empty_batch_of_a_rare_method_finds_its_payment(spark, tmp_path, fee_percent):
+    sales = [transaction(f"t{n}", 1000) for n in range(300)]
+    sales += [transaction(name, 7700, payment_method="voucher") for name in ("listed", "left_off")]
+    batches = [batch(f"s{n}", "2026-05-02", [f"t{n}"], 10, 990) for n in range(300)]
+    fee = 77 * fee_percent
+    batches += [batch(name, "2026-05-02", ids, fee, 7700 - fee) for name, ids in (("full", ["listed"]), ("empty", []))]
+    folder = write_tables(tmp_path, raw_transactions=sales, raw_settlements=batches)
+    proposals = run(spark, queries.match_unlisted_batches, folder, "transaction_id")
+    assert proposals.settlement_id.to_dict() == {"left_off": "empty"}
+
+
 def test_payments_left_off_a_list_are_proposed_for_their_batch(spark, folder, history):
     proposals = run(spark, queries.match_unlisted_batches, folder, "transaction_id")
     is_right = proposals.settlement_id == proposals.index.map(history.unlisted)
