@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.frames import fingerprint, spare_name, with_fields
+from settlebook.llm.frames import fingerprint, with_fields
 from settlebook.llm.texts import map_texts, text_bytes
-from settlebook.operators.frames import union_all
+from settlebook.operators.frames import spare_name, union_all
 from settlebook.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -87,7 +87,7 @@ def find_contamination(
     lower-cased. A window is `window_words` consecutive words of an item; a shorter item is one
     window. Adds `n_words`, `n_hit` (the words inside any occurrence), `spans` (those words as
     ranges from `start` to before `end`, counted from 0), `item_ids` (sorted, as text) and
-    `contaminated`.
+    `contaminated`. Other columns pass through, unless a result has their name.
 
     Null and empty texts have no words, on either side. Every row is judged on its own, whole text.
     An item counts once however often it is listed; one without an id hits words but is not named.

@@ -1,19 +1,9 @@
-"""Adding results to the caller's rows, and picking rows out of a corpus without shuffling it."""
+"""Adding results to the caller's rows, and telling rows apart without comparing them whole."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A membership filter has at most this many 64-bit words, however many keys it is built from.
-FILTER_WORDS = 1 << 20
-
-
-def spare_name(df: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of `df` has."""
-    taken = {name.lower() for name in df.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
+from settlebook.operators.frames import spare_name
 
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
@@ -31,23 +21,3 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 def fingerprint(*columns: Column | str) -> Column:
     """128 bits that stand for the values: wide enough to tell trillions of them apart."""
     return F.struct(*[F.xxhash64(F.lit(seed), *columns).alias(f"half_{seed}") for seed in (0, 1)])
-
-
-def probably_among(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Every row of `df` whose `column` occurs in that of `keys`, and a few rows more.
-
-    This thins a large table before a join shuffles it. The keys travel as a Bloom filter of
-    bounded size; beyond some tens of millions of them it lets more and more rows through, which
-    costs time and never changes the join's result.
-    """
-    hashed = F.xxhash64(column)
-    word = F.pmod(F.shiftrightunsigned(hashed, 18), F.lit(FILTER_WORDS))
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, at).bitwiseAND(63).cast("int"))
-        for at in (0, 6, 12)
-    )
-    mask = first.bitwiseOR(second).bitwiseOR(third)
-    place, bits = spare_name(df, "word"), spare_name(df, "bits")
-    keys = keys.select(F.col(column).try_cast(df.schema[column].dataType))
-    words = keys.groupBy(word.alias(place)).agg(F.bit_or(mask).alias(bits))
-    return df.join(F.broadcast(words), (word == F.col(place)) & (F.col(bits).bitwiseAND(mask) == mask), "left_semi")

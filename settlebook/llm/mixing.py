@@ -16,7 +16,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.llm.frames import spare_name, with_fields
+from settlebook.llm.frames import with_fields
+from settlebook.operators.frames import spare_name
 from settlebook.operators.groups import Groups, per_group
 from settlebook.scratch import materialize
 
@@ -71,7 +72,8 @@ def mix_sources(
 
     Documents without tokens, such as null and empty texts, are never taken. Rows equal in id and
     text all count, and are taken or left together. A budget beyond the supply takes everything
-    `max_epochs` times. An empty table gives an empty table.
+    `max_epochs` times. An empty table gives an empty table. Other columns pass through, unless a result
+    has their name.
     """
     path = F.array(*[(F.col(level) if isinstance(level, str) else level).cast("string") for level in levels])
     tokens = (word_count() if tokens is None else tokens).cast("long")

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.llm.corpus import known_labels
-from settlebook.llm.frames import probably_among, with_fields
+from settlebook.llm.frames import with_fields
 from settlebook.llm.texts import as_lists, as_matrix, map_texts
+from settlebook.operators.membership import probably_among
 from settlebook.scratch import materialize
 
 # The kinds of characters whose shares of a text are statistics.
@@ -118,7 +119,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
     A text that is null or blank scores 0, and without a model any other scores 0.5. Rows are judged
     one by one and by their text alone, so repeated rows repeat their score and an empty table stays
-    empty.
+    empty. Other columns pass through, except one named `score`.
     """
     score = map_texts(lambda texts: pa.array(model.score(_statistics(texts))), "double") if model else F.lit(0.5)
     return with_fields(docs, F.struct(F.when(F.col("text").rlike(r"\S"), score).otherwise(0.0).alias("score")))

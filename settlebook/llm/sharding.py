@@ -15,7 +15,7 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.frames import spare_name
+from settlebook.operators.frames import spare_name
 
 DEFAULT_SLOTS = 65_537
 
@@ -42,7 +42,7 @@ def assign_shards(docs: DataFrame, shards: Sequence[int], slots: int = DEFAULT_S
 
     The place depends on the id alone, so rows that repeat an id stay together and an edited text
     stays where it was. A row without an id is placed by its text. Every row comes back, whatever
-    its text; an empty table gives an empty table.
+    its text; an empty table gives an empty table. Other columns pass through, unless a result has their name.
     """
     owners = F.from_json(F.lit(json.dumps(fill_table(shards, slots))), "array<int>")
     slot, shard = spare_name(docs, "slot"), spare_name(docs, "shard")

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from settlebook.llm import hyperminhash
-from settlebook.llm.frames import probably_among
 from settlebook.llm.hyperminhash import BUCKETS, REGISTER
 from settlebook.llm.texts import map_texts, text_bytes
 from settlebook.llm.tiles import TILE, deal_into_tiles, merge_trees, smallest_reachable
 from settlebook.operators.frames import as_lookup
+from settlebook.operators.membership import probably_among
 from settlebook.scratch import materialize
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("registers", pa.binary())])
@@ -104,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         rows = probably_among(docs, repeated, "doc_id").join(repeated, "doc_id", "left_semi")
         rows = rows.select("doc_id", text_bytes().alias("text"), F.struct("*").alias("row"))
         others = others.union(rows.groupBy("doc_id").agg(F.min_by("row", "text").alias("row")).select("row"))
-    return others.select("row.*").select(*[f"`{name}`" for name in docs.columns])
+    return others.select(*[F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def _sketch(docs: DataFrame, width: int) -> DataFrame:

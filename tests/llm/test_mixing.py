@@ -4,6 +4,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from settlebook.llm import queries
+from settlebook.llm.corpus import read_corpus_table
 from settlebook.llm.mixing import ANY, Recipe, leaf_quotas, mix_sources
 from tests.comparing import rows
 from tests.llm.corpora import CLASHING_NAMES, documents, runs_python, table, with_clashing_columns
@@ -87,3 +89,10 @@ def test_an_empty_table_stays_empty(spark):
 def test_impossible_recipes_are_refused(settings):
     with pytest.raises(ValueError):
         Recipe(**settings)
+
+
+def test_the_ready_made_job_meets_its_budget_within_its_epochs(spark, corpus_folder):
+    taken = rows(queries.mixed_documents(spark, corpus_folder), "doc_id", "n_tokens")
+    supply = sum(len(text.split()) for (text,) in rows(read_corpus_table(spark, corpus_folder, "documents"), "text"))
+    assert sum(tokens for _, tokens in taken) == pytest.approx(queries.MIXTURE.share * supply, rel=0.03)
+    assert max(Counter(taken).values()) <= queries.MIXTURE.max_epochs

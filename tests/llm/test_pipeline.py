@@ -3,7 +3,6 @@ from random import Random
 import pytest
 
 import corpus_pipeline
-from settlebook.llm.frames import probably_among
 from settlebook.scratch import materialize
 from tests.comparing import rows
 from tests.llm.corpora import DOCUMENTS, documents, prose, table, with_clashing_columns
@@ -28,7 +27,7 @@ def folder(spark, tmp_path_factory):
         (401, clean[2][1] + " One more sentence.", "en", "src5"),
         (500, f"{prose(random, 100)} {question.upper()}", "en", "src1"),
     ]
-    docs = with_clashing_columns(documents(spark, clean + odd), "score", "epoch", "contaminated", "domain", "a.b")
+    docs = with_clashing_columns(documents(spark, clean + odd), "score", "epoch", "contaminated", "domain", "a.`b")
     docs.write.parquet(str(folder / "documents.parquet"))
     table(spark, [(1, question)], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
@@ -57,6 +56,7 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert result.isEmpty() and result.columns == ["doc_id", "text", "lang", "source", "slot", "shard"]
 
 
-def test_the_membership_filter_loses_no_row_and_passes_few_others(spark):
-    passed = probably_among(spark.range(200_000), spark.range(0, 200_000, 10).selectExpr("int(id) AS id"), "id")
-    assert passed.where("id % 10 = 0").count() == 20_000 and passed.count() < 20_200
+def test_without_any_language_label_all_texts_with_a_letter_stay(spark, folder, caplog):
+    docs = documents(spark, [(1, "A good text."), (2, "1234"), (3, None, "en")])
+    assert rows(corpus_pipeline.keep_known_languages(spark, docs, folder), "doc_id") == [(1,)]
+    assert "no language is rejected" in caplog.text

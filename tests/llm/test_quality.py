@@ -3,7 +3,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from settlebook.llm import queries
+from settlebook.llm import quality, queries
 from settlebook.llm.corpus import read_corpus_table
 from settlebook.llm.quality import FourierFeatures, isotonic_fit, score_quality, train_quality_model
 from tests.comparing import rows
@@ -44,6 +44,17 @@ def test_fourier_features_approximate_the_gaussian_kernel():
     assert np.allclose(waves @ waves.T, np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / 2), atol=0.03)
 
 
+def test_the_summed_normal_equations_give_the_direct_ridge_fit(model):
+    texts, labels = zip(*labelled_texts(0, 400), ("", 0))
+    features = model.features(np.array([quality.document_statistics(text.encode()) for text in texts]))
+
+    def direct_fit(penalty: float) -> np.ndarray:
+        padded = np.vstack([features, np.sqrt(penalty) * np.eye(features.shape[1])])
+        return np.linalg.lstsq(padded, np.pad(labels, (0, features.shape[1])))[0]
+
+    assert any(np.allclose(model.weights, direct_fit(penalty), atol=1e-6) for penalty in quality._PENALTIES)
+
+
 def test_adjacent_violators_are_pooled_by_weight():
     fitted = isotonic_fit(np.array([0.1, 0.6, 0.2, 0.1, 0.9]), np.array([1, 1, 2, 1, 1]))
     assert fitted == pytest.approx([0.1, 0.275, 0.275, 0.275, 0.9])

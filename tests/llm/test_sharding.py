@@ -1,12 +1,30 @@
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
+from settlebook.llm import queries
+from settlebook.llm.corpus import read_corpus_table
 from settlebook.llm.sharding import assign_shards, fill_table, write_shards
 from tests.comparing import rows
 from tests.llm.corpora import CLASHING_NAMES, documents, executed_plan, runs_python, with_clashing_columns
 
 
+def table_by_brute_force(shards: int, slots: int) -> list[int]:
+    """Write out every shard's whole order of preference, and strike each claimed slot from all of them."""
+    wishes, owners = [], {}
+    for shard in range(shards):
+        digest = sha256(b"%d" % shard).hexdigest()
+        first, stride = int(digest[:16], 16), int(digest[16:32], 16) % (slots - 1) + 1
+        wishes.append([(first + stride * step) % slots for step in range(slots)])
+    for turn in range(slots):
+        claimed = wishes[turn % shards][0]
+        owners[claimed] = turn % shards
+        for wished in wishes:
+            wished.remove(claimed)
+    return [owners[slot] for slot in range(slots)]
+
+
 def test_shards_own_equally_many_slots_whatever_their_order():
     owners = fill_table(range(64))
     assert sorted(set(Counter(owners).values())) == [1024, 1025]
@@ -27,7 +45,7 @@ def test_impossible_tables_are_refused(shards, slots):
 
 def test_documents_are_placed_by_the_table_without_a_shuffle(spark):
     placed = assign_shards(spark.range(4000).selectExpr("id AS doc_id", "'same' AS text"), range(4), slots=401)
-    owners = fill_table(range(4), 401)
+    owners = table_by_brute_force(4, 401)
     assert all(owners[slot] == shard for slot, shard in rows(placed, "slot", "shard"))
     assert all(850 < size < 1150 for _, size in rows(placed.groupBy("shard").count()))
     assert "Exchange hashpartitioning" not in executed_plan(placed) and not runs_python(placed)
@@ -45,3 +63,8 @@ def test_odd_rows_survive_the_round_trip_through_files(spark, tmp_path):
 
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     assert write_shards(assign_shards(documents(spark, []), range(3)), str(tmp_path / "shards")).isEmpty()
+
+
+def test_the_ready_made_job_stores_every_document_in_one_of_all_shards(spark, corpus_folder):
+    stored, docs = queries.sharded_documents(spark, corpus_folder), read_corpus_table(spark, corpus_folder, "documents")
+    assert rows(stored, *docs.columns) == rows(docs) and set(rows(stored, "shard")) == set(zip(queries.SHARDS))

@@ -106,3 +106,11 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_ready_made_job_matches_its_sql(spark, corpus_folder):
     assert_matches_sql(queries.near_duplicate_documents(spark, corpus_folder), corpus_folder, NEAR_DUPLICATE_DOCUMENTS)
+
+
+def test_an_id_with_two_texts_is_linked_through_both_and_keeps_one_row(spark):
+    given = [(1, numbered(0, 40)), (1, numbered(100, 140)), (2, numbered(0, 41)), (3, numbered(100, 141))]
+    docs = with_clashing_columns(documents(spark, given), "back`tick")
+    assert rows(group_near_duplicates(docs), "component_id") == [(1,)] * 4
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and rows(kept, "doc_id", "text") == given[:1]
