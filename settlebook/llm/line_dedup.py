@@ -13,30 +13,29 @@ A variant that has a partner is never skipped, as every wider gap around it has
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.frames import fingerprint, probably_among, spare_name, with_fields
-from settlebook.operators.frames import union_all
+from settlebook.llm.frames import fingerprint, with_fields
+from settlebook.operators.frames import spare_name, union_all
+from settlebook.operators.membership import probably_among
 from settlebook.scratch import materialize
 
-# One edit makes a different line of "Yes." or "Page 2", so shorter lines must repeat exactly.
-MIN_EDITED_CHARS = 12
-
 # A shared gap is cut into at most this many narrower ones.
 _CUTS = 32
 
 
-def dedup_lines(docs: DataFrame, min_edited_chars: int = MIN_EDITED_CHARS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_edited_chars: int = 1) -> DataFrame:
     """The documents with a `text` that has lost its repeated lines; adds `n_lines` and `n_removed`.
 
     Lines end at a line feed. A line goes if an earlier one anywhere in the corpus, removed or not,
-    is equal to it, or is one inserted, deleted or replaced character away while both have at least
-    `min_edited_chars`. Earlier means by id, null first, then by line; different texts under one id
-    are ordered by their hash.
-
-    Blank lines always stay. A null text stays null and has no lines, and a document that loses
-    every line stays with an empty text. Rows equal in id and text are one document, and all get its
-    result. Lines may have any length. An empty table gives an empty table.
+    is equal to it, or is one inserted, deleted or replaced character away. To tell "Page 2" from "Page 3",
+    raise `min_edited_chars`: shorter lines must then repeat exactly. Earlier means by id, null first,
+    then by line; different texts under one id are ordered by their hash.
+
+    Blank lines always stay, and remove no other. A null text stays null and has no lines, and a document
+    that loses every line stays with an empty text. Rows equal in id and text are one document, and all
+    get its result. A line takes time in proportion to its length. Other columns pass through, unless
+    a result has their name. An empty table gives an empty table.
     """
-    firsts = materialize(_first_occurrences(docs.select("doc_id", "text"), max(min_edited_chars, 2)))
+    firsts = materialize(_first_occurrences(docs.select("doc_id", "text"), min_edited_chars))
     edited = _edited_lines(docs.select("doc_id", "text"), firsts)
     marks = union_all([firsts.select("place", F.lit(True).alias("first")), edited], pad=True)
     number = F.col("place.number")
@@ -64,7 +63,7 @@ def _first_occurrences(docs: DataFrame, min_edited_chars: int) -> DataFrame:
     """The `place` of each distinct line's first occurrence, and the keys of its widest gaps."""
     lines = _placed_lines(docs).where(~_is_blank(F.col("line"))).withColumn("chars", F.length("line"))
     keys = [
-        F.when(F.col("chars") >= min_edited_chars, gap["key"]).alias(f"key_{at}")
+        F.when((F.col("chars") >= min_edited_chars) & (gap["width"] > 0), gap["key"]).alias(f"key_{at}")
         for at, gap in enumerate(_widest_gaps(F.col("line"), F.col("chars")))
     ]
     keyed = lines.select(fingerprint("line").alias("line"), F.struct("place", *keys).alias("first"))
@@ -82,24 +81,36 @@ def _edited_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     gaps, variants = lines.select("place", F.inline(F.array(*_widest_gaps(F.col("line"), F.length("line"))))), []
     while True:
         narrowed = materialize(_shared(materialize(_narrow(gaps))))
-        variants.append(narrowed.where(F.col("width") == 1).select("place", "key"))
+        variants.append(narrowed.where(F.col("width") == 1).select("place", "key", "at"))
         gaps = narrowed.where(F.col("width") > 1)
         if gaps.isEmpty():
             break
 
     variants = union_all(variants)
     earliest = materialize(variants.groupBy("key").agg(F.min("place").alias("earlier")))
-    pairs = variants.join(earliest, "key").where(F.col("earlier") < F.col("place")).drop("key").distinct()
+    pairs = variants.join(earliest, "key").where(F.col("earlier") < F.col("place"))
+    pairs = pairs.groupBy("place", "earlier").agg(F.min("at").alias("at"))
     compared = pairs.join(lines, "place").join(lines.toDF("earlier", "earlier_line"), "earlier")
-    return compared.where(F.levenshtein("line", "earlier_line", 1) >= 0).select("place")
+    return compared.where(_one_edit_apart(F.col("line"), F.col("earlier_line"), F.col("at"))).select("place")
+
+
+def _one_edit_apart(one: Column, other: Column, at: Column) -> Column:
+    """Whether two lines agree around the place `at`, and are at most one edit apart in what is left.
+
+    The edit distance of the whole lines would take time in the square of their length.
+    """
+    after = F.greatest(F.length(one), F.length(other)) - at - 1
+    rests = [F.substring(line, at + 1, F.length(line) - at - after) for line in (one, other)]
+    agree = (F.left(one, at) == F.left(other, at)) & (F.right(one, after) == F.right(other, after))
+    return (F.abs(F.length(one) - F.length(other)) <= 1) & agree & (F.levenshtein(*rests) <= 1)
 
 
 def _narrow(gaps: DataFrame) -> DataFrame:
-    width = F.col("width")
+    width, start = F.col("width"), F.col("start")
     step = F.ceil(width / _CUTS).cast("int")
-    cuts = gaps.withColumn("start", F.explode(F.sequence(F.lit(0), width - 1, step)))
-    gap = _gap(F.col("key"), F.col("inside"), width, F.col("start"), F.least(F.col("start") + step, width))
-    return cuts.select("place", gap.alias("gap")).select("place", "gap.*")
+    cuts = gaps.where(width > 0).withColumn("start", F.explode(F.sequence(F.lit(0), width - 1, step)))
+    gap = _gap(F.col("key"), F.col("inside"), width, start, F.least(start + step, width))
+    return cuts.select("place", gap.withField("at", F.col("at") + start).alias("gap")).select("place", "gap.*")
 
 
 def _shared(gaps: DataFrame) -> DataFrame:
@@ -120,12 +131,12 @@ def _widest_gaps(line: Column, chars: Column) -> list[Column]:
 def _gap(context: Column, text: Column, width: Column, start: Column, stop: Column) -> Column:
     """Places `start` to `stop` of a stretch of `width` places, whose `text` may be one character short.
 
-    The `key` hashes all that lies around the gap, and `inside` is what the gap deletes.
+    The `key` hashes all that lies around the gap, `inside` is what it deletes, and `at` is where it starts.
     """
     before, after = F.left(text, start), F.right(text, width - stop)
     inside = F.substring(text, start + 1, F.length(text) - start - (width - stop))
     key = F.xxhash64(context, start, before, after)
-    return F.struct(key.alias("key"), inside.alias("inside"), (stop - start).alias("width"))
+    return F.struct(key.alias("key"), inside.alias("inside"), start.alias("at"), (stop - start).alias("width"))
 
 
 def _placed_lines(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
 from random import Random
+from time import perf_counter
 
+import pytest
+
+from settlebook.llm import queries
 from settlebook.llm.line_dedup import dedup_lines
 from tests.comparing import rows
 from tests.llm.corpora import CLASHING_NAMES, documents, runs_python, with_clashing_columns
@@ -19,14 +23,15 @@ def brute_force(texts: list[str], least: int) -> list[str]:
             near = (min(len(line), len(seen)) >= least and within_one_edit(line, seen) for seen in earlier)
             if not line.strip() or not (line in earlier or any(near)):
                 kept.append(line)
-            earlier.append(line)
+            earlier += [line] * bool(line.strip())
         results.append("\n".join(kept))
     return results
 
 
-def test_it_agrees_with_brute_force_on_lines_of_many_lengths(spark):
+@pytest.mark.parametrize("least", [1, 5])
+def test_it_agrees_with_brute_force_on_lines_of_every_length(spark, least):
     random, letters = Random(7), "abé😀 "
-    lines = ["".join(random.choices(letters, k=length)) for length in (3, 4, 5, 6, 9, 31, 64, 65, 130, 2500) * 3]
+    lines = ["".join(random.choices(letters, k=length)) for length in (*range(1, 13), 31, 64, 65, 130, 2500) * 3]
     for _ in range(700):
         line = random.choice(lines)
         for _ in range(random.choice([0, 1, 1, 2, 2, 3])):
@@ -35,8 +40,8 @@ def test_it_agrees_with_brute_force_on_lines_of_many_lengths(spark):
         lines.append(line)
     random.shuffle(lines)
     texts = ["\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)]
-    deduplicated = dedup_lines(documents(spark, enumerate(texts)).repartition(5), min_edited_chars=5)
-    assert rows(deduplicated, "doc_id", "text") == list(enumerate(brute_force(texts, 5)))
+    deduplicated = dedup_lines(documents(spark, enumerate(texts)).repartition(5), min_edited_chars=least)
+    assert rows(deduplicated, "doc_id", "text") == list(enumerate(brute_force(texts, least)))
     assert not runs_python(deduplicated)
 
 
@@ -45,6 +50,20 @@ def test_a_crowd_of_neighbours_keeps_only_its_earliest_line(spark):
     assert rows(dedup_lines(documents(spark, crowd)).where("n_removed = 0"), "doc_id") == [(0,)]
 
 
+def test_lines_of_a_megabyte_are_compared_in_seconds(spark):
+    line = "".join(Random(0).choices("abcdefgh;{}", k=1_000_000))
+    given, start = [(0, line), (1, line[:777_777] + line[777_778:]), (2, line[:5] + "xx" + line[7:])], perf_counter()
+    assert rows(dedup_lines(documents(spark, given)), "doc_id", "n_removed") == [(0, 0), (1, 1), (2, 0)]
+    assert perf_counter() - start < 90
+
+
+def test_the_ready_made_job_also_removes_short_lines_with_one_edit(spark, tmp_path):
+    texts = ["Page 2\na\nThe first line", "Page 3\nb\nThe first line.\nSomething else"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.documents_without_repeated_lines(spark, str(tmp_path))
+    assert rows(found, "doc_id", "text") == [(0, texts[0]), (1, "Something else")]
+
+
 def test_odd_rows(spark):
     long_line = " ".join(map(str, range(6000)))
     given = [
@@ -63,7 +82,7 @@ def test_odd_rows(spark):
         (None, "A line without an id", 1, 0),
         (1, None, 0, 0),
         (2, "", 1, 0),
-        (3, "Yes.\n\n \nYes!\n", 7, 2),
+        (3, "Yes.\n\n \n", 7, 3),
         (4, "Only in this document", 1, 0),
         (4, "Only in this document", 1, 0),
         (5, long_line, 1, 0),
