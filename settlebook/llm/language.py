@@ -31,7 +31,6 @@ _EMBEDDING_SIZE = 8
 _STRIDE = 64
 _WINDOW = _STRIDE + _WIDEST - 1
 
-_WINDOWS_PER_SAMPLED_TEXT = 12
 _BATCH = 64
 _STEPS = 1500
 _LEARNING_RATE = 0.02
@@ -84,8 +83,9 @@ def train_language_model(
 ) -> LanguageModel | None:
     """Learn from the `text` and `lang` of `labelled`, on a sample of at most `max_windows` windows.
 
-    Languages get equal shares of the sample as far as they have texts. Rows without a language or
-    without a letter are ignored, and copies count once. With nothing to learn from, gives None.
+    Languages get equal shares of the sample, and one with fewer texts than its share has windows from every
+    one of them. Rows without a language or without a letter are ignored, and copies count once. With nothing
+    to learn from, gives None. More than `MAX_LANGUAGES` languages are refused.
     """
     sample = _sample_windows(labelled, max_windows, seed)
     if not sample.num_rows:
@@ -100,7 +100,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     A text that is null or has no letter, and any text if there is no model, is "und" with a score
     of 0. A tie goes to the language that sorts first. Rows are judged one by one and by their text
-    alone, so repeated rows repeat their result and an empty table stays empty.
+    alone, so repeated rows repeat their result and an empty table stays empty. Other columns pass
+    through, unless a result has their name.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model is None:
@@ -112,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         return pa.StructArray.from_arrays([names, probabilities.max(axis=1).clip(0, 1)], ["lang_pred", "score"])
 
     predicted = map_texts(predict, "lang_pred string, score double")
-    return with_fields(docs, F.when(_has_letter(), predicted).otherwise(unknown))
+    return with_fields(docs, F.when(has_letter(), predicted).otherwise(unknown))
 
 
 def keep_languages(
@@ -129,22 +130,36 @@ def keep_languages(
     return judged.where(wanted & (F.col("score") >= min_score)).select(filled.alias("row")).select("row.*")
 
 
+def has_letter() -> Column:
+    """Whether the `text` has a letter of any script, without which it is in no language."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _sample_windows(labelled: DataFrame, max_windows: int, seed: int) -> pa.Table:
-    """Windows from anywhere in the texts, chosen by hashes of the text so that no run differs."""
-    labelled = labelled.select("text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    """Windows from anywhere in the texts, chosen by hashes of the text so that no run differs.
+
+    A chosen text is first cut to an excerpt that is long enough for its windows, so copies are merged cheaply.
+    """
+    ticket, draws = F.col("ticket"), F.col("draws")
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter()).select(
+        F.col("lang").cast("string"), text_bytes().alias("text"), F.xxhash64(F.lit(seed), "text").alias("ticket")
+    )
+    sizes = usable.groupBy("lang").agg(F.count_distinct(ticket)).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    texts_each = max_windows / _WINDOWS_PER_SAMPLED_TEXT / max(len(sizes), 1)
-    rates = F.create_map(*[F.lit(value) for lang, texts in sizes for value in (lang, texts_each / texts)])
-    ticket = F.xxhash64(F.lit(seed), "text")
-    chosen = F.pmod(ticket, F.lit(1 << 40)) < rates[F.col("lang")] * (1 << 40) if sizes else F.lit(False)
-    texts = labelled.where(chosen & _has_letter()).select("lang", text_bytes().alias("text"), ticket.alias("ticket"))
-    draws = texts.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(_WINDOWS_PER_SAMPLED_TEXT))))
-    order = F.xxhash64("ticket", "draw")
-    start = F.pmod(order, F.greatest(F.length("text") - _STRIDE // 2, F.lit(1))).cast("int") + 1
-    windows = draws.select("lang", F.substring("text", start, _WINDOW).alias("window"), order.alias("order"))
-    return windows.distinct().orderBy("order", "lang").limit(max_windows).toArrow()
+    by_language = [F.lit(value) for lang, texts in sizes for value in (lang, max_windows / len(sizes) / texts)]
+    windows_per_text = F.create_map(*by_language)[F.col("lang")] if sizes else F.lit(0)
+    chosen = usable.withColumn("draws", F.floor(windows_per_text + F.pmod(ticket, F.lit(1 << 40)) / (1 << 40)))
+
+    places = F.greatest(F.length("text") - _STRIDE // 2, F.lit(1))
+    span = F.least(draws * _STRIDE, places).cast("int")
+    excerpt = F.substring("text", F.pmod(F.xxhash64(ticket), places - span + 1).cast("int") + 1, span + _WINDOW)
+    excerpts = chosen.where(draws > 0).select("lang", ticket, draws, span.alias("span"), excerpt.alias("excerpt"))
+    drawn = excerpts.distinct().withColumn("draw", F.explode(F.sequence(F.lit(1), draws)))
+    order = F.xxhash64(ticket, "draw")
+    window = F.substring("excerpt", F.pmod(order, "span").cast("int") + 1, _WINDOW)
+    windows = drawn.select("lang", window.alias("window"), order.alias("order"))
+    return windows.orderBy("order", "lang").limit(max_windows).toArrow()
 
 
 def _fit(languages: list[str], windows: np.ndarray, labels: np.ndarray, seed: int) -> LanguageModel:
@@ -197,7 +212,3 @@ def _gradients(model: LanguageModel, windows: np.ndarray, labels: np.ndarray) ->
 
 def _lower(text: bytes) -> bytes:
     return text.decode(errors="ignore").lower().encode()
-
-
-def _has_letter() -> Column:
-    return F.col("text").rlike(r"\p{L}")

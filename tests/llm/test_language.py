@@ -1,12 +1,14 @@
+from collections import Counter
+from dataclasses import astuple, replace
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from settlebook.llm import queries
+from settlebook.llm import language, queries
 from settlebook.llm.corpus import read_corpus_table
-from settlebook.llm.language import identify_languages, keep_languages, train_language_model
+from settlebook.llm.language import LanguageModel, identify_languages, keep_languages, train_language_model
 from tests.comparing import rows
 from tests.llm.corpora import SYLLABLES, documents, executed_plan, prose, with_clashing_columns
 
@@ -34,6 +36,45 @@ def test_the_whole_text_counts_and_its_neighbours_do_not(model):
     assert alone == pytest.approx([0.2, 0, 0.8], abs=0.05) and np.allclose(alone, among_others, atol=1e-6)
 
 
+def test_many_copies_of_one_text_crowd_no_other_text_out_of_the_sample(spark):
+    random = Random(4)
+    german = [(at, chr(ord("a") + at) * 500, "de") for at in range(20)]
+    english = [(at, prose(random, 80), "en") for at in range(2000)]
+    notices = spark.range(200_000).selectExpr("id", "repeat('z', 500)", "'de'", "NULL")
+    sample = language._sample_windows(documents(spark, german + english).union(notices), 2100, 0).to_pylist()
+    windows = Counter(row["window"][:1] for row in sample if row["lang"] == "de")
+    assert len(windows) == 21 and min(windows.values()) >= 40 and 2000 < len(sample) <= 2100
+
+
+def test_the_network_equals_plain_loops(model):
+    text = prose(Random(5), 6, "de").lower().encode()[:60]
+    embedded, pooled = model.embedding[list((b" " + text).ljust(68))], []
+    for weights, width in zip(model.kernel.T, language._FILTER_WIDTHS):
+        weights = weights.reshape(-1, embedded.shape[1])
+        pooled.append(max(sum(embedded[at + step] @ weights[step] for step in range(width)) for at in range(64)))
+    odds = np.exp(np.maximum(pooled + model.filter_bias, 0) @ model.output + model.output_bias)
+    assert np.allclose(model.probabilities([text])[0], odds / odds.sum(), rtol=1e-3, atol=0)
+
+
+def test_the_gradients_equal_finite_differences(model):
+    random = np.random.default_rng(0)
+    weights = [random.normal(0, 0.3, values.shape) for values in astuple(model)[1:]]
+    windows, labels = random.integers(256, size=(6, 68), dtype=np.uint8), np.arange(6) % 3
+
+    def loss(at: int, nudge: np.ndarray) -> float:
+        nudged = LanguageModel(model.languages, *weights[:at], weights[at] + nudge, *weights[at + 1 :])
+        return -np.log(nudged.classify(nudged.convolve(windows)[1].max(axis=0))[1][range(6), labels]).mean()
+
+    for at, gradient in enumerate(language._gradients(LanguageModel(model.languages, *weights), windows, labels)):
+        nudge = random.normal(0, 1e-6, gradient.shape)
+        assert (loss(at, nudge) - loss(at, -nudge)) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = replace(model, output=0 * model.output, output_bias=0 * model.output_bias)
+    assert rows(identify_languages(documents(spark, [(1, "the")]), undecided), "lang_pred") == [("de",)]
+
+
 def test_odd_rows(spark, model):
     random = Random(3)
     german, mixed = prose(random, 40, "de"), " ".join(prose(random, 300, lang) for lang in SYLLABLES)
