@@ -5,11 +5,15 @@ set of fixed points, the pivots, in nearly the same order. Each vector is descri
 nearest pivots in order, and entered in the inverted lists of the first few. Two vectors of a list
 are candidates if their descriptions share enough pivots, and linked if their cosine confirms it.
 
+Many embeddings share a direction, which tells none of them apart. Pivots are therefore chosen and
+ranked after the mean is taken away. That widens the angle of a link, so the index is tried on pairs
+at that angle, and takes more lists until it finds nearly all of them. Cosines are those of the originals.
+
 With n vectors there are about 2√n pivots, so describing and comparing both cost n√n operations,
 against n² for all pairs. Lists are compared in tiles, however long they are.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import isqrt
 
 import numpy as np
@@ -26,24 +30,59 @@ from settlebook.scratch import materialize
 # At most this many scores of vectors against pivots are held at a time.
 _SCORES_AT_ONCE = 1 << 21
 
+# The index is tried on this many pairs right at the threshold, and its descriptions grow to this many pivots.
+_TRIAL_PAIRS, _MOST_DESCRIBED = 500, 48
+
 
 @dataclass(frozen=True)
 class PivotIndex:
     """The index's settings. More lists, or fewer shared pivots, buy recall with work.
 
     A description has `described` pivots, of which the first `listed` take the vector into their
-    lists, and candidates have `min_shared` in common. The pivots are chosen from a sample of at
-    most `max_pivots` vectors. Lists are cut into blocks of about `block_vectors`.
+    lists, and candidates have `min_shared` in common. These are loosened as far as it takes to find
+    `min_recall` of the pairs at the threshold. The pivots are chosen from a sample of at most
+    `max_pivots` vectors. Lists are cut into blocks of about `block_vectors`.
     """
 
     described: int = 16
     listed: int = 6
     min_shared: int = 4
+    min_recall: float = 0.96
     max_pivots: int = 16_384
     block_vectors: int = 1000
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Pivots:
+    """The `centre` of the unit vectors, the pivots as `directions` from it, and the settings that suit them."""
+
+    centre: np.ndarray
+    directions: np.ndarray
+    index: PivotIndex
+
+    def nearest(self, offsets: np.ndarray) -> np.ndarray:
+        """The numbers of the pivots nearest to each offset from the centre, the nearest first."""
+        count = min(self.index.described, len(self.directions))
+        distances = offsets.astype(np.float32) @ -self.directions.T
+        closest = distances.argpartition(count - 1, axis=1)[:, :count]
+        order = np.take_along_axis(distances, closest, axis=1).argsort(axis=1)
+        return np.take_along_axis(closest, order, axis=1).astype(np.int32)
+
+    def recall(self, ones: np.ndarray, others: np.ndarray) -> float:
+        """The share of the pairs of offsets that would be candidates."""
+        shared, listed = self.nearest(ones)[:, :, None] == self.nearest(others)[:, None, :], self.index.listed
+        are_enough = shared.sum(axis=(1, 2)) >= min(self.index.min_shared, shared.shape[1])
+        return (are_enough & shared[:, :listed, :listed].any(axis=(1, 2))).mean()
+
+    def loosened(self) -> "Pivots":
+        """One more list and a longer description, or half the pivots once descriptions are long enough."""
+        wider = replace(self.index, listed=self.index.listed + 1, described=self.index.described + 2)
+        if wider.described > min(len(self.directions) // 4, _MOST_DESCRIBED):
+            return replace(self, directions=self.directions[::2])
+        return replace(self, index=wider)
+
+
 def group_similar_vectors(vectors: DataFrame, threshold: float = 0.93, index: PivotIndex = PivotIndex()) -> DataFrame:
     """Per row of (vec_id, embedding, label): `vec_id`, `n_links`, `component_id` and `kept`.
 
@@ -62,7 +101,7 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.93, index: Pi
     distinct = rows.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), *shared)
     distinct = materialize(distinct)
 
-    found = materialize(_search(distinct.drop("digest"), threshold, index))
+    found = materialize(_search(distinct.drop("digest"), threshold, choose_pivots(distinct, threshold, index)))
     partners = found.groupBy("id").agg(F.sum("partners").alias("partners"))
     components = smallest_reachable(found.select(F.col("root").alias("a"), F.col("id").alias("b")).distinct())
     by_content = distinct.join(partners, "id", "left").join(components, "id", "left").select(
@@ -80,26 +119,43 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.93, index: Pi
     )
 
 
-def choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    """Sampled unit vectors, no two of which are within twice the angle of a link.
+def choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> Pivots:
+    """Directions of sampled vectors from their centre, no two of which are within twice the angle of a link.
 
     Pivots from inside one crowd of near copies would be ordered by noise, and split the crowd.
     """
-    wanted = min(max(2 * isqrt(vectors.count()), 8 * index.described), index.max_pivots)
-    sample = vectors.orderBy(F.xxhash64(F.lit(index.seed), "embedding")).limit(wanted).select("embedding")
-    sample = sample.toArrow()["embedding"].combine_chunks()
-    pivots = _unit_rows(sample, pc.max(pc.list_value_length(sample)).as_py() or 1).astype(np.float32)
-    closest, chosen = max(2 * threshold**2 - 1, 0.5), 0
-    for pivot in pivots:
-        if not (pivots[:chosen] @ pivot > closest).any():
-            pivots[chosen] = pivot
+    wanted = max(2 * isqrt(vectors.count()), 8 * index.described)
+    sample = vectors.orderBy(F.xxhash64(F.lit(index.seed), "embedding")).limit(min(4 * wanted, index.max_pivots))
+    sample = sample.select("embedding").toArrow()["embedding"].combine_chunks()
+    units = _unit_rows(sample, pc.max(pc.list_value_length(sample)).as_py() or 1)
+    centre = units.sum(axis=0) / max(len(units), 1)
+    offered = _normalized(units - centre).astype(np.float32)
+    directions, closest, chosen = offered.copy(), max(2 * threshold**2 - 1, 0.5), 0
+    for direction in offered:
+        if chosen < wanted and not (directions[:chosen] @ direction > closest).any():
+            directions[chosen] = direction
             chosen += 1
-    return pivots[:chosen]
+    spread = 1 - centre @ centre
+    if chosen < 2 or spread <= 1 - threshold:
+        # Even a typical pair is linked, so there is nothing for an index to skip.
+        return Pivots(centre, directions[:1], index)
+    pivots = Pivots(centre, directions[:chosen], index)
+    pairs = _pairs_at(1 - (1 - threshold) / spread, offered, index.seed)
+    while pivots.recall(*pairs) < min(index.min_recall, 1):
+        pivots = pivots.loosened()
+    return pivots
+
+
+def _pairs_at(cosine: float, directions: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Some of the directions, and each of them turned towards another until their cosine is as given."""
+    ones, others = directions[np.random.default_rng(seed).integers(len(directions), size=(2, _TRIAL_PAIRS))]
+    aside = _normalized(others - (ones * others).sum(axis=1, keepdims=True) * ones)
+    return ones, cosine * ones + np.sqrt(max(1 - cosine**2, 0)) * aside
 
 
-def _search(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+def _search(vectors: DataFrame, threshold: float, chosen: Pivots) -> DataFrame:
     """Per tile and linked vector: its `id`, its number of `partners` there, and the `root` of its tree."""
-    described = materialize(vectors.withColumn("pivots", _describe(choose_pivots(vectors, threshold, index), index)))
+    index, described = chosen.index, materialize(vectors.withColumn("pivots", _describe(chosen)))
     group = ["label", "length", "pivot"]
     listed = F.explode(F.slice("pivots", 1, index.listed))
     lists = described.select("id", "label", F.size("embedding").alias("length"), listed.alias("pivot"))
@@ -133,15 +189,12 @@ def _search(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFram
     return tiles.groupBy(*group, *TILE).applyInArrow(link, f"id {id_type}, partners long, root {id_type}")
 
 
-def _describe(pivots: np.ndarray, index: PivotIndex) -> Column:
+def _describe(pivots: Pivots) -> Column:
     """The numbers of each embedding's nearest pivots, the nearest first."""
-    count, step = min(index.described, len(pivots)), max(_SCORES_AT_ONCE // max(pivots.shape), 1)
+    step = max(_SCORES_AT_ONCE // max(pivots.directions.shape), 1)
 
     def nearest(embeddings: pa.Array) -> pa.Array:
-        distances = _unit_rows(embeddings, pivots.shape[1]).astype(np.float32) @ -pivots.T
-        closest = distances.argpartition(count - 1, axis=1)[:, :count]
-        order = np.take_along_axis(distances, closest, axis=1).argsort(axis=1)
-        return as_lists(np.take_along_axis(closest, order, axis=1).astype(np.int32))
+        return as_lists(pivots.nearest(_unit_rows(embeddings, len(pivots.centre)) - pivots.centre))
 
     @F.arrow_udf("array<int>")
     def describe(embeddings: pa.Array) -> pa.Array:
@@ -169,6 +222,10 @@ def _unit_rows(embeddings: pa.Array, width: int) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
 
 
+def _normalized(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+
+
 def _is_usable() -> Column:
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     known = F.col("vec_id").isNotNull() & F.col("label").isNotNull()

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from settlebook.llm.embedding_dedup import PivotIndex, group_similar_vectors
+from settlebook.llm import queries
+from settlebook.llm.embedding_dedup import PivotIndex, choose_pivots, group_similar_vectors
 from tests.comparing import rows
 from tests.llm.corpora import components, table, with_clashing_columns
 
@@ -37,6 +38,36 @@ def test_recall_just_above_the_threshold_and_no_link_just_below_it(spark):
     assert (counts <= links.sum(axis=1)).all() and counts.sum() >= 0.97 * links.sum() > 0
 
 
+@pytest.mark.parametrize("width", [64, 384])
+def test_vectors_that_share_a_direction_keep_their_pivots_and_their_recall(spark, width):
+    random = np.random.default_rng(2)
+    own = unit(random.normal(size=(9000, width - 1)))
+    own = np.vstack([own, at_cosine(random, own[:1000], (0.931 - 0.8) / 0.2)])
+    vectors = np.column_stack([np.full(len(own), np.sqrt(0.8)), np.sqrt(0.2) * own])
+    given = table(spark, [(at, vector, 0) for at, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+
+    pivots = choose_pivots(given, 0.93, PivotIndex())
+    list_sizes = np.bincount(pivots.nearest(vectors - pivots.centre)[:, : pivots.index.listed].ravel())
+    strangers = pivots.recall(vectors[:4000] - pivots.centre, vectors[4000:8000] - pivots.centre)
+    assert len(pivots.directions) == 200 and list_sizes.max() < 0.1 * len(vectors) and strangers < 0.2
+    found = rows(group_similar_vectors(given).where("vec_id >= 9000"), "vec_id", "component_id")
+    assert sum(component == vec_id - 9000 for vec_id, component in found) >= 900
+
+
+def test_vectors_that_are_all_alike_are_all_linked(spark):
+    random = np.random.default_rng(3)
+    crowd = at_cosine(random, np.repeat(unit(random.normal(size=(1, 64))), 600, axis=0), 0.99)
+    found, _ = search(spark, crowd, np.zeros(len(crowd), int), PivotIndex())
+    assert {row[1:3] for row in found} == {(599, 0)}
+
+
+def test_the_ready_made_job_takes_the_rows_of_one_id_as_one_vector(spark, tmp_path):
+    given = [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0), (3, [1.0, 0.01], 0), (3, [0.01, 1.0], 0)]
+    table(spark, given, EMBEDDINGS).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = rows(queries.near_duplicate_embeddings(spark, str(tmp_path)))
+    assert found[2] == found[3] and sorted(n_links for _, n_links, _, _ in found) == [0, 1, 1, 1]
+
+
 @pytest.mark.parametrize("block_vectors", [1000, 40])
 def test_crowds_chains_and_copies_agree_with_brute_force(spark, block_vectors):
     random = np.random.default_rng(1)
