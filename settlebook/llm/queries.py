@@ -11,12 +11,15 @@ from settlebook.llm.language import identify_languages, train_language_model
 from settlebook.llm.line_dedup import dedup_lines
 from settlebook.llm.mixing import ANY, Recipe, mix_sources
 from settlebook.llm.packing import pack_pieces
+from settlebook.llm.page_labels import label_pages, on_held_out_host
 from settlebook.llm.quality import score_quality, train_quality_model
 from settlebook.llm.sharding import assign_shards, write_shards
 from settlebook.llm.text_dedup import group_near_duplicates
 from settlebook.llm.texts import small_batches
 from settlebook.llm.tokens import Vocabulary, cut_into_pieces
 from settlebook.llm.toxicity import score_toxicity, train_toxicity_model
+from settlebook.llm.urls import ALLOW, BLOCK, assess_url_model, judge_urls, train_url_model
+from settlebook.operators.frames import literal_rows
 from settlebook.scratch import new_folder
 
 # The catalogue of sources. Whatever it does not list is general web text.
@@ -46,6 +49,17 @@ SHARDS = range(64)
 # A classifier predicts the label 1 from this score on.
 DECISION_SCORE = 0.3
 
+# The crawl's own rules, each a host, a path and a verdict.
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
+
+# One host in so many is kept from the URL trees, to assess them on.
+HOST_FOLDS = 5
+
 # The model's tokenizer file, the id that ends a document, and the length of its training sequences.
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
 
@@ -117,6 +131,21 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path, deciding rule and verdict. The trees learn which URLs led to worthless pages."""
+    pages = read_corpus_table(spark, folder, "pages")
+    model = train_url_model(label_pages(pages.where(~on_held_out_host(HOST_FOLDS))))
+    rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
+    judged = judge_urls(pages.select("page_id", "url"), rules, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def url_filter_assessment(spark: SparkSession, folder: str) -> DataFrame:
+    """The precision and recall of the trees of `url_verdicts` on the hosts that they never saw."""
+    labelled, held_out = label_pages(read_corpus_table(spark, folder, "pages")), on_held_out_host(HOST_FOLDS)
+    return assess_url_model(labelled.where(held_out), train_url_model(labelled.where(~held_out)))
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every piece of every document with a checksum of its ids, and its place in a training sequence."""
     vocabulary = Vocabulary.load(TOKENIZER_FILE, END_ID, tokenizer_folder)

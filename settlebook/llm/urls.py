@@ -26,6 +26,9 @@ _SUFFIXES = {"host_suffix": ("host", r"([^.]*)\z"), "path_suffix": ("path", r"\.
 # A suffix's block rate starts from this many imagined hosts with the overall rate.
 _PRIOR_HOSTS = 20
 
+# A leaf must hold this share of the examples, so that a few unlucky pages get no URL blocked.
+_LEAST_LEAF_SHARE = 0.02
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -79,7 +82,7 @@ def train_url_model(
 
     With no labelled URL the model allows everything, and with one verdict only it always gives that.
     """
-    labelled = _parsed(labelled.select("url", "blocked").dropna().distinct())
+    labelled = _parsed(materialize(labelled.select("url", "blocked").dropna().distinct()))
     hosts = labelled.select("host", "blocked", F.inline(_suffix_keys())).distinct()
     blocked = F.count_if("blocked").alias("blocked_hosts")
     suffixes = materialize(hosts.groupBy("kind", "suffix").agg(F.count("*").alias("hosts"), blocked))
@@ -88,9 +91,11 @@ def train_url_model(
         return UrlModel(suffixes, block_rate, F.lit(float("inf") if block_rate else float("-inf")))
 
     sample = labelled.orderBy(F.xxhash64(F.lit(seed), "url", "blocked")).limit(max_examples)
+    sample = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "url")
     examples = _with_features(sample, suffixes, block_rate).select(F.col("blocked").cast("double"), "features")
     examples = materialize(examples.repartition(1).sortWithinPartitions("features", "blocked"))
     booster = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed)
+    booster.setMinWeightFractionPerNode(_LEAST_LEAF_SHARE)
     fitted = booster.fit(examples.withColumn("features", array_to_vector("features")))
     folder = new_folder(labelled.sparkSession, "url-trees")
     fitted.save(folder)
@@ -106,7 +111,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: f
     with a null are ignored. Without a rule, `rule` is null and a score of `threshold` or more blocks.
 
     A URL that is null or has no "://" has an empty host and path. URLs may have any length. Rows are
-    judged one by one, so repeated rows repeat their verdict and an empty table stays empty.
+    judged one by one, so repeated rows repeat their verdict and an empty table stays empty. Other columns
+    pass through, unless a result has their name.
     """
     ruled = _with_rule(_parsed(pages.select("url", F.struct("*").alias("row"))), rules)
     featured = _with_features(ruled, model.suffixes, model.block_rate)
@@ -123,6 +129,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: f
     return scored.select(*own, *[value.alias(name) for name, value in results.items()])
 
 
+def assess_url_model(labelled: DataFrame, model: UrlModel, threshold: float = 0.5) -> DataFrame:
+    """One row on how the trees alone judge rows of (url, blocked), best those of hosts that they never saw.
+
+    It counts the `urls`, their `hosts`, those `to_block` and those `flagged`, and gives the `precision`
+    and `recall`, each null where nothing is to be divided by.
+    """
+    featured = _with_features(_parsed(labelled.select("url", "blocked").dropna()), model.suffixes, model.block_rate)
+    judged = featured.select("host", "blocked", (1 / (1 + F.exp(-model.log_odds)) >= threshold).alias("flagged"))
+    caught = F.count_if(F.col("blocked") & F.col("flagged"))
+    return judged.agg(
+        F.count("*").alias("urls"),
+        F.count_distinct("host").alias("hosts"),
+        F.count_if("blocked").alias("to_block"),
+        F.count_if("flagged").alias("flagged"),
+        F.try_divide(caught, F.count_if("flagged")).alias("precision"),
+        F.try_divide(caught, F.count_if("blocked")).alias("recall"),
+    )
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
     return with_fields(pages.withColumn("url", F.coalesce("url", F.lit(""))), url_parts(F.col("url")))
 

@@ -5,10 +5,15 @@ from math import log2
 from random import Random
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
+from settlebook.llm import queries
+from settlebook.llm.page_labels import label_pages
 from settlebook.llm.urls import judge_urls, lexical_features, train_url_model
 from tests.comparing import rows
-from tests.llm.corpora import CLASHING_NAMES, runs_python, table, with_clashing_columns, words
+from tests.llm.corpora import CLASHING_NAMES, prose, runs_python, table, with_clashing_columns, words
 
 PAGES = "page_id long, url string"
 LABELLED = "url string, blocked boolean"
@@ -52,6 +57,58 @@ def test_the_trees_judge_unseen_urls_without_python(spark, model):
     assert sum(right) >= 0.98 * len(unseen) and not runs_python(judged)
 
 
+def test_the_trees_in_sql_give_the_probabilities_of_the_trees_that_were_grown(spark, monkeypatch):
+    grown, fit = [], GBTClassifier.fit
+
+    def fit_and_remember(booster, examples):
+        grown.extend([fit(booster, examples), examples])
+        return grown[0]
+
+    monkeypatch.setattr(GBTClassifier, "fit", fit_and_remember)
+    model = train_url_model(table(spark, labelled_urls(2, 300), LABELLED), trees=4)
+    predicted = grown[0].transform(grown[1]).withColumn("features", vector_to_array("features"))
+    difference = vector_to_array("probability")[1] - 1 / (1 + F.exp(-model.log_odds))
+    assert predicted.agg(F.max(F.abs(difference))).first()[0] < 1e-12
+
+
+def test_pages_are_labelled_by_their_main_text_alone(spark):
+    random = Random(3)
+    article, frame = prose(random, 200), f"<nav>{prose(random, 200)}</nav><script>'</p>' {prose(random, 200)}</script>"
+    expected = {
+        f"<P>{article}<footer>casino": False,
+        f"{frame}<p>{article * 3}</p>" + "<" * 100_000 + ">": True,
+        f"{frame}<p>{prose(random, 50_000)}</p>": False,
+        f"{frame}<p>Coming soon.</p><!-- {article}": True,
+        "<p>" + "buy cheap now " * 100: True,
+        "<p>" + " ".join(map(str, range(300))): True,
+        "": True,
+        None: None,
+    }
+    pages = table(spark, [(str(at), html) for at, html in enumerate(expected)], "url string, html string")
+    labelled = label_pages(with_clashing_columns(pages, "blocked", "words"))
+    assert [blocked for _, blocked in rows(labelled)] == list(expected.values()) and not runs_python(labelled)
+
+
+def test_the_ready_made_job_blocks_unseen_hosts_like_those_of_thin_pages_and_allows_hyphens(spark, tmp_path):
+    random = Random(4)
+    hyphenated = [(f"https://{'-'.join(words(random, 2))}.example/{words(random, 1)[0]}", False) for _ in range(300)]
+    crawl = [*labelled_urls(5, 1500), *hyphenated]
+    pages = [(at, url, f"<p>{prose(random, 5 if thin else 150)}") for at, (url, thin) in enumerate(crawl)]
+    pages += [(-1, "https://red-cross.example/help", None), (-2, "https://kids-books.test/", None)]
+    table(spark, pages, f"{PAGES}, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert rows(queries.url_verdicts(spark, str(tmp_path)).where("page_id < 0"), "verdict") == [("allow",)] * 2
+    unseen = queries.url_filter_assessment(spark, str(tmp_path)).first()
+    assert unseen.hosts > 100 and min(unseen.precision, unseen.recall) >= 0.97
+
+
+def test_the_rules_of_the_ready_made_job_equal_a_naive_matcher(spark, corpus_folder):
+    judged = queries.url_verdicts(spark, corpus_folder)
+    for host, path, rule, verdict in rows(judged, "host", "path", "rule", "verdict"):
+        fitting = [one for one in queries.URL_RULES if f".{host}".endswith(f".{one[0]}") and path.startswith(one[1])]
+        longest = max(fitting, key=lambda one: len(one[0] + one[1]), default=None)
+        assert (rule, verdict) == (longest[0] + longest[1], longest[2]) if longest else rule is None
+
+
 def test_parsing_rules_and_odd_rows(spark):
     rules = [
         ("test", "/", "block"),
