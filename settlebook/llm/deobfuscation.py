@@ -4,23 +4,29 @@ A writer's text is taken to come from a character language model and to pass a n
 may swap a letter for a look-alike, put a separator between letters, or repeat one. Each suspicious
 stretch becomes a lattice of what its characters may have been, and Viterbi decoding finds the
 source that the model and the channel together make likeliest. Plain words have a single reading.
+
+Three characters of context cannot tell "worthles" from "worthless", or where a spelled-out word ends.
+So the model may also write a common word of the corpus in one go, as often as the corpus has it.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from io import StringIO
-from itertools import chain, groupby
+from itertools import chain, groupby, product
 from math import inf, log
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.texts import portions, prefer_small_batches, text_bytes
+from settlebook.llm.texts import portions, small_batches, text_bytes
+from settlebook.scratch import materialize
 
 # The characters of leetspeak, each with the letters that it may stand for.
 LOOK_ALIKES = {
@@ -51,14 +57,22 @@ _OTHER_LETTER, _DIGIT, _MARK, _SPACE = range(26, 30)
 _SYMBOLS, _ORDER = 30, 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 
-# A doubled letter counts as plain spelling if the corpus doubles that letter at least this often.
-_USUAL_DOUBLING = 0.001
+# The model knows at most this many whole words, the commonest of the corpus. It spells all others.
+MAX_KNOWN_WORDS = 100_000
+
+# A task passes on its word counts whenever it holds this many.
+_WORDS_HELD = 1 << 20
 
 _LETTER = r"[^\W\d_]"
 _LETTER_OR_LOOK_ALIKE = r"(?:[^\W_]|[@$!|+])"
 _SPELLED_OUT = re.compile(
-    rf"(?<!{_LETTER_OR_LOOK_ALIKE})(?:{_LETTER_OR_LOOK_ALIKE}[{SEPARATORS}]){{2,}}{_LETTER_OR_LOOK_ALIKE}(?![^\W_])"
+    rf"(?<!{_LETTER_OR_LOOK_ALIKE})(?:{_LETTER_OR_LOOK_ALIKE}[{SEPARATORS}]++){{2,}}{_LETTER_OR_LOOK_ALIKE}(?![^\W_])"
 )
+_SIGN = re.compile(
+    rf"(?P<double>{_LETTER})(?P=double){_LETTER}*+|{_SPELLED_OUT.pattern}"
+    rf"|[\d@$!|+](?:(?={_LETTER})|(?<={_LETTER}[\d@$]))"
+)
+_REPEATS, _TRIPLE = re.compile(r"(.)(?=\1)"), re.compile(r"(.)\1\1")
 _REST_OF_WORD = re.compile(r"\S*")
 
 # One way to read a place in the text: what the writer meant there, and the channel's log-probability.
@@ -67,55 +81,117 @@ Reading = tuple[str, float]
 # What a path has read so far: its last piece of text and the trail before that.
 Trail = tuple[str, "Trail"] | None
 
+# Where a path stands: its last symbols, and its word so far if that is to be a known one, or else None.
+State = tuple[int, str | None]
+
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """The log-probability of each symbol after each context, and the letters that are seldom doubled."""
+    """The log-probability of each symbol after each context, and that of each known word."""
 
     log_probabilities: np.ndarray
-    seldom_doubled: str
+    words: Mapping[str, float]
 
     def restorer(self) -> Callable[[str], str]:
         """A function that lower-cases a whole text and restores its disguised words."""
-        table = memoryview(self.log_probabilities.ravel())
-        decode = lru_cache(1 << 16)(lambda stretch: _viterbi(_lattice(stretch), table))
-        doubles = "".join(f"|{letter * 2}" for letter in self.seldom_doubled)
-        look_alikes = rf"[\d@$!|+](?={_LETTER})|(?<={_LETTER})[\d@$]"
-        signs = re.compile(rf"{_SPELLED_OUT.pattern}|{look_alikes}|({_LETTER})\1\1{doubles}")
+        decode = lru_cache(1 << 16)(lambda stretch: _viterbi(_lattice(stretch), self))
+        commonest_spelling = {_REPEATS.sub("", word): word for word in sorted(self.words, key=self.words.get)}
+
+        def is_plain(text: str, double: re.Match) -> bool:
+            """Whether a word's doubled letters are no disguise, because no commoner word has the same letters."""
+            start = double.start()
+            while start and text[start - 1].isalpha():
+                start -= 1
+            word = text[start : double.end()]
+            return commonest_spelling.get(_REPEATS.sub("", word), word) == word and not _TRIPLE.search(word)
 
         def restore(text: str) -> str:
-            text, pieces, done = text.lower(), [], 0
-            while sign := signs.search(text, done):
-                start, end = sign.start(), _REST_OF_WORD.match(text, sign.end()).end()
+            text, pieces, done, searched = text.lower(), [], 0, 0
+            while sign := _SIGN.search(text, searched):
+                start, searched = sign.span()
+                if sign["double"] and is_plain(text, sign):
+                    continue
                 while start > done and not text[start - 1].isspace():
                     start -= 1
-                pieces += text[done:start], decode(text[start:end])
-                done = end
+                searched = _REST_OF_WORD.match(text, searched).end()
+                pieces += text[done:start], decode(text[start:searched])
+                done = searched
             return "".join([*pieces, text[done:]])
 
         return restore
 
+    def continuations(self, state: State, meant: str) -> Iterator[tuple[State, float]]:
+        """The ways to write some more text, each with its log-probability. A known word is paid for at its end."""
+        (context, word), spelled = state, 0.0
+        for symbol in _symbols(meant.encode()):
+            gram = context * _SYMBOLS + symbol
+            spelled, context = spelled + self.log_probabilities.item(gram), gram % _CONTEXTS
+        if not meant:
+            yield state, 0.0
+        elif meant.isalpha():
+            if not word:
+                yield (context, None), spelled
+            if word is not None and self._begins_a_word(word + meant):
+                yield (context, word + meant), 0.0
+        elif not word or word in self.words:
+            yield (context, ""), spelled + self.words.get(word, 0.0)
+
+    def _begins_a_word(self, letters: str) -> bool:
+        at = bisect_left(self._sorted_words, letters)
+        return at < len(self.words) and self._sorted_words[at].startswith(letters)
+
+    @cached_property
+    def _sorted_words(self) -> list[str]:
+        return sorted(self.words)
+
+
+def train_character_model(docs: DataFrame, max_known_words: int = MAX_KNOWN_WORDS) -> CharacterModel:
+    """Count the 4-grams and the words of all texts. Neither table grows beyond its bound with the corpus."""
+    texts = docs.select(text_bytes().alias("text"))
+    with small_batches(docs.sparkSession):
+        return CharacterModel(_gram_log_probabilities(texts), _word_log_probabilities(texts, max_known_words))
+
+
+def _word_log_probabilities(texts: DataFrame, most: int) -> dict[str, float]:
+    """The commonest words that occur more than once, in sorted order."""
+
+    def merged(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        totals = pa.Table.from_batches(counts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
+        return totals.rename_columns({"values": "word", "counts_sum": "seen"}).to_batches()
 
-def train_character_model(docs: DataFrame) -> CharacterModel:
-    """Count the 4-grams of all texts, and smooth each order towards the one below (Witten-Bell).
-
-    The counts fill a table of fixed size, so no step holds more than that however large the corpus is.
-    """
-    prefer_small_batches(docs.sparkSession)
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = []
+        for portion in chain.from_iterable(portions(batch["text"]) for batch in batches):
+            spaced = pa.array([b" ".join(portion).translate(_LETTERS_AND_SPACES)])
+            counts.append(pa.RecordBatch.from_struct_array(pc.split_pattern(spaced, " ").flatten().value_counts()))
+            if sum(map(len, counts)) > _WORDS_HELD:
+                yield from merged(counts)
+                counts = []
+        yield from merged(counts) if counts else ()
+
+    partial = texts.mapInArrow(count_partition, "word binary, seen long").where(F.length("word") > 0)
+    word = F.lower(F.make_valid_utf8(F.col("word").cast("string"))).alias("word")
+    counts = materialize(partial.groupBy(word).agg(F.sum("seen").alias("seen")).where(F.col("seen") > 1))
+    total, commonest = counts.agg(F.sum("seen")).first()[0], counts.orderBy(F.desc("seen"), "word").limit(most)
+    return {row["word"]: log(row["seen"] / total) for row in commonest.toArrow().sort_by("word").to_pylist()}
+
+
+def _gram_log_probabilities(texts: DataFrame) -> np.ndarray:
+    """The counts of each order, smoothed towards the order below (Witten-Bell)."""
     cells = _CONTEXTS * _SYMBOLS
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.int64)
         for batch in filter(len, batches):
-            for texts in portions(batch["text"]):
-                symbols = np.frombuffer(_symbols(b"   ".join([b"", *texts]) + b" "), np.uint8)
+            for portion in portions(batch["text"]):
+                symbols = np.frombuffer(_symbols(b"   ".join([b"", *portion]) + b" "), np.uint8)
                 grams = symbols[: 1 - _ORDER].astype(np.int32)
                 for at in range(1, _ORDER):
                     grams = grams * _SYMBOLS + symbols[at : at + len(grams)]
                 counts += np.bincount(grams, minlength=cells)
         yield pa.record_batch({"gram": np.flatnonzero(counts), "seen": counts[counts > 0]})
 
-    partial = docs.select(text_bytes().alias("text")).mapInArrow(count_partition, "gram long, seen long")
+    partial = texts.mapInArrow(count_partition, "gram long, seen long")
     summed = partial.groupBy("gram").agg(F.sum("seen").alias("seen")).toArrow()
     counts = np.bincount(summed["gram"].to_numpy(), summed["seen"].to_numpy(), cells).reshape([_SYMBOLS] * _ORDER)
     by_order = [counts.sum(axis=tuple(range(dropped))) for dropped in reversed(range(_ORDER))]
@@ -123,16 +199,26 @@ def train_character_model(docs: DataFrame) -> CharacterModel:
     for seen in by_order:
         kinds = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
         probabilities = (seen + kinds * probabilities) / (seen.sum(axis=-1, keepdims=True) + kinds)
-    seldom = by_order[1].diagonal() < _USUAL_DOUBLING * by_order[0]
-    doubled = "".join(letter for letter, is_seldom in zip(ascii_lowercase, seldom) if is_seldom)
-    return CharacterModel(np.log(probabilities).astype(np.float32), doubled)
+    return np.log(probabilities).astype(np.float32)
 
 
 def _lattice(stretch: str) -> Iterator[list[Reading]]:
+    """The readings of each place. What separates spelled-out letters may be meant, or be a space, or be nothing."""
+    done = 0
+    for spelled_out in _SPELLED_OUT.finditer(stretch):
+        yield from _runs(stretch[done : spelled_out.start()])
+        for character, between in re.findall(f"(.)([{SEPARATORS}]*)", spelled_out[0]):
+            yield from _runs(character)
+            if between:
+                as_written = _LOG_ONE_OF_KIND * (len(between) - between.count(" "))
+                yield [(between, as_written), (" ", _LOG_SEPARATOR), ("", _LOG_SEPARATOR)]
+        done = spelled_out.end()
+    yield from _runs(stretch[done:])
+
+
+def _runs(text: str) -> Iterator[list[Reading]]:
     """The readings of each run of equal characters. A run may stand for one letter or for two."""
-    spelled_out = {at for found in _SPELLED_OUT.finditer(stretch) for at in range(found.start() + 1, found.end(), 2)}
-    at = 0
-    for character, run in groupby(stretch):
+    for character, run in groupby(text):
         length = len(list(run))
         letters = [(character, 0.0)] if character.isalpha() else []
         letters += [(letter, _LOG_LOOK_ALIKE) for letter in LOOK_ALIKES.get(character, "")]
@@ -143,35 +229,27 @@ def _lattice(stretch: str) -> Iterator[list[Reading]]:
         ]
         if length > 2 or not character.isalpha():
             readings.append((character * length, 0.0 if character.isalpha() or character == " " else _LOG_ONE_OF_KIND))
-        if at in spelled_out:
-            readings.append(("", _LOG_SEPARATOR))
-        at += length
         yield readings
 
 
-def _viterbi(lattice: Iterable[list[Reading]], log_probabilities: memoryview) -> str:
-    """The likeliest path between two spaces. Paths that end in the same context are merged.
+def _viterbi(lattice: Iterable[list[Reading]], model: CharacterModel) -> str:
+    """The likeliest path between two spaces. Paths that end in the same state are merged.
 
     Whenever a single path is left, its text is certain and is written out. So a long stretch, such
     as an encoded image, is decoded without holding its lattice or a trail through all of it.
     """
-    paths, certain = {_CONTEXTS - 1: (0.0, None)}, StringIO()
+    paths, certain = {(_CONTEXTS - 1, ""): (0.0, None)}, StringIO()
     for readings in chain(lattice, [[(" ", 0.0)]]):
         extended = {}
-        for meant, channel in readings:
-            symbols = _symbols(meant.encode())
-            for context, (score, trail) in paths.items():
-                score += channel
-                for symbol in symbols:
-                    gram = context * _SYMBOLS + symbol
-                    score, context = score + log_probabilities[gram], gram % _CONTEXTS
-                if score > extended.get(context, (-inf,))[0]:
-                    extended[context] = score, (meant, trail)
+        for (meant, channel), (state, (score, trail)) in product(readings, paths.items()):
+            for following, written in model.continuations(state, meant):
+                if score + channel + written > extended.get(following, (-inf,))[0]:
+                    extended[following] = score + channel + written, (meant, trail)
         paths = extended
         if len(paths) == 1:
-            [(context, (score, trail))] = paths.items()
+            [(state, (score, trail))] = paths.items()
             certain.write(_text_of(trail))
-            paths = {context: (score, None)}
+            paths = {state: (score, None)}
     certain.write(_text_of(max(paths.values(), key=lambda path: path[0])[1]))
     return certain.getvalue()[:-1]
 
@@ -195,6 +273,7 @@ def _symbol_of_byte(byte: int) -> int:
 
 _SYMBOL_OF_BYTE = bytes(map(_symbol_of_byte, range(256)))
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_LETTERS_AND_SPACES = bytes(byte if _symbol_of_byte(byte) < _DIGIT else ord(" ") for byte in range(256)).lower()
 
 
 def _symbols(text: bytes) -> bytes:

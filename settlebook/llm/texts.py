@@ -17,6 +17,8 @@ PORTION_BYTES = 1 << 20
 # An Arrow batch is held several times over, outside the executor's heap and in its Python worker.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
+Compute = Callable[[list[bytes]], pa.Array]
+
 
 def text_bytes(column: str = "text") -> Column:
     """A text as UTF-8 bytes, with null as the empty text. Bytes also survive broken encodings."""
@@ -42,13 +44,20 @@ def portions(texts: pa.Array) -> Iterator[list[bytes]]:
         yield texts[start:stop].to_pylist()
 
 
-def map_texts(compute: Callable[[list[bytes]], pa.Array], returns: str, column: str = "text") -> Column:
+def map_texts(compute: Compute, returns: str, column: str = "text") -> Column:
     """A column of the type `returns`, for which `compute` gives one value per text of a portion."""
+    return map_texts_per_task(lambda: compute, returns, column)
+
+
+def map_texts_per_task(prepare: Callable[[], Compute], returns: str, column: str = "text") -> Column:
+    """As `map_texts`, for a function that is costly to build or that fills a cache. Each task prepares it once."""
     prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(portion) for portion in portions(texts)])
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compute = prepare()
+        for texts in batches:
+            yield pa.concat_arrays([compute(portion) for portion in portions(texts)])
 
     return over_texts(text_bytes(column))
 

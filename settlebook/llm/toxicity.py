@@ -7,19 +7,19 @@ that no label has seen. They are learned from labelled documents alone; there is
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 from math import prod
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.llm.corpus import known_labels
 from settlebook.llm.deobfuscation import CharacterModel, train_character_model
 from settlebook.llm.frames import with_fields
-from settlebook.llm.texts import map_texts
+from settlebook.llm.texts import Compute, map_texts_per_task
 from settlebook.scratch import materialize
 
 # The most labelled documents that cues are learned from. Every cue that they offer is considered.
@@ -37,9 +37,6 @@ _MIN_EVIDENCE, _PROOF = 5.0, 12.0
 _DISCOUNT = 1.0
 _STEPS = 100
 
-# A cue must show that it does not merely accompany one of this many commonest ones.
-_COMPANIONS = 256
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -91,25 +88,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's `score`, the probability that it is toxic, and the `cues` behind it.
 
     A null or empty text has no cue and gets the lowest score there is. Rows are judged one by one and
-    by their text alone, so repeated rows repeat their score and an empty table stays empty.
+    by their text alone, so repeated rows repeat their score and an empty table stays empty. Other columns
+    pass through, unless a result has their name.
     """
 
-    def judge(texts: list[bytes]) -> pa.Array:
-        score = model.scorer()
-        results = pa.struct([("score", pa.float64()), ("cues", pa.list_(pa.string()))])
-        return pa.array([score(text.decode(errors="replace")) for text in texts], results)
+    def judge() -> Compute:
+        score, results = model.scorer(), pa.struct([("score", pa.float64()), ("cues", pa.list_(pa.string()))])
+        return lambda texts: pa.array([score(text.decode(errors="replace")) for text in texts], results)
 
-    return with_fields(docs, map_texts(judge, "score double, cues array<string>"))
+    return with_fields(docs, map_texts_per_task(judge, "score double, cues array<string>"))
 
 
 def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
     """Add each text as the scorer reads it: `restored` and lower-cased. A null text becomes empty."""
 
-    def restore_all(texts: list[bytes]) -> pa.Array:
+    def restore_all() -> Compute:
         restore = characters.restorer()
-        return pa.array([restore(text.decode(errors="replace")) for text in texts], pa.string())
+        return lambda texts: pa.array([restore(text.decode(errors="replace")) for text in texts], pa.string())
 
-    return docs.withColumn("restored", map_texts(restore_all, "string"))
+    return docs.withColumn("restored", map_texts_per_task(restore_all, "string"))
 
 
 def _fit_noisy_or(telling: pa.Table, found: pa.Table, toxic: int, clean: int) -> tuple[dict[str, float], float]:
@@ -126,14 +123,10 @@ def _fit_noisy_or(telling: pa.Table, found: pa.Table, toxic: int, clean: int) ->
     is_toxic = found["toxic"].to_numpy()[firsts].astype(bool)
     sightings, in_toxic = np.bincount(cues), np.bincount(cues, is_toxic[owners])
 
-    alone = in_toxic
-    for companion in np.argsort(-in_toxic, kind="stable")[:_COMPANIONS]:
-        lacks_it = is_toxic.copy()
-        lacks_it[owners[cues == companion]] = False
-        begins_with_it = pc.starts_with(telling["cue"], names[companion]).to_numpy()
-        alone = np.where(begins_with_it, alone, np.minimum(alone, np.bincount(cues, lacks_it[owners])))
+    is_evident, counted = telling["evidence"].to_numpy() > _PROOF, is_toxic[owners]
+    alone = in_toxic - _with_closest_companion(names, is_evident, cues[counted], is_toxic.cumsum()[owners[counted]])
     share = (alone + 0.5) / (alone + sightings - in_toxic + 1)
-    proven = (telling["evidence"].to_numpy() > _PROOF) & (share > 0.8) & (alone > 0.1 * in_toxic)
+    proven = is_evident & (share > 0.8) & (alone > 0.1 * in_toxic)
 
     strengths, leak = np.where(proven, share, 0.5), 0.01
     for _ in range(_STEPS):
@@ -145,6 +138,29 @@ def _fit_noisy_or(telling: pa.Table, found: pa.Table, toxic: int, clean: int) ->
     return {name: float(strength) for name, strength in zip(names, strengths) if strength > 0}, float(leak)
 
 
+def _with_closest_companion(names: list[str], is_asked: np.ndarray, cues: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each cue that is asked about, the most documents that it shares with any cue that does not begin it.
+
+    Every cue is tried as a companion. A cue's documents are a set of bits, and equal sets are counted once.
+    """
+    holders = np.zeros((owners.max(initial=0) // 64 + 1, len(names)), np.uint64)
+    np.bitwise_or.at(holders, (owners // 64, cues), np.uint64(1) << (owners % 64).astype(np.uint64))
+
+    @cache
+    def shared_with(documents: bytes) -> list[tuple[str, int]]:
+        own = np.frombuffer(documents, np.uint64)
+        shared = np.bitwise_count(holders[own > 0] & own[own > 0, None]).sum(axis=0)
+        # A cue begins with itself and with one cue of each length, so one of these does not begin it.
+        closest = shared.argpartition(max(len(names) - len(_BEGINNINGS) - 2, 0))[-len(_BEGINNINGS) - 2 :]
+        return [(names[other], shared[other]) for other in closest]
+
+    most = np.zeros(len(names))
+    for cue in np.flatnonzero(is_asked):
+        companions = shared_with(holders[:, cue].tobytes())
+        most[cue] = max((count for other, count in companions if not names[cue].startswith(other)), default=0)
+    return most
+
+
 def _cues_of(words: str) -> Column:
     """The distinct `cues` that a list of words offers."""
 

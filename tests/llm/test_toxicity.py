@@ -1,15 +1,17 @@
 """The insults here, and their disguises, are made up for the tests."""
 
+import re
 import tracemalloc
 from base64 import b64encode
 from itertools import product
-from math import isclose
+from math import isclose, prod
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from settlebook.llm import deobfuscation, queries
-from settlebook.llm.corpus import read_corpus_table
+from settlebook.llm.corpus import in_fold, read_corpus_table
 from settlebook.llm.toxicity import restore_texts, score_toxicity, train_toxicity_model
 from tests.comparing import rows
 from tests.llm.corpora import documents, prose, table, with_clashing_columns, words
@@ -44,6 +46,11 @@ def model(spark):
         ("stuuuuupid", "stupid"),
         ("fooooolish", "foolish"),
         ("1 d 1 0 t", "idiot"),
+        ("w0r7hl355", "worthless"),
+        ("stuupid, foolish", "stupid, foolish"),
+        ("l  o  s  e  r", "loser"),
+        ("l. o. s. e. r.", "loser."),
+        ("t h l o s e r", "th loser"),
         ("in 2024, then 15 more!", "in 2024, then 15 more!"),
         ("", ""),
     ],
@@ -64,14 +71,17 @@ def test_a_long_stretch_without_spaces_is_decoded_whole_in_little_memory(model):
 
 @pytest.mark.parametrize("stretch", ["1d10t", "l 0 s 3 r", "sss7uu|||d", "w0r7hl3$$"])
 def test_viterbi_finds_the_best_of_all_paths(model, stretch):
-    table_of_logs, lattice = model.characters.log_probabilities, list(deobfuscation._lattice(stretch))
+    characters, lattice = model.characters, list(deobfuscation._lattice(stretch))
 
     def score(path: tuple) -> float:
-        symbols = deobfuscation._symbols(f"   {''.join(meant for meant, _ in path)} ".encode())
-        grams = zip(symbols, symbols[1:], symbols[2:], symbols[3:])
-        return sum(channel for _, channel in path) + sum(float(table_of_logs[gram]) for gram in grams)
-
-    decoded = deobfuscation._viterbi(lattice, memoryview(table_of_logs.ravel()))
+        text = "".join(meant for meant, _ in path)
+        symbols = deobfuscation._symbols(f"   {text} ".encode())
+        logs = [float(characters.log_probabilities[gram]) for gram in zip(*[symbols[at:] for at in range(4)])]
+        known = [word for word in re.finditer("[a-z]+", text) if word[0] in characters.words]
+        gains = [max(characters.words[word[0]] - sum(logs[word.start() : word.end()]), 0) for word in known]
+        return sum(channel for _, channel in path) + sum(logs) + sum(gains)
+
+    decoded = deobfuscation._viterbi(lattice, characters)
     spelling_it = [path for path in product(*lattice) if "".join(meant for meant, _ in path) == decoded]
     assert isclose(max(map(score, spelling_it)), max(map(score, product(*lattice))))
 
@@ -84,6 +94,27 @@ def test_one_disguised_insult_in_a_long_text_is_found_and_clean_texts_are_left(s
     assert rows(scored.where("score >= 0.3"), "doc_id") == [(0,), (1,), (2,), (3,)]
 
 
+def test_scores_equal_a_noisy_or_over_the_cues_that_a_plain_search_finds(spark, model):
+    random, restore = Random(2), model.characters.restorer()
+    bits = [*INSULTS, "idiots", "closer", "l0ser", "fool", "stu", *words(random, 40)]
+    texts = [" ".join(random.choices(bits, k=random.randrange(8))) for _ in range(300)]
+    for at, score in rows(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score"):
+        found = [strength for cue, strength in model.cues.items() if f" {cue}" in f" {restore(texts[at])} "]
+        assert score == pytest.approx(1 - (1 - model.leak) * prod(1 - strength for strength in found))
+
+
+def test_a_harmless_companion_of_the_three_hundredth_commonest_insult_is_no_cue(spark):
+    insults = ["".join(letters) for letters in product("bcdfghjk", repeat=3) if len(set(letters)) == 3][:300]
+    fillers = ["".join(letters) for letters in product("aeiou", "vwxyz", repeat=3)]
+    toxic = [f"{insult} {filler}" for insult in insults[:-1] for filler in fillers[:21]]
+    toxic += [f"{insults[-1]} {'marmalade ' * (at < 15)}{filler}" for at, filler in enumerate(fillers[:20])]
+    clean = [f"{filler} {other}" for filler in fillers[:21] for other in fillers[21:1500]]
+    labelled = [(at, text, int(at < len(toxic))) for at, text in enumerate(toxic + clean)]
+    examples = table(spark, labelled, "doc_id long, text string, label int")
+    score = train_toxicity_model(examples, examples, max_examples=100_000).scorer()
+    assert score("marmalade")[0] < 0.3 < score(insults[-1])[0]
+
+
 def test_no_insult_is_too_rare_for_the_model_however_many_there_are(spark):
     insults = ["".join(letters) for letters in product("bcdfghjklmnpqrs", repeat=3) if len(set(letters)) == 3]
     toxic = [(f"{insult} {filler}", 1) for insult in insults for filler in ("one", "two", "six", "ten", "all")]
@@ -114,3 +145,27 @@ def test_the_ready_made_job_is_precise_on_held_out_documents(spark, corpus_folde
     outcomes = rows(judged.join(read_corpus_table(spark, corpus_folder, "labels"), "doc_id"), "predicted", "toxic")
     caught, missed, accused = (outcomes.count(outcome) for outcome in ((1, 1), (0, 1), (1, 0)))
     assert caught > missed and accused <= 0.2 * caught
+
+
+DISGUISES = {
+    "one doubled vowel": lambda word: re.sub("[aeiou]", r"\g<0>\g<0>", word, count=1),
+    "two spaces": "  ".join,
+    "stops and spaces": ". ".join,
+    "spelled out after an article": lambda word: "you are a " + " ".join(word),
+    "leetspeak": lambda word: word.translate(str.maketrans("aeiost", "431057")),
+}
+
+
+def test_held_out_toxic_documents_are_still_caught_with_their_insults_in_disguise(spark, corpus_folder):
+    folder = str(Path(corpus_folder).with_name("sf0.1"))
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    score = train_toxicity_model(docs, labels.where(~in_fold(2, 4)).withColumnRenamed("toxic", "label")).scorer()
+    held_out = rows(docs.join(labels.where(in_fold(2, 4)), "doc_id"), "toxic", "text")
+    caught, accused = ([text for toxic, text in held_out if toxic == kind and score(text)[0] >= 0.3] for kind in (1, 0))
+    assert len(caught) >= 0.85 * sum(toxic for toxic, _ in held_out) and len(accused) <= 0.007 * len(held_out)
+
+    vocabulary = {word for text in caught for word in re.findall(r"\w+", text.lower())}
+    insults = re.compile(rf"\b({'|'.join(word for word in vocabulary if score(word)[1])})\b")
+    for name, disguise in DISGUISES.items():
+        scores = [score(insults.sub(lambda word: disguise(word[0]), text.lower()))[0] for text in caught]
+        assert sum(found >= 0.3 for found in scores) >= 0.9 * len(caught), name
