@@ -8,6 +8,7 @@ each takes an empty table. The operators' docstrings say what becomes of nulls a
 """
 
 import argparse
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from settlebook.llm.corpus import read_corpus_table
 from settlebook.llm.decontamination import drop_contaminated
-from settlebook.llm.language import keep_languages, train_language_model
+from settlebook.llm.language import has_letter, keep_languages, train_language_model
 from settlebook.llm.mixing import mix_sources
 from settlebook.llm.queries import MIXTURE, SHARDS, source_domain
 from settlebook.llm.sharding import assign_shards, write_shards
@@ -23,6 +24,8 @@ from settlebook.llm.text_dedup import drop_near_duplicates
 from settlebook.scratch import materialize
 from settlebook.session import build_session
 
+log = logging.getLogger(__name__)
+
 # A document goes unless one language accounts for at least this much of it.
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -30,9 +33,14 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters or without a main language, and fill in the `lang` of those that lack one.
 
-    The network learns from the documents that have a `lang`. If none has, none is kept.
+    The network learns from the documents that have a `lang`. If none has, no language can be
+    rejected: all texts with a letter stay, and a warning says so.
     """
-    return keep_languages(docs, train_language_model(docs), MIN_LANGUAGE_SCORE)
+    model = train_language_model(docs)
+    if model is None:
+        log.warning("no document has both a letter and a language to learn from, so no language is rejected")
+        return docs.where(has_letter())
+    return keep_languages(docs, model, MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
