@@ -52,6 +52,9 @@ SEPARATORS = " ._*-"
 # The channel: how likely a look-alike, a separator or a repetition is, and one digit or mark among all.
 _LOG_LOOK_ALIKE, _LOG_SEPARATOR, _LOG_REPETITION, _LOG_ONE_OF_KIND = log(0.05), log(0.3), log(0.05), log(0.1)
 
+# How likely a writer is to spell a word out.
+_LOG_SPELLED_OUT = log(0.001)
+
 # The model's alphabet is a-z and four more symbols, and it predicts each from the three before.
 _OTHER_LETTER, _DIGIT, _MARK, _SPACE = range(26, 30)
 _SYMBOLS, _ORDER = 30, 4
@@ -121,7 +124,7 @@ class CharacterModel:
         return restore
 
     def continuations(self, state: State, meant: str) -> Iterator[tuple[State, float]]:
-        """The ways to write some more text, each with its log-probability. A known word is paid for at its end."""
+        """The ways to write more text, with their log-probabilities. That of a known word covers a space after it."""
         (context, word), spelled = state, 0.0
         for symbol in _symbols(meant.encode()):
             gram = context * _SYMBOLS + symbol
@@ -133,8 +136,10 @@ class CharacterModel:
                 yield (context, None), spelled
             if word is not None and self._begins_a_word(word + meant):
                 yield (context, word + meant), 0.0
-        elif not word or word in self.words:
-            yield (context, ""), spelled + self.words.get(word, 0.0)
+        elif not word:
+            yield (context, ""), spelled
+        elif word in self.words:
+            yield (context, ""), self.words[word] + (0.0 if meant == " " else spelled)
 
     def _begins_a_word(self, letters: str) -> bool:
         at = bisect_left(self._sorted_words, letters)
@@ -203,15 +208,20 @@ def _gram_log_probabilities(texts: DataFrame) -> np.ndarray:
 
 
 def _lattice(stretch: str) -> Iterator[list[Reading]]:
-    """The readings of each place. What separates spelled-out letters may be meant, or be a space, or be nothing."""
+    """The readings of each place. What separates spelled-out letters may be meant, or be a space, or be nothing.
+
+    The first and the last letter may well be words of their own. A break elsewhere takes a second spelled-out word.
+    """
     done = 0
     for spelled_out in _SPELLED_OUT.finditer(stretch):
         yield from _runs(stretch[done : spelled_out.start()])
-        for character, between in re.findall(f"(.)([{SEPARATORS}]*)", spelled_out[0]):
+        letters = re.findall(f"(.)([{SEPARATORS}]*)", spelled_out[0])
+        for at, (character, between) in enumerate(letters):
             yield from _runs(character)
             if between:
+                ends_word = _LOG_SPELLED_OUT if 0 < at < len(letters) - 2 else 0.0
                 as_written = _LOG_ONE_OF_KIND * (len(between) - between.count(" "))
-                yield [(between, as_written), (" ", _LOG_SEPARATOR), ("", _LOG_SEPARATOR)]
+                yield [(between, ends_word + as_written), (" ", ends_word + _LOG_SEPARATOR), ("", _LOG_SEPARATOR)]
         done = spelled_out.end()
     yield from _runs(stretch[done:])
 

@@ -77,8 +77,8 @@ def test_viterbi_finds_the_best_of_all_paths(model, stretch):
         text = "".join(meant for meant, _ in path)
         symbols = deobfuscation._symbols(f"   {text} ".encode())
         logs = [float(characters.log_probabilities[gram]) for gram in zip(*[symbols[at:] for at in range(4)])]
-        known = [word for word in re.finditer("[a-z]+", text) if word[0] in characters.words]
-        gains = [max(characters.words[word[0]] - sum(logs[word.start() : word.end()]), 0) for word in known]
+        known = [word for word in re.finditer("([a-z]+) ?", f"{text} ") if word[1] in characters.words]
+        gains = [max(characters.words[word[1]] - sum(logs[word.start() : word.end()]), 0) for word in known]
         return sum(channel for _, channel in path) + sum(logs) + sum(gains)
 
     decoded = deobfuscation._viterbi(lattice, characters)
