@@ -5,86 +5,78 @@ Ids are kept as bytes, four to an id and little-endian, which Spark moves withou
 
 import json
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from settlebook.llm.texts import bytes_of, cut_at, portions, text_bytes
+from settlebook.llm.texts import cut_at, portions, text_bytes
 
 ID_BYTES = 4
 
-# A task remembers the ids of at most this many words, of up to this many bytes each.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1 << 19, 48
+# The pattern by which byte-level tokenizers split a text into words.
+_BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SPACES, _STOPS = b" \n", b".,"
+# The faster engine takes time in the square of a word's length, so it gets no text with a longer run than this.
+_LONGEST_RUN = 1000
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The JSON `definition` of a tokenizer, which travels with the tasks, and the id that ends a document."""
+    """The JSON `definition` of a tokenizer, which travels with the tasks, and the id that ends a document.
+
+    A plain byte-level BPE also has its tokens' `ranks`. From those, `tiktoken` gives the ids that the
+    `tokenizers` library gives, five times as fast.
+    """
 
     definition: str
     end_id: int
+    ranks: Mapping[bytes, int] | None
+    special_ids: Mapping[str, int]
 
     @classmethod
     def load(cls, file: str, end_id: int, folder: str | None = None) -> "Vocabulary":
         """Read a file of the `tokenizers` library from `folder`, by default the one that TOKENIZER_DIR names."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], file).read_text("utf-8"), end_id)
+        definition = Path(folder or os.environ["TOKENIZER_DIR"], file).read_text("utf-8")
+        settings = json.loads(definition)
+        special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        return cls(definition, end_id, _ranks(settings["model"]) if _is_plain_bpe(settings) else None, special_ids)
 
     def encoder(self) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
-        """A function from texts to the bytes of all their ids, end ids included, and each text's number of ids.
-
-        Where the tokenizer itself never merges across a word's edge, each distinct word is encoded once.
-        """
-        tokenizer, by_words = Tokenizer.from_str(self.definition), self._keeps_words_apart()
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        remembered: dict[bytes, bytes] = {}
-
-        def encode_words(words: list[bytes]) -> pa.Array:
-            found = list(map(remembered.get, words))
-            missing = [at for at, ids in enumerate(found) if ids is None]
-            if len(remembered) + len(missing) > _REMEMBERED_WORDS:
-                remembered.clear()
-            unseen = [words[at].decode(errors="replace") for at in missing]
-            for at, encoding in zip(missing, tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-                found[at] = pack(f"<{len(encoding)}I", *encoding.ids)
-                if len(words[at]) <= _REMEMBERED_BYTES:
-                    remembered[words[at]] = found[at]
-            return pa.array([*found, pack("<I", self.end_id)], pa.large_binary())
+        """A function from texts to the bytes of all their ids, end ids included, and each text's number of ids."""
+        by_ranks = self.ranks and tiktoken.Encoding(
+            "ranks", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=self.ranks, special_tokens=self.special_ids
+        )
+
+        @cache
+        def tokenizer() -> Tokenizer:
+            loaded = Tokenizer.from_str(self.definition)
+            loaded.no_truncation()
+            loaded.no_padding()
+            return loaded
+
+        def ids_of(raw: bytes) -> bytes:
+            text, spaces = raw.decode(errors="replace"), raw.translate(_IS_SPACE)
+            if by_ranks and b"\0" * _LONGEST_RUN not in spaces and b"\1" * _LONGEST_RUN not in spaces:
+                ids = by_ranks.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+            else:
+                ids = tokenizer().encode(text, add_special_tokens=False).ids
+            return np.asarray(ids, "<u4").tobytes() + self.end_id.to_bytes(ID_BYTES, "little")
 
         def encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            joined, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
-            is_edge = _word_edges(joined) if by_words else np.zeros(len(joined) + 1, bool)
-            # White space at the end of a text leads to no letter, whatever the next text starts with.
-            is_edge[ends - 1] = False
-            is_edge[ends] = True
-            edges = np.flatnonzero(is_edge)
-            words, words_before = cut_at(joined, edges).dictionary_encode(), edges.searchsorted(ends)
-            with_end_ids = np.insert(words.indices.to_numpy(), words_before[1:], len(words.dictionary))
-            ids, offsets = bytes_of(encode_words(words.dictionary.to_pylist()).take(with_end_ids))
-            return ids, np.diff(offsets[words_before + np.arange(len(ends))]) // ID_BYTES
+            ids = list(map(ids_of, texts))
+            return np.frombuffer(b"".join(ids), np.uint8), np.array(list(map(len, ids))) // ID_BYTES
 
         return encode
 
-    def _keeps_words_apart(self) -> bool:
-        settings = json.loads(self.definition)
-        splitter = settings["pre_tokenizer"] or {}
-        is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        moves_edges = [
-            token["lstrip"] or token["rstrip"] or not re.fullmatch(r"<[^\s.,]+>", token["content"])
-            for token in settings["added_tokens"]
-        ]
-        return is_byte_level and not (splitter["add_prefix_space"] or settings["normalizer"] or any(moves_edges))
-
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
     """Per piece of a document: `doc_id`, `piece` from 0, `start` (the ids before it), `length` and `ids`.
@@ -115,8 +107,6 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
 
     @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids: binary>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Spark gives a task one core, and the tokenizer would otherwise start a thread on each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encode = vocabulary.encoder()
         for texts in batches:
             yield from (pieces_of(*encode(portion)) for portion in portions(texts))
@@ -124,14 +114,25 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     return docs.select("doc_id", F.inline(cut(text_bytes())))
 
 
-def _word_edges(text: np.ndarray) -> np.ndarray:
-    """For each place before a byte, and the end, whether the byte-level pattern is sure to split there.
-
-    It is before white space that follows a visible character or leads to a letter, and before a stop
-    that follows a letter.
-    """
-    padded = np.pad(text, 1)
-    is_visible = (padded > 0x20) & (padded < 0x7F)
-    is_letter = (padded | 0x20 >= ord("a")) & (padded | 0x20 <= ord("z"))
-    is_space, is_stop = ((text == one) | (text == other) for one, other in (_SPACES, _STOPS))
-    return np.append(is_space & (is_visible[:-2] | is_letter[2:]) | is_stop & is_letter[:-2], False)
+def _is_plain_bpe(settings: dict) -> bool:
+    """Whether a tokenizer does nothing but split by the byte-level pattern and merge pairs."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    extras = [
+        settings["normalizer"],
+        splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *[token[option] for token in settings["added_tokens"] for option in ("lstrip", "rstrip", "single_word")],
+    ]
+    return (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE") and not any(extras)
+
+
+def _ranks(model: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, provided that every byte has one and that ids rise in the order of the merges."""
+    # A byte-level vocabulary spells a visible byte as itself, and numbers the others from 256.
+    hidden = [byte for byte in range(256) if chr(byte).isspace() or not chr(byte).isprintable()]
+    byte_of = {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(set(ids)) or not byte_of.keys() <= model["vocab"].keys():
+        return None
+    return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in (*byte_of, *merged)}

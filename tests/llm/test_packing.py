@@ -65,10 +65,11 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(file):
     vocabulary, random = load(file), Random(0)
     bits = [*"  \n\n\t\r.,'aZ9é😀\x00\x1c\x85\xa0\u2003", "'s", "'ll", "the", "<|endoftext|>", "...", "日本"]
     texts = ["", *("".join(random.choices(bits, k=random.randrange(30))) for _ in range(3000)), ""]
-    encode, expected = vocabulary.encoder(), plain_ids(vocabulary, texts)
-    for _ in range(2):
-        ids, sizes = encode([text.encode() for text in texts])
-        assert [own.tolist() for own in np.split(ids.view("<u4"), sizes.cumsum()[:-1])] == expected
+    tokens = [token.decode(errors="ignore") for token in load(queries.TOKENIZER_FILE).ranks]
+    texts += [*tokens, *("".join(random.choices(tokens, k=50)) for _ in range(1000)), "a" * 300_000, " " * 300_000]
+    ids, sizes = vocabulary.encoder()([text.encode() for text in texts])
+    assert [own.tolist() for own in np.split(ids.view("<u4"), sizes.cumsum()[:-1])] == plain_ids(vocabulary, texts)
+    assert bool(vocabulary.ranks) == (file == queries.TOKENIZER_FILE)
 
 
 def test_the_fixed_sets_never_cost_a_sequence():
