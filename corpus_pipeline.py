@@ -22,7 +22,7 @@ from settlebook.llm.queries import MIXTURE, SHARDS, source_domain
 from settlebook.llm.sharding import assign_shards, write_shards
 from settlebook.llm.text_dedup import drop_near_duplicates
 from settlebook.scratch import materialize
-from settlebook.session import build_session
+from settlebook.session import SMALL_BATCHES, build_session, default_settings
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The network learns from the documents that have a `lang`. If none has, no language can be
     rejected: all texts with a letter stay, and a warning says so.
     """
+    _limit_batches(spark)
     model = train_language_model(docs)
     if model is None:
         log.warning("no document has both a letter and a language to learn from, so no language is rejected")
@@ -45,11 +46,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep one row: that with the smallest id."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat ten words of a benchmark item, or all of a shorter one."""
+    _limit_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -76,11 +79,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of a folder that also holds the `benchmark`."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with default_settings(spark, SMALL_BATCHES):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """A stage that is called outside `run` is computed after it returns, so a session without a batch size gets one."""
+    for name, size in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, size))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into a sharded training corpus.")
     parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")

@@ -16,7 +16,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# A batch of texts for Python is held several times over, outside the executor's heap and in its worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 SETTINGS = {
+    **SMALL_BATCHES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
