@@ -1,5 +1,8 @@
 """Ready-made corpus jobs of the form `job(spark, folder)`, with their production parameters."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from settlebook.llm.tokens import Vocabulary, cut_into_pieces
 from settlebook.llm.toxicity import score_toxicity, train_toxicity_model
 from settlebook.llm.urls import ALLOW, BLOCK, assess_url_model, judge_urls, train_url_model
 from settlebook.operators.frames import literal_rows
-from settlebook.scratch import new_folder
+from settlebook.scratch import materialize, new_folder
 
 # The catalogue of sources. Whatever it does not list is general web text.
 DOMAIN_SOURCES = {
@@ -64,12 +67,24 @@ HOST_FOLDS = 5
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
 
 
+def _in_small_batches(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Have a job with a narrow result compute it at once, so that it leaves the session's batch size as it was."""
+
+    @wraps(job)
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        with small_batches(spark):
+            return materialize(job(spark, folder))
+
+    return run
+
+
 def source_domain() -> Column:
     """The domain that the catalogue gives to a document's source."""
     listed = [F.when(F.col("source").isin(*sources), domain) for domain, sources in DOMAIN_SOURCES.items()]
     return F.coalesce(*listed, F.lit("web"))
 
 
+@_in_small_batches
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language. A fifth of them is `held_out` from training."""
     docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(0, 5)
@@ -77,6 +92,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+@_in_small_batches
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score. The labels of a fifth of them are `held_out` from training."""
     docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(0, 5)
@@ -84,6 +100,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return _decisions(score_quality(docs, model), held_out)
 
 
+@_in_small_batches
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score. The labels of a quarter of them are `held_out` from training."""
     docs, held_out = read_corpus_table(spark, folder, "documents"), in_fold(2, 4)
@@ -91,6 +108,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return _decisions(score_toxicity(docs, model), held_out)
 
 
+@_in_small_batches
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, at 75% of their five-word shingles in common."""
     return group_near_duplicates(read_corpus_table(spark, folder, "documents"))
@@ -118,6 +136,7 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return dedup_lines(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+@_in_small_batches
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words repeat the benchmark, and a digest of the items they come from."""
     docs = read_corpus_table(spark, folder, "documents")

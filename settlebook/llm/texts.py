@@ -9,14 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.session import default_settings
+from settlebook.session import SMALL_BATCHES, default_settings
 
 # Texts become Python objects about this many bytes at a time. A longer text is a portion of its own.
 PORTION_BYTES = 1 << 20
 
-# An Arrow batch is held several times over, outside the executor's heap and in its Python worker.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
-
 Compute = Callable[[list[bytes]], pa.Array]
 
 
@@ -25,15 +22,9 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Have the session send texts to Python a few megabytes at a time, unless it has set a size itself."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """For the length of a block, send texts to Python a few megabytes at a time, unless the session has a size."""
-    return default_settings(spark, {_BATCH_SETTING: _BATCH_BYTES})
+    return default_settings(spark, SMALL_BATCHES)
 
 
 def portions(texts: pa.Array) -> Iterator[list[bytes]]:
@@ -51,7 +42,6 @@ def map_texts(compute: Compute, returns: str, column: str = "text") -> Column:
 
 def map_texts_per_task(prepare: Callable[[], Compute], returns: str, column: str = "text") -> Column:
     """As `map_texts`, for a function that is costly to build or that fills a cache. Each task prepares it once."""
-    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
