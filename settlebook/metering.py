@@ -7,7 +7,6 @@ from typing import NamedTuple, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from settlebook.scratch import new_folder
 from settlebook.session import default_settings
