@@ -98,15 +98,15 @@ class CharacterModel:
     def restorer(self) -> Callable[[str], str]:
         """A function that lower-cases a whole text and restores its disguised words."""
         decode = lru_cache(1 << 16)(lambda stretch: _viterbi(_lattice(stretch), self))
-        commonest_spelling = {_REPEATS.sub("", word): word for word in sorted(self.words, key=self.words.get)}
+        undoubled = set(_REPEATS.sub("", "\n".join(self.words)).split())
 
         def is_plain(text: str, double: re.Match) -> bool:
-            """Whether a word's doubled letters are no disguise, because no commoner word has the same letters."""
+            """Whether a word's doubled letters are no disguise: it is known as it stands, or like no known word."""
             start = double.start()
             while start and text[start - 1].isalpha():
                 start -= 1
             word = text[start : double.end()]
-            return commonest_spelling.get(_REPEATS.sub("", word), word) == word and not _TRIPLE.search(word)
+            return (word in self.words or _REPEATS.sub("", word) not in undoubled) and not _TRIPLE.search(word)
 
         def restore(text: str) -> str:
             text, pieces, done, searched = text.lower(), [], 0, 0
