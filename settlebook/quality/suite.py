@@ -12,6 +12,7 @@ from settlebook.operators.frames import union_all
 from settlebook.quality.checks import has_wrong_sign, is_outside
 from settlebook.schemas import KNOWN_STATUSES, REPORTABLE_STATUSES
 from settlebook.scratch import materialize
+from settlebook.session import in_cloned_session
 
 MINIMUM_AMOUNT = Decimal("0.01")
 
@@ -111,7 +112,8 @@ class Inspection:
             return df
         self._observation = Observation()
         counts = [F.count_if(check.concerns).alias(name) for name, check in self._checks.items()]
-        return df.observe(self._observation, *counts)
+        # A session that has held an observation cannot be serialised, which Spark ML's fitted models need.
+        return in_cloned_session(df).observe(self._observation, *counts)
 
     def count_failures(self, df: DataFrame) -> DataFrame:
         """One row: the table's `row_count`, and `results` with each check's name, column and failures.

@@ -10,9 +10,10 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -66,6 +67,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(name)
 
 
+def in_cloned_session(df: DataFrame) -> DataFrame:
+    """The same rows in a copy of their session, with its settings, for work that would leave a mark on a session."""
+    spark, name = df.sparkSession, f"settlebook_{uuid4().hex}"
+    clone = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    df.createGlobalTempView(name)
+    try:
+        return clone.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, so that one's idle cores serve the others.
 

@@ -62,7 +62,7 @@ class Layout:
         rows, order = self._dealt(df), self._order()
         rows = watch(rows) if watch else rows
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.options(**self._file_options())
-        with default_settings(df.sparkSession, _WRITE_SETTINGS):
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
             if not self.buckets:
                 writer.parquet(path, partitionBy=self.partition_by)
                 return
