@@ -30,6 +30,9 @@ UNKNOWN_LANGUAGE = "und"
 # A bucket takes the suffixes of about this much text.
 BUCKET_BYTES = 8 << 20
 
+# There are as many sorting tasks as buckets, up to this number. Beyond it, each sorts several in turn.
+_MAX_TASKS = 1 << 18
+
 # So many places are sampled per bucket, and a phrase that starts at so many of them is spread.
 _SAMPLES_PER_BUCKET, _SAMPLES_OF_A_CROWD = 256, 16
 
@@ -85,7 +88,7 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int, bucket_bytes:
     with small_batches(docs.sparkSession):
         routing = _plan_routing(texts, max_words, bucket_bytes)
         packets = texts.mapInArrow(send, "lang string, bucket long, suffixes binary, marks binary")
-        buckets = packets.groupBy("lang", "bucket")
+        buckets = packets.repartition(min(routing.buckets, _MAX_TASKS), "lang", "bucket").groupBy("lang", "bucket")
         seen = buckets.applyInArrow(count, "lang string, phrase binary, words int, count long")
         totals = seen.groupBy("lang", F.col("phrase").cast("string"), "words").agg(F.sum("count").alias("count"))
         return materialize(totals.where((F.col("count") >= min_count) | (F.col("words") == 0)))
