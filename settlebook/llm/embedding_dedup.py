@@ -122,7 +122,8 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.93, index: Pi
 def choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> Pivots:
     """Directions of sampled vectors from their centre, no two of which are within twice the angle of a link.
 
-    Pivots from inside one crowd of near copies would be ordered by noise, and split the crowd.
+    Pivots from inside one crowd of near copies would be ordered by noise, and split the crowd. If that leaves
+    too few, as when the vectors form a few tight clusters, any that are not linked with a pivot fill them up.
     """
     wanted = max(2 * isqrt(vectors.count()), 8 * index.described)
     sample = vectors.orderBy(F.xxhash64(F.lit(index.seed), "embedding")).limit(min(4 * wanted, index.max_pivots))
@@ -130,22 +131,30 @@ def choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> Pi
     units = _unit_rows(sample, pc.max(pc.list_value_length(sample)).as_py() or 1)
     centre = units.sum(axis=0) / max(len(units), 1)
     offered = _normalized(units - centre).astype(np.float32)
-    directions, closest, chosen = offered.copy(), max(2 * threshold**2 - 1, 0.5), 0
-    for direction in offered:
-        if chosen < wanted and not (directions[:chosen] @ direction > closest).any():
-            directions[chosen] = direction
-            chosen += 1
+    chosen = _kept_apart(offered, max(2 * threshold**2 - 1, 0.5), wanted, [])
+    chosen = _kept_apart(units.astype(np.float32), threshold, wanted, chosen)
     spread = 1 - centre @ centre
-    if chosen < 2 or spread <= 1 - threshold:
+    if len(chosen) < 2 or spread <= 1 - threshold:
         # Even a typical pair is linked, so there is nothing for an index to skip.
-        return Pivots(centre, directions[:1], index)
-    pivots = Pivots(centre, directions[:chosen], index)
+        return Pivots(centre, offered[:1], index)
+    pivots = Pivots(centre, offered[chosen], index)
     pairs = _pairs_at(1 - (1 - threshold) / spread, offered, index.seed)
     while pivots.recall(*pairs) < min(index.min_recall, 1):
         pivots = pivots.loosened()
     return pivots
 
 
+def _kept_apart(units: np.ndarray, closest: float, wanted: int, chosen: list[int]) -> list[int]:
+    """The `chosen` rows and further ones, up to `wanted`, whose cosine with each one before is below `closest`."""
+    chosen, held = list(chosen), np.zeros_like(units[:wanted])
+    held[: len(chosen)] = units[chosen]
+    for at in sorted(set(range(len(units))) - set(chosen)):
+        if len(chosen) < wanted and (held[: len(chosen)] @ units[at] < closest).all():
+            held[len(chosen)] = units[at]
+            chosen.append(at)
+    return chosen
+
+
 def _pairs_at(cosine: float, directions: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Some of the directions, and each of them turned towards another until their cosine is as given."""
     ones, others = directions[np.random.default_rng(seed).integers(len(directions), size=(2, _TRIAL_PAIRS))]

@@ -38,12 +38,12 @@ def test_recall_just_above_the_threshold_and_no_link_just_below_it(spark):
     assert (counts <= links.sum(axis=1)).all() and counts.sum() >= 0.97 * links.sum() > 0
 
 
-@pytest.mark.parametrize("width", [64, 384])
-def test_vectors_that_share_a_direction_keep_their_pivots_and_their_recall(spark, width):
+@pytest.mark.parametrize("width, clusters", [(64, 1), (384, 1), (64, 2)])
+def test_vectors_that_share_a_direction_keep_their_pivots_and_their_recall(spark, width, clusters):
     random = np.random.default_rng(2)
-    own = unit(random.normal(size=(9000, width - 1)))
+    own = unit(random.normal(size=(9000, width - clusters)))
     own = np.vstack([own, at_cosine(random, own[:1000], (0.931 - 0.8) / 0.2)])
-    vectors = np.column_stack([np.full(len(own), np.sqrt(0.8)), np.sqrt(0.2) * own])
+    vectors = np.column_stack([np.sqrt(0.8) * np.eye(clusters)[np.arange(len(own)) % clusters], np.sqrt(0.2) * own])
     given = table(spark, [(at, vector, 0) for at, vector in enumerate(vectors.tolist())], EMBEDDINGS)
 
     pivots = choose_pivots(given, 0.93, PivotIndex())
