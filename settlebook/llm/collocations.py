@@ -4,16 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.llm.phrases import count_phrases
+from settlebook.operators.groups import SlicedGroups
 from settlebook.operators.latest import top_per_group
 from settlebook.scratch import materialize
-from settlebook.session import default_settings
 
 # A phrase that occurs as often as chance would have it gets this score.
 CHANCE_SCORE = 1000
 
-# A language's phrases compete in this many heats, so that its final ranking gets a bounded number of rows.
-_HEATS = 256
-
 
 def mine_collocations(
     docs: DataFrame, max_words: int = 5, min_count: int = 100, absorbed_percent: int = 100, top: int = 2000
@@ -26,11 +23,8 @@ def mine_collocations(
     """
     scored = score_phrases(count_phrases(docs, max_words, min_count), absorbed_percent)
     best_first = [F.desc("score"), F.desc("count"), F.asc("phrase")]
-    entrants = scored.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(_HEATS)))
-    finalists = top_per_group(entrants, ["lang", "heat"], best_first, top, "rank").drop("heat")
-    # Spark cuts groups down before it shuffles them only for limits up to this threshold.
-    with default_settings(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(top)}):
-        return materialize(top_per_group(finalists, ["lang"], best_first, top, "rank"))
+    ranked = SlicedGroups(["lang"]).running(scored, best_first, sums={"rank": F.lit(1)})
+    return ranked.where(F.col("rank") <= top)
 
 
 def score_phrases(counts: DataFrame, absorbed_percent: int = 100) -> DataFrame:

@@ -177,7 +177,7 @@ def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2,000 best phrases. They occur `a` times, their parts `l` and `r` times, among `n` words."""
     found = mine_collocations(read_corpus_table(spark, folder, "documents"))
     counts = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
-    return found.select("lang", F.col("rank").cast("long"), "phrase", *counts, "score").withColumnsRenamed(counts)
+    return found.select("lang", "rank", "phrase", *counts, "score").withColumnsRenamed(counts)
 
 
 def _labels(spark: SparkSession, folder: str, kind: str) -> DataFrame:
