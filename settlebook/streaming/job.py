@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,17 +120,16 @@ class TransactionJob(StreamJob):
         self, table: Table, batch: DataFrame, before_write: Callable[[DataFrame, Merge], None] | None = None
     ) -> None:
         """Store a micro-batch of a stream `with_known_days`. `before_write` is as in `merge_into`."""
+        latest = self.latest(batch.where(F.col("days").isNull()).drop("days"))
+        merge = partial(
+            merge_into, table, key="transaction_id", old_columns=None, keys_are_unique=True, before_write=before_write
+        )
+        if not table.exists():
+            # A first backlog has no stored rows to look for, so it is read once and needs no cache.
+            merge(latest, within=())
+            return
         with cached(batch):
-            merge_into(
-                table,
-                self.latest(batch.where(F.col("days").isNull()).drop("days")),
-                "transaction_id",
-                on_match=self.later,
-                old_columns=None,
-                within=days_in(batch, F.explode("days")),
-                keys_are_unique=True,
-                before_write=before_write,
-            )
+            merge(latest, within=days_in(batch, F.explode("days")), on_match=self.later)
 
 
 def dated_versions(transactions: DataFrame, *columns: Column | str) -> DataFrame:
@@ -166,8 +166,14 @@ def add_once(table: Table, amounts: DataFrame, keys: Sequence[str], count: str,
     """Add signed `amounts` to the stored totals, in their partitions alone. A `count` of zero removes a key."""
     if holds_batch(table, batch_id):
         return
-    keys, partitions = [*keys, table.partition_by], days_in(amounts, table.partition_by)
-    entries = table.read(partitions).unionByName(amounts) if table.exists() else amounts
+    keys, notes = [*keys, table.partition_by], {"batch_id": batch_id}
     sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in amounts.schema.fields if f.name not in keys]
-    totals = entries.groupBy(*keys).agg(*sums).where(F.col(count) != 0)
-    table.replace_partitions(totals, partitions, notes={"batch_id": batch_id})
+
+    def totals(entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*keys).agg(*sums).where(F.col(count) != 0)
+
+    if table.exists():
+        partitions = days_in(amounts, table.partition_by)
+        table.replace_partitions(totals(table.read(partitions).unionByName(amounts)), partitions, notes)
+    else:
+        table.replace(totals(amounts), notes)
