@@ -18,7 +18,7 @@ from settlebook.metrics.definitions import ALL_METRICS, DIMENSIONS
 from settlebook.metrics.requests import query_metrics
 from settlebook.operators.frames import literal_rows
 from settlebook.operators.merge import SchemaChangeError
-from settlebook.plans import catalog, clustering, retention, runs, trials
+from settlebook.plans import catalog, retention, runs, trials
 from settlebook.plans.incremental import LOOKBACK_DAYS
 from settlebook.quality import checks, suite
 from settlebook.session import build_session
@@ -26,6 +26,7 @@ from settlebook.sources import loading
 from settlebook.sources.deliveries import read_csv_lines
 from settlebook.sources.extracts import FEEDS
 from settlebook.sources.lookups import rows_with_keys
+from settlebook.sources.patches import file_ranges
 from settlebook.sources.upserts import MergeKeyError
 from settlebook.sources.warehouse import Warehouse
 
@@ -106,7 +107,7 @@ def _find(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _files(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """List the files of the revenue report with their ranges of merchants, those that overlap first."""
-    files = clustering.file_ranges(warehouse.report)
+    files = file_ranges(warehouse.report)
     _deliver(files.orderBy("overlaps", "row_count", ascending=False), options)
 
 
@@ -143,10 +144,10 @@ def _catalog(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _expired(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """List the day folders of the merged models that were superseded longer ago than the retention."""
+    """List the day folders and files of the merged models that were superseded longer ago than the retention."""
     versions = retention.superseded_days(warehouse, options.as_of, options.retention_days)
-    for (folder,) in versions.where("removable").select("folder").toLocalIterator():
-        print(folder)
+    for (paths,) in versions.where("removable").select("paths").toLocalIterator():
+        print(*paths, sep="\n")
 
 
 def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:

@@ -1,18 +1,17 @@
-"""Measuring what a table's order saves its readers, and whether a stored table still has that order."""
+"""Measuring what a table's order saves its readers."""
 
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.metering import metered
 from settlebook.operators.frames import literal_rows
 from settlebook.session import concurrently
 from settlebook.sources.layout import CLUSTERED_PAGE_ROWS
-from settlebook.sources.tables import Table
 from settlebook.sources.warehouse import REPORT_CLUSTERING, Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,17 +69,3 @@ def report_filters(merchant_id: str | None, status: str) -> dict[str, Column]:
     """The questions that the report is clustered for: one "merchant", one "status", and "both"."""
     of_merchant, in_status = F.col("merchant_id") == merchant_id, F.col("status") == status
     return {"merchant": of_merchant, "status": in_status, "both": of_merchant & in_status}
-
-
-def file_ranges(table: Table) -> DataFrame:
-    """Per file of a clustered table: its day, its `row_count`, and its `first_key` and `last_key`.
-
-    A file `overlaps` if an earlier one of its day reaches into its range, so that readers of those keys
-    must open both. None does after a clustered write; rewriting the day mends one that was stored otherwise.
-    """
-    day, key = table.partition_by, F.struct(*table.layout.cluster_by)
-    files = table.read().groupBy(day, F.input_file_name().alias("file"))
-    ranges = files.agg(F.count("*").alias("row_count"), F.min(key).alias("first_key"), F.max(key).alias("last_key"))
-    earlier = Window.partitionBy(day).orderBy("first_key").rowsBetween(Window.unboundedPreceding, -1)
-    is_reached = F.max("last_key").over(earlier) >= F.col("first_key")
-    return ranges.withColumn("overlaps", F.coalesce(is_reached, F.lit(False)))

@@ -155,9 +155,9 @@ def expire_unused_folders(
     warehouse = first_build(spark, folder, SETTLED_AND_REPORT)
     _catch_up(warehouse, folder)
     versions = materialize(superseded_days(warehouse, as_of, retention_days))
-    for (removable,) in versions.where("removable").select("folder").toLocalIterator():
-        log.info("removable: %s", removable)
-    return versions.drop("folder")
+    for (paths,) in versions.where("removable").select("paths").toLocalIterator():
+        log.info("removable: %s", ", ".join(paths))
+    return versions.drop("paths")
 
 
 def incremental_savings(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,14 @@
 - **Buckets** hold the rows by the hash of a key, so that joins and windows on that key need no shuffle.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from settlebook.session import default_settings
@@ -39,6 +41,15 @@ _WRITE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Patch:
+    """On some `days`, the `rows` that take the place of `retired` files and folders, dealt one file to a task."""
+
+    days: frozenset[date | None]
+    retired: Sequence[str]
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class Layout:
     """The arrangement of one table. Without a number of `buckets`, `bucket_by` only applies to reading.
@@ -57,9 +68,9 @@ class Layout:
         if self.bucket_by and (self.partition_by or self.cluster_by):
             raise ValueError("a bucketed table can be neither partitioned nor clustered")
 
-    def write(self, df: DataFrame, path: str, watch: Watch | None = None) -> None:
-        """Write the rows to a folder that does not exist yet."""
-        rows, order = self._dealt(df), self._order()
+    def write(self, df: DataFrame, path: str, watch: Watch | None = None, is_dealt: bool = False) -> None:
+        """Write the rows to a folder that does not exist yet. If `is_dealt`, they stay in the tasks that have them."""
+        rows, order = df if is_dealt else self._dealt(df), self._order()
         rows = watch(rows) if watch else rows
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.options(**self._file_options())
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
@@ -112,6 +123,26 @@ class Layout:
         return options
 
 
+def stored_file() -> Column:
+    """The file that a row of a partitioned table is read from, named from the table's data folder on."""
+    return _within_data_folder(F.input_file_name())
+
+
+def in_files(files: Collection[str]) -> Column:
+    """Whether a row's `stored_file` is one of these. Spark decides that from its listing, and opens no other file."""
+    return _within_data_folder(F.col("_metadata.file_path")).isin(*files)
+
+
+def folder_of(file: str) -> str:
+    """The data folder that holds a file."""
+    return file.rpartition("/")[0]
+
+
+def _within_data_folder(uri: Column) -> Column:
+    # The decoder is that of web forms, which would read a plus as a space.
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -3), F.lit("+"), F.lit("%2B")))
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     """Spark learns of buckets from its catalog only. Dropping a table that has a location leaves its files."""

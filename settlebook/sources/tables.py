@@ -27,7 +27,7 @@ from settlebook.functions.dates import on_days
 from settlebook.operators.frames import literal_rows
 from settlebook.session import default_settings
 from settlebook.sources.files import Folder
-from settlebook.sources.layout import Layout, Watch
+from settlebook.sources.layout import Layout, Patch, Watch, folder_of, in_files
 
 Day = date | None
 Notes = Mapping[str, object]
@@ -40,12 +40,13 @@ _GATHERED_WRITES = 8
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. `notes` hold a writer's progress and carry over."""
+    """One published state: `folders`, less their `retired` files. `notes` hold a writer's progress and carry over."""
 
     number: int = 0
     schema: StructType | None = None
     folders: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
+    retired: Sequence[str] = ()
 
 
 class Table:
@@ -101,11 +102,9 @@ class Table:
             return self.read_folders([folder for folder in version.folders if partition_of(folder) in partitions])
         return self._listed[1].where(on_days(self.partition_by, partitions))
 
-    def read_folders(self, folders: Sequence[str], with_write: bool = False) -> DataFrame:
-        """The rows in some of the data folders, if asked for with the name of the `write` that made each."""
-        schema = StructType([*self._version.schema.fields])
-        if with_write:
-            schema.add("write", "string")
+    def read_folders(self, folders: Sequence[str], with_retired: bool = False) -> DataFrame:
+        """The rows in some of the data folders, if asked for with those of files that have been replaced."""
+        schema, retired = self._version.schema, () if with_retired else self._version.retired
         if not folders:
             return literal_rows(self.spark, [], schema)
         if (bucketed := self.layout.read_buckets(self.data.within(folders[0]), schema)) is not None:
@@ -114,20 +113,24 @@ class Table:
         tasks = str(self.spark.sparkContext.defaultParallelism)
         reader = self.spark.read.schema(schema).option("basePath", self.data.path)
         with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return reader.parquet(*[f"{self.data.path}/{folder}" for folder in folders]).select(*schema.names)
+            rows = reader.parquet(*[f"{self.data.path}/{folder}" for folder in folders])
+        return (rows.where(~in_files(retired)) if retired else rows).select(*schema.names)
 
     def replace(self, df: DataFrame, notes: Notes | None = None, watch: Watch | None = None) -> None:
         """Make `df` the whole table."""
         self._publish(self.version(), df.schema, self._write(df, watch), notes)
 
-    def replace_partitions(self, df: DataFrame, partitions: Collection[Day], notes: Notes | None = None) -> None:
-        """Make `df` the content of `partitions`. One without rows disappears; others stay untouched."""
-        base = self.version()
+    def replace_partitions(
+        self, df: DataFrame, partitions: Collection[Day], notes: Notes | None = None, patch: Patch | None = None
+    ) -> None:
+        """Make `df` the content of `partitions`. One without rows disappears; others change by the `patch` alone."""
+        base, retired = self.version(), set(patch.retired if patch else ())
         written = self._write(df) if partitions else []
         if strays := {partition_of(folder) for folder in written} - set(partitions):
             raise ValueError(f"rows for partitions that are not being replaced: {sorted(map(str, strays))}")
-        kept = [folder for folder in base.folders if partition_of(folder) not in partitions]
-        self._publish(base, base.schema or df.schema, kept + written, notes)
+        written += self._write(patch.rows, is_dealt=True) if patch else []
+        kept = [folder for folder in base.folders if partition_of(folder) not in partitions and folder not in retired]
+        self._publish(base, base.schema or df.schema, kept + written, notes, retired)
 
     def append(self, df: DataFrame, notes: Notes | None = None) -> None:
         """Add rows. Every 8th write takes the 7 before it along, every 64th the 63 before it, and so on.
@@ -167,12 +170,12 @@ class Table:
 
     def _load(self, number: int) -> Version:
         stored = json.loads(self._folder.read_text(_version_file(number)))
-        return Version(stored["number"], StructType.fromJson(stored["schema"]), stored["folders"], stored["notes"])
+        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
-    def _write(self, df: DataFrame, watch: Watch | None = None) -> list[str]:
+    def _write(self, df: DataFrame, watch: Watch | None = None, is_dealt: bool = False) -> list[str]:
         """Write to a new folder, which nobody reads yet, and return the data folders made."""
         write = f"write={self._version.number + 1}-{uuid4().hex}"
-        self.layout.write(df, f"{self.data.path}/{write}", watch)
+        self.layout.write(df, f"{self.data.path}/{write}", watch, is_dealt)
         written = self._data_folders(write)
         self._own_folders.update(written)
         return written
@@ -183,8 +186,11 @@ class Table:
         names = self.data.names_in(write)
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
-    def _publish(self, base: Version, schema: StructType, folders: list[str], notes: Notes | None) -> None:
-        version = Version(base.number + 1, schema, folders, {**base.notes, **(notes or {})})
+    def _publish(
+        self, base: Version, schema: StructType, folders: list[str], notes: Notes | None, retired: Collection[str] = ()
+    ) -> None:
+        skipped = sorted(file for file in {*base.retired, *retired} if folder_of(file) in folders)
+        version = Version(base.number + 1, schema, folders, {**base.notes, **(notes or {})}, skipped)
         stored = {**vars(version), "schema": schema.jsonValue()}
         self._folder.create_text(_version_file(version.number), json.dumps(stored))
         self._previous_folders, self._version = self._version.folders, version

@@ -8,9 +8,11 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.functions.dates import on_days
 from settlebook.operators.merge import OnMatch, changed_rows, digested, require_same_schema, upsert
 from settlebook.session import default_settings
 from settlebook.sources.lookups import rows_with_keys
+from settlebook.sources.patches import plan_patch
 from settlebook.sources.tables import Day, Notes, Table
 
 
@@ -44,12 +46,13 @@ def merge_into(
     """Replace the stored rows whose key is in `delta`, insert the rest and delete nothing.
 
     A changed schema or a null or repeated key is refused before anything is written. Only days
-    on which a row really changes are rewritten, and a row that moves leaves no copy behind.
+    on which a row really changes are rewritten, and a row that moves leaves no copy behind. Of a
+    heavy day in a clustered table only the files that change are rewritten, if they are few.
 
     `on_match` picks the row to keep where both sides have one, and `before_write` sees the altered
-    rows (`old`, `new`) while the table is still unchanged. Of a stored row they get its day and the
-    `old_columns`, or with None all of it. `notes` are published with the new rows, together with
-    the inserted and updated counts.
+    rows (`old`, `new`) while the table is still unchanged. Of a stored row they get its day, its cluster
+    columns and the `old_columns`, or with None all of it. `notes` are published with the new rows,
+    together with the inserted and updated counts.
 
     What the caller knows saves work. `within` are the only days on which the keys can be stored.
     Set `restates_table` if the delta repeats most of the table, so that it is compared as it
@@ -62,7 +65,7 @@ def merge_into(
     if table.exists():
         require_same_schema(table.version().schema, delta.schema)
     if old_columns is not None:
-        old_columns = [table.partition_by, *old_columns]
+        old_columns = [table.partition_by, *table.layout.cluster_by, *old_columns]
 
     with ExitStack() as caches:
         if not restates_table and within is None:
@@ -83,12 +86,10 @@ def merge_into(
         if merge.days or notes or not table.exists():
             if before_write is not None:
                 before_write(changes, merge)
-            rows = changes.select("new.*")
-            merged = upsert(table.read(merge.days), rows, key) if table.exists() else rows
             counts = {"inserted": merge.inserted, "updated": merge.updated}
-            table.replace_partitions(merged, merge.days, {**counts, **(notes or {})})
+            _store(table, changes, key, merge.days, {**counts, **(notes or {})})
             if known is not None and merge.days:
-                fresh = digested(rows, key, old_columns).repartition(digests.layout.buckets, key)
+                fresh = digested(changes.select("new.*"), key, old_columns).repartition(digests.layout.buckets, key)
                 digests.replace(upsert(known, fresh, key), _describing(table))
         return merge
 
@@ -105,6 +106,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _store(table: Table, changes: DataFrame, key: str, days: frozenset[Day], notes: Notes) -> None:
+    rows, patch = changes.select("new.*"), None
+    if table.exists():
+        stored = table.read(days)
+        if patch := plan_patch(table, stored, changes, key):
+            days -= patch.days
+            stored, rows = (side.where(on_days(table.partition_by, days)) for side in (stored, rows))
+        # A row may leave one of these days for a patched one, so the keys of all changes are taken out.
+        rows = stored.join(changes.select(key), key, "left_anti").select(*stored.columns).unionByName(rows)
+    table.replace_partitions(rows, days, notes, patch)
+
+
 def _require_unique_keys(delta: DataFrame, key: str) -> None:
     # This also fills any cache of the delta. Spark then knows its true size, and broadcasts its
     # keys instead of shuffling the table if they are few enough.

@@ -184,12 +184,12 @@ def test_the_tables_read_the_same_without_their_removable_folders(spark, built,
     runs.run_models(built, later, NEXT_DAY)
     assert superseded_days(built, day("2026-05-24")).where("removable").isEmpty()
     versions = superseded_days(built, day("2026-05-25"))
-    assert rows(versions.drop("folder")) == [
+    assert rows(versions.drop("paths")) == [
         ("revenue_report", day("2026-03-02"), FIRST_DAY, NEXT_DAY, 5, True),
         ("transactions_settled", None, FIRST_DAY, NEXT_DAY, 2, True),
         ("transactions_settled", day("2026-03-04"), FIRST_DAY, NEXT_DAY, 3, True),
     ]
-    for (folder,) in rows(versions, "folder"):
+    for ([folder],) in versions.select("paths").collect():
         shutil.rmtree(folder)
     reopened = Warehouse(spark, built.root)
     assert report(reopened) == REFRESHED and reopened.settled.read().count() == 7
