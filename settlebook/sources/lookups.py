@@ -10,14 +10,18 @@ MAX_PROBED_KEYS = 2000
 
 
 def rows_with_keys(table: Table, keys: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose `key` occurs in that column of `keys`.
+    """The stored rows whose `key` occurs in that column of `keys`: probed for if they are few, and else joined."""
+    if (probed := probed_rows(table, keys, key)) is not None:
+        return probed
+    return table.read().join(keys.select(key), key, "left_semi").select(*table.read().columns)
 
-    A few values of the table's lookup key go into the scan, which skips every row group whose Bloom filter
-    holds none of them. More than `MAX_PROBED_KEYS` are joined to all rows instead, with the same result.
+
+def probed_rows(table: Table, keys: DataFrame, key: str) -> DataFrame | None:
+    """The stored rows of up to `MAX_PROBED_KEYS` values of the table's lookup key; None for more or for another key.
+
+    The values go into the scan, which skips every row group whose Bloom filter holds none of them.
     """
-    keys = keys.select(key).dropna()
-    if key == table.layout.lookup_key:
-        few = [value for (value,) in keys.take(MAX_PROBED_KEYS + 1)]
-        if len(few) <= MAX_PROBED_KEYS:
-            return table.read().where(F.col(key).isin(few))
-    return table.read().join(keys, key, "left_semi").select(*table.read().columns)
+    if key != table.layout.lookup_key:
+        return None
+    few = [value for (value,) in keys.select(key).dropna().take(MAX_PROBED_KEYS + 1)]
+    return table.read().where(F.col(key).isin(few)) if len(few) <= MAX_PROBED_KEYS else None

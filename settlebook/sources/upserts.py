@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.dates import on_days
 from settlebook.operators.merge import OnMatch, changed_rows, digested, require_same_schema, upsert
 from settlebook.session import default_settings
-from settlebook.sources.lookups import rows_with_keys
+from settlebook.sources.lookups import probed_rows
 from settlebook.sources.patches import plan_patch
 from settlebook.sources.tables import Day, Notes, Table
 
@@ -77,8 +77,7 @@ def merge_into(
         elif restates_table:
             matches = table.read()
         else:
-            days = _days_of_keys(table, delta, key) if within is None else within
-            matches = table.read(days).join(delta.select(key), key, "left_semi")
+            matches = _stored_matches(table, delta.select(key), key, within)
         known = _current_digests(table, digests, key, old_columns) if digests and table.exists() else None
         changes = caches.enter_context(cached(changed_rows(matches, delta, key, on_match, old_columns, known)))
         merge = _summarize(changes, key, table.partition_by)
@@ -138,10 +137,17 @@ def _describing(table: Table) -> Notes:
     return {"folders": sha256(" ".join(sorted(table.version().folders)).encode()).hexdigest()}
 
 
-def _days_of_keys(table: Table, delta: DataFrame, key: str) -> set[Day]:
-    """The days that hold any of the delta's keys. Finding them reads no more than the key column."""
-    days = rows_with_keys(table, delta, key).select(table.partition_by).distinct()
-    return {day for (day,) in days.collect()}
+def _stored_matches(table: Table, keys: DataFrame, key: str, days: Collection[Day] | None) -> DataFrame:
+    """The stored rows of the keys, from their row groups if they are few and else from their days.
+
+    Finding days that the caller does not know reads no more than the key column.
+    """
+    if days is None:
+        if (probed := probed_rows(table, keys, key)) is not None:
+            return probed
+        found = table.read().join(keys, key, "left_semi").select(table.partition_by).distinct()
+        days = {day for (day,) in found.collect()}
+    return table.read(days).join(keys, key, "left_semi")
 
 
 def _summarize(changes: DataFrame, key: str, day: str) -> Merge:
