@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from settlebook.llm.frames import with_fields
+from settlebook.operators.groups import join_skewed
 from settlebook.scratch import materialize, new_folder
 
 ALLOW, BLOCK = "allow", "block"
@@ -20,6 +21,9 @@ ALLOW, BLOCK = "allow", "block"
 # The most labelled URLs that the trees are grown on. Suffix statistics come from all of them.
 MAX_EXAMPLES = 100_000
 
+# Up to this many rules of one host are tried in turn on each of its URLs. More are looked up by their paths.
+MAX_LISTED_RULES = 64
+
 # The last label of the host and the extension of the path, each of which has statistics.
 _SUFFIXES = {"host_suffix": ("host", r"([^.]*)\z"), "path_suffix": ("path", r"\.([A-Za-z0-9]{1,8})\z")}
 
@@ -108,7 +112,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: f
 
     A rule (host, path, verdict) fits its host and all subdomains if the URL's path starts with its
     own. The longest one decides; of equally long ones that with the longer host, then a block. Rules
-    with a null are ignored. Without a rule, `rule` is null and a score of `threshold` or more blocks.
+    with a null are ignored, and a host may have any number. Without a rule, `rule` is null and a score
+    of `threshold` or more blocks.
 
     A URL that is null or has no "://" has an empty host and path. URLs may have any length. Rows are
     judged one by one, so repeated rows repeat their verdict and an empty table stays empty. Other columns
@@ -156,21 +161,52 @@ def _with_rule(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the deciding `rule`, by one lookup for each number of labels that a rule's host has.
 
     The lookups grow with the rules alone. Each is stored apart, so that Spark broadcasts the small
-    ones, such as that of top-level domains, even where another is too large for it.
+    ones, such as that of top-level domains, even where another is too large for it. A host with more
+    than `MAX_LISTED_RULES` is crowded, and its rules are left to `_with_crowded_rule`.
     """
     rules = rules.select(F.translate("host", _UPPER, _LOWER).alias("host"), "path", "verdict").dropna().distinct()
     rank = F.length(F.concat("host", "path")).alias("length"), F.length("host").alias("host_length")
     ranked = rules.select(F.col("host").alias("domain"), F.struct(*rank, "verdict", "host", "path").alias("rule"))
-    by_domain = materialize(ranked.groupBy("domain").agg(F.collect_list("rule").alias("rules")))
-    labels = F.size(F.split("domain", r"\."))
+    path_lengths = F.collect_set(F.length("rule.path")).alias("path_lengths")
+    sizes = ranked.groupBy("domain").agg(F.count("*").alias("rules"), path_lengths)
+    crowded = materialize(sizes.where(F.col("rules") > MAX_LISTED_RULES).drop("rules"))
+    listed = ranked.join(crowded, "domain", "left_anti")
+    by_domain = materialize(listed.groupBy("domain").agg(F.collect_list("rule").alias("rules")))
     best_fit = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
 
     ruled = parsed.withColumn("rule", F.lit(None).cast(ranked.schema["rule"].dataType))
-    for (depth,) in sorted(by_domain.select(labels).distinct().collect()):
-        lookup = materialize(by_domain.where(labels == depth))
+    for depth in _depths(by_domain):
+        lookup = materialize(by_domain.where(_domain_depth() == depth))
         ruled = ruled.join(lookup, F.substring_index("host", ".", -depth) == F.col("domain"), "left")
         ruled = ruled.withColumn("rule", F.greatest("rule", best_fit)).drop("domain", "rules")
-    return ruled
+    return ruled if crowded.isEmpty() else _with_crowded_rule(ruled, parsed, ranked, crowded)
+
+
+def _with_crowded_rule(ruled: DataFrame, parsed: DataFrame, ranked: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Let the rules of `crowded` domains outrank the `rule` found so far.
+
+    Each distinct address beneath such a domain is cut at the `path_lengths` that the domain's rules have, and
+    the pieces are joined to the rules. So the work grows with the number of lengths, however many rules share them.
+    """
+    address = F.struct("host", "path").alias("address")
+    domains = F.array(*[F.substring_index("host", ".", -depth) for depth in _depths(crowded)])
+    addresses = parsed.select(address, F.explode(domains).alias("domain"))
+    beneath = materialize(join_skewed(addresses, crowded, "domain", "inner").distinct())
+    cuts = beneath.withColumn("length", F.explode("path_lengths")).where(F.col("length") <= F.length("address.path"))
+    starts = cuts.select("address", F.struct("domain", F.left("address.path", "length").alias("path")).alias("start"))
+    rules = ranked.groupBy(F.struct("domain", "rule.path").alias("start")).agg(F.max("rule").alias("rule"))
+    fitting = join_skewed(starts, rules, "start", "inner")
+    best = materialize(fitting.groupBy("address").agg(F.max("rule").alias("best")))
+    joined = join_skewed(ruled.select("*", address), best, "address", "left", sized_by=parsed.select(address))
+    return joined.withColumn("rule", F.greatest("rule", "best")).drop("address", "best")
+
+
+def _domain_depth() -> Column:
+    return F.size(F.split("domain", r"\."))
+
+
+def _depths(domains: DataFrame) -> list[int]:
+    return sorted(depth for (depth,) in domains.select(_domain_depth()).distinct().collect())
 
 
 def _suffix(kind: str) -> Column:

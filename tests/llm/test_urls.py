@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from settlebook.llm import queries
 from settlebook.llm.page_labels import label_pages
-from settlebook.llm.urls import judge_urls, lexical_features, train_url_model
+from settlebook.llm.urls import MAX_LISTED_RULES, judge_urls, lexical_features, train_url_model
 from tests.comparing import rows
 from tests.llm.corpora import CLASHING_NAMES, prose, runs_python, table, with_clashing_columns, words
 
@@ -150,6 +150,27 @@ def test_a_few_rules_judge_many_hosts_without_a_shuffle(spark, model):
     assert "Exchange hashpartitioning" not in plan and plan.count("Range (0, 3000") == 1
 
 
+def test_hosts_with_very_many_rules_equal_a_naive_matcher(spark, either_path):
+    random, hosts = Random(6), ["test", "site.test", "a.site.test", "b.a.site.test", "mysite.test", "example"]
+
+    def path(longest: int) -> str:
+        return "/" + "".join(random.choices("abé/", k=random.randint(0, longest)))
+
+    sizes = {"test": MAX_LISTED_RULES * 5, "site.test": MAX_LISTED_RULES * 20, "a.site.test": 10}
+    rules = [(host, path(6), random.choice(["allow", "block"])) for host in sizes for _ in range(sizes[host])]
+    rules += [("site.test", "", "block")]
+    urls = [f"https://{random.choice(hosts)}{path(8)}" for _ in range(400)]
+    urls += ["https://site.test/ab"] * 200 + ["https://site.test", f"https://{'a.' * 20_000}test/a", "", None]
+    pages = with_clashing_columns(table(spark, list(enumerate(urls)), PAGES), "address", "best")
+    judged = judge_urls(pages, table(spark, rules, RULES), train_url_model(table(spark, [], LABELLED)))
+    found = rows(judged, "host", "path", "rule", "verdict", "address")
+    assert len(found) == len(urls) and not runs_python(judged)
+    for host, own_path, *decided in found:
+        fitting = [one for one in rules if f".{host}".endswith(f".{one[0]}") and own_path.startswith(one[1])]
+        best = max(fitting, key=lambda one: (len(one[0] + one[1]), len(one[0]), one[2]), default=None)
+        assert decided == ([best[0] + best[1], best[2], "mine"] if best else [None, "allow", "mine"])
+
+
 def test_empty_pages_and_labels_of_one_kind(spark, model):
     no_rules = table(spark, [], RULES)
     assert judge_urls(table(spark, [], PAGES), no_rules, model).isEmpty()
