@@ -31,8 +31,9 @@ Named = Mapping[str, Column]
 class Groups:
     """Group-wise operations as window functions."""
 
-    def __init__(self, keys: Sequence[str]) -> None:
+    def __init__(self, keys: Sequence[str], slice_by: Order = ()) -> None:
         self.keys = list(keys)
+        self.slice_by = list(slice_by)
 
     def ignoring_copies(self, df: DataFrame) -> DataFrame:
         """For a computation to which identical rows make no difference: drop them if that pays."""
@@ -63,7 +64,8 @@ class Groups:
 class SlicedGroups(Groups):
     """The same operations for groups that are each too large for one task.
 
-    Rows that tie in an order fall into one slice, so orders should be as good as unique.
+    Rows that tie in an order fall into one slice, so orders should be as good as unique. Spark's driver
+    holds a sample of the order's values. If those can be large, give a coarser order to `slice_by`.
     """
 
     def ignoring_copies(self, df: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ class SlicedGroups(Groups):
         order = [*self.keys, *order_by]
         # Range bounds come from a sample. Writing the slices down fixes them for both readers below.
         sliced = materialize(
-            df.repartitionByRange(*order)
+            df.repartitionByRange(*self.keys, *(self.slice_by or order_by))
             .sortWithinPartitions(*order)
             .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         )
