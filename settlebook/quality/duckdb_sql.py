@@ -50,6 +50,19 @@ def check_results(source: str = "raw_", prefix: str = "") -> str:
 
 QUALITY_REPORT = f"{WITH_MODELS} SELECT *, failures = 0 AS passed FROM ({check_results()})"
 
+# The other checks cannot fail while the raw tables have their required values and one row per merchant.
+QUALITY_OFFENDERS = f"""{WITH_MODELS}
+    SELECT 'stg_transactions' AS model, 'unique' AS check_name, 'transaction_id' AS column_name,
+           transaction_id AS offender, count(*) AS n_records, 1::BIGINT AS failures
+    FROM staged GROUP BY transaction_id HAVING count(*) > 1
+    UNION ALL SELECT 'stg_transactions', 'accepted_values', 'status', status, count(*), 1
+    FROM staged WHERE status NOT IN {_KNOWN_STATUSES} GROUP BY status
+    UNION ALL SELECT 'revenue_report', 'value_range', 'amount_brl', transaction_id, 1, 1
+    FROM report WHERE amount_brl < 0.01
+    UNION ALL SELECT 'revenue_report', 'revenue_sign', 'revenue_impact', transaction_id, 1, 1
+    FROM report WHERE {_WRONG_SIGN}
+    UNION ALL SELECT 'revenue_report', 'row_count', '*', NULL, count(*), 1 FROM report HAVING count(*) < 1"""
+
 SOURCE_FRESHNESS = """
     SELECT checked_at, max_loaded_at, (epoch_us(checked_at) - epoch_us(max_loaded_at)) // 1000000 AS age_seconds,
            CASE WHEN age_seconds <= 21600 THEN 'pass' WHEN age_seconds <= 86400 THEN 'warn' ELSE 'error' END AS status

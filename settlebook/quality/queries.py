@@ -15,7 +15,7 @@ from settlebook.quality import audits, checks, suite
 from settlebook.reporting_dates import EXTRACT_DAY, NIGHTLY_RUN
 from settlebook.schemas import KNOWN_STATUSES, PAYMENT_METHODS
 from settlebook.scratch import materialize
-from settlebook.sources.extracts import read_extract
+from settlebook.sources.extracts import Extract, read_extract
 
 log = logging.getLogger(__name__)
 
@@ -28,20 +28,7 @@ FRESHNESS_CHECKS = tuple(NIGHTLY_RUN + timedelta(hours=hours) for hours in (0, 1
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate every declared check on the five models, and warn if any fails."""
-    extract = read_extract(spark, folder)
-    merchants = stage_merchants(extract.merchants)
-    # Three models rest on the matching, so it is done once, for the columns that the report takes.
-    settled, inspection = settled_of(extract), suite.Inspection(suite.declared_checks()["transactions_settled"])
-    settled = settled.select([name for name in settled.columns if name in marts.REPORT_COLUMNS])
-    settled = materialize(inspection.watch(settled))
-    models = {
-        "stg_transactions": stage_transactions(extract.transactions),
-        "stg_merchants": merchants,
-        "transactions_settled": settled,
-        "revenue_report": marts.revenue_report(settled, merchants),
-        "merchant_summary": marts.summarize_then_enrich(marts.with_revenue_impact(settled), merchants),
-    }
-    report = suite.quality_report(models, {"transactions_settled": inspection})
+    _, report = _checked_models(read_extract(spark, folder))
     try:
         suite.require_passed(report)
     except suite.DataQualityError as failure:
@@ -49,6 +36,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def quality_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys and values behind every failure of the `quality_report`, for whoever has to mend them."""
+    return suite.list_offenders(*_checked_models(read_extract(spark, folder)))
+
+
 def source_freshness(spark: SparkSession, folder: str, checked_at: Sequence[datetime] = FRESHNESS_CHECKS) -> DataFrame:
     """Whether the raw transactions count as fresh at each of the instants."""
     return checks.freshness(read_extract(spark, folder).transactions, "updated_at", checked_at)
@@ -114,3 +106,20 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where every raw row and cent went on its way to the report, by month."""
     return audits.layer_reconciliation(read_extract(spark, folder).transactions)
+
+
+def _checked_models(extract: Extract) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The five models of an extract, and their quality report."""
+    merchants = stage_merchants(extract.merchants)
+    # Three models rest on the matching, so it is done once, for the columns that the report takes.
+    settled, inspection = settled_of(extract), suite.Inspection(suite.declared_checks()["transactions_settled"])
+    settled = settled.select([name for name in settled.columns if name in marts.REPORT_COLUMNS])
+    settled = materialize(inspection.watch(settled))
+    models = {
+        "stg_transactions": stage_transactions(extract.transactions),
+        "stg_merchants": merchants,
+        "transactions_settled": settled,
+        "revenue_report": marts.revenue_report(settled, merchants),
+        "merchant_summary": marts.summarize_then_enrich(marts.with_revenue_impact(settled), merchants),
+    }
+    return models, suite.quality_report(models, {"transactions_settled": inspection})

@@ -8,7 +8,7 @@ from itertools import starmap
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from settlebook.operators.frames import union_all
+from settlebook.operators.frames import literal_rows, union_all
 from settlebook.quality.checks import has_wrong_sign, is_outside
 from settlebook.schemas import KNOWN_STATUSES, REPORTABLE_STATUSES
 from settlebook.scratch import materialize
@@ -17,6 +17,7 @@ from settlebook.session import in_cloned_session
 MINIMUM_AMOUNT = Decimal("0.01")
 
 _RESULTS = "array<struct<check_name: string, column_name: string, failures: bigint>>"
+_OFFENDERS = "model string, check_name string, column_name string, offender string, n_records long, failures long"
 
 
 @dataclass(frozen=True)
@@ -165,6 +166,43 @@ def quality_report(models: Mapping[str, DataFrame], watched: Mapping[str, Inspec
     return materialize(check_results(models, watched))
 
 
+def list_offenders(models: Mapping[str, DataFrame], report: DataFrame) -> DataFrame:
+    """What lies behind the failures in the models' quality `report`: one row per failed check and `offender`.
+
+    That is the value which is repeated or not accepted, or else the key of the rows that break a rule; it is null
+    for rows without a key and for a wrong row count. `n_records` rows have it, and a check's `failures` add up to
+    those in the report. A model is scanned once, for the columns of its failed checks, or not at all if it passed.
+    """
+    failed = set(report.where(~F.col("passed")).select("model", "check_name", "column_name").collect())
+    listings = [literal_rows(report.sparkSession, [], _OFFENDERS)]
+    for model, declared in declared_checks().items():
+        if checks := [check for check in declared if (model, check.name, check.column) in failed]:
+            key = next(check.column for check in declared if check.name == "unique")
+            listings.append(offenders_of(models[model], checks, key).withColumn("model", F.lit(model)))
+    return union_all(listings)
+
+
+def offenders_of(df: DataFrame, checks: Sequence[Check], key: str) -> DataFrame:
+    """The offenders of one or more checks in any table, as in `list_offenders`. No row is shuffled whole."""
+
+    def sighting(place: int, check: Check) -> Column:
+        of_row = F.lit(None) if check.column == "*" else F.col(key)
+        offender = (of_row if check.value is None else check.value).cast("string").alias("offender")
+        return F.when(check.concerns, F.struct(F.lit(place).alias("place"), offender, F.lit(1).alias("rows")))
+
+    def outcome(check: Check) -> Column:
+        names = F.lit(check.name).alias("check_name"), F.lit(check.column).alias("column_name")
+        return F.struct(*names, "offender", "n_records", check.failures(count).cast("long").alias("failures"))
+
+    # A check can also fail because it concerns no row, so each one starts from a count of zero.
+    zeros = [(place, None, 0) for place in range(len(checks))]
+    seen, count = df.select(F.inline(F.array(*starmap(sighting, enumerate(checks))))), F.col("n_records")
+    seen = seen.dropna(subset="place").union(literal_rows(df.sparkSession, zeros, seen.schema))
+    counted = seen.groupBy("place", "offender").agg(F.sum("rows").alias("n_records"))
+    judged = counted.select(F.array(*map(outcome, checks))[F.col("place")].alias("outcome"))
+    return judged.select("outcome.*").where(F.col("failures") > 0)
+
+
 def require_passed(report: DataFrame) -> None:
     """Raise `DataQualityError`, naming every failed check of a quality report, if there is one."""
     failed = report.where(~F.col("passed")).collect()

@@ -70,6 +70,7 @@ EXPECTED_SQL = {
     plans.expire_unused_folders: plans_sql.SUPERSEDED_DAYS,
     plans.model_catalog: plans_sql.MODEL_CATALOG,
     quality.quality_report: quality_sql.QUALITY_REPORT,
+    quality.quality_offenders: quality_sql.QUALITY_OFFENDERS,
     quality.source_freshness: quality_sql.SOURCE_FRESHNESS,
     quality.check_unique: quality_sql.REPEATED_KEYS,
     quality.check_not_null: quality_sql.NULL_REPORT_CELLS,
