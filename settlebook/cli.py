@@ -18,7 +18,7 @@ from settlebook.metrics.definitions import ALL_METRICS, DIMENSIONS
 from settlebook.metrics.requests import query_metrics
 from settlebook.operators.frames import literal_rows
 from settlebook.operators.merge import SchemaChangeError
-from settlebook.plans import catalog, retention, runs, trials
+from settlebook.plans import catalog, reclustering, retention, runs, trials
 from settlebook.plans.incremental import LOOKBACK_DAYS
 from settlebook.quality import checks, suite
 from settlebook.session import build_session
@@ -85,9 +85,12 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _test(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Evaluate the declared checks on the stored models."""
-    models = runs.selected_models(options.select)
-    report = suite.quality_report({model: runs.read_model(warehouse, warehouse.extract(), model) for model in models})
+    selected = runs.selected_models(options.select)
+    models = {model: runs.read_model(warehouse, warehouse.extract(), model) for model in selected}
+    report = suite.quality_report(models)
     report.show(SHOWN_ROWS, truncate=False)
+    if options.offenders:
+        suite.list_offenders(models, report).write.parquet(options.offenders)
     suite.require_passed(report)
 
 
@@ -111,6 +114,12 @@ def _files(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _deliver(files.orderBy("overlaps", "row_count", ascending=False), options)
 
 
+def _recluster(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rewrite the days of the revenue report whose files overlap, so that a merchant filter can skip them."""
+    days = reclustering.recluster(warehouse.report, options.as_of, options.max_depth)
+    log.info("%d days were out of order", len(days))
+
+
 def _freshness(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Tell how old the newest update of a raw transaction is."""
     verdict = checks.freshness(warehouse.extract().transactions, "updated_at", [options.now]).first()
@@ -196,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     freshness, metrics, sql = add("freshness", _freshness), add("metrics", _metrics), add("sql", _sql)
     ask, describe, expired = add("ask", _ask), add("catalog", _catalog), add("expired", _expired)
     trial, find, files = add("trial", _trial), add("find", _find), add("files", _files)
+    recluster = add("recluster", _recluster)
     add("unused", _unused)
 
     for loader in (load, build):
@@ -204,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--strict-headers", action="store_true", help="load nothing if any header is not exact")
     for writer in (load, build, run):
         writer.add_argument("--buckets", type=int, help="keep transactions in so many buckets, to spare runs a shuffle")
-    for dated in (build, run, ask, expired, trial):
+    for dated in (build, run, ask, expired, trial, recluster):
         dated.add_argument("--as-of", type=date.fromisoformat, default=now.date(), help="default: today in UTC")
     for selective in (run, test):
         selective.add_argument("--select", nargs="+", default=["all"], choices=[*runs.LAYERS, *runs.MODELS])
@@ -216,6 +226,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--test", action="store_true", help="check each model before building on it")
     run.add_argument("--follow-updates", action="store_true", help="also refresh old sales updated in the lookback")
     run.add_argument("--window-only", action="store_true", help="blank settlements from before the lookback")
+    test.add_argument("--offenders", metavar="PATH", help="write the failing keys and values to this new folder")
+    recluster.add_argument("--max-depth", type=int, default=1, help="how many files of a day may share a key")
     freshness.add_argument("--now", type=_instant, default=now, help="an ISO instant, in UTC unless it has a zone")
     metrics.add_argument("--metrics", nargs="+", default=ALL_METRICS, choices=ALL_METRICS)
     metrics.add_argument("--by", nargs="+", default=(), choices=DIMENSIONS)

@@ -82,12 +82,16 @@ def test_a_bucketed_warehouse_with_a_trial_and_lookups(settlebook, deliver, ware
     assert "chargeback" in (found := capsys.readouterr().out) and "captured" not in found
     assert settlebook("files") == 0
     assert "{m1, captured, t1}" in capsys.readouterr().out
+    folders = warehouse.report.version().folders
+    assert settlebook("recluster") == 0 and warehouse.report.version().folders == folders
 
 
-def test_missing_bad_or_stale_data_gives_a_failing_status(settlebook, deliver, warehouse):
+def test_missing_bad_or_stale_data_gives_a_failing_status(spark, settlebook, deliver, warehouse, tmp_path):
     assert settlebook("run") == 1
     assert settlebook("build", *deliver(merchants=["m1,Outro Café,5812,"])) == 1
     assert warehouse.settled.exists() and not warehouse.report.exists()
-    assert settlebook("test", "--select", "staging") == 1
+    assert settlebook("test", "--select", "staging", "--offenders", tmp_path / "offenders") == 1
+    offenders = spark.read.parquet(str(tmp_path / "offenders"))
+    assert rows(offenders) == [("stg_merchants", "unique", "merchant_id", "m1", 2, 1)]
     assert settlebook("freshness", "--now", "2026-05-16T09:00") == 0
     assert settlebook("freshness", "--now", "2026-05-16T09:00:01") == 1
