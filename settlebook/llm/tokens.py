@@ -5,6 +5,7 @@ Ids are kept as bytes, four to an id and little-endian, which Spark moves withou
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
@@ -24,9 +25,15 @@ ID_BYTES = 4
 # The pattern by which byte-level tokenizers split a text into words.
 _BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The faster engine takes time in the square of a word's length, so it gets no text with a longer run than this.
-_LONGEST_RUN = 1000
-_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
+# A very long word slows the faster engine and very long white space overflows it, so it gets no run of this length.
+_LONG_RUN = b"\1" * 1000
+_ALL_SPACES = "".join(filter(str.isspace, map(chr, range(0x10000)))).encode()
+_MAY_BE_SPACE = bytes(byte in _ALL_SPACES for byte in range(256))
+_MAY_BE_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
+
+# A long text is encoded in stretches of about this many bytes. They end where the pattern always ends a word.
+_STRETCH_BYTES = 1 << 16
+_WORD_END = re.compile(rb"[!-~](?=\s)")
 
 
 @dataclass(frozen=True)
@@ -63,13 +70,17 @@ class Vocabulary:
             loaded.no_padding()
             return loaded
 
-        def ids_of(raw: bytes) -> bytes:
-            text, spaces = raw.decode(errors="replace"), raw.translate(_IS_SPACE)
-            if by_ranks and b"\0" * _LONGEST_RUN not in spaces and b"\1" * _LONGEST_RUN not in spaces:
+        def ids_in(stretch: bytes) -> bytes:
+            text = stretch.decode(errors="replace")
+            if by_ranks and not any(_LONG_RUN in stretch.translate(kind) for kind in (_MAY_BE_WORD, _MAY_BE_SPACE)):
                 ids = by_ranks.encode_to_numpy(text, allowed_special="all", disallowed_special=())
             else:
                 ids = tokenizer().encode(text, add_special_tokens=False).ids
-            return np.asarray(ids, "<u4").tobytes() + self.end_id.to_bytes(ID_BYTES, "little")
+            return np.asarray(ids, "<u4").tobytes()
+
+        def ids_of(text: bytes) -> bytes:
+            stretches = _stretches(text) if by_ranks else [text]
+            return b"".join([*map(ids_in, stretches), self.end_id.to_bytes(ID_BYTES, "little")])
 
         def encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             ids = list(map(ids_of, texts))
@@ -114,6 +125,15 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     return docs.select("doc_id", F.inline(cut(text_bytes())))
 
 
+def _stretches(text: bytes) -> Iterator[bytes]:
+    """A whole text in parts that give its ids, so that one long run does not send all of it to the slower engine."""
+    start = 0
+    while word_end := _WORD_END.search(text, start + _STRETCH_BYTES):
+        yield text[start : word_end.end()]
+        start = word_end.end()
+    yield text[start:]
+
+
 def _is_plain_bpe(settings: dict) -> bool:
     """Whether a tokenizer does nothing but split by the byte-level pattern and merge pairs."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
@@ -122,6 +142,7 @@ def _is_plain_bpe(settings: dict) -> bool:
         splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *[token[option] for token in settings["added_tokens"] for option in ("lstrip", "rstrip", "single_word")],
+        *[_WORD_END.search(token["content"].encode()) for token in settings["added_tokens"]],
     ]
     return (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE") and not any(extras)
 

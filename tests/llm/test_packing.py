@@ -72,6 +72,20 @@ def test_ids_are_those_of_the_tokenizer_on_whole_texts(file):
     assert bool(vocabulary.ranks) == (file == queries.TOKENIZER_FILE)
 
 
+def test_long_white_space_of_any_kind_is_encoded(vocabulary):
+    texts = ["start" + "\xa0 " * 600_000 + "end", "\n\u3000" * 2000]
+    ids, sizes = vocabulary.encoder()([text.encode() for text in texts])
+    assert [own.tolist() for own in np.split(ids.view("<u4"), sizes.cumsum()[:-1])] == plain_ids(vocabulary, texts)
+
+
+def test_the_ids_are_the_same_wherever_a_text_is_cut_into_stretches(vocabulary, monkeypatch):
+    monkeypatch.setattr("settlebook.llm.tokens._STRETCH_BYTES", 0)
+    bits = [*"   \n\n\t\r\v.'aZ9é😀\xa0", "'s", "'ll", "the", "<|endoftext|>", "x" * 1000]
+    text = "".join(Random(5).choices(bits, k=20_000))
+    ids, _ = vocabulary.encoder()([text.encode()])
+    assert [ids.view("<u4").tolist()] == plain_ids(vocabulary, [text])
+
+
 def test_the_fixed_sets_never_cost_a_sequence():
     random, sizes_of_sets = Random(1), set()
     for _ in range(600):
