@@ -27,8 +27,11 @@ from settlebook.operators.frames import join_null_safe
 from settlebook.operators.groups import Groups, SlicedGroups
 from settlebook.scratch import materialize
 
-# The most turns that one task holds of a conversation at a time.
-BLOCK_TURNS = 1024
+# The most that one task holds of a conversation at a time: so many turns, or so many bytes and one turn more.
+BLOCK_TURNS, BLOCK_BYTES = 1024, 1 << 20
+
+# So much of a text helps to choose the task that sorts its row. The sort itself compares whole texts.
+_SLICING_CHARACTERS = 200
 
 FAULTS = ("blank", "duplicate", "truncated")
 
@@ -78,7 +81,9 @@ class Repair:
         return joined.withColumn("conv_id", F.coalesce("conv_id", "expected_id")).drop("expected_id")
 
 
-def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), block_turns: int = BLOCK_TURNS) -> Repair:
+def repair_conversations(
+    turns: DataFrame, costs: EditCosts = EditCosts(), block_turns: int = BLOCK_TURNS, block_bytes: int = BLOCK_BYTES
+) -> Repair:
     """Edit rows of (conv_id, turn, role, text) into an optional system turn and exchanges of user and assistant.
 
     A row's fault is the first that it has: "blank" if its text is white space, "duplicate" if its role and
@@ -93,28 +98,31 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), block
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.col("turn").cast("long"), role, text)
-    long_ones = materialize(rows.groupBy("conv_id").count().where(F.col("count") > block_turns).select("conv_id"))
+    is_long = (F.count("*") > block_turns) | (F.sum(_size()) >= block_bytes)
+    long_ones = materialize(rows.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long").select("conv_id"))
 
     def among(how: str) -> DataFrame:
         return join_null_safe(rows, long_ones, ["conv_id"], how).withColumn("copy", F.monotonically_increasing_id())
 
-    whole = _blocks(among("left_anti").repartition("conv_id"), Groups, block_turns)
+    whole = _blocks(among("left_anti").repartition("conv_id"), Groups, block_turns, block_bytes)
     whole = _edited(whole.withColumns({"entry": F.lit(START), "exit": F.lit(None).cast("int")}), costs)
     if long_ones.isEmpty():
         return Repair(whole, None)
-    blocks = materialize(_blocks(materialize(among("left_semi")), SlicedGroups, block_turns))
+    blocks = materialize(_blocks(materialize(among("left_semi")), SlicedGroups, block_turns, block_bytes))
     return Repair(whole, _edited(blocks.join(materialize(_meeting_states(blocks, costs)), "key"), costs))
 
 
-def _blocks(rows: DataFrame, groups: type[Groups], block_turns: int) -> DataFrame:
+def _blocks(rows: DataFrame, groups: type[Groups], block_turns: int, block_bytes: int) -> DataFrame:
     """Per `key` of a conversation and a block: the `turns` in order, each with its fault and its symbol."""
     turn, initial, fault = F.col("turn"), F.left("role", F.lit(1)), F.col("fault")
     said = rows.withColumn("content", fingerprint("role", "text"))
     counted = groups(["conv_id", "content"]).running(said, ["turn", "copy"], sums={"nth": F.lit(1)})
-    placed = groups(["conv_id"]).running(
+    opening = F.left("text", F.lit(_SLICING_CHARACTERS))
+    roughly = ["turn", "role", opening, F.when(F.length("text") < _SLICING_CHARACTERS, F.col("nth"))]
+    placed = groups(["conv_id"], slice_by=roughly).running(
         counted.drop("content", "copy"),
         ["turn", "role", "text", "nth"],
-        sums={"place": F.lit(1)},
+        sums={"place": F.lit(1), "bytes": _size()},
         previous={"last_turn": turn, "last_initial": initial},
     )
     ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
@@ -129,7 +137,8 @@ def _blocks(rows: DataFrame, groups: type[Groups], block_turns: int) -> DataFram
         F.coalesce(~F.concat("last_initial", initial).isin(*_LEGAL_PAIRS), F.lit(False)).alias("illegal"),
         *("turn", "role", "text", "fault"),
     )
-    block = F.call_function("div", F.col("place") - 1, F.lit(block_turns)).alias("block")
+    by_turns = F.call_function("div", F.col("place") - 1, F.lit(block_turns))
+    block = (by_turns + F.call_function("div", F.col("bytes") - _size(), F.lit(block_bytes))).alias("block")
     blocks = faulted.groupBy("conv_id", block).agg(F.sort_array(F.collect_list(described)).alias("turns"))
     return blocks.withColumn("key", F.struct("conv_id", "block"))
 
@@ -150,8 +159,9 @@ def _meeting_states(blocks: DataFrame, costs: EditCosts) -> DataFrame:
 
     summaries = blocks.select("conv_id", F.struct("block", crossings(_symbols()).alias("ways")).alias("summary"))
     gathered = summaries.groupBy("conv_id").agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
-    routed = gathered.select("conv_id", F.posexplode(route("summaries.ways")))
-    return routed.select(F.struct("conv_id", F.col("pos").cast("long").alias("block")).alias("key"), "col.*")
+    routed = gathered.select("conv_id", "summaries.block", route("summaries.ways").alias("states"))
+    met = routed.select("conv_id", F.inline(F.arrays_zip("block", "states")))
+    return met.select(F.struct("conv_id", "block").alias("key"), "states.*")
 
 
 def _edited(blocks: DataFrame, costs: EditCosts) -> DataFrame:
@@ -216,5 +226,9 @@ def _summed(conv_id: object, blocks: Iterable[dict]) -> dict:
     return {"conv_id": conv_id, **totals, "audit": "".join(audits), _DIGEST: digest.hexdigest()}
 
 
+def _size() -> Column:
+    return F.octet_length("role").cast("long") + F.octet_length("text")
+
+
 def _symbols() -> Column:
     return F.array_join("turns.symbol", "")

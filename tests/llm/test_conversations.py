@@ -92,15 +92,15 @@ def test_a_long_run_takes_few_matrix_powers():
     assert planner._power.cache_info().currsize <= 17 and planner._unroll.cache_info().currsize < 200
 
 
-@pytest.mark.parametrize("block_turns", [1024, 5])
-def test_reports_equal_a_row_by_row_search_whatever_the_blocks(spark, block_turns):
+@pytest.mark.parametrize("block_turns, block_bytes", [(1024, 1 << 20), (5, 1 << 20), (5, 100)])
+def test_reports_equal_a_row_by_row_search_whatever_the_blocks(spark, block_turns, block_bytes):
     random = Random(1)
     conversations = {at: random_turns(random, random.choice([1, 2, 4, 9, 30])) for at in range(150)}
     conversations = {None: random_turns(random, 12), **conversations, 150: random_turns(random, 900) * 2}
     given = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
     random.shuffle(given)
     turns = with_clashing_columns(table(spark, given, TURNS), "block", "fault", "cost", "copy").repartition(3)
-    report = repair_conversations(turns, block_turns=block_turns).report()
+    report = repair_conversations(turns, block_turns=block_turns, block_bytes=block_bytes).report()
     assert rows(report) == [(conv_id, *row_by_row(turns)) for conv_id, turns in conversations.items()]
 
 
@@ -115,7 +115,8 @@ def test_the_repaired_turns_and_the_reason_for_each_edit(spark):
         (7, 6, "assistant", None),
     ]
     repair = repair_conversations(table(spark, given, TURNS))
-    assert rows(repair.edits(), "step", "edit", "fault", "gaps", "cost") == [
+    edits = rows(repair.edits(), "block", "step", "edit", "fault", "gaps", "cost")
+    assert [(number, *edit[2:]) for number, edit in enumerate(edits)] == [
         (0, "K", None, 0, 0),
         (1, "K", None, 0, 0),
         (2, "D", "duplicate", 0, 4),
@@ -124,7 +125,7 @@ def test_the_repaired_turns_and_the_reason_for_each_edit(spark):
         (5, "R", None, 2, 3),
         (6, "D", "blank", 0, 4),
     ]
-    assert [row[1:] for row in rows(repair.turns(), "step", "turn", "role", "text")] == [
+    assert [row[2:] for row in rows(repair.turns(), "block", "step", "turn", "role", "text")] == [
         *[row[1:] for row in given[:2]],
         (None, "assistant", ""),
         (2, "user", long_text),
@@ -132,6 +133,14 @@ def test_the_repaired_turns_and_the_reason_for_each_edit(spark):
     ]
 
 
+def test_few_turns_of_much_text_are_held_in_small_blocks_and_tie_by_their_whole_texts(spark):
+    turns = [(at // 4, "user", "word " * 40_000 + f"{at * 7 % 23}.") for at in range(40)]
+    repair = repair_conversations(table(spark, [(1, *turn) for turn in turns], TURNS))
+    assert rows(repair.report()) == [(1, *row_by_row(turns))]
+    held = repair.edits().where("turn IS NOT NULL").groupBy("block").count()
+    assert max(rows(held, "count")) == (6,)
+
+
 def test_short_conversations_are_shuffled_once(spark):
     report = repair_conversations(table(spark, [(1, 0, "user", "Hi.")], TURNS)).report()
     assert executed_plan(report).count("Exchange hashpartitioning") == 1
