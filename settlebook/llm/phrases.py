@@ -60,7 +60,7 @@ class _Routing:
             undecided = np.flatnonzero((spread == depth) & (suffixes.sizes > depth))
             keys[undecided] = hashes = hashes[undecided]
             spread[undecided] += self.cells[(hashes >> 6) % len(self.cells)] >> (hashes & 63) & 1 == 1
-        return (keys % self.buckets).astype(np.int64), spread
+        return (keys % self.buckets).astype(np.int32), spread
 
 
 def count_phrases(docs: DataFrame, max_words: int, min_count: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -87,8 +87,9 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int, bucket_bytes:
 
     with small_batches(docs.sparkSession):
         routing = _plan_routing(texts, max_words, bucket_bytes)
-        packets = texts.mapInArrow(send, "lang string, bucket long, suffixes binary, marks binary")
-        buckets = packets.repartition(min(routing.buckets, _MAX_TASKS), "lang", "bucket").groupBy("lang", "bucket")
+        packets = texts.mapInArrow(send, "lang string, bucket int, suffixes binary, marks binary")
+        # Hashing the buckets' numbers would give some tasks several of them and others none.
+        buckets = packets.repartitionById(min(routing.buckets, _MAX_TASKS), "bucket").groupBy("lang", "bucket")
         seen = buckets.applyInArrow(count, "lang string, phrase binary, words int, count long")
         totals = seen.groupBy("lang", F.col("phrase").cast("string"), "words").agg(F.sum("count").alias("count"))
         return materialize(totals.where((F.col("count") >= min_count) | (F.col("words") == 0)))

@@ -10,7 +10,7 @@ from settlebook.llm import duckdb_sql, phrases, queries, suffixes
 from settlebook.llm.collocations import mine_collocations, score_phrases
 from settlebook.llm.phrases import count_phrases
 from tests.comparing import assert_matches_sql, rows
-from tests.llm.corpora import documents, table, with_clashing_columns, words
+from tests.llm.corpora import documents, executed_plan, table, with_clashing_columns, words
 
 COUNTS = "lang string, phrase string, words int, count long"
 RANKING = ("lang", "rank", "phrase", "count", "left_count", "right_count", "total_words", "score")
@@ -89,6 +89,12 @@ def test_a_pair_that_starts_a_quarter_of_all_suffixes_crowds_no_bucket(spark):
     assert len(sizes) >= 40 and sizes.max() < 1.5 * sizes.mean()
 
 
+def test_suffixes_are_shuffled_once_and_straight_to_the_task_of_their_bucket(spark, monkeypatch, given):
+    monkeypatch.setattr(phrases, "materialize", lambda counts: counts)
+    plan = executed_plan(count_phrases(documents(spark, given), 5, 4))
+    assert re.findall(r"Exchange (\w+)\([^\n]*bucket", plan) == ["shufflepartitionidpassthrough"]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     count, left, right, total = 3 * 10**12 + 1, 7 * 10**12 + 3, 9 * 10**12 + 7, 10**17 + 9
     counts = [("en", "", 0, total), ("en", "a", 1, left), ("en", "b", 1, right), ("en", "a b", 2, count)]
