@@ -31,6 +31,7 @@ from settlebook.plans.savings import compare_run_modes
 from settlebook.plans.trials import try_edits
 from settlebook.reporting_dates import EXTRACT_DAY, NEXT_EXTRACT_DAY
 from settlebook.scratch import materialize
+from settlebook.sizing import partitions_for
 from settlebook.sources.extracts import (
     SETTLEMENTS,
     TRANSACTIONS,
@@ -98,7 +99,7 @@ def incremental_settled_window_only(spark: SparkSession, folder: str) -> DataFra
 
 def bucketed_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load each extract into buckets, then build and refresh the settled transactions without shuffling history."""
-    warehouse = Warehouse.temporary(spark, buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    warehouse = Warehouse.temporary(spark, buckets=partitions_for(read_extract(spark, folder).transactions))
     for read, as_of in ((read_extract, EXTRACT_DAY), (read_next_extract, NEXT_EXTRACT_DAY)):
         store_extract(warehouse, read(spark, folder))
         runs.run_models(warehouse, warehouse.extract(), as_of, select=SETTLED)

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from settlebook.functions.dates import on_days
 from settlebook.operators.frames import literal_rows
 from settlebook.session import default_settings
+from settlebook.sizing import partitions_for, small_tasks
 from settlebook.sources.files import Folder
 from settlebook.sources.layout import Layout, Patch, Watch, folder_of, in_files
 
@@ -175,7 +176,8 @@ class Table:
     def _write(self, df: DataFrame, watch: Watch | None = None, is_dealt: bool = False) -> list[str]:
         """Write to a new folder, which nobody reads yet, and return the data folders made."""
         write = f"write={self._version.number + 1}-{uuid4().hex}"
-        self.layout.write(df, f"{self.data.path}/{write}", watch, is_dealt)
+        with small_tasks(df.sparkSession, self.layout.buckets or partitions_for(df)):
+            self.layout.write(df, f"{self.data.path}/{write}", watch, is_dealt)
         written = self._data_folders(write)
         self._own_folders.update(written)
         return written

@@ -12,6 +12,7 @@ from settlebook.functions.dates import on_days
 from settlebook.operators.membership import probably_among, without_keys
 from settlebook.operators.merge import OnMatch, changed_rows, digested, require_same_schema, upsert
 from settlebook.session import default_settings
+from settlebook.sizing import partitions_for, small_tasks
 from settlebook.sources.lookups import probed_rows
 from settlebook.sources.patches import plan_patch
 from settlebook.sources.tables import Day, Notes, Table
@@ -80,8 +81,10 @@ def merge_into(
         else:
             matches = _stored_matches(table, delta.select(key), key, within)
         known = _current_digests(table, digests, key, old_columns) if digests and table.exists() else None
-        changes = caches.enter_context(cached(changed_rows(matches, delta, key, on_match, old_columns, known)))
-        merge = _summarize(changes, key, table.partition_by)
+        # More partitions than buckets would make Spark shuffle the buckets again.
+        with small_tasks(delta.sparkSession, digests.layout.buckets if digests else partitions_for(delta, matches)):
+            changes = caches.enter_context(cached(changed_rows(matches, delta, key, on_match, old_columns, known)))
+            merge = _summarize(changes, key, table.partition_by)
 
         if merge.days or notes or not table.exists():
             if before_write is not None:
