@@ -100,9 +100,11 @@ def with_settlement_delay(payments: DataFrame, settlements: DataFrame) -> DataFr
     return payments.join(first, "transaction_id", "left").withColumn("delay_days", delay)
 
 
-def transactions_settled(staged: DataFrame, settlements: DataFrame) -> DataFrame:
-    """The intermediate model: each payment once, with its latest batch."""
-    return with_latest_batch(payments_of(staged), settlements).select(*STAGED_COLUMNS, *BATCH_COLUMNS)
+def transactions_settled(staged: DataFrame, settlements: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The intermediate model: each payment once, with its latest batch. With `ids`, those `probably_among` them."""
+    if ids is not None:
+        staged = probably_among(staged, ids, "transaction_id")
+    return with_latest_batch(payments_of(staged), settlements, ids).select(*STAGED_COLUMNS, *BATCH_COLUMNS)
 
 
 def _entries(settlements: DataFrame) -> DataFrame:

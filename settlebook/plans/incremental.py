@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from settlebook.functions.dates import utc_day, utc_midnight
 from settlebook.functions.money import or_zero
 from settlebook.models.marts import revenue_report
-from settlebook.models.settled import BATCH_COLUMNS, transactions_settled
+from settlebook.models.settled import BATCH_COLUMNS, explode_settlements, reportable, transactions_settled
+from settlebook.models.staging import STAGED_COLUMNS, with_amount_and_day
 from settlebook.operators.frames import union_all
-from settlebook.operators.merge import OnMatch, differences
+from settlebook.operators.merge import OnMatch, differences, doubtful_keys, schema_changes
+from settlebook.scratch import materialize
 from settlebook.sources.tables import Notes, Table
 from settlebook.sources.upserts import Merge, merge_into
 
@@ -76,8 +78,15 @@ def refresh_settled(
     A payment that no recent batch lists keeps its stored batch if that lies before the cutoff.
     Without `keep_old_settlements` it loses it, which is what a plain windowed rebuild does and
     is offered for parity with tables that were kept that way. `digests` is as in `merge_into`.
+
+    Every payment is first compared by its hashes, and only the doubtful ones are matched and merged. That step
+    is left out with `digests`, which need no shuffle, and where older settlements are lost, which alters most rows.
     """
-    delta = transactions_settled(staged, recent_batches(settlements, cutoff))
+    batches, doubtful = recent_batches(settlements, cutoff), None
+    delta = transactions_settled(staged, batches)
+    if digests is None and (keep_old_settlements or cutoff is None) and _is_stored_alike(table, delta):
+        doubtful = materialize(_doubtful_payments(table.read(), staged, batches, cutoff))
+        delta = transactions_settled(staged, batches, doubtful)
     on_match = _keep_batch_before(cutoff) if keep_old_settlements and cutoff is not None else None
     return merge_into(
         table,
@@ -86,6 +95,7 @@ def refresh_settled(
         on_match=on_match,
         old_columns=BATCH_COLUMNS,
         restates_table=True,
+        among=doubtful,
         keys_are_unique=True,
         digests=digests,
         notes=notes,
@@ -149,6 +159,20 @@ def lookback_coverage(
     )
 
 
+def _is_stored_alike(table: Table, delta: DataFrame) -> bool:
+    return table.exists() and not schema_changes(table.version().schema, delta.schema)
+
+
+def _doubtful_payments(stored: DataFrame, staged: DataFrame, batches: DataFrame, cutoff: date | None) -> DataFrame:
+    """All payments but those whose only version is stored, with the only batch that lists it or one that it keeps."""
+    versions, listed = with_amount_and_day(reportable(staged)), explode_settlements(batches)
+    has_batch = F.greatest(*[F.isnotnull(name) for name in BATCH_COLUMNS])
+    if cutoff is not None:
+        has_batch &= F.isnull("settlement_date") | (F.col("settlement_date") >= cutoff)
+    altered = doubtful_keys(stored.select(*STAGED_COLUMNS), versions, "transaction_id")
+    return altered.union(doubtful_keys(stored.where(has_batch).select(*listed.columns), listed, "transaction_id"))
+
+
 def _keep_batch_before(cutoff: date) -> OnMatch:
     def choose(old: Column, new: Column) -> Column:
         with_old_batch = new

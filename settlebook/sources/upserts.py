@@ -40,6 +40,7 @@ def merge_into(
     old_columns: Collection[str] | None = (),
     within: Collection[Day] | None = None,
     restates_table: bool = False,
+    among: DataFrame | None = None,
     keys_are_unique: bool = False,
     digests: Table | None = None,
     before_write: Callable[[DataFrame, Merge], None] | None = None,
@@ -59,6 +60,7 @@ def merge_into(
     What the caller knows saves work. `within` are the only days on which the keys can be stored.
     Set `restates_table` if the delta repeats most of the table, so that it is compared as it
     streams by and never cached, and `keys_are_unique` if it is built with one row per key.
+    If such a delta is cut to the rows `probably_among` some keys, pass those as `among` to cut the table alike.
 
     `digests` is a table bucketed by the key, in which merges with the same `old_columns` keep what they
     compare of each stored row. The stored side is then neither read at its full width nor shuffled.
@@ -77,7 +79,7 @@ def merge_into(
         if not table.exists():
             matches = delta.limit(0)
         elif restates_table:
-            matches = table.read()
+            matches = table.read() if among is None else probably_among(table.read(), among, key)
         else:
             matches = _stored_matches(table, delta.select(key), key, within)
         known = _current_digests(table, digests, key, old_columns) if digests and table.exists() else None

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from settlebook.metering import metered
 from settlebook.operators.merge import differences
+from settlebook.plans.runs import run_models
+from settlebook.sources.extracts import Extract
 from settlebook.sources.patches import file_ranges
 from settlebook.sources.tables import Table
-from tests.builders import frame
+from settlebook.sources.warehouse import Warehouse
+from tests.builders import batch, day, extract, frame, merchant, transaction
 from tests.comparing import rows
 
 ROWS = 20_000
@@ -53,3 +56,23 @@ def test_a_copy_keeps_its_clustering_without_a_shuffle(session, tmp_path):
     [(_, usage)] = metered(session, [lambda: copy.replace(source.read(), is_copy=True)])
     assert usage.bytes_shuffled == 0 and rows(copy.read()) == rows(source.read())
     assert rows(file_ranges(copy).drop("file")) == rows(file_ranges(source).drop("file"))
+
+
+def sales(session: SparkSession, refunded: int = 0, merchants: int = 1) -> Extract:
+    """Old sales with long ids, the first of them `refunded`. One is settled, and the registry may repeat its row."""
+    small = extract(session, [transaction("t")], [batch("s", "2026-05-02", ["t"])], [merchant("m")] * merchants)
+    wide = wide_rows(session).crossJoin(F.broadcast(small.transactions))
+    status = F.when(F.col("id") < refunded, "refunded").otherwise("captured")
+    wide = wide.withColumns({"transaction_id": F.col("text"), "status": status, "merchant_id": F.lit("m")})
+    transactions = wide.select(*small.transactions.columns).unionByName(small.transactions)
+    return Extract.of(transactions=transactions, settlements=small.settlements, merchants=small.merchants)
+
+
+def test_a_routine_run_shuffles_no_unchanged_payment_whole(session, tmp_path):
+    warehouse, settled = Warehouse(session, str(tmp_path)), ["transactions_settled"]
+    run_models(warehouse, sales(session), day("2026-05-15"), select=settled)
+    later = sales(session)
+    [(run, usage)] = metered(session, [lambda: run_models(warehouse, later, day("2026-05-22"), select=settled)])
+    assert not run.merges["transactions_settled"].days and usage.bytes_shuffled < TEXT_BYTES
+    run = run_models(warehouse, sales(session, refunded=3), day("2026-05-22"), select=settled)
+    assert run.merges["transactions_settled"].updated == 3
