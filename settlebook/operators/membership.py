@@ -29,13 +29,19 @@ def without_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     A plain anti-join shuffles all of `df` once the keys are too many to broadcast. Here `df` is read
     twice instead, and only the rows that are `probably_among` the keys go into that join.
     """
+    unmoved, checked = split_without_keys(df, keys, column)
+    return unmoved.unionByName(checked)
+
+
+def split_without_keys(df: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows `without_keys` in two parts: those that stay in the tasks that read them, and the others."""
     lookup = as_lookup(keys.select(column).distinct())
     if df.schema[column].dataType != keys.schema[column].dataType:
         # Equal values of different types need not hash alike.
-        return df.join(lookup, column, "left_anti").select(*df.columns)
+        return df.limit(0), df.join(lookup, column, "left_anti").select(*df.columns)
     words, is_probable = _bloom_filter(df, keys, column)
     false_alarms = df.join(words, is_probable, "left_semi").join(lookup, column, "left_anti")
-    return df.join(words, is_probable, "left_anti").unionByName(false_alarms)
+    return df.join(words, is_probable, "left_anti"), false_alarms
 
 
 def _bloom_filter(df: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, Column]:

@@ -73,7 +73,7 @@ class Layout:
 
     def write(self, df: DataFrame, path: str, watch: Watch | None = None, is_dealt: bool = False) -> None:
         """Write the rows to a folder that does not exist yet. If `is_dealt`, they stay in the tasks that have them."""
-        rows, order = df if is_dealt else self._dealt(df), self._order()
+        rows, order = df if is_dealt else self.dealt(df), self._order()
         rows = watch(rows) if watch else rows
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.options(**self._file_options())
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
@@ -97,10 +97,7 @@ class Layout:
             )
             return folder.spark.table(name)
 
-    def _order(self) -> list[str]:
-        return [self.partition_by, *self.cluster_by] if self.partition_by else [*self.cluster_by]
-
-    def _dealt(self, df: DataFrame) -> DataFrame:
+    def dealt(self, df: DataFrame) -> DataFrame:
         """The rows as the writing tasks get them: a light day in few files, and a heavy one split.
 
         Clustered rows are split at sampled keys into ranges of about equal size, so that no two files of
@@ -112,6 +109,9 @@ class Layout:
             return df.repartitionByRange(*self._order())
         return df.hint("rebalance", self.partition_by) if self.partition_by else df
 
+    def _order(self) -> list[str]:
+        return [self.partition_by, *self.cluster_by] if self.partition_by else [*self.cluster_by]
+
     def _file_options(self) -> dict[str, object]:
         options = {"compression": _COMPRESSION}
         if self.cluster_by:

@@ -15,6 +15,7 @@ with an underscore, so reading a table by its path fails rather than mix old row
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -41,6 +42,12 @@ _GATHERED_WRITES = 8
 # Two files of a clustered day that shared a task would become one, which might overlap a third.
 _FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1t"}
 
+# A day of fewer bytes is cheaper to shuffle than to keep in a further file.
+_ROOMY_BYTES = 128 << 10
+
+# A day may have this many files, and one more for each so many bytes, before a rewrite gathers them.
+_SPARE_FILES, _FILE_BYTES = 4, 4 << 20
+
 
 @dataclass(frozen=True)
 class Version:
@@ -92,6 +99,21 @@ class Table:
         """The partitions that hold rows; None stands for the rows without a value."""
         return {partition_of(folder) for folder in self.version().folders}
 
+    def roomy_partitions(self, partitions: Collection[Day]) -> set[Day]:
+        """Those of the partitions that can take a further file, so that a rewrite need not shuffle their rows.
+
+        A clustered table has none, as its files must not overlap.
+        """
+        if self.layout.cluster_by:
+            return set()
+        sizes: Counter[Day] = Counter()
+        for folder in self.version().folders:
+            if partition_of(folder) in partitions:
+                sizes[partition_of(folder)] += self.data.bytes_in(folder)
+        large = {day for day, size in sizes.items() if size >= _ROOMY_BYTES}
+        files = Counter(partition_of(folder_of(file)) for file in self.read(large).inputFiles())
+        return {day for day in large if files[day] < _SPARE_FILES + sizes[day] // _FILE_BYTES}
+
     def read(self, partitions: Collection[Day] | None = None) -> DataFrame:
         """The current rows. With `partitions`, no other one's files are touched."""
         version = self.version()
@@ -131,11 +153,22 @@ class Table:
             self._publish(self.version(), df.schema, self._write(df, watch), notes)
 
     def replace_partitions(
-        self, df: DataFrame, partitions: Collection[Day], notes: Notes | None = None, patch: Patch | None = None
+        self,
+        df: DataFrame,
+        partitions: Collection[Day],
+        notes: Notes | None = None,
+        patch: Patch | None = None,
+        unmoved: DataFrame | None = None,
     ) -> None:
-        """Make `df` the content of `partitions`. One without rows disappears; others change by the `patch` alone."""
+        """Make `df` the content of `partitions`. One without rows disappears; others change by the `patch` alone.
+
+        `unmoved` are further rows for `roomy_partitions`, which the tasks that read them write without a shuffle.
+        """
         base, retired = self.version(), set(patch.retired if patch else ())
-        written = self._write(df) if partitions else []
+        if unmoved is None:
+            written = self._write(df) if partitions else []
+        else:
+            written = self._write(self.layout.dealt(df).unionByName(unmoved), is_dealt=True)
         if strays := {partition_of(folder) for folder in written} - set(partitions):
             raise ValueError(f"rows for partitions that are not being replaced: {sorted(map(str, strays))}")
         written += self._write(patch.rows, is_dealt=True) if patch else []

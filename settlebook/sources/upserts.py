@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import on_days
-from settlebook.operators.membership import probably_among, without_keys
+from settlebook.operators.membership import probably_among, split_without_keys
 from settlebook.operators.merge import OnMatch, changed_rows, digested, require_same_schema, upsert
 from settlebook.session import default_settings
 from settlebook.sizing import partitions_for, small_tasks
@@ -92,7 +92,7 @@ def merge_into(
             if before_write is not None:
                 before_write(changes, merge)
             counts = {"inserted": merge.inserted, "updated": merge.updated}
-            _store(table, changes, key, merge.days, {**counts, **(notes or {})})
+            _store(table, changes, key, merge, {**counts, **(notes or {})})
             if known is not None and merge.days:
                 fresh = digested(changes.select("new.*"), key, old_columns).repartition(digests.layout.buckets, key)
                 digests.replace(upsert(known, fresh, key), _describing(table))
@@ -111,16 +111,21 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _store(table: Table, changes: DataFrame, key: str, days: frozenset[Day], notes: Notes) -> None:
-    rows, patch = changes.select("new.*"), None
+def _store(table: Table, changes: DataFrame, key: str, merge: Merge, notes: Notes) -> None:
+    rows, days, patch, unmoved = changes.select("new.*"), merge.days, None, None
     if table.exists():
         stored = table.read(days)
         if patch := plan_patch(table, stored, changes, key):
             days -= patch.days
             stored, rows = (side.where(on_days(table.partition_by, days)) for side in (stored, rows))
         # A row may leave one of these days for a patched one, so the keys of all changes are taken out.
-        rows = without_keys(stored, changes, key).unionByName(rows)
-    table.replace_partitions(rows, days, notes, patch)
+        staying, checked = split_without_keys(stored, changes, key)
+        if roomy := table.roomy_partitions(days):
+            unmoved = staying.where(on_days(table.partition_by, roomy))
+            staying = staying.where(on_days(table.partition_by, days - roomy))
+        rows = checked.unionByName(rows)
+        rows = staying.unionByName(rows)
+    table.replace_partitions(rows, days, notes, patch, unmoved)
 
 
 def _require_unique_keys(delta: DataFrame, key: str) -> None:

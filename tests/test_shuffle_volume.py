@@ -12,6 +12,7 @@ from settlebook.plans.runs import run_models
 from settlebook.sources.extracts import Extract
 from settlebook.sources.patches import file_ranges
 from settlebook.sources.tables import Table
+from settlebook.sources.upserts import merge_into
 from settlebook.sources.warehouse import Warehouse
 from tests.builders import batch, day, extract, frame, merchant, transaction
 from tests.comparing import rows
@@ -76,3 +77,15 @@ def test_a_routine_run_shuffles_no_unchanged_payment_whole(session, tmp_path):
     assert not run.merges["transactions_settled"].days and usage.bytes_shuffled < TEXT_BYTES
     run = run_models(warehouse, sales(session, refunded=3), day("2026-05-22"), select=settled)
     assert run.merges["transactions_settled"].updated == 3
+
+
+def test_a_rewrite_leaves_the_staying_rows_in_their_tasks_and_gathers_small_files(session, tmp_path):
+    table = Table(session, str(tmp_path), "day")
+    table.replace(wide_rows(session))
+    changed = wide_rows(session).where("id < 2").withColumn("text", F.lit("changed"))
+    [(_, usage)] = metered(session, [lambda: merge_into(table, changed, "id")])
+    assert usage.bytes_shuffled < TEXT_BYTES / 10
+    assert rows(table.read()) == rows(wide_rows(session).where("id >= 2").unionByName(changed))
+    for _ in range(4):
+        table.append(changed.where("id = 0"))
+    assert table.roomy_partitions(table.partitions()) == {date(2026, 5, 2)}
