@@ -3,6 +3,7 @@
 - **Partitions** are a folder per day. A filter on the day opens no other folder.
 - **Clustering** sorts each day across all of its files. A filter on the first cluster column then skips
   files, row groups and pages by their least and greatest value.
+- **Sorting** within each file puts like rows side by side. They take less room there and in their next shuffle.
 - A **lookup key** gets a Bloom filter in every row group, for keys that no order would help to find.
 - **Buckets** hold the rows by the hash of a key, so that joins and windows on that key need no shuffle.
 """
@@ -41,6 +42,8 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Rows that are read from buckets stay in them on their way to new ones.
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    # Spark's default form of an instant is half as long again, and has no least and greatest value to skip by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -62,6 +65,7 @@ class Layout:
 
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     page_rows: int = CLUSTERED_PAGE_ROWS
     lookup_key: str | None = None
     bucket_by: str | None = None
@@ -73,7 +77,7 @@ class Layout:
 
     def write(self, df: DataFrame, path: str, watch: Watch | None = None, is_dealt: bool = False) -> None:
         """Write the rows to a folder that does not exist yet. If `is_dealt`, they stay in the tasks that have them."""
-        rows, order = df if is_dealt else self.dealt(df), self._order()
+        rows, order = df if is_dealt else self.dealt(df), [*self._order(), *self.sort_by]
         rows = watch(rows) if watch else rows
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.options(**self._file_options())
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):

@@ -9,6 +9,9 @@ from settlebook.sources.tables import Table
 # The id comes last, so that the largest merchant's day can be split over several files.
 REPORT_CLUSTERING = ("merchant_id", "status", "transaction_id")
 
+# The payments of a batch share most of their values.
+SETTLED_ORDER = ("merchant_id", "settlement_id", "created_at")
+
 
 class Warehouse:
     """The raw tables and models under one root folder, which the first write creates.
@@ -26,7 +29,7 @@ class Warehouse:
         self.raw = {feed.name: self.table(f"raw/{feed.name}") for feed in FEEDS}
         self.raw[TRANSACTIONS.name] = self.table(f"raw/{TRANSACTIONS.name}", **by_id)
         self.quarantine = {feed.name: self.table(f"quarantine/{feed.name}") for feed in FEEDS}
-        self.settled = self.table("models/transactions_settled", "settlement_date")
+        self.settled = self.table("models/transactions_settled", "settlement_date", sort_by=SETTLED_ORDER)
         self.settled_digests = self.table("digests/transactions_settled", **by_id)
         self.report = self.table(
             "models/revenue_report", "transaction_date", cluster_by=REPORT_CLUSTERING, lookup_key=TRANSACTIONS.key

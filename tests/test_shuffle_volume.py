@@ -1,7 +1,9 @@
 """Comparisons, copies and merges move few of a table's bytes between tasks."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,3 +91,12 @@ def test_a_rewrite_leaves_the_staying_rows_in_their_tasks_and_gathers_small_file
     for _ in range(4):
         table.append(changed.where("id = 0"))
     assert table.roomy_partitions(table.partitions()) == {date(2026, 5, 2)}
+
+
+def test_settled_payments_are_stored_by_merchant_with_short_instants(spark, warehouse):
+    payments = [transaction(f"t{n}", merchant_id=f"m{n % 5}") for n in range(40)]
+    run_models(warehouse, extract(spark, payments), day("2026-05-15"), select=["transactions_settled"])
+    [file] = map(pq.ParquetFile, Path(warehouse.root).rglob("*.parquet"))
+    merchants = file.read()["merchant_id"].to_pylist()
+    assert merchants == sorted(merchants)
+    assert {column.physical_type for column in file.schema if column.name.endswith("_at")} == {"INT64"}
