@@ -14,7 +14,7 @@ from settlebook.plans.runs import run_models
 from settlebook.sources.extracts import Extract
 from settlebook.sources.patches import file_ranges
 from settlebook.sources.tables import Table
-from settlebook.sources.upserts import merge_into
+from settlebook.sources.upserts import MergeKeyError, merge_into
 from settlebook.sources.warehouse import Warehouse
 from tests.builders import batch, day, extract, frame, merchant, transaction
 from tests.comparing import rows
@@ -100,3 +100,15 @@ def test_settled_payments_are_stored_by_merchant_with_short_instants(spark, ware
     merchants = file.read()["merchant_id"].to_pylist()
     assert merchants == sorted(merchants)
     assert {column.physical_type for column in file.schema if column.name.endswith("_at")} == {"INT64"}
+
+
+def test_a_run_over_all_history_shuffles_no_unchanged_report_row_and_refuses_repeats(spark, warehouse):
+    def refresh(merchants: int):
+        data = sales(spark, merchants=merchants)
+        return run_models(warehouse, data, day("2026-05-22"), lookback_days=None, select=["revenue_report"])
+
+    run_models(warehouse, sales(spark), day("2026-05-15"), select=["transactions_settled", "revenue_report"])
+    [(run, usage)] = metered(spark, [lambda: refresh(1)])
+    assert not run.merges["revenue_report"].days and usage.bytes_shuffled < TEXT_BYTES
+    with pytest.raises(MergeKeyError, match="repeated"):
+        refresh(2)
