@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import on_days
-from settlebook.operators.membership import probably_among, split_without_keys
+from settlebook.operators.membership import few_without_keys, probably_among, split_without_keys
 from settlebook.operators.merge import OnMatch, changed_rows, digested, require_same_schema, upsert
 from settlebook.session import default_settings
 from settlebook.sizing import partitions_for, small_tasks
@@ -17,6 +17,9 @@ from settlebook.sources.lookups import probed_rows
 from settlebook.sources.patches import plan_patch
 from settlebook.sources.tables import Day, Notes, Table
 
+# A merge that replaces this many rows, and this share of those in its days, looks for the rows that stay instead.
+_MANY_ROWS, _MOST_ROWS = 10_000, 0.6
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -119,11 +122,14 @@ def _store(table: Table, changes: DataFrame, key: str, merge: Merge, notes: Note
             days -= patch.days
             stored, rows = (side.where(on_days(table.partition_by, days)) for side in (stored, rows))
         # A row may leave one of these days for a patched one, so the keys of all changes are taken out.
-        staying, checked = split_without_keys(stored, changes, key)
-        if roomy := table.roomy_partitions(days):
-            unmoved = staying.where(on_days(table.partition_by, roomy))
-            staying = staying.where(on_days(table.partition_by, days - roomy))
-        rows = checked.unionByName(rows)
+        if merge.updated >= _MANY_ROWS and merge.updated > _MOST_ROWS * stored.count():
+            staying = few_without_keys(stored, changes, key)
+        else:
+            staying, checked = split_without_keys(stored, changes, key)
+            if roomy := table.roomy_partitions(days):
+                unmoved = staying.where(on_days(table.partition_by, roomy))
+                staying = staying.where(on_days(table.partition_by, days - roomy))
+            rows = checked.unionByName(rows)
         rows = staying.unionByName(rows)
     table.replace_partitions(rows, days, notes, patch, unmoved)
 

@@ -112,3 +112,13 @@ def test_a_run_over_all_history_shuffles_no_unchanged_report_row_and_refuses_rep
     assert not run.merges["revenue_report"].days and usage.bytes_shuffled < TEXT_BYTES
     with pytest.raises(MergeKeyError, match="repeated"):
         refresh(2)
+
+
+def test_a_merge_that_replaces_most_rows_does_not_shuffle_the_old_ones(session, tmp_path):
+    table, keyless = Table(session, str(tmp_path), "day"), wide_rows(session).where("id = 0")
+    keyless = keyless.withColumn("id", F.lit(None).cast("long"))
+    table.replace(wide_rows(session).unionByName(keyless))
+    changed = wide_rows(session).where("id >= 100").withColumn("text", F.lit("changed"))
+    [(merge, usage)] = metered(session, [lambda: merge_into(table, changed, "id", restates_table=True)])
+    assert merge.updated == ROWS - 100 and usage.bytes_shuffled < TEXT_BYTES
+    assert rows(table.read()) == rows(wide_rows(session).where("id < 100").unionByName(keyless).unionByName(changed))
