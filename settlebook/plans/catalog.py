@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StructField, TimestampType
+from pyspark.sql.types import DateType, IntegralType, NumericType, StructField, TimestampType
 
 from settlebook.functions.dates import utc_day
 from settlebook.operators.frames import literal_rows, union_all
@@ -25,12 +25,16 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column, even of an empty table: its place and type, exact counts and its range.
 
     Numbers have a `min_number` and `max_number`, dates and instants a `first_day` and `last_day` in
-    UTC. All columns share one scan, and equal values are counted together before the shuffle.
+    UTC. All columns share one scan, and equal values are counted together before the shuffle. A value
+    goes through that in one form only, from which its number and its day are derived afterwards.
     """
     fields = list(enumerate(df.schema.fields, 1))
     cells = df.select(F.inline(F.array(*[_cell(place, field) for place, field in fields])))
     values = cells.groupBy(*cells.columns).agg(F.count("*").alias("rows"))
-    has_value = F.col("text").isNotNull()
+    has_value = F.col("text").isNotNull() | F.col("whole").isNotNull()
+    for name, kind, derive in (("number", "double", _number), ("day", "date", _day)):
+        choices = [F.when(F.col("column_no") == place, derive(field)) for place, field in fields]
+        values = values.withColumn(name, F.coalesce(*choices).cast(kind))
     described = [(field.name, place, field.dataType.simpleString()) for place, field in fields]
     columns = literal_rows(df.sparkSession, described, "column_name string, column_no int, data_type string")
     profiles = values.groupBy("column_no").agg(
@@ -47,14 +51,33 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def _cell(place: int, field: StructField) -> Column:
-    """A value in a form that all types share and that keeps different values apart."""
-    value, nothing = F.col(field.name), F.lit(None)
-    is_instant = isinstance(field.dataType, TimestampType)
-    day = utc_day(value) if is_instant else value if isinstance(field.dataType, DateType) else nothing
+    """A value as a `whole` number if it is one or counts time, and else as `text`. Different values stay apart."""
+    value, whole, text = F.col(field.name), F.lit(None), F.lit(None)
+    if isinstance(field.dataType, TimestampType):
+        whole = F.unix_micros(value)
+    elif isinstance(field.dataType, DateType):
+        whole = F.unix_date(value)
+    elif isinstance(field.dataType, IntegralType):
+        whole = value
+    else:
+        text = value
     return F.struct(
-        F.lit(place).alias("column_no"),
-        # As local text, the instants of an hour that the clock repeats would look alike.
-        (F.unix_micros(value) if is_instant else value).cast("string").alias("text"),
-        (value if isinstance(field.dataType, NumericType) else nothing).cast("double").alias("number"),
-        day.cast("date").alias("day"),
+        F.lit(place).alias("column_no"), whole.cast("long").alias("whole"), text.cast("string").alias("text")
     )
+
+
+def _number(field: StructField) -> Column:
+    """The number that a `_cell` of this column stands for, or null."""
+    if not isinstance(field.dataType, NumericType):
+        return F.lit(None)
+    value = F.col("whole" if isinstance(field.dataType, IntegralType) else "text")
+    return value.try_cast(field.dataType).cast("double")
+
+
+def _day(field: StructField) -> Column:
+    """The UTC day that a `_cell` of this column stands for, or null."""
+    if isinstance(field.dataType, TimestampType):
+        return utc_day(F.timestamp_micros("whole"))
+    if isinstance(field.dataType, DateType):
+        return F.date_from_unix_date(F.col("whole").try_cast("int"))
+    return F.lit(None)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from settlebook.metering import metered
 from settlebook.operators.merge import differences
+from settlebook.plans.catalog import profile_columns
 from settlebook.plans.runs import run_models
 from settlebook.sources.extracts import Extract
 from settlebook.sources.patches import file_ranges
@@ -122,3 +123,11 @@ def test_a_merge_that_replaces_most_rows_does_not_shuffle_the_old_ones(session,
     [(merge, usage)] = metered(session, [lambda: merge_into(table, changed, "id", restates_table=True)])
     assert merge.updated == ROWS - 100 and usage.bytes_shuffled < TEXT_BYTES
     assert rows(table.read()) == rows(wide_rows(session).where("id < 100").unionByName(keyless).unionByName(changed))
+
+
+def test_a_profile_shuffles_each_number_once(session):
+    numbers = session.range(ROWS).select(F.xxhash64("id").alias("number"))
+    [(profile, usage)] = metered(session, [profile_columns(numbers).first])
+    least, greatest = numbers.agg(F.min("number"), F.max("number")).first()
+    assert (profile.distinct_count, profile.min_number, profile.max_number) == (ROWS, float(least), float(greatest))
+    assert usage.bytes_shuffled < 20 * ROWS
