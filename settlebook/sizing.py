@@ -2,10 +2,13 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.session import default_settings
+from settlebook.sources.files import matching_bytes
 
 # The session setting for how many bytes of Parquet input make one shuffle partition.
 PARTITION_BYTES_SETTING = "spark.settlebook.partitionBytes"
@@ -19,6 +22,9 @@ SMALL_TASKS = {
 
 _MAX_PARTITIONS = 20_000
 
+# Streams that start side by side must not take each other's number of partitions for the session's own.
+_starting = Lock()
+
 
 def partitions_for(*inputs: DataFrame) -> int:
     """How many shuffle partitions work on these inputs needs; never fewer than the session's own number."""
@@ -35,8 +41,36 @@ def small_tasks(spark: SparkSession, partitions: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stream_partitions(stream: DataFrame) -> Iterator[None]:
+    """Give a stream that starts in this block as many shuffle partitions as the files that wait for it need.
+
+    Spark notes the number in a new checkpoint, and a stream that resumes keeps its own.
+    """
+    conf, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    with _starting:
+        own, needed = conf.get(name), str(partitions_for(stream))
+        if needed != own:
+            conf.set(name, needed)
+        try:
+            yield
+        finally:
+            if needed != own:
+                conf.set(name, own)
+
+
 def _source_bytes(df: DataFrame) -> int:
     """The size of the largest source that `df` reads. One of unknown size counts as empty."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    sizes = (_leaf_bytes(df.sparkSession, leaves.apply(n)) for n in range(leaves.size()))
     return max((size for size in sizes if size < 1 << 50), default=0)
+
+
+def _leaf_bytes(spark: SparkSession, leaf: JavaObject) -> int:
+    if not leaf.isStreaming():
+        return int(str(leaf.stats().sizeInBytes()))
+    # Spark has no statistics of a stream, but the files of a file stream can be measured.
+    if leaf.nodeName() != "StreamingRelation":
+        return 0
+    path = leaf.dataSource().options().get("path")
+    return matching_bytes(spark, path.get()) if path.isDefined() else 0

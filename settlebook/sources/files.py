@@ -59,3 +59,10 @@ class Folder:
 
     def _resolve(self, name: str) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+
+
+def matching_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files that a path or pattern names, or that lie beneath the folders that it names."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    storage = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return sum(storage.getContentSummary(match.getPath()).getLength() for match in storage.globStatus(path) or ())

@@ -13,7 +13,7 @@ from settlebook.functions.dates import utc_day
 from settlebook.operators.frames import union_all
 from settlebook.operators.latest import latest_per_key
 from settlebook.session import default_settings
-from settlebook.sizing import SMALL_TASKS
+from settlebook.sizing import SMALL_TASKS, stream_partitions
 from settlebook.sources.tables import Day, Table
 from settlebook.sources.upserts import Merge, cached, merge_into
 
@@ -23,6 +23,8 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each partition has buffers of its own, and a large backlog has many partitions.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
 }
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -65,7 +67,7 @@ class StreamJob(ABC):
         prepared = self.prepare(*streams)
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self._take_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with default_settings(prepared.sparkSession, _STATE_STORE | SMALL_TASKS):
+        with default_settings(prepared.sparkSession, _STATE_STORE | SMALL_TASKS), stream_partitions(prepared):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

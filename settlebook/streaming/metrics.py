@@ -19,6 +19,7 @@ from settlebook.metrics.definitions import additive_parts, aggregates, rollups
 from settlebook.metrics.questions import CHARGEBACK_LIMIT
 from settlebook.models.marts import with_revenue_impact
 from settlebook.models.settled import reportable
+from settlebook.sizing import partitions_for
 from settlebook.sources.tables import Table
 from settlebook.sources.upserts import Merge
 from settlebook.streaming.ingest import CHANGE_ORDER, with_changes
@@ -124,7 +125,8 @@ class ChargebackAlerts(LedgerJob):
         alerts = (
             _signed_totals(signed, ["merchant_id", "transaction_date"], self.metrics)
             # A merchant has a row per day by now. Gathering those spares a shuffle of every window.
-            .repartition("merchant_id")
+            # Each row then becomes several, so adaptive execution must not join partitions that look small.
+            .repartition(partitions_for(signed), "merchant_id")
             .withColumn("window_day", F.explode(starts))
             .groupBy("merchant_id", "window_day")
             .agg(*rollups(self.metrics))
