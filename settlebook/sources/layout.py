@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from settlebook.operators.packed import Packed
 from settlebook.session import default_settings
 from settlebook.sources.files import Folder
 
@@ -107,11 +108,14 @@ class Layout:
         Clustered rows are split at sampled keys into ranges of about equal size, so that no two files of
         a day overlap. Splitting a day by size alone would put some rows of every merchant in each file.
         """
+        if not self.buckets and not self._order():
+            return df
+        packed = Packed(df, [self.bucket_by or self.partition_by])
         if self.buckets:
-            return df.repartition(self.buckets, self.bucket_by)
+            return packed.unpack(packed.rows.repartition(self.buckets, self.bucket_by))
         if self.cluster_by:
-            return df.repartitionByRange(*self._order())
-        return df.hint("rebalance", self.partition_by) if self.partition_by else df
+            return packed.unpack(packed.rows.repartitionByRange(*map(packed.column, self._order())))
+        return packed.unpack(packed.rows.hint("rebalance", self.partition_by))
 
     def _order(self) -> list[str]:
         return [self.partition_by, *self.cluster_by] if self.partition_by else [*self.cluster_by]
