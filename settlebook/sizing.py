@@ -16,8 +16,8 @@ DEFAULT_PARTITION_BYTES = 8 << 20
 
 # A sort holds rows at about ten times their size in Parquet, and one task may run several sorts.
 SMALL_TASKS = {
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 _MAX_PARTITIONS = 20_000
