@@ -18,7 +18,7 @@ from settlebook.models.staging import STAGED_COLUMNS, with_amount_and_day
 from settlebook.operators.frames import union_all
 from settlebook.operators.membership import probably_among
 from settlebook.operators.merge import OnMatch, differences, doubtful_keys, schema_changes
-from settlebook.scratch import materialize
+from settlebook.scratch import materialize_in_small_tasks
 from settlebook.sources.tables import Notes, Table
 from settlebook.sources.upserts import Merge, merge_into
 
@@ -86,7 +86,7 @@ def refresh_settled(
     batches, doubtful = recent_batches(settlements, cutoff), None
     delta = transactions_settled(staged, batches)
     if digests is None and (keep_old_settlements or cutoff is None) and _is_stored_alike(table, delta):
-        doubtful = materialize(_doubtful_payments(table.read(), staged, batches, cutoff))
+        doubtful = materialize_in_small_tasks(_doubtful_payments(table.read(), staged, batches, cutoff))
         delta = transactions_settled(staged, batches, doubtful)
     on_match = _keep_batch_before(cutoff) if keep_old_settlements and cutoff is not None else None
     return merge_into(
@@ -119,7 +119,7 @@ def refresh_report(
     delta = revenue_report(in_dual_window(settled, cutoff, follow_updates), merchants)
     doubtful = None
     if cutoff is None and _is_stored_alike(table, delta):
-        doubtful = materialize(doubtful_keys(table.read(), delta, "transaction_id"))
+        doubtful = materialize_in_small_tasks(doubtful_keys(table.read(), delta, "transaction_id"))
         delta = probably_among(delta, doubtful, "transaction_id")
     return merge_into(table, delta, "transaction_id", restates_table=cutoff is None, among=doubtful, notes=notes)
 

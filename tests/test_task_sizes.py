@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.models.staging import stage_transactions
+from settlebook.plans import incremental
+from settlebook.plans.runs import run_models
 from settlebook.sources.tables import Table
+from tests.builders import day, extract, transaction
+
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @pytest.fixture
@@ -19,3 +25,18 @@ def test_a_writing_task_reads_no_more_than_it_can_sort(session, tmp_path):
     noise.write.option("parquet.block.size", 1 << 20).parquet(source)
     table.replace(session.read.parquet(source).select(F.spark_partition_id().alias("task")))
     assert table.read().distinct().count() == 2
+
+
+def test_a_routine_run_compares_all_payments_in_sized_tasks(spark, warehouse, monkeypatch):
+    data, settled, sized = extract(spark, [transaction("t")]), ["transactions_settled"], []
+    run_models(warehouse, data, day("2026-05-15"), select=settled)
+    writer = type(data.transactions.write)
+    write = writer.parquet
+
+    def watched(*args, **options):
+        sized.append(spark.conf.get(FIRST_PARTITIONS, None))
+        write(*args, **options)
+
+    monkeypatch.setattr(writer, "parquet", watched)
+    incremental.refresh_settled(warehouse.settled, stage_transactions(data.transactions), data.settlements, None)
+    assert sized and all(sized)
