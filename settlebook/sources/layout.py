@@ -144,6 +144,11 @@ def in_files(files: Collection[str]) -> Column:
     return _within_data_folder(F.col("_metadata.file_path")).isin(*files)
 
 
+def in_files_of_at_least(size: int) -> Column:
+    """Whether a row's file has so many bytes. Spark decides that from its listing too."""
+    return F.col("_metadata.file_size") >= size
+
+
 def folder_of(file: str) -> str:
     """The data folder that holds a file."""
     return file.rpartition("/")[0]

@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from settlebook.functions.dates import on_days
@@ -29,7 +29,7 @@ from settlebook.operators.frames import literal_rows
 from settlebook.session import default_settings
 from settlebook.sizing import partitions_for, small_tasks
 from settlebook.sources.files import Folder
-from settlebook.sources.layout import Layout, Patch, Watch, folder_of, in_files
+from settlebook.sources.layout import Layout, Patch, Watch, folder_of, in_files, in_files_of_at_least
 
 Day = date | None
 Notes = Mapping[str, object]
@@ -42,10 +42,10 @@ _GATHERED_WRITES = 8
 # Two files of a clustered day that shared a task would become one, which might overlap a third.
 _FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1t"}
 
-# A day of fewer bytes is cheaper to shuffle than to keep in a further file.
+# A day or a file of fewer bytes is cheaper to shuffle than to keep in a further file.
 _ROOMY_BYTES = 128 << 10
 
-# A day may have this many files, and one more for each so many bytes, before a rewrite gathers them.
+# A day may have this many files, and one more for each so many bytes, before a rewrite gathers small ones.
 _SPARE_FILES, _FILE_BYTES = 4, 4 << 20
 
 
@@ -114,6 +114,16 @@ class Table:
         files = Counter(partition_of(folder_of(file)) for file in self.read(large).inputFiles())
         return {day for day in large if files[day] < _SPARE_FILES + sizes[day] // _FILE_BYTES}
 
+    def stays_in_place(self, partitions: Collection[Day]) -> Column | None:
+        """Which of the rows `read` from these partitions a rewrite need not shuffle; None if it must shuffle all.
+
+        They are those of `roomy_partitions`, and on other days those of files too large to be worth gathering.
+        """
+        if self.layout.cluster_by or not self.partitions() & set(partitions):
+            return None
+        roomy = self.roomy_partitions(partitions)
+        return on_days(self.partition_by, roomy).eqNullSafe(True) | in_files_of_at_least(_ROOMY_BYTES)
+
     def read(self, partitions: Collection[Day] | None = None) -> DataFrame:
         """The current rows. With `partitions`, no other one's files are touched."""
         version = self.version()
@@ -162,7 +172,7 @@ class Table:
     ) -> None:
         """Make `df` the content of `partitions`. One without rows disappears; others change by the `patch` alone.
 
-        `unmoved` are further rows for `roomy_partitions`, which the tasks that read them write without a shuffle.
+        `unmoved` are further rows, which the tasks that read them write without a shuffle; see `stays_in_place`.
         """
         base, retired = self.version(), set(patch.retired if patch else ())
         if unmoved is None:

@@ -127,9 +127,9 @@ def _store(table: Table, changes: DataFrame, key: str, merge: Merge, notes: Note
             staying = few_without_keys(stored, changes, key)
         else:
             staying, checked = split_without_keys(stored, changes, key)
-            if roomy := table.roomy_partitions(days):
-                unmoved = staying.where(on_days(table.partition_by, roomy))
-                staying = staying.where(on_days(table.partition_by, days - roomy))
+            if (in_place := table.stays_in_place(days)) is not None:
+                unmoved, _ = split_without_keys(stored.where(in_place), changes, key)
+                staying, _ = split_without_keys(stored.where(~in_place), changes, key)
             rows = checked.unionByName(rows)
         rows = staying.unionByName(rows)
     table.replace_partitions(rows, days, notes, patch, unmoved)
