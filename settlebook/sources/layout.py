@@ -89,11 +89,14 @@ class Layout:
                 writer.bucketBy(self.buckets, self.bucket_by).saveAsTable(name, "parquet", path=path)
         Folder(df.sparkSession, path).create_text(_BUCKET_COUNT, str(self.buckets))
 
+    def buckets_in(self, folder: Folder) -> int | None:
+        """Into how many buckets a folder was written, if into any."""
+        return int(folder.read_text(_BUCKET_COUNT)) if self.bucket_by and folder.exists(_BUCKET_COUNT) else None
+
     def read_buckets(self, folder: Folder, schema: StructType) -> DataFrame | None:
         """A folder's rows with their buckets known to Spark, or None if it was not written in buckets."""
-        if not self.bucket_by or not folder.exists(_BUCKET_COUNT):
+        if (buckets := self.buckets_in(folder)) is None:
             return None
-        buckets = int(folder.read_text(_BUCKET_COUNT))
         with _catalog_name(folder.spark) as name:
             folder.spark.sql(
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from settlebook.functions.dates import on_days
 from settlebook.operators.membership import few_without_keys, probably_among, split_without_keys
-from settlebook.operators.merge import OnMatch, changed_rows, digested, require_same_schema, upsert
+from settlebook.operators.merge import OnMatch, changed_rows, digested, require_same_schema
 from settlebook.session import default_settings
 from settlebook.sizing import partitions_for, small_tasks
 from settlebook.sources.lookups import probed_rows
@@ -67,7 +67,8 @@ def merge_into(
 
     `digests` is a table bucketed by the key, in which merges with the same `old_columns` keep what they
     compare of each stored row. The stored side is then neither read at its full width nor shuffled.
-    It is made anew whenever it does not describe the table, as after a rebuild or a stop halfway.
+    A merge amends it with the rows that it alters. It is made anew whenever it does not describe the table,
+    as after a rebuild or a stop halfway.
     """
     if table.exists():
         require_same_schema(table.version().schema, delta.schema)
@@ -98,8 +99,7 @@ def merge_into(
             counts = {"inserted": merge.inserted, "updated": merge.updated}
             _store(table, changes, key, merge, {**counts, **(notes or {})})
             if known is not None and merge.days:
-                fresh = digested(changes.select("new.*"), key, old_columns).repartition(digests.layout.buckets, key)
-                digests.replace(upsert(known, fresh, key), _describing(table))
+                digests.amend(digested(changes.select("new.*"), key, old_columns), _describing(table))
         return merge
 
 

@@ -1,0 +1,59 @@
+"""Changing a few rows of a bucketed table does not write the others again."""
+
+import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from settlebook.metering import metered
+from settlebook.sources.tables import Table
+from settlebook.sources.upserts import merge_into
+from tests.comparing import rows
+from tests.test_shuffle_volume import ROWS, wide_rows
+
+
+@pytest.fixture(params=["-1", "10m"], ids=["shuffled", "broadcast"])
+def session(spark: SparkSession, request: pytest.FixtureRequest) -> SparkSession:
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    return session
+
+
+def test_a_merge_writes_only_the_digests_that_it_alters(session, tmp_path):
+    table = Table(session, str(tmp_path / "table"), "day")
+    digests = Table(session, str(tmp_path / "digests"), bucket_by="id", buckets=8)
+    table.replace(wide_rows(session))
+
+    def merge(changed: int):
+        delta = wide_rows(session).withColumn("text", F.when(F.col("id") >= changed, F.col("text")))
+        return merge_into(table, delta, "id", restates_table=True, digests=digests).updated
+
+    assert merge(0) == 0
+    stored = digests.data.bytes_in(digests.version().folders[0])
+    assert merge(3) == 3
+    assert digests.data.bytes_in(digests.version().folders[-1]) < stored / 10
+    assert merge(2) == 1 and rows(table.read().where("text IS NULL"), "id") == [(0,), (1,)]
+
+
+def test_amended_rows_stay_in_their_buckets_and_are_merged_in_once_they_are_many(session, tmp_path):
+    def versions(first: int, end: int, version: int):
+        return session.range(first, end).select("id", F.lit(version).alias("version"), F.xxhash64("id").alias("noise"))
+
+    table, expected = Table(session, str(tmp_path), bucket_by="id", buckets=8), dict.fromkeys(range(ROWS), 0)
+    table.replace(versions(0, ROWS, 0))
+    for version, (first, end, folders) in enumerate([(0, 0, 2), (-2, 3, 2), (2, ROWS // 2, 2), (0, 1, 1)], 1):
+        table.amend(versions(first, end, version))
+        expected |= dict.fromkeys(range(first, end), version)
+        by_id = Table(session, str(tmp_path), bucket_by="id").read().groupBy("id").agg(F.collect_list("version"))
+        [(found, usage)] = metered(session, [by_id.collect])
+        assert sorted(map(tuple, found)) == [(key, [expected[key]]) for key in sorted(expected)]
+        assert usage.rows_shuffled == 0 and len(table.version().folders) == folders
+
+
+def test_amending_follows_a_new_number_of_buckets_and_needs_one(spark, tmp_path):
+    Table(spark, str(tmp_path), bucket_by="id", buckets=2).replace(spark.range(10))
+    table = Table(spark, str(tmp_path), bucket_by="id", buckets=3)
+    table.amend(spark.range(9, 11))
+    [folder] = table.version().folders
+    assert table.layout.buckets_in(table.data.within(folder)) == 3 and rows(table.read()) == rows(spark.range(11))
+    with pytest.raises(ValueError, match="only a bucketed"):
+        Table(spark, str(tmp_path), bucket_by="id").amend(spark.range(1))
