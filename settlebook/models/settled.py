@@ -13,7 +13,7 @@ from settlebook.functions.money import cents_to_brl
 from settlebook.models.staging import STAGED_COLUMNS, with_amount_and_day
 from settlebook.operators.groups import join_skewed
 from settlebook.operators.latest import latest_per_key
-from settlebook.operators.membership import probably_among
+from settlebook.operators.membership import probably_among, split_by_repeats
 from settlebook.schemas import REPORTABLE_STATUSES
 
 BATCH_COLUMNS = ("settlement_id", "net_amount", "fee_amount", "settlement_date", "paid_at")
@@ -32,8 +32,15 @@ def reportable(transactions: DataFrame) -> DataFrame:
     return transactions.where(is_reportable(F.col("status")))
 
 
-def latest_versions(transactions: DataFrame) -> DataFrame:
-    """One row per transaction: the one with the greatest `updated_at`."""
+def latest_versions(transactions: DataFrame, in_place: bool = False) -> DataFrame:
+    """One row per transaction: the one with the greatest `updated_at`.
+
+    With `in_place`, the repeated ids are looked for at once, and the rows of other ids are neither sorted
+    nor shuffled. That reads the input three times, and pays for wide rows that no later step needs by id.
+    """
+    if in_place:
+        single, repeated = split_by_repeats(transactions, "transaction_id")
+        return single.unionByName(latest_versions(repeated))
     return latest_per_key(transactions, ["transaction_id"], ["updated_at"])
 
 

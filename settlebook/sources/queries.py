@@ -124,7 +124,7 @@ def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
         return rows.select(*schemas.TRANSACTIONS.names, utc_day(F.col("created_at")).alias("transaction_date"))
 
     table = Warehouse.temporary(spark).table("transactions", "transaction_date", lookup_key="transaction_id")
-    table.replace(dated(latest_versions(read_extract(spark, folder).transactions)))
+    table.replace(dated(latest_versions(read_extract(spark, folder).transactions, in_place=True)))
     saves = read_table(spark, folder, TRANSACTIONS.changes_table).where(~F.col("deleted"))
     merge_into(table, dated(latest_per_key(saves, ["transaction_id"], ["change_id"])), "transaction_id")
     return table.read()
