@@ -26,7 +26,6 @@ from pyspark.sql.types import StructType
 
 from settlebook.functions.dates import on_days
 from settlebook.operators.frames import literal_rows
-from settlebook.operators.merge import require_same_schema, upsert
 from settlebook.session import default_settings
 from settlebook.sizing import partitions_for, small_tasks
 from settlebook.sources.files import Folder
@@ -49,9 +48,6 @@ _ROOMY_BYTES = 128 << 10
 # A day may have this many files, and one more for each so many bytes, before a rewrite gathers small ones.
 _SPARE_FILES, _FILE_BYTES = 4, 4 << 20
 
-# Amended rows are merged into the others once they take this share of their bytes.
-_AMENDED_SHARE = 0.25
-
 
 @dataclass(frozen=True)
 class Version:
@@ -148,8 +144,6 @@ class Table:
         if not folders:
             return literal_rows(self.spark, [], schema)
         if (bucketed := self.layout.read_buckets(self.data.within(folders[0]), schema)) is not None:
-            if folders[1:]:
-                return upsert(bucketed, self.read_folders(folders[1:]), self.layout.bucket_by)
             return bucketed
         # Spark would otherwise start one listing task per folder.
         tasks = str(self.spark.sparkContext.defaultParallelism)
@@ -206,24 +200,6 @@ class Table:
         kept = sorted(set(base.folders) - set(gathered))
         self._publish(base, base.schema or df.schema, kept + written, notes)
 
-    def amend(self, df: DataFrame, notes: Notes | None = None) -> None:
-        """Replace or add the rows of some keys in a table that is bucketed by its key.
-
-        They are kept in a second folder, with those of earlier calls, and readers prefer them to the first.
-        So the other rows are written again only once that folder has grown, or the number of buckets changed.
-        """
-        if not self.layout.buckets:
-            raise ValueError("only a bucketed table can be amended")
-        base, key, stored = self.version(), self.layout.bucket_by, self.read()
-        require_same_schema(stored.schema, df.schema)
-        (whole, *amended), rows = base.folders, df.repartition(self.layout.buckets, key)
-        has_grown = sum(map(self.data.bytes_in, amended)) > _AMENDED_SHARE * self.data.bytes_in(whole)
-        if has_grown or self.layout.buckets_in(self.data.within(whole)) != self.layout.buckets:
-            self.replace(upsert(stored, rows, key), notes)
-        else:
-            written = self._write(upsert(self.read_folders(amended), rows, key) if amended else df)
-            self._publish(base, base.schema, [whole, *written], notes)
-
     def discard_own_leftovers(self) -> None:
         """Remove the folders that this object wrote and that neither of the last two versions needs.
 
